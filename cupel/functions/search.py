@@ -1,0 +1,29 @@
+"""Lookups in a short sorted list that is part of the plan."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def array_literal(values: Sequence[str], element_type: str = "string") -> Column:
+    """A constant array, handed to the JVM in one piece rather than one element at a time."""
+    return F.from_json(F.lit(json.dumps(values)), "array<string>").cast(f"array<{element_type}>")
+
+
+def count_at_most(bounds: Sequence[str], value: Column, element_type: str = "string") -> Column:
+    """How many of the ascending ``bounds`` are at most ``value``, by binary search; 0 for null."""
+    if not bounds:
+        return F.lit(0)
+    array = array_literal(bounds, element_type)
+    strides = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(array, found + stride) <= value, found + stride).otherwise(
+            found
+        )
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

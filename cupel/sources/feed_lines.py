@@ -1,0 +1,89 @@
+"""CSV and JSON Lines uploads as lines that know the columns of their own file.
+
+Spark's readers apply one schema to all files of a scan. Here every file brings its own layout,
+so the files are read as text into one table of
+
+* ``file_id``: names the file;
+* ``format``: csv or json by its suffix, else null;
+* ``columns``: its header fields, or the top-level names of all its JSON objects, as written;
+* ``line``: one non-blank data line. A file without any keeps one row with a null line.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cupel.functions.csv_text import split_fields
+from cupel.functions.evaluation import computed_once
+from cupel.functions.json_text import parse_object
+from cupel.functions.object_keys import key_format
+from cupel.functions.text import has_content
+from cupel.operators.skew import join_lookup
+from cupel.sources.raw_files import suffix_pattern
+from cupel.storage import materialize
+
+TEXT_FORMATS = ("csv", "json")
+
+
+def _field_names(line: Column) -> Column:
+    return F.coalesce(F.map_keys(parse_object(line)), F.array())
+
+
+def of_format(uploads: DataFrame, file_format: str) -> DataFrame:
+    return uploads.where(key_format(F.col("object_key"), [file_format]).isNotNull())
+
+
+def upload_lines(uploads: DataFrame) -> DataFrame:
+    """The lines of small files that are stored whole, as ``(file_id, object_key, body)``.
+
+    A file is one row, so its layout is known without a shuffle or a join.
+    """
+    files = uploads.select(
+        "file_id", key_format(F.col("object_key"), TEXT_FORMATS).alias("format"), "body"
+    ).withColumn(
+        "lines", F.when(F.isnotnull("format"), F.filter(F.split("body", r"\r?\n"), has_content))
+    )
+    is_csv = F.col("format") == "csv"
+    columns = F.when(is_csv, split_fields(F.get("lines", 0))).otherwise(
+        F.array_distinct(F.flatten(F.transform("lines", _field_names)))
+    )
+    data_lines = F.when(is_csv, F.slice("lines", 2, F.size("lines"))).otherwise(F.col("lines"))
+    return files.withColumn("columns", computed_once(columns)).select(
+        "file_id", "format", "columns", F.explode_outer(data_lines).alias("line")
+    )
+
+
+def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the CSV and JSON Lines files in a folder, with each path as ``file_id``.
+
+    Files may be of any size: they are split between tasks, and a first pass reduces each to its
+    layout. Files that hold nothing but white space do not appear.
+    """
+    path = F.col("_metadata.file_path")
+    text = (
+        spark.read.text(folder, pathGlobFilter=suffix_pattern(*TEXT_FORMATS))
+        .where(has_content(F.col("value")))
+        .select(
+            path.alias("file_id"),
+            key_format(path, TEXT_FORMATS).alias("format"),
+            F.col("value").alias("line"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        )
+    )
+    is_csv = F.col("format") == "csv"
+    headers = materialize(
+        text.where(is_csv).groupBy("file_id").agg(F.min_by("line", "place").alias("header"))
+    ).withColumn("columns", split_fields(F.col("header")))
+    json_names = materialize(
+        text.where(~is_csv)
+        .select("file_id", F.explode_outer(_field_names(F.col("line"))).alias("name"))
+        .distinct()
+        .groupBy("file_id")
+        .agg(F.collect_list("name").alias("columns"))
+    )
+    layouts = headers.unionByName(json_names, allowMissingColumns=True)
+    # Files that were made by concatenation repeat their header; no copy of it is an order.
+    return join_lookup(text.drop("place"), layouts, ["file_id"], "inner").select(
+        "file_id", "format", "columns", F.nullif("line", "header").alias("line")
+    )
