@@ -6,13 +6,14 @@ therefore exact, and the same for any partitioning, batching or retry.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import is_finite
 
 CENTS = "decimal(28,0)"
-CENTS_SUM = "decimal(38,0)"
 
 
 def _nearest_cent(money: Column) -> tuple[Column, Column]:
@@ -54,7 +55,7 @@ def line_cents() -> Column:
 
 
 def from_cents(cents: Column) -> Column:
-    return cents.cast("double") / 100
+    return (cents * Decimal("0.01")).cast("double")
 
 
 def mean_money(cents: Column, count: Column) -> Column:

@@ -7,8 +7,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMERAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-
 
 def is_finite(number: Column | str) -> Column:
     """Spark orders NaN above infinity, so one comparison rules out both."""
@@ -23,10 +21,10 @@ def finite(number: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """A decimal numeral, with optional sign, exponent and outer spaces, as a double.
 
-    The pattern is needed because a bare cast also takes ``NaN``, ``1d`` and ``0x1p3``. A numeral
-    beyond the double range gives an infinity.
+    The cast checks the syntax, but would also take ``NaN``, ``1d`` or ``0x1p3``, so the
+    characters are checked first. A numeral beyond the double range gives an infinity.
     """
-    return F.when(text.rlike(rf"^ *{NUMERAL} *\z"), text.try_cast("double"))
+    return F.when(text.rlike(r"^[0-9.eE +-]*+\z"), text.try_cast("double"))
 
 
 def whole_units(number: Column) -> Column:

@@ -72,16 +72,22 @@ def _as_double(orders: DataFrame, name: str) -> Column:
     return parse_number(F.col(name).cast("string"))
 
 
+def type_numbers(orders: DataFrame) -> DataFrame:
+    """Make ``amount`` a finite double and ``quantity`` an int; what does not fit becomes null."""
+    parsed = orders.withColumns({name: _as_double(orders, name) for name in ("amount", "quantity")})
+    return parsed.withColumns(
+        {"amount": finite(F.col("amount")), "quantity": whole_units(F.col("quantity"))}
+    )
+
+
 def type_orders(orders: DataFrame) -> DataFrame:
     """Trim the keys, type the numbers and add ``total_price``. No row is dropped."""
-    typed = trim_keys(orders).withColumns(
+    return type_numbers(trim_keys(orders)).withColumns(
         {
-            "amount": finite(_as_double(orders, "amount")),
-            "quantity": whole_units(_as_double(orders, "quantity")),
             "status": F.col("status").cast("string"),
+            "total_price": line_total(F.col("amount"), F.col("quantity")),
         }
     )
-    return typed.withColumn("total_price", line_total(F.col("amount"), F.col("quantity")))
 
 
 def clean_feed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.search import array_literal, count_at_most
 from cupel.functions.times import timestamp_literal
 from cupel.operators import enrich
+from cupel.operators.search import array_literal, with_bounds_reached
 from cupel.operators.skew import join_lookup
 
 ENTRY = ("product", "category", "supplier", "unit_cost")
@@ -31,18 +31,13 @@ def _calendar(editions: DataFrame) -> list[str]:
     return [time.isoformat() for time in publication_times(editions)]
 
 
-def _number_at(calendar: list[str], time: str) -> Column:
-    """The number of the edition in force at a time: 1 for the oldest, and 0 before it."""
-    return count_at_most(calendar, F.col(time), "timestamp_ntz")
-
-
 def _published_at(calendar: list[str]) -> Column:
     return F.get(array_literal(calendar, "timestamp_ntz"), F.col("number") - 1)
 
 
 def _numbered(catalog: DataFrame, editions: DataFrame, calendar: list[str]) -> DataFrame:
-    """All entries with their edition's ``number``; the deployed catalog is edition 0."""
-    later = editions.select(_number_at(calendar, "published_at").alias("number"), *ENTRY)
+    """All entries with their edition's ``number``, from 1; the deployed catalog is edition 0."""
+    later = with_bounds_reached(editions, "number", "published_at", calendar).select("number", *ENTRY)
     entries = catalog.select(F.lit(0).alias("number"), *ENTRY).unionByName(later)
     return enrich.prepare_catalog(entries).dropna(subset=["product"])
 
@@ -115,7 +110,7 @@ def enrich_as_of(orders: DataFrame, catalog: DataFrame, editions: DataFrame) ->
     equi-join. Orders older than all editions use the deployed catalog and have no ``edition``.
     """
     calendar = _calendar(editions)
-    dated = orders.withColumn("number", _number_at(calendar, "uploaded_at"))
+    dated = with_bounds_reached(orders, "number", "uploaded_at", calendar)
     entries = _numbered(catalog, editions, calendar).drop("unit_cost")
     enriched = {
         "edition": _published_at(calendar),

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.csv_text import split_fields
 from cupel.functions.json_text import parse_object
-from cupel.functions.numbers import finite, parse_number, whole_units
-from cupel.operators.clean import ALIASES, DEFAULTS, type_orders
+from cupel.operators.clean import ALIASES, DEFAULTS, type_numbers, type_orders
 from cupel.schemas import ORDER_FIELDS
 
 
@@ -80,12 +79,7 @@ def scan_json(lines: DataFrame) -> DataFrame:
         *(_field(name).alias(name) for name in ORDER_FIELDS),
         F.when(F.isnull("values"), F.col("line")).alias("corrupt_line"),
     )
-    return text.withColumns(
-        {
-            "amount": finite(parse_number(F.col("amount"))),
-            "quantity": whole_units(parse_number(F.col("quantity"))),
-        }
-    )
+    return type_numbers(text)
 
 
 def file_layouts(lines: DataFrame, ignore_case: bool = True) -> DataFrame:

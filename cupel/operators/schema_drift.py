@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.csv_text import split_fields
 from cupel.functions.json_text import field_kinds
-from cupel.functions.numbers import NUMERAL
+from cupel.functions.numbers import parse_number
 from cupel.functions.text import empty_to_null
 from cupel.functions.times import parse_date
 
@@ -30,7 +30,7 @@ def _fitting_types(value: Column) -> Column:
     )
     return (
         F.when(value.rlike(r"^[+-]?[0-9]+\z"), integer_types)
-        .when(value.rlike(rf"^ *(?:{NUMERAL}|NaN) *\z"), _bits("double"))
+        .when(parse_number(value).isNotNull() | (F.trim(value) == "NaN"), _bits("double"))
         .when(value.rlike(r"^(?i:true|false)\z"), _bits("boolean"))
         .when(parse_date(value).isNotNull(), _bits("date"))
         .when(value.isNotNull(), _bits())

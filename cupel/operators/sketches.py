@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import is_finite
+from cupel.operators.skew import salt
 
 # 2**14 registers give a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -63,7 +64,7 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     each count within an eighth of the share.
     """
     tracked = math.ceil(32 / share)
-    cells = rows.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).unpivot(
+    cells = rows.withColumn("group", salt(_MERGE_GROUPS)).unpivot(
         ["group"], list(columns), "column_name", "value"
     )
     # Sketches are merged in two steps, so that no task takes one from every input split.

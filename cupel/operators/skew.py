@@ -12,6 +12,8 @@ from cupel.storage import materialize
 SALTS = 8
 SLICE = "slice"
 
+_WORTH_SPREADING_BYTES = 256 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: the file sizes for a scan, and an upper guess after it."""
@@ -24,6 +26,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def salt(values: int = SALTS) -> Column:
+    """A number below ``values`` that spreads the rows of one key.
+
+    Unlike a random salt, the partition number is the same when a lost task is retried; unlike a
+    hash of the row, it also separates exact copies.
+    """
+    return F.spark_partition_id() % values
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", salts: int = SALTS
 ) -> DataFrame:
@@ -36,9 +47,7 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    # Unlike a random salt, the partition number is the same when a lost task is retried; unlike
-    # a hash of the row, it also separates exact copies.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salted = rows.withColumn("_salt", salt(salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -97,13 +106,14 @@ def running_totals(
     return sliced.join(offsets, part).withColumns(running).drop("_before", *part)
 
 
-def spread(rows: DataFrame, source: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deal ``rows`` out to all cores if their ``source`` has too few splits to occupy them.
 
-    Meant for rows that were unpacked from few large ones and are costly to process further. A
-    source with a split per core is left alone, so that large inputs pay for no shuffle.
+    Meant for rows that are small on disk but costly to parse. A source with a split per core is
+    left alone, so that large inputs pay for no shuffle, and so is one too small to matter.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return rows.repartition(cores) if estimated_bytes(source) < cores * split_bytes else rows
+    size = estimated_bytes(rows if source is None else source)
+    return rows.repartition(cores) if _WORTH_SPREADING_BYTES < size < cores * split_bytes else rows

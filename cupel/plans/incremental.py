@@ -99,18 +99,22 @@ class SyncedUploads:
         return self._table.read()
 
     def sync(self, batch_id: int, raw_orders: DataFrame, listing: DataFrame) -> bool:
-        """Load uploads, and drop the rows of replaced files and of keys not in ``listing``."""
+        """Load whole uploads, and drop the rows of replaced files and of keys not in ``listing``."""
         if self._table.has_merged(batch_id):
             return False
         listed = listing.select("object_key")
-        deleted = self.read().select("object_key").distinct().join(listed, "object_key", "left_anti")
+        loaded = self.read().select("object_key").distinct()
+        deleted = loaded.join(listed, "object_key", "left_anti")
+        incoming = null_empty_fields(raw_orders).withColumn("stored", F.lit(False))
 
         def keep_current(stored: DataFrame) -> DataFrame:
-            rows = stored.unionByName(null_empty_fields(raw_orders))
-            version = ["object_key", "uploaded_at", "file_id"]
-            newest = newest_per_key(rows.select(*version).distinct(), version[:1], version[1:])
+            rows = stored.withColumn("stored", F.lit(True)).unionByName(incoming)
+            # An upload that is delivered a second time loses to its stored self.
+            version = ["uploaded_at", "file_id", "stored"]
+            versions = rows.select("object_key", *version).distinct()
+            newest = newest_per_key(versions, ["object_key"], version)
             current = newest.join(listed, "object_key", "left_semi")
-            return join_lookup(rows, current, version, "left_semi").distinct()
+            return join_lookup(rows, current, versions.columns, "left_semi")
 
         touching = raw_orders.select("object_key").unionByName(deleted)
         return self._table.merge(batch_id, keep_current, touching)

@@ -5,37 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators import events, listing
+from cupel.operators.skew import spread
 from cupel.plans.validation import store_verdicts
 from cupel.sources.tables import load
 from cupel.storage import scratch_dir
 
 
+def file_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot's events, shared out among the cores for parsing."""
+    return spread(load(spark, data_dir, "file_events"))
+
+
 def validate_file_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored verdict on each file event."""
-    stored = store_verdicts(load(spark, data_dir, "file_events"), scratch_dir(spark, "verdicts"))
+    stored = store_verdicts(file_events(spark, data_dir), scratch_dir(spark, "verdicts"))
     return stored.select("event_id", "status_code", "verdict", "bucket", "object_key", "reason")
 
 
 def validate_all_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every object of batched notifications, not only the first."""
-    return events.validate_records(load(spark, data_dir, "file_events"))
+    return events.validate_records(file_events(spark, data_dir))
 
 
 def route_trigger_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the trigger rule lets start a run."""
-    matched = events.match_rule(load(spark, data_dir, "file_events"))
+    matched = events.match_rule(file_events(spark, data_dir))
     return matched.select("event_id", "event_time", "object_key")
 
 
 def self_trigger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that the rule starts per day, by what caused them."""
-    return events.audit_triggers(load(spark, data_dir, "file_events"))
+    return events.audit_triggers(file_events(spark, data_dir))
 
 
 def event_listing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects on which the notifications and the listing disagree."""
     return listing.reconcile_with_events(
-        load(spark, data_dir, "bucket_listing"), load(spark, data_dir, "file_events")
+        load(spark, data_dir, "bucket_listing"), file_events(spark, data_dir)
     )
 
 

@@ -16,7 +16,7 @@ def feed_lines(spark: SparkSession, data_dir: str, file_format: str | None = Non
     """The lines of the snapshot's feed files, or of those in one format."""
     uploads = load(spark, data_dir, "feed_files")
     chosen = of_format(uploads, file_format) if file_format else uploads
-    return spread(upload_lines(chosen), source=uploads)
+    return spread(upload_lines(spread(chosen)), source=uploads)
 
 
 def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each upload: its reader, the columns that would be used, and whether it can be loaded."""
-    return feeds.preflight(upload_lines(load(spark, data_dir, "feed_files")))
+    return feeds.preflight(upload_lines(spread(load(spark, data_dir, "feed_files"))))
 
 
 def clean_mixed_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.plans import maintenance
 from cupel.queries.workspace import RUN_TIME, Workspace
-from cupel.sources.tables import read_silver
+from cupel.sources.tables import read_silver, table_path
+from cupel.storage import scratch_dir
 
 
 def gold_rebuild_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +36,14 @@ def silver_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_cluster_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer range of each file, after clustering silver on the customer."""
-    run = Workspace(spark, data_dir)
-    return maintenance.cluster_silver(spark, run.store_archive(), run.path("clustered"))
+    archive_path = table_path(data_dir, "silver_archive")
+    return maintenance.cluster_silver(spark, archive_path, scratch_dir(spark, "clustered"))
 
 
 def silver_zorder_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and product range of each file, after Z-ordering silver on both."""
-    run = Workspace(spark, data_dir)
-    return maintenance.z_order_silver(spark, run.store_archive(), run.path("z_ordered"))
+    archive_path = table_path(data_dir, "silver_archive")
+    return maintenance.z_order_silver(spark, archive_path, scratch_dir(spark, "z_ordered"))
 
 
 def silver_reenrich(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def cents(value: str) -> str:
 
 
 def money(value: str) -> str:
-    return f"({value})::DOUBLE / 100"
+    return f"(({value})::VARCHAR || 'e-2')::DOUBLE"
 
 
 def is_data_file(key: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.times import run_stamp
 from cupel.operators import clean, enrich, events, summary
+from cupel.queries.events import file_events
 from cupel.queries.workspace import RUN_TIME
 from cupel.schemas import ORDER_FIELDS, SILVER_COLUMNS
 from cupel.sources.tables import load
@@ -36,12 +37,12 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_objects(spark: SparkSession, data_dir: str, envelope: str) -> DataFrame:
-    objects = events.first_objects(load(spark, data_dir, "file_events"))
+    objects = events.first_objects(file_events(spark, data_dir))
     return objects.where(F.col("envelope") == envelope).dropna(subset=["object_key"])
 
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events.validate_events(load(spark, data_dir, "file_events"))
+    return events.validate_events(file_events(spark, data_dir))
 
 
 def resolve_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,5 +190,5 @@ def event_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_pattern_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """A wider rule than the deployed one: the store's creations and deletions in any bucket."""
     rule = events.TriggerRule(event_types=(events.CREATED_TYPE, events.DELETED_TYPE), buckets=None)
-    matched = events.match_rule(load(spark, data_dir, "file_events"), rule)
+    matched = events.match_rule(file_events(spark, data_dir), rule)
     return matched.select("event_id", "bucket", "object_key")

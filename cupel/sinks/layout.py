@@ -6,23 +6,26 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.search import count_at_most
+from cupel.operators.search import with_bounds_reached
 from cupel.operators.skew import join_lookup
-from cupel.storage import materialize
+from cupel.sources.tables import no_rows
+from cupel.storage import any_match, materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SAMPLES_PER_CELL = 20
 _MAX_BITS_PER_COLUMN = 12
 
 
 def partition_sizes(spark: SparkSession, path: str, column: str) -> DataFrame:
     """``files`` and ``bytes`` per folder of a partitioned table, from its listing alone."""
-    schema = f"path string, modificationTime timestamp, length long, content binary, {column} string"
-    files = spark.read.load(path, "binaryFile", schema)
+    if not any_match(spark, f"{path}/{column}=*"):
+        return no_rows(spark, f"{column} string, files bigint, bytes bigint")
+    files = spark.read.load(path, "binaryFile", f"{_LISTING_SCHEMA}, {column} string")
     return files.groupBy(column).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
@@ -55,19 +58,16 @@ def clustered(rows: DataFrame, column: str, files: int | None = None) -> DataFra
     return ranged.sortWithinPartitions(column)
 
 
-def _quantile_cells(rows: DataFrame, columns: Sequence[str], cells: int) -> list[Column]:
-    """For each column, which of ``cells`` equally full value ranges a row falls into."""
-    wanted = cells * _SAMPLES_PER_CELL
-    fraction = min(1.0, wanted / max(rows.count(), 1))
+def _quantiles(rows: DataFrame, columns: Sequence[str], cells: int) -> dict[str, list[str]]:
+    """For each column, the values that cut it into ``cells`` about equally full ranges."""
+    fraction = min(1.0, cells * _SAMPLES_PER_CELL / max(rows.count(), 1))
     sample = rows.select(*columns).sample(fraction, seed=0).collect()
-    types = dict(rows.dtypes)
 
-    def cell(column: str) -> Column:
+    def bounds(column: str) -> list[str]:
         values = sorted(row[column] for row in sample if row[column] is not None)
-        bounds = [str(values[len(values) * step // cells]) for step in range(1, cells) if values]
-        return count_at_most(bounds, F.col(column), types[column])
+        return [str(values[len(values) * step // cells]) for step in range(1, cells) if values]
 
-    return [cell(column) for column in columns]
+    return {column: bounds(column) for column in columns}
 
 
 def z_ordered(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
@@ -78,22 +78,18 @@ def z_ordered(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
     only steers the layout: every row is written.
     """
     bits = min(files.bit_length() // len(columns) + 4, _MAX_BITS_PER_COLUMN, 62 // len(columns))
-    cells = {
-        f"_cell_{lane}": cell.cast("bigint")
-        for lane, cell in enumerate(_quantile_cells(rows, columns, 1 << bits))
-    }
-    interleaved = (
-        F.shiftleft(F.col(name).bitwiseAND(1 << bit), bit * (len(cells) - 1) + lane)
-        for lane, name in enumerate(cells)
-        for bit in range(bits)
-    )
+    ranked, z_bits = rows, []
+    for lane, (column, bounds) in enumerate(_quantiles(rows, columns, 1 << bits).items()):
+        ranked = with_bounds_reached(ranked, f"_cell_{lane}", column, bounds)
+        cell = F.col(f"_cell_{lane}").cast("bigint")
+        z_bits += [
+            F.shiftleft(cell.bitwiseAND(1 << bit), bit * (len(columns) - 1) + lane)
+            for bit in range(bits)
+        ]
     # The input partition breaks ties, so that a crowded cell can be shared by several files.
-    keyed = rows.withColumns(cells).select(
-        *rows.columns,
-        reduce(operator.add, interleaved).alias("_z"),
-        F.spark_partition_id().alias("_tie"),
-    )
-    return keyed.repartitionByRange(files, "_z", "_tie").sortWithinPartitions("_z").drop("_z", "_tie")
+    order = {"_z": reduce(operator.add, z_bits), "_tie": F.spark_partition_id()}
+    keyed = ranked.withColumns(order).select(*rows.columns, *order)
+    return keyed.repartitionByRange(files, *order).sortWithinPartitions("_z").drop(*order)
 
 
 def file_ranges(table: DataFrame, **columns: str) -> DataFrame:

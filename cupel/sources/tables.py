@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,16 +55,23 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*nothing.columns)
 
 
+def _stored_id_type(spark: SparkSession, path: str) -> str:
+    try:
+        return dict(spark.read.parquet(path).dtypes)["id"]
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return "string"
+
+
 def read_silver(spark: SparkSession, path: str, id_type: str | None = None) -> DataFrame:
     """Stored silver, with ``status`` recovered from the folder names as text.
 
     Left to inference, a status such as ``01`` could come back as the number 1. The type of the
-    order id is looked up in the files unless it is given.
+    order id is looked up in the files, if there are any, unless it is given.
     """
-    if id_type is None:
-        has_rows = storage.any_match(spark, f"{path}/status=*")
-        id_type = dict(spark.read.parquet(path).dtypes)["id"] if has_rows else "string"
-    return spark.read.schema(schemas.silver(id_type)).parquet(path).select(*schemas.SILVER_COLUMNS)
+    schema = schemas.silver(id_type or _stored_id_type(spark, path))
+    return spark.read.schema(schema).parquet(path).select(*schemas.SILVER_COLUMNS)
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:

@@ -23,11 +23,15 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    """A small DataFrame that lives in the JVM, so that using it starts no Python workers."""
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return pa.Table.from_pylist(records, to_arrow_schema(fields))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame that lives in the JVM, so that using it starts no Python workers."""
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
