@@ -11,3 +11,7 @@ class UnavailableFormatError(ValueError):
 
 class OverlappingPathsError(ValueError):
     """A job was asked to overwrite a folder that it also reads or writes as something else."""
+
+
+class ForeignTableError(ValueError):
+    """A folder holds a table in another layout than the one that the job would add to."""

@@ -10,16 +10,21 @@ _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'\G("{_QUOTED_TEXT}"|[^,]*+),'
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    is_quoted = field.rlike(rf'^"{_QUOTED_TEXT}"\z')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def split_fields(line: Column) -> Column:
+    """The fields of a line, as written. Commas separate them, except within quotes."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line. Commas separate them, except within quotes, where ``""`` means ``"``.
+def field_value(field: Column) -> Column:
+    """What a field says: null if it is empty, and within quotes ``""`` means ``"``.
 
     A badly quoted field is taken as written.
     """
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+    inner = F.substring(field, 2, F.length(field) - 2)
+    is_quoted = field.startswith('"') & field.rlike(rf'^"{_QUOTED_TEXT}"\z')
+    return (
+        F.when(field.isin("", '""'), None)
+        .when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"')))
+        .otherwise(field)
+    )

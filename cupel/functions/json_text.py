@@ -45,32 +45,21 @@ def parse_object(text: Column) -> Column:
     )
 
 
-def field_kinds(text: Column) -> Column:
-    """The ``(field, kind)`` of an object's top-level fields; the last of a repeated name counts.
-
-    The kind is string, bigint, double, boolean, struct or array, and null for a JSON null.
-    """
-    # Every string gets a leading "s", so that "1" can still be told from 1 after parsing.
-    fields = parse_object(F.regexp_replace(text, _STRING_TOKEN, '"s$1"'))
-
-    def describe(entry: Column) -> Column:
-        value = entry["value"]
-        kind = (
-            F.when(value.startswith("s"), "string")
-            .when(value.startswith("{"), "struct")
-            .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .when(value.rlike(r"^-?[0-9]+\z") & value.try_cast("bigint").isNotNull(), "bigint")
-            .when(value.isNotNull(), "double")
-        )
-        name = F.substr(entry["key"], F.lit(2))
-        return F.struct(name.alias("field"), kind.alias("kind"))
-
-    def first_of_each_name(entries: Column) -> Column:
-        names = entries["key"]
-        return F.filter(entries, lambda entry, at: F.array_position(names, entry["key"]) == at + 1)
-
-    return F.transform(let(F.reverse(F.map_entries(fields)), first_of_each_name), describe)
+def parse_tagged_object(text: Column) -> Column:
+    """Like :func:`parse_object`, with an ``s`` before each name and string to tell "1" from 1."""
+    return let(F.regexp_replace(text, _STRING_TOKEN, '"s$1"'), parse_object)
+
+
+def tagged_kind(value: Column) -> Column:
+    """A tagged value's type: string, struct, array, boolean, bigint or double; null for null."""
+    return (
+        F.when(value.startswith("s"), "string")
+        .when(value.startswith("{"), "struct")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(r"^-?[0-9]+\z") & value.try_cast("bigint").isNotNull(), "bigint")
+        .when(value.isNotNull(), "double")
+    )
 
 
 def text_at(variant: Column, path: str) -> Column:

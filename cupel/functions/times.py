@@ -16,6 +16,13 @@ def run_stamp(run_time: datetime | None = None) -> str:
     return moment.isoformat(timespec="milliseconds") + "Z"
 
 
+def stamp_text(timestamp: Column) -> Column:
+    """A timestamp in the form of :func:`run_stamp`."""
+    text = timestamp.cast("string")
+    day, time, millis = (F.substring(text, *span) for span in ((1, 10), (12, 8), (21, 3)))
+    return F.concat(day, F.lit("T"), time, F.lit("."), F.rpad(millis, 3, "0"), F.lit("Z"))
+
+
 def timestamp_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 

@@ -13,7 +13,7 @@ WALK_IN_NAME = "Counter Guest"
 # Baskets are paired up in pieces of about this many products.
 PIECE_SIZE = 256
 
-_PAIR = ["product_a", "product_b"]
+_PAIR = ["item_a", "item_b"]
 
 
 def purchase_rows(silver: DataFrame, walk_in_name: str = WALK_IN_NAME) -> DataFrame:
@@ -22,29 +22,29 @@ def purchase_rows(silver: DataFrame, walk_in_name: str = WALK_IN_NAME) -> DataFr
 
 
 def _count_pairs(purchases: DataFrame, piece_size: int) -> DataFrame:
-    """The number of ``customers`` per pair of products.
+    """The number of ``customers`` per pair of items.
 
-    A basket is hashed into pieces of bounded size and every two pieces meet in a task of their
-    own, so a large basket is shared out. An ordinary basket is a single piece.
+    A large basket is hashed into pieces of bounded size and every two pieces meet in a group of
+    their own, so its work is shared out. An ordinary one has no ``basket_size`` and is one piece.
     """
-    pieces = F.ceil(F.col("basket_size") / piece_size)
-    own, other = F.col("own"), F.col("other")
-    product = F.col("product")
+    pieces = F.coalesce(F.ceil(F.col("basket_size") / piece_size), F.lit(1))
+    own, other, item = F.col("own"), F.col("other"), F.col("item")
     meetings = (
-        purchases.withColumn("own", F.pmod(F.xxhash64(product), pieces))
+        purchases.withColumn("own", F.pmod(F.xxhash64(item), pieces))
         .withColumn("other", F.explode(F.sequence(F.lit(0), pieces - 1)))
         .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
+        .repartition("customer_name", "low", "high")
         .groupBy("customer_name", "low", "high")
         .agg(
-            F.collect_list(F.when(own == F.col("low"), product)).alias("lows"),
-            F.collect_list(F.when(own == F.col("high"), product)).alias("highs"),
+            F.collect_list(F.when(own == F.col("low"), item)).alias("lows"),
+            F.collect_list(F.when(own == F.col("high"), item)).alias("highs"),
         )
     )
     return (
         meetings.withColumn("one", F.explode("lows"))
         .withColumn("two", F.explode("highs"))
         .where("low < high or one < two")
-        .groupBy(F.least("one", "two").alias("product_a"), F.greatest("one", "two").alias("product_b"))
+        .groupBy(F.least("one", "two").alias("item_a"), F.greatest("one", "two").alias("item_b"))
         .agg(F.count("*").alias("customers"))
     )
 
@@ -54,29 +54,29 @@ def _count_pairs_around_large_baskets(
 ) -> DataFrame:
     """Exact counts of all pairs that can reach ``min_customers``, sparing the largest baskets.
 
-    Each product's ``min_customers - 1`` largest baskets are held back. A pair with enough common
+    Each item's ``min_customers - 1`` largest baskets are held back. A pair with enough common
     buyers still meets in the smallest of their baskets (prefix filtering: Chaudhuri, Ganti and
     Kaushik, ICDE 2006), so held-back purchases are only looked up for pairs found without them.
     """
-    is_large = F.col("basket_size") > piece_size
-    largest_first = Window.partitionBy("product").orderBy(F.desc("basket_size"), "customer_name")
+    is_large = F.isnotnull("basket_size")
+    largest_first = Window.partitionBy("item").orderBy(F.desc("basket_size"), "customer_name")
     held_back = materialize(
         purchases.where(is_large)
         .withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_customers)
-        .select("customer_name", "product", F.lit(True).alias("held"))
+        .select("customer_name", "item", F.lit(True).alias("held"))
     )
-    marked = purchases.join(held_back, ["customer_name", "product"], "left")
+    marked = purchases.join(held_back, ["customer_name", "item"], "left")
     found = materialize(_count_pairs(marked.where(F.isnull("held")), piece_size))
 
-    sides = found.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("product"))
-    is_first = F.col("product") == F.col("product_a")
-    partners = join_lookup(sides, held_back.drop("held"), ["product"], "inner").withColumn(
-        "product", F.when(is_first, F.col("product_b")).otherwise(F.col("product_a"))
+    sides = found.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("item"))
+    is_first = F.col("item") == F.col("item_a")
+    partners = join_lookup(sides, held_back.drop("held"), ["item"], "inner").withColumn(
+        "item", F.when(is_first, F.col("item_b")).otherwise(F.col("item_a"))
     )
-    # A customer held back for both products is met from both sides and must count once.
+    # A customer held back for both items is met from both sides and must count once.
     confirmed = (
-        join_lookup(partners, marked.where(is_large), ["customer_name", "product"], "inner")
+        join_lookup(partners, marked.where(is_large), ["customer_name", "item"], "inner")
         .where(F.isnull("held") | is_first)
         .select(*_PAIR, F.lit(1).alias("customers"))
     )
@@ -91,29 +91,39 @@ def bought_together(
 ) -> DataFrame:
     """Pairs of products with at least ``min_customers`` common buyers, and their lift.
 
-    Products with too few buyers are ruled out before any pair is formed.
+    Products with too few buyers are ruled out before any pair is formed, and the others are
+    numbered, so that pairs are counted as two integers rather than two names.
     """
     purchases = materialize(
         purchase_rows(silver, walk_in_name).select("customer_name", "product").distinct()
     )
-    baskets = purchases.groupBy("customer_name").agg(F.count("*").alias("basket_size"))
-    popular = (
+    items = materialize(
         purchases.groupBy("product")
         .agg(F.count("*").alias("buyers"))
         .where(F.col("buyers") >= min_customers)
+        .withColumn("item", F.monotonically_increasing_id())
     )
+    baskets = purchases.groupBy("customer_name").agg(F.count("*").alias("basket_size"))
     shoppers, largest = baskets.agg(F.count("*"), F.zeroifnull(F.max("basket_size"))).first()
 
-    eligible = join_lookup(purchases, popular, ["product"], "left_semi")
-    eligible = join_lookup(eligible, baskets, ["customer_name"], "inner")
+    eligible = join_lookup(purchases, items, ["product"], "inner").select("customer_name", "item")
     if largest > piece_size:
-        counts = _count_pairs_around_large_baskets(materialize(eligible), min_customers, piece_size)
+        large = materialize(baskets.where(F.col("basket_size") > piece_size))
+        sized = materialize(join_lookup(eligible, large, ["customer_name"]))
+        counts = _count_pairs_around_large_baskets(sized, min_customers, piece_size)
     else:
-        counts = _count_pairs(eligible, piece_size)
+        counts = _count_pairs(eligible.withColumn("basket_size", F.lit(None)), piece_size)
 
     pairs = counts.where(F.col("customers") >= min_customers)
-    for side in "ab":
-        buyers = popular.toDF(f"product_{side}", f"buyers_{side}")
-        pairs = join_lookup(pairs, buyers, [f"product_{side}"], "inner")
-    lift = F.col("customers").cast("double") * shoppers / F.col("buyers_a") / F.col("buyers_b")
-    return pairs.select(*_PAIR, "customers", "buyers_a", "buyers_b", lift.alias("lift"))
+    for item, side in zip(_PAIR, ("one", "two")):
+        named = items.select(F.col("item").alias(item), F.struct("product", "buyers").alias(side))
+        pairs = join_lookup(pairs, named, [item], "inner")
+    a, b = F.least("one", "two"), F.greatest("one", "two")
+    return pairs.select(
+        a["product"].alias("product_a"),
+        b["product"].alias("product_b"),
+        "customers",
+        a["buyers"].alias("buyers_a"),
+        b["buyers"].alias("buyers_b"),
+        (F.col("customers").cast("double") * shoppers / a["buyers"] / b["buyers"]).alias("lift"),
+    )

@@ -1,92 +1,126 @@
 """Orders from uploads whose layout differs from file to file.
 
-All functions take the lines of :mod:`cupel.sources.feed_lines`. A file's layout is a column
-here, not a schema, so one plan serves any number of files and layouts.
+All functions take the blocks of :mod:`cupel.sources.feed_blocks`. A file's layout is a value
+here, not a schema: one bit for each known column that it has. One plan therefore serves any
+number of files and layouts.
 """
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.csv_text import split_fields
+from cupel.functions.csv_text import field_value, split_fields
+from cupel.functions.evaluation import computed_once, let
 from cupel.functions.json_text import parse_object
 from cupel.operators.clean import ALIASES, DEFAULTS, type_numbers, type_orders
+from cupel.operators.skew import join_lookup
 from cupel.schemas import ORDER_FIELDS
 
+KNOWN_COLUMNS = tuple(dict.fromkeys(alias for names in ALIASES.values() for alias in names))
+
 
 def _lowered(names: Column | str) -> Column:
     return F.transform(names, F.lower)
 
 
-def _with_sources(lines: DataFrame, ignore_case: bool) -> DataFrame:
-    """Add ``<field>_source``: the file's column that stands for each order field, if any."""
-    if ignore_case:
-        lines = lines.withColumn("columns", _lowered("columns"))
-    known = {alias for aliases in ALIASES.values() for alias in aliases}
-    if_present = {alias: F.when(F.array_contains("columns", alias), alias) for alias in known}
-    return lines.withColumns(
-        {
-            f"{field}_source": F.coalesce(*(if_present[alias] for alias in aliases))
-            for field, aliases in ALIASES.items()
-        }
+def _layout(names: Column) -> Column:
+    def bits(found: Column) -> Column:
+        flags = (F.array_contains(found, name).cast("int") for name in KNOWN_COLUMNS)
+        return reduce(operator.add, (F.shiftleft(flag, bit) for bit, flag in enumerate(flags)))
+
+    return F.zeroifnull(let(F.array_compact(names), bits))
+
+
+def _has(*names: str) -> Column:
+    """Whether the ``layout`` has any of the columns."""
+    return F.col("layout").bitwiseAND(sum(1 << KNOWN_COLUMNS.index(name) for name in names)) != 0
+
+
+def _is_usable() -> Column:
+    return _has(*ALIASES["product"]) & _has(*ALIASES["customer_name"])
+
+
+def _offset(names: Column | str, name: str) -> Column:
+    """Where the first of that name stands, from 0; -1 if none does."""
+    return F.array_position(names, name).cast("int") - 1
+
+
+def _csv_lines(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per CSV line, with the named columns as text. The header is searched per block."""
+    lines = (
+        blocks.where("format = 'csv'")
+        .withColumn("header", _lowered("header"))
+        .withColumn("layout", computed_once(_layout(F.col("header"))))
+        .withColumns({"width": F.size("header"), **{n: _offset("header", n) for n in columns}})
+        .withColumn("line", F.explode("lines"))
+        .withColumn("fields", split_fields(F.col("line")))
     )
+    written = lines.withColumns({name: F.get("fields", F.col(name)) for name in columns})
+    return written.withColumns({name: field_value(F.col(name)) for name in columns})
 
 
-def _records(lines: DataFrame, ignore_case: bool) -> DataFrame:
-    """Parse the data lines into parallel arrays of ``names`` and ``values``.
+def _json_record(line: Column, ignore_case: bool) -> Column:
+    """A line's ``names`` and ``values``, last first, since the last of equal names counts.
 
-    Both are null for a malformed JSON line. The first of equal names counts, so JSON fields,
-    of which the last counts, are reversed.
+    Both are null for a malformed line.
     """
-    is_csv = F.col("format") == "csv"
-    line = F.col("line")
-    entries = F.col("entries")
-    names = F.when(is_csv, F.col("columns")).otherwise(entries["key"])
-    fields = F.transform(split_fields(line), lambda field: F.when(field != "", field))
-    return (
-        lines.where(line.isNotNull())
-        .withColumn("entries", F.when(~is_csv, F.reverse(F.map_entries(parse_object(line)))))
-        .withColumns(
-            {
-                "names": _lowered(names) if ignore_case else names,
-                "values": F.when(is_csv, fields).otherwise(entries["value"]),
-            }
+
+    def record(fields: Column) -> Column:
+        names = F.reverse(F.map_keys(fields))
+        return F.struct(
+            (_lowered(names) if ignore_case else names).alias("names"),
+            F.reverse(F.map_values(fields)).alias("values"),
         )
-    )
 
+    return let(parse_object(line), record)
 
-def _field(name: Column | str) -> Column:
-    return F.get("values", F.array_position("names", name).cast("int") - 1)
 
+def _with_json_values(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return records.withColumns({name: F.get("values", _offset("names", name)) for name in columns})
 
-def scan_csv(lines: DataFrame) -> DataFrame:
+
+def scan_csv(blocks: DataFrame) -> DataFrame:
     """The six order fields of CSV lines as text, found by each file's own header.
 
     ``malformed`` marks lines with more or fewer fields than their header.
     """
-    return _records(lines, ignore_case=True).select(
-        "file_id",
-        *(_field(name).alias(name) for name in ORDER_FIELDS),
-        (F.size("values") != F.size("names")).alias("malformed"),
-    )
+    malformed = (F.size("fields") != F.col("width")).alias("malformed")
+    return _csv_lines(blocks, ORDER_FIELDS).select("file_id", *ORDER_FIELDS, malformed)
 
 
-def scan_json(lines: DataFrame) -> DataFrame:
+def scan_json(blocks: DataFrame) -> DataFrame:
     """The six order fields of JSON lines. One that is no object is kept in ``corrupt_line``."""
-    text = _records(lines, ignore_case=False).select(
-        "file_id",
-        *(_field(name).alias(name) for name in ORDER_FIELDS),
-        F.when(F.isnull("values"), F.col("line")).alias("corrupt_line"),
+    line = F.col("line")
+    records = (
+        blocks.where("format = 'json'")
+        .withColumn("line", F.explode("lines"))
+        .withColumn("record", _json_record(line, ignore_case=False))
+        .select("file_id", line, "record.*")
     )
+    corrupt_line = F.when(F.isnull("names"), line).alias("corrupt_line")
+    text = _with_json_values(records, ORDER_FIELDS).select("file_id", *ORDER_FIELDS, corrupt_line)
     return type_numbers(text)
 
 
-def file_layouts(lines: DataFrame, ignore_case: bool = True) -> DataFrame:
-    """One row per file: its sources, its ``row_count``, what it ``lacks`` and its ``outcome``."""
-    sources = [f"{field}_source" for field in ORDER_FIELDS]
-    no_product = F.isnull("product_source")
-    no_customer = F.isnull("customer_name_source")
+def file_layouts(blocks: DataFrame, ignore_case: bool = True) -> DataFrame:
+    """One row per file: its ``layout`` and ``row_count``, what it ``lacks``, and its ``outcome``.
+
+    ``uneven`` marks files with a block that does not show all their columns. CSV headers ignore
+    case; ``ignore_case`` says whether JSON names do.
+    """
+    json_names = F.transform(
+        "lines", lambda line: F.coalesce(F.map_keys(parse_object(line)), F.array())
+    )
+    json_names = F.array_distinct(F.flatten(json_names))
+    names = F.when(F.col("format") == "csv", _lowered("header")).otherwise(
+        _lowered(json_names) if ignore_case else json_names
+    )
+    no_product, no_customer = ~_has(*ALIASES["product"]), ~_has(*ALIASES["customer_name"])
     outcome = (
         F.when(F.isnull("format"), "unsupported")
         .when(F.col("row_count") == 0, "empty")
@@ -96,49 +130,73 @@ def file_layouts(lines: DataFrame, ignore_case: bool = True) -> DataFrame:
     )
     lacks = F.concat_ws(",", F.when(no_product, "product"), F.when(no_customer, "customer"))
     return (
-        _with_sources(lines, ignore_case)
-        .groupBy("file_id", "format", *sources)
-        .agg(F.count("line").alias("row_count"))
+        blocks.withColumn("shown", _layout(names))
+        .groupBy("file_id", "format")
+        .agg(
+            F.bit_or("shown").alias("layout"),
+            (F.bit_or("shown") != F.bit_and("shown")).alias("uneven"),
+            F.sum(F.array_size("lines")).alias("row_count"),
+        )
         .withColumns({"lacks": F.when(F.isnotnull("format"), lacks), "outcome": outcome})
     )
 
 
-def preflight(lines: DataFrame) -> DataFrame:
+def preflight(blocks: DataFrame) -> DataFrame:
     """Tell for each file how it would be read, and whether it could be loaded."""
-    findings = {
-        "row_count": F.col("row_count"),
-        "customer_source": F.col("customer_name_source"),
-        "id_source": F.col("id_source"),
-        "status_source": F.col("status_source"),
-        "has_amount": F.isnotnull("amount_source"),
-        "has_quantity": F.isnotnull("quantity_source"),
-    }
+
+    def source(field: str) -> Column:
+        return F.coalesce(*(F.when(_has(alias), alias) for alias in ALIASES[field]))
+
     readable = F.isnotnull("format")
-    return file_layouts(lines).select(
+    return file_layouts(blocks).select(
         "file_id",
         "format",
-        *(F.when(readable, finding).alias(name) for name, finding in findings.items()),
+        "row_count",
+        source("customer_name").alias("customer_source"),
+        source("id").alias("id_source"),
+        source("status").alias("status_source"),
+        F.when(readable, _has("amount")).alias("has_amount"),
+        F.when(readable, _has("quantity")).alias("has_quantity"),
         "outcome",
     )
 
 
-def clean_lines(lines: DataFrame, ignore_case: bool = True) -> DataFrame:
-    """Cleaned orders, with ``file_id`` and ``format``, by each file's own aliases and defaults.
+def _cleaned(lines: DataFrame) -> DataFrame:
+    """Orders from lines with all known columns: the ``layout`` picks aliases and defaults."""
+
+    def value(field: str) -> Column:
+        chosen = F.lit(DEFAULTS.get(field)).cast("string")
+        for alias in reversed(ALIASES[field]):
+            chosen = F.when(_has(alias), F.col(alias)).otherwise(chosen)
+        return chosen.alias(field)
+
+    usable = lines.where(_is_usable())
+    return type_orders(usable.select("file_id", "format", *map(value, ORDER_FIELDS)))
+
+
+def clean_csv(blocks: DataFrame) -> DataFrame:
+    """The cleaned orders of CSV files, with ``file_id`` and ``format``.
 
     Files without a product or a customer column give no rows; :func:`file_layouts` names them.
     """
-    usable = _with_sources(lines, ignore_case).dropna(
-        subset=["product_source", "customer_name_source"]
-    )
+    return _cleaned(_csv_lines(blocks, KNOWN_COLUMNS))
 
-    def value(field: str) -> Column:
-        source = F.col(f"{field}_source")
-        if field not in DEFAULTS:
-            return _field(source)
-        return F.when(source.isNull(), str(DEFAULTS[field])).otherwise(_field(source))
-
-    return type_orders(
-        _records(usable, ignore_case).select(
-            "file_id", "format", *(value(field).alias(field) for field in ORDER_FIELDS)
+
+def clean_json(blocks: DataFrame, layouts: DataFrame, ignore_case: bool = True) -> DataFrame:
+    """The same for JSON Lines files, whose columns are the names found on any of their lines.
+
+    Most blocks show their file's whole layout. Only the ``uneven`` files among ``layouts``, the
+    result of :func:`file_layouts`, have to be looked up.
+    """
+    uneven = layouts.where("uneven").select("file_id", "layout")
+    parsed = (
+        join_lookup(blocks.where("format = 'json'"), uneven, ["file_id"])
+        .withColumn(
+            "records",
+            computed_once(F.transform("lines", lambda line: _json_record(line, ignore_case))),
         )
+        .withColumn("names", F.flatten(F.array_compact("records.names")))
+        .withColumn("layout", computed_once(F.coalesce("layout", _layout(F.col("names")))))
     )
+    records = parsed.select("file_id", "format", "layout", F.inline("records"))
+    return _cleaned(_with_json_values(records, KNOWN_COLUMNS))

@@ -1,6 +1,6 @@
 """Type inference as aggregation, to show how the uploads' schemas drift apart.
 
-Both functions take the lines of :mod:`cupel.sources.feed_lines`.
+Both functions take the blocks of :mod:`cupel.sources.feed_blocks`.
 """
 
 from __future__ import annotations
@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.csv_text import split_fields
-from cupel.functions.json_text import field_kinds
+from cupel.functions.csv_text import field_value, split_fields
+from cupel.functions.evaluation import computed_once
+from cupel.functions.json_text import parse_tagged_object, tagged_kind
 from cupel.functions.numbers import parse_number
-from cupel.functions.text import empty_to_null
 from cupel.functions.times import parse_date
 
 # One bit per type, narrowest first. A column fits the types that all its values fit.
@@ -37,12 +37,15 @@ def _fitting_types(value: Column) -> Column:
     )
 
 
-def csv_column_types(lines: DataFrame) -> DataFrame:
+def csv_column_types(blocks: DataFrame) -> DataFrame:
     """The narrowest type that fits all non-empty values, per file and header position."""
     cells = (
-        lines.withColumn("fields", split_fields(F.col("line")))
-        .select("file_id", "fields", F.posexplode("columns").alias("offset", "column_name"))
-        .withColumn("value", empty_to_null(F.get("fields", F.col("offset"))))
+        blocks.where("format = 'csv'")
+        .withColumn("line", F.explode_outer("lines"))
+        .withColumn("fields", split_fields(F.col("line")))
+        .select("file_id", "fields", F.posexplode("header").alias("offset", "column_name"))
+        .withColumn("field", F.get("fields", F.col("offset")))
+        .withColumn("value", field_value(F.col("field")))
     )
     columns = cells.groupBy("file_id", "offset", "column_name").agg(
         F.bit_and(_fitting_types(F.col("value"))).alias("fits"),
@@ -53,19 +56,30 @@ def csv_column_types(lines: DataFrame) -> DataFrame:
     return columns.select(
         "file_id",
         (F.col("offset") + 1).alias("position"),
-        empty_to_null("column_name").alias("column_name"),
+        "column_name",
         F.coalesce(*narrowest, F.lit("string")).alias("inferred_type"),
         "value_count",
     )
 
 
-def json_field_types(lines: DataFrame) -> DataFrame:
-    """One merged type per top-level field, with the files, lines and values that have it."""
-    per_file = (
-        lines.select("file_id", F.inline(field_kinds(F.col("line"))))
-        .groupBy("field", "file_id", "kind")
-        .agg(F.count("*").alias("lines"))
+def json_field_types(blocks: DataFrame) -> DataFrame:
+    """One merged type per top-level field, with the files, lines and values that have it.
+
+    If a line repeats a name, its last value counts.
+    """
+    entries = (
+        blocks.where("format = 'json'")
+        .withColumn("line", F.explode("lines"))
+        .withColumn("object", computed_once(parse_tagged_object(F.col("line"))))
+        .withColumn("last_first", F.reverse(F.map_keys("object")))
+        .select("file_id", "last_first", F.posexplode("object").alias("offset", "name", "value"))
+        .where("array_position(last_first, name) = size(last_first) - offset")
     )
+    per_file = entries.groupBy(
+        F.substr("name", F.lit(2)).alias("field"),
+        "file_id",
+        tagged_kind(F.col("value")).alias("kind"),
+    ).agg(F.count("*").alias("lines"))
     fields = per_file.groupBy("field").agg(
         F.sort_array(F.collect_set("kind")).alias("kinds"),
         F.count_distinct("file_id").alias("file_count"),

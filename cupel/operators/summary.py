@@ -17,24 +17,26 @@ from cupel.schemas import GOLD_MEASURES
 TALLIES = ("total_orders", "priced_rows", "spent_cents")
 
 
-def tally(silver: DataFrame, keys: Sequence[str] = ("customer_name",)) -> DataFrame:
-    """The additive figures behind gold: non-null ids, rows with a line total, and their cents."""
-    return (
-        silver.withColumn("cents", line_cents())
-        .groupBy(*keys)
-        .agg(
-            F.count("id").alias("total_orders"),
-            F.count("cents").alias("priced_rows"),
-            F.sum("cents").alias("spent_cents"),
-        )
+def row_tallies(silver: DataFrame, keys: Sequence[str] = ("customer_name",)) -> DataFrame:
+    """What each row adds to gold: an order if it has an id, and its cents if it has a total."""
+    return silver.withColumn("spent_cents", line_cents()).select(
+        *keys,
+        F.isnotnull("id").cast("bigint").alias("total_orders"),
+        F.isnotnull("spent_cents").cast("bigint").alias("priced_rows"),
+        "spent_cents",
     )
 
 
 def added_tallies() -> list[Column]:
-    """Aggregates that combine tallies of separate batches or finer groups."""
+    """Aggregates that combine the tallies of rows, batches or finer groups."""
     return [F.sum(name).alias(name) for name in TALLIES]
 
 
+def tally(silver: DataFrame, keys: Sequence[str] = ("customer_name",)) -> DataFrame:
+    """The additive figures behind gold, per group."""
+    return row_tallies(silver, keys).groupBy(*keys).agg(*added_tallies())
+
+
 def with_money(tallies: DataFrame) -> DataFrame:
     """Add ``total_spent`` and ``avg_order_value``, both null without a priced row.
 

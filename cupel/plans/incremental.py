@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel import schemas
-from cupel.functions.times import run_stamp, timestamp_literal
+from cupel.functions.times import run_stamp, stamp_text, timestamp_literal
 from cupel.operators import editions, summary
 from cupel.operators.clean import clean_raw_orders, null_empty_fields
 from cupel.operators.repeats import newest_per_key
 from cupel.operators.skew import join_lookup
-from cupel.sinks.merge import KeyedTable
+from cupel.sinks.merge import MergedTable, ShardedTable, WeeklyTable
 from cupel.sinks.tables import append_batch
+from cupel.storage import materialize
 
 
 class RunningGold:
@@ -27,7 +28,7 @@ class RunningGold:
     SCHEMA = f"{schemas.GOLD}, priced_rows bigint, spent_cents decimal(38,0), change string"
 
     def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
-        self._table = KeyedTable(spark, path, self.SCHEMA, ["customer_name"], shards)
+        self._table = ShardedTable(spark, path, self.SCHEMA, ["customer_name"], shards)
 
     def read(self) -> DataFrame:
         """Gold, with each customer's ``change`` since the start: inserted, updated or unchanged."""
@@ -44,21 +45,32 @@ class RunningGold:
     def _fold(
         self, batch_id: object, silver: DataFrame, change: str, run_time: datetime | None
     ) -> bool:
-        tallies = summary.tally(silver).withColumns(
+        rows = summary.row_tallies(silver).withColumns(
             {"change": F.lit(change), "last_updated": F.lit(run_stamp(run_time))}
         )
-        return self._table.fold(batch_id, tallies, self._add_up)
+        return self._table.merge(batch_id, lambda stored: self._add_up(stored, rows), rows)
 
     @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        # A customer whose stored and new row tell different stories is in both: updated.
-        change = F.when(F.min("change") == F.max("change"), F.min("change")).otherwise("updated")
-        return summary.with_money(
-            rows.groupBy("customer_name").agg(
-                *summary.added_tallies(),
-                F.max("last_updated").alias("last_updated"),
-                change.alias("change"),
-            )
+    def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+        # Flags and times are aggregated in place of their text, which would force a sort.
+        comparable = {
+            "was_there": F.col("change") != "inserted",
+            "was_added": F.col("change") != "unchanged",
+            "updated_at": F.col("last_updated").cast("timestamp_ntz"),
+        }
+        customers = (
+            stored.withColumns(comparable)
+            .unionByName(new.withColumns(comparable), allowMissingColumns=True)
+            .groupBy("customer_name")
+            .agg(*summary.added_tallies(), *(F.max(name).alias(name) for name in comparable))
+        )
+        change = (
+            F.when(~F.col("was_there"), "inserted")
+            .when(F.col("was_added"), "updated")
+            .otherwise("unchanged")
+        )
+        return summary.with_money(customers).withColumns(
+            {"change": change, "last_updated": stamp_text(F.col("updated_at"))}
         )
 
 
@@ -71,62 +83,83 @@ class CurrentOrders:
         "line_no bigint"
     )
 
-    def __init__(self, spark: SparkSession, path: str, side_path: str, shards: int | None = None):
-        self._table = KeyedTable(spark, path, self.SCHEMA, ["id"], shards)
+    def __init__(self, spark: SparkSession, path: str, side_path: str):
+        self._table = WeeklyTable(spark, path, self.SCHEMA, "uploaded_at")
         self._side_path = side_path
 
     def read(self) -> DataFrame:
         return self._table.read().drop("line_no")
 
     def upsert(self, batch_id: int, raw_orders: DataFrame) -> bool:
-        """Merge uploads. Upload time decides, so a late upload never overwrites a newer row."""
-        orders = clean_raw_orders(raw_orders)
-        append_batch(orders.where(F.isnull("id")), self._side_path, batch_id)
+        """Merge uploads. Upload time decides, so a late upload never overwrites a newer row.
+
+        A scan of the stored ids finds the weeks that hold any of the batch's orders.
+        """
+        if self._table.has_merged(batch_id):
+            return False
+        cleaned = clean_raw_orders(raw_orders)
+        append_batch(cleaned.where(F.isnull("id")), self._side_path, batch_id)
+
+        orders = cleaned.dropna(subset=["id"]).drop("object_key")
+        known = join_lookup(self._table.read(), orders.select("id").distinct(), ["id"], "left_semi")
         return self._table.fold(
             batch_id,
-            orders.dropna(subset=["id"]).drop("object_key"),
+            orders,
             lambda rows: newest_per_key(rows, ["id"], schemas.UPLOAD_ORDER),
+            touching=orders.unionByName(known),
         )
 
 
 class SyncedUploads:
     """The order lines of the newest version of each file that the bucket still holds."""
 
-    def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
-        self._table = KeyedTable(spark, path, schemas.RAW_ORDERS, ["object_key"], shards)
+    # An upload that is delivered a second time loses to its stored self.
+    VERSION = ("uploaded_at", "file_id", "stored")
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = WeeklyTable(spark, path, schemas.RAW_ORDERS, "uploaded_at")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def sync(self, batch_id: int, raw_orders: DataFrame, listing: DataFrame) -> bool:
-        """Load whole uploads, and drop the rows of replaced files and of keys not in ``listing``."""
+        """Load whole uploads; drop the rows of replaced files and of keys not in ``listing``.
+
+        Versions are compared file by file, so the lines themselves are only filtered.
+        """
         if self._table.has_merged(batch_id):
             return False
-        listed = listing.select("object_key")
-        loaded = self.read().select("object_key").distinct()
-        deleted = loaded.join(listed, "object_key", "left_anti")
         incoming = null_empty_fields(raw_orders).withColumn("stored", F.lit(False))
 
-        def keep_current(stored: DataFrame) -> DataFrame:
-            rows = stored.withColumn("stored", F.lit(True)).unionByName(incoming)
-            # An upload that is delivered a second time loses to its stored self.
-            version = ["uploaded_at", "file_id", "stored"]
-            versions = rows.select("object_key", *version).distinct()
-            newest = newest_per_key(versions, ["object_key"], version)
-            current = newest.join(listed, "object_key", "left_semi")
-            return join_lookup(rows, current, versions.columns, "left_semi")
+        def with_incoming(stored: DataFrame) -> DataFrame:
+            return stored.withColumn("stored", F.lit(True)).unionByName(incoming)
 
-        touching = raw_orders.select("object_key").unionByName(deleted)
-        return self._table.merge(batch_id, keep_current, touching)
+        upload = ["object_key", *self.VERSION]
+        uploads = materialize(with_incoming(self.read()).select(*upload).distinct())
+        current = materialize(
+            newest_per_key(uploads, ["object_key"], self.VERSION).join(
+                listing, "object_key", "left_semi"
+            )
+        )
+        outdated = uploads.where("stored").join(current, upload, "left_anti")
+        return self._table.merge(
+            batch_id,
+            lambda stored: join_lookup(with_incoming(stored), current, upload, "left_semi"),
+            touching=outdated.unionByName(current.where("not stored")),
+        )
 
 
 class CatalogHistory:
-    """Every version of every catalog entry, valid from one edition up to, not including, another."""
+    """Every version of every catalog entry, valid from one edition up to, not including, another.
+
+    Versions are filed by the day they ended, so an edition leaves the earlier ones alone.
+    """
 
     SCHEMA = f"{schemas.CATALOG}, valid_from timestamp_ntz, valid_to timestamp_ntz"
 
-    def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
-        self._table = KeyedTable(spark, path, self.SCHEMA, ["product"], shards)
+    def __init__(self, spark: SparkSession, path: str):
+        ended = F.coalesce(F.col("valid_to").cast("date").cast("string"), F.lit("never"))
+        self._table = MergedTable(spark, path, self.SCHEMA, "ended", ended)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -138,11 +171,18 @@ class CatalogHistory:
         if new:
             self._require_next(new[0])
         for time in new:
-            self._merge(catalog_editions.where(F.col("published_at") == timestamp_literal(time)), time)
+            self._merge(catalog_editions, time)
         return len(new)
 
-    def _merge(self, edition: DataFrame, time: datetime) -> None:
-        self._table.merge(time, lambda history: editions.advance_history(history, edition, time))
+    def _merge(self, catalog_editions: DataFrame, time: datetime) -> None:
+        now = timestamp_literal(time)
+        edition = catalog_editions.where(F.col("published_at") == now)
+        ends = F.explode(F.array(F.lit(None), now)).alias("valid_to")
+        self._table.merge(
+            time,
+            lambda history: editions.advance_history(history, edition, time),
+            touching=edition.sparkSession.range(0, 1, numPartitions=1).select(ends),
+        )
 
     def _require_next(self, time: datetime) -> None:
         (reached,) = self.read().agg(F.max(F.greatest("valid_from", "valid_to"))).first()

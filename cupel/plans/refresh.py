@@ -20,7 +20,7 @@ from cupel.operators.enrich import to_silver
 from cupel.operators.skew import join_lookup
 from cupel.operators.summary import to_gold
 from cupel.sinks.tables import counted, overwrite_parquet, overwrite_silver
-from cupel.sources import raw_files
+from cupel.sources import feed_blocks, raw_files
 
 log = logging.getLogger(__name__)
 
@@ -124,26 +124,32 @@ def refresh_validated(
     return refresh_raw_orders(orders, catalog, silver_path, gold_path, run_time)
 
 
-def report_refused_files(
-    lines: DataFrame, report_path: str, ignore_case: bool = True
-) -> tuple[int, int]:
-    """Store the files that cannot be loaded, with what they lack; return (ready, refused)."""
+def check_feeds(
+    blocks: DataFrame, report_path: str, ignore_case: bool = True
+) -> tuple[DataFrame, dict[str, int]]:
+    """Store each file's outcome, and what a refused one lacks.
+
+    Returns the stored report and the number of files that are ready as ``csv``, ready as
+    ``json``, and ``refused``.
+    """
     outcome = F.col("outcome")
-    is_refused = ~outcome.isin("ready", "empty")
     files = Observation()
-    layouts = feeds.file_layouts(lines, ignore_case).observe(
-        files, F.count_if(outcome == "ready").alias("ready"), F.count_if(is_refused).alias("refused")
+    layouts = feeds.file_layouts(blocks, ignore_case).observe(
+        files,
+        *(
+            F.count_if((outcome == "ready") & (F.col("format") == name)).alias(name)
+            for name in feed_blocks.TEXT_FORMATS
+        ),
+        F.count_if(~outcome.isin("ready", "empty")).alias("refused"),
     )
-    refused = layouts.where(is_refused).select("file_id", "format", "row_count", "outcome", "lacks")
-    overwrite_parquet(refused, report_path)
-    counts = files.get
-    if counts["refused"]:
-        log.warning("%d files were refused; see %s", counts["refused"], report_path)
-    return counts["ready"], counts["refused"]
+    report = overwrite_parquet(layouts, report_path, "uneven")
+    if refused := files.get["refused"]:
+        log.warning("%d files were refused; %s tells why", refused, report_path)
+    return report, files.get
 
 
 def refresh_feeds(
-    lines: DataFrame,
+    blocks: DataFrame,
     parquet_feeds: Mapping[str, DataFrame],
     catalog: DataFrame,
     report_path: str,
@@ -154,11 +160,15 @@ def refresh_feeds(
 ) -> RunReport:
     """Rebuild silver and gold from feeds that each have their own format and columns.
 
-    ``lines`` comes from :mod:`cupel.sources.feed_lines`. Feeds without a product or a customer
+    ``blocks`` come from :mod:`cupel.sources.feed_blocks`. Feeds without a product or a customer
     are reported and left out. Silver has text ids and tells the ``format`` each row came in.
     """
-    ready, refused = report_refused_files(lines, report_path, ignore_case)
-    cleaned = [feeds.clean_lines(lines, ignore_case).drop("file_id")] if ready else []
+    layouts, files = check_feeds(blocks, report_path, ignore_case)
+    cleaned, refused = [], files["refused"]
+    if files["csv"]:
+        cleaned.append(feeds.clean_csv(blocks).drop("file_id"))
+    if files["json"]:
+        cleaned.append(feeds.clean_json(blocks, layouts, ignore_case).drop("file_id"))
     for name, feed in parquet_feeds.items():
         if feed.isEmpty():
             continue

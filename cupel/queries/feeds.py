@@ -5,49 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators import feeds, schema_drift
-from cupel.operators.skew import spread
-from cupel.plans.refresh import report_refused_files
-from cupel.sources.feed_lines import of_format, upload_lines
+from cupel.plans.refresh import check_feeds
+from cupel.sources.feed_blocks import upload_blocks
 from cupel.sources.tables import load
 from cupel.storage import scratch_dir
 
 
-def feed_lines(spark: SparkSession, data_dir: str, file_format: str | None = None) -> DataFrame:
-    """The lines of the snapshot's feed files, or of those in one format."""
-    uploads = load(spark, data_dir, "feed_files")
-    chosen = of_format(uploads, file_format) if file_format else uploads
-    return spread(upload_lines(spread(chosen)), source=uploads)
+def feed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot's feed files, cut into blocks of lines."""
+    return upload_blocks(load(spark, data_dir, "feed_files"))
 
 
 def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all CSV uploads as one raw table, each file read by its own header."""
-    return feeds.scan_csv(feed_lines(spark, data_dir, "csv"))
+    return feeds.scan_csv(feed_blocks(spark, data_dir))
 
 
 def scan_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all JSON Lines uploads as one raw table, malformed ones included."""
-    return feeds.scan_json(feed_lines(spark, data_dir, "json"))
+    return feeds.scan_json(feed_blocks(spark, data_dir))
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each CSV upload."""
-    return schema_drift.csv_column_types(feed_lines(spark, data_dir, "csv"))
+    return schema_drift.csv_column_types(feed_blocks(spark, data_dir))
 
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """One schema over all JSON Lines uploads, with how widely each field is used."""
-    return schema_drift.json_field_types(feed_lines(spark, data_dir, "json"))
+    return schema_drift.json_field_types(feed_blocks(spark, data_dir))
 
 
 def feed_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each upload: its reader, the columns that would be used, and whether it can be loaded."""
-    return feeds.preflight(upload_lines(spread(load(spark, data_dir, "feed_files"))))
+    return feeds.preflight(feed_blocks(spark, data_dir))
 
 
 def clean_mixed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV uploads in one cleaned layout. Files that cannot be used are reported."""
-    lines = feed_lines(spark, data_dir, "csv")
-    report_refused_files(lines, scratch_dir(spark, "refused"))
-    return feeds.clean_lines(lines).select(
+    blocks = feed_blocks(spark, data_dir).where("format = 'csv'")
+    check_feeds(blocks, scratch_dir(spark, "files"))
+    return feeds.clean_csv(blocks).select(
         "file_id", "id", "customer_name", "product", "amount", "quantity", "total_price", "status"
     )

@@ -10,7 +10,7 @@ from cupel.functions.money import from_cents, line_cents
 from cupel.operators.clean import clean_raw_orders
 from cupel.operators.quality import reconcile_layers
 from cupel.plans import refresh as jobs
-from cupel.queries.feeds import feed_lines
+from cupel.queries.feeds import feed_blocks
 from cupel.queries.workspace import RUN_TIME, Workspace
 from cupel.sources.tables import read_gold, read_stored, table_path
 
@@ -46,10 +46,10 @@ def json_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold's measures after loading the JSON Lines uploads, each by the fields that it has."""
     run = Workspace(spark, data_dir)
     jobs.refresh_feeds(
-        feed_lines(spark, data_dir, "json"),
+        feed_blocks(spark, data_dir).where("format = 'json'"),
         {},
         run.table("product_catalog"),
-        run.path("refused"),
+        run.path("files"),
         run.silver,
         run.gold,
         RUN_TIME,
@@ -62,10 +62,10 @@ def mixed_format_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's rows and revenue per format and status after loading CSV, JSON and Parquet feeds."""
     run = Workspace(spark, data_dir)
     jobs.refresh_feeds(
-        feed_lines(spark, data_dir),
+        feed_blocks(spark, data_dir),
         {"reseller_orders": run.table("reseller_orders")},
         run.table("product_catalog"),
-        run.path("refused"),
+        run.path("files"),
         run.silver,
         run.gold,
         RUN_TIME,

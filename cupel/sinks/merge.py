@@ -12,145 +12,186 @@ import json
 from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cupel import storage
+from cupel.errors import ForeignTableError
 from cupel.sinks.tables import overwrite_parquet, overwrite_partitions
 from cupel.sources.tables import no_rows, read_stored
 
-SHARD = "shard"
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class PartitionedTable:
     """A Parquet table whose partition folders are replaced by named changes, each exactly once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_column: str):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.partition_column = partition_column
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._column = column
         self._staged_rows = f"{path}/_changes/staged"
         self._staged_note = f"{path}/_changes/staged.json"
+        self._receipts = f"{path}/_changes/applied"
 
     def read(self) -> DataFrame:
-        return read_stored(self.spark, self.path, self.schema)
+        return read_stored(self._spark, self._path, self._schema)
+
+    def has_changes(self) -> bool:
+        return storage.exists(self._spark, self._receipts)
 
     def has_applied(self, change_id: str) -> bool:
-        return storage.exists(self.spark, self._receipt(change_id))
+        return storage.exists(self._spark, self._receipt(change_id))
 
-    def create(self, change_id: str, rows: DataFrame) -> None:
-        """Write the table anew. With no old rows to lose, nothing needs to be staged."""
-        overwrite_parquet(self._balanced(rows), self.path, self.partition_column)
-        storage.write_note(self.spark, self._receipt(change_id))
+    def mark_applied(self, change_id: str) -> None:
+        storage.write_note(self._spark, self._receipt(change_id))
 
-    def replace(self, change_id: str, rows: DataFrame, covered: Sequence[int] = ()) -> None:
+    def replace(self, change_id: str, rows: DataFrame, covered: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of the partitions that they fall into.
 
         Partitions listed in ``covered`` are emptied if no row falls into them.
         """
-        written = Observation()
-        observed = self._balanced(rows).observe(
-            written, F.collect_set(self.partition_column).alias("partitions")
-        )
-        overwrite_parquet(observed, self._staged_rows, self.partition_column)
-        emptied = sorted(set(covered) - set(written.get["partitions"]))
+        overwrite_parquet(rows, self._staged_rows, self._column)
+        emptied = [
+            folder
+            for folder in (f"{self._column}={value}" for value in covered)
+            if not storage.exists(self._spark, f"{self._staged_rows}/{folder}")
+            and storage.exists(self._spark, f"{self._path}/{folder}")
+        ]
         note = json.dumps({"change_id": change_id, "emptied": emptied})
-        storage.write_note(self.spark, self._staged_note, note)
+        storage.write_note(self._spark, self._staged_note, note)
         self.complete_staged()
 
     def complete_staged(self) -> None:
         """Publish the staged change, unless that has been done."""
-        note = storage.read_note(self.spark, self._staged_note)
+        note = storage.read_note(self._spark, self._staged_note)
         change = json.loads(note) if note else None
         if change is None or self.has_applied(change["change_id"]):
             return
-        staged = read_stored(self.spark, self._staged_rows, self.schema)
-        overwrite_partitions(staged, self.path, self.partition_column)
-        for value in change["emptied"]:
-            nothing = no_rows(self.spark, self.schema).drop(self.partition_column)
-            overwrite_parquet(nothing, f"{self.path}/{self.partition_column}={value}")
-        storage.write_note(self.spark, self._receipt(change["change_id"]))
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", self.partition_column)
+        staged = read_stored(self._spark, self._staged_rows, self._schema)
+        overwrite_partitions(staged, self._path, self._column)
+        for folder in change["emptied"]:
+            overwrite_parquet(staged.drop(self._column).limit(0), f"{self._path}/{folder}")
+        self.mark_applied(change["change_id"])
 
     def _receipt(self, change_id: str) -> str:
-        return f"{self.path}/_changes/applied/{quote(change_id, safe='')}"
+        return f"{self._receipts}/{quote(change_id, safe='')}"
 
 
-class KeyedTable:
-    """A table that is partitioned by a hash of its keys and takes batches of changes.
+class MergedTable:
+    """A table that takes named batches, each exactly once.
 
-    A batch reads and rewrites only the shards that hold its keys. The number of shards is fixed
-    by the first batch; it defaults to the cores of the cluster.
+    ``partition`` assigns each row to a folder ``<column>=<value>``. A batch reads and rewrites
+    only the folders that it touches, so its cost does not depend on the size of the others.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        shards: int | None = None,
-    ):
-        self.spark = spark
-        self.schema = schema
-        self.keys = list(keys)
-        self._initial_shards = shards or spark.sparkContext.defaultParallelism
-        self._shards_note = f"{path}/_changes/shards"
-        self._table = PartitionedTable(spark, path, f"{schema}, {SHARD} int", SHARD)
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str, partition: Column):
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._column = column
+        self._partition = partition.cast("string").alias(column)
+        self._table = PartitionedTable(spark, path, f"{schema}, {column} string", column)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop(SHARD)
+        """The stored rows. What a first batch left behind when it stopped does not count."""
+        if not self._table.has_changes():
+            return no_rows(self._spark, self._schema)
+        return self._table.read().drop(self._column)
 
     def has_merged(self, batch_id: object) -> bool:
         """Whether the batch is in the table, after completing one that was left midway."""
         self._table.complete_staged()
-        return self._shards() is not None and self._table.has_applied(str(batch_id))
+        return self._table.has_applied(str(batch_id))
 
-    def merge(
-        self,
-        batch_id: object,
-        combine: Callable[[DataFrame], DataFrame],
-        touching: DataFrame | None = None,
-    ) -> bool:
-        """Replace the stored rows by ``combine(stored)``; return False for a replayed batch.
+    def merge(self, batch_id: object, combine: Transform, touching: DataFrame) -> bool:
+        """Replace stored rows by ``combine(stored)``; return False for a replayed batch.
 
-        With ``touching``, ``combine`` sees only the shards of those rows' keys, and must return
-        no rows for other shards.
+        ``combine`` sees the partitions that the rows of ``touching`` fall into, and must return
+        no rows for others.
         """
         if self.has_merged(batch_id):
             return False
-        nothing = no_rows(self.spark, self.schema)
-        shards = self._shards()
-        if shards is None:
-            rows = combine(nothing).select(*nothing.columns, self._shard(self._initial_shards))
-            self._table.create(str(batch_id), rows)
-            storage.write_note(self.spark, self._shards_note, str(self._initial_shards))
-            return True
-
-        covered = list(range(shards))
-        if touching is not None:
-            covered = touching.select(self._shard(shards)).agg(F.collect_set(SHARD)).first()[0]
-        stored = self._table.read().where(F.col(SHARD).isin(covered)).drop(SHARD)
-        rows = combine(stored).select(*nothing.columns, self._shard(shards))
-        self._table.replace(str(batch_id), rows, covered)
+        if self._table.has_changes():
+            (covered,) = touching.select(self._partition).agg(F.collect_set(self._column)).first()
+            stored = self._table.read().where(F.col(self._column).isin(covered)).drop(self._column)
+            self._table.replace(str(batch_id), self._filed(combine(stored)), covered)
+        else:
+            self._create(self._filed(combine(no_rows(self._spark, self._schema))))
+            self._table.mark_applied(str(batch_id))
         return True
 
     def fold(
-        self, batch_id: object, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+        self,
+        batch_id: object,
+        rows: DataFrame,
+        reduce: Transform,
+        touching: DataFrame | None = None,
     ) -> bool:
-        """Merge a batch by reducing it together with the stored rows of its shards."""
+        """Merge a batch by reducing it together with the stored rows of its partitions."""
         return self.merge(
             batch_id,
             lambda stored: reduce(stored.unionByName(rows, allowMissingColumns=True)),
-            touching=rows,
+            rows if touching is None else touching,
         )
 
-    def _shards(self) -> int | None:
-        note = storage.read_note(self.spark, self._shards_note)
-        return int(note) if note else None
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*StructType.fromDDL(self._schema).names, self._partition)
+
+    def _create(self, rows: DataFrame) -> None:
+        """Write the first batch. With no old rows to lose, nothing needs to be staged."""
+        own = ("_", ".", f"{self._column}=")
+        if any(not name.startswith(own) for name in storage.names_in(self._spark, self._path)):
+            raise ForeignTableError(f"{self._path} holds another table; choose an empty folder")
+        overwrite_parquet(rows, self._path, self._column)
+
+
+class WeeklyTable(MergedTable):
+    """One folder per week of a timestamp, for rows that are mostly corrected while they are new."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, timestamp: str):
+        week = F.trunc(F.col(timestamp).cast("date"), "week")
+        super().__init__(spark, path, schema, "week", week)
+
+
+class ShardedTable(MergedTable):
+    """One folder per hash of the keys, for rows that can change at any time.
+
+    The number of shards is fixed by the first batch and defaults to the cores of the cluster.
+    The hash is the one that Spark shuffles by, so rows that were just grouped by the keys need
+    no second shuffle: each task already holds few shards if their number divides the partitions.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        shards: int | None = None,
+    ):
+        self._shards_note = f"{path}/_changes/shards"
+        pinned = storage.read_note(spark, self._shards_note)
+        self._shards = int(pinned or shards or _default_shards(spark))
+        super().__init__(spark, path, schema, "shard", F.pmod(F.hash(*keys), F.lit(self._shards)))
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        filed = super()._filed(rows)
+        aligned = _shuffle_partitions(self._spark) % self._shards == 0
+        return filed if aligned else filed.hint("rebalance", self._column)
+
+    def _create(self, rows: DataFrame) -> None:
+        super()._create(rows)
+        storage.write_note(self._spark, self._shards_note, str(self._shards))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
-    def _shard(self, shards: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(shards)).cast("int").alias(SHARD)
+def _default_shards(spark: SparkSession) -> int:
+    """The greatest number, up to the cores, that divides the shuffle partitions."""
+    partitions, cores = _shuffle_partitions(spark), spark.sparkContext.defaultParallelism
+    return max(count for count in range(1, cores + 1) if partitions % count == 0)

@@ -31,12 +31,14 @@ def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None
     writer.parquet(path, mode="overwrite", compression="snappy")
 
 
-def overwrite_silver(silver: DataFrame, path: str) -> DataFrame:
+def overwrite_silver(silver: DataFrame, path: str, even_files: bool = False) -> DataFrame:
     """Replace silver, one folder per status, and reopen it.
 
-    Rebalancing gives a rare status one file and cuts a dominant one into files of even size.
+    Each task writes its own rows, so nothing is shuffled and a dominant status is no bottleneck.
+    ``even_files`` spends a shuffle on sparing the rare statuses one small file per task.
     """
-    return overwrite_parquet(silver.hint("rebalance", "status"), path, "status")
+    rows = silver.hint("rebalance", "status") if even_files else silver
+    return overwrite_parquet(rows, path, "status")
 
 
 def overwrite_table(rows: DataFrame, path: str, table_format: str = "parquet") -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel import schemas, storage
@@ -45,13 +44,14 @@ def read_files(
 def read_if_any(
     spark: SparkSession, folder: str, file_format: str, names: str, **options
 ) -> DataFrame | None:
-    """The files of a folder whose names match a glob, or None if there are none."""
-    try:
-        return read_files(spark, folder, file_format, pathGlobFilter=names, **options)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
+    """The files directly in a folder whose names match a glob, or None if there are none.
+
+    As everywhere in Spark, names that start with an underscore or a dot are not data.
+    """
+    pattern = f"{folder.rstrip('/')}/[!_.]{names}"
+    if not storage.any_match(spark, pattern):
+        return None
+    return read_files(spark, pattern, file_format, **options)
 
 
 def read_raw_folder(spark: SparkSession, root: str, **options) -> list[DataFrame]:

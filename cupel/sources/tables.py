@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cupel import schemas, storage
 
@@ -42,17 +43,15 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it fold away."""
-    fields = spark.createDataFrame([], schema).schema
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-    return spark.range(1).select(*nulls).limit(0)
+    row = F.lit(None).cast(StructType.fromDDL(schema)).alias("row")
+    return spark.range(1).select(row).select("row.*").limit(0)
 
 
 def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The columns of ``schema`` from a table that a job writes; no rows before its first run."""
-    nothing = no_rows(spark, schema)
     if not storage.exists(spark, path):
-        return nothing
-    return spark.read.schema(schema).parquet(path).select(*nothing.columns)
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
 
 
 def _stored_id_type(spark: SparkSession, path: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,13 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of the files and folders directly in a folder, if it exists."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        yield from (entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small bookkeeping file, or None if there is none."""
     file_system, location = _locate(spark, path)

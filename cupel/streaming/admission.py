@@ -13,7 +13,7 @@ from cupel.functions.times import duration_micros, epoch_micros, floor_to
 from cupel.operators import events
 from cupel.operators.clean import prepare_text
 from cupel.operators.skew import join_lookup
-from cupel.sinks.tables import BATCH, append_batch, overwrite_parquet
+from cupel.sinks.tables import BATCH, append_batch, overwrite_parquet, overwrite_partitions
 from cupel.sources.tables import read_stored
 from cupel.streaming.runtime import first_arrivals, start_batches
 
@@ -21,26 +21,47 @@ _UPLOAD = ["object_key", "uploaded_at"]
 
 
 class DistinctOrders:
-    """Order lines without their copies, whatever file those come in and however much later."""
+    """Order lines without their copies, whatever file those come in and however much later.
+
+    With no time limit, stream state would grow into a second copy of all orders. The stored
+    table is the memory instead: a scan of its ids finds the earlier batches that share an order
+    with the new one, and only their lines are compared.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
 
     def read(self) -> DataFrame:
-        return read_stored(self._spark, self._path, schemas.ORDER_TEXT)
+        return self._batches().drop(BATCH)
 
     def follow(
         self, raw_orders: DataFrame, checkpoint_path: str, interval: str | None = None
     ) -> StreamingQuery:
         """Lines without an id cannot be told from genuine repeats, and all pass."""
         lines = prepare_text(raw_orders).select(*schemas.ORDER_FIELDS)
+        return start_batches(lines, self._append, checkpoint_path, interval, cache=False)
+
+    def _append(self, lines: DataFrame, batch_id: int) -> None:
         has_id = F.isnotnull("id")
-        survivors = first_arrivals(lines.where(has_id)).unionByName(lines.where(~has_id))
-        return start_batches(survivors, self._append, checkpoint_path, interval, cache=False)
+        fresh = (
+            lines.unionByName(self._possible_originals(lines, batch_id), allowMissingColumns=True)
+            .where(has_id)
+            .groupBy(*lines.columns)
+            .agg(F.count(BATCH).alias("stored"))
+            .where("stored = 0")
+            .drop("stored")
+        )
+        append_batch(fresh.unionByName(lines.where(~has_id)), self._path, batch_id)
+
+    def _possible_originals(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        earlier = self._batches().where(F.col(BATCH) < batch_id)
+        same_order = join_lookup(earlier, lines.select("id").distinct(), ["id"], "left_semi")
+        (batches,) = same_order.agg(F.collect_set(BATCH)).first()
+        return earlier.where(F.col(BATCH).isin(batches))
 
-    def _append(self, survivors: DataFrame, batch_id: int) -> None:
-        append_batch(survivors, self._path, batch_id)
+    def _batches(self) -> DataFrame:
+        return read_stored(self._spark, self._path, f"{schemas.ORDER_TEXT}, {BATCH} bigint")
 
 
 def least_announced(
@@ -90,11 +111,16 @@ class AnnouncedOrders:
     """Releases uploaded orders once a valid notification for their file has come too.
 
     Either may arrive first and neither expires, so what waits is kept in append-only tables
-    under ``path`` rather than in the state of a stream-stream join: ``announcements``, ``parked``
-    for orders that came before theirs, and the result, ``released``.
+    under ``path`` rather than in the state of a stream-stream join. ``arrivals`` has one row per
+    upload and per announcement. ``orders/state=released`` is the result, and
+    ``orders/state=parked`` holds the orders that came before their announcement.
     """
 
-    ANNOUNCEMENTS = "object_key string, event_time timestamp_ntz, sent_at timestamp_ntz"
+    ARRIVAL = ("file_id", "object_key", "uploaded_at", "event_time", "sent_at")
+    ARRIVALS_SCHEMA = (
+        "file_id bigint, object_key string, uploaded_at timestamp_ntz, event_time timestamp_ntz, "
+        "sent_at timestamp_ntz, count bigint"
+    )
 
     def __init__(self, spark: SparkSession, path: str, wait: timedelta = timedelta(hours=1)):
         self._spark = spark
@@ -102,29 +128,20 @@ class AnnouncedOrders:
         self._wait = wait
 
     def released(self) -> DataFrame:
-        return self._read("released", schemas.RAW_ORDERS).drop(BATCH)
+        return self._orders("released").drop(BATCH)
 
     def progress(self) -> DataFrame:
         """Per file: its released and waiting rows, and when it was first announced."""
-        keys = ["file_id", *_UPLOAD]
-        uploads = (
-            self.released()
-            .select(*keys, F.lit(True).alias("released"))
-            .unionByName(self._parked().select(*keys, F.lit(False).alias("released")))
-            .groupBy(*keys, "released")
-            .count()
-        )
-        announced = least_announced(uploads, self._announcements(), "sent_at", self._wait)
-
-        def rows_if(condition: Column) -> Column:
-            return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
+        uploads, announcements = self._arrivals()
+        announced = least_announced(uploads, announcements, "sent_at", self._wait)
+        released = self.released().select("file_id", F.lit(True).alias("released"))
         return (
             join_lookup(uploads, announced, _UPLOAD)
+            .unionByName(released, allowMissingColumns=True)
             .groupBy("file_id")
             .agg(
-                rows_if(F.col("released")).alias("released_rows"),
-                rows_if(F.isnull("sent_at")).alias("waiting_rows"),
+                F.count("released").alias("released_rows"),
+                (F.sum("count") - F.count("released")).alias("waiting_rows"),
                 F.min("sent_at").alias("announced_at"),
             )
         )
@@ -141,36 +158,44 @@ class AnnouncedOrders:
             "object_key", "event_time", "sent_at"
         )
         arrivals = raw_orders.unionByName(announcements, allowMissingColumns=True)
-        return start_batches(arrivals, self._release, checkpoint_path, interval)
+        return start_batches(arrivals, self._release, checkpoint_path, interval, cache=False)
 
     def _release(self, arrivals: DataFrame, batch_id: int) -> None:
         """Release each order in the one batch that brings the later of it and its announcement."""
-        is_order = F.isnotnull("file_id")
-        orders = arrivals.where(is_order).drop("event_time", "sent_at")
-        new = append_batch(
-            arrivals.where(~is_order).select("object_key", "event_time", "sent_at"),
-            f"{self._path}/announcements",
-            batch_id,
+        append_batch(arrivals.groupBy(*self.ARRIVAL).count(), f"{self._path}/arrivals", batch_id)
+        announced = overwrite_parquet(self._announced(batch_id), f"{self._path}/last_announced")
+
+        batch = F.col(BATCH)
+        orders = arrivals.where(F.isnotnull("file_id")).drop("event_time", "sent_at")
+        parked = self._orders("parked").where(batch < batch_id).drop(BATCH)
+        due = join_lookup(parked, announced.where(batch == batch_id), _UPLOAD, "inner")
+        state = F.when(batch.isNull(), "parked").otherwise("released")
+        routed = (
+            join_lookup(orders, announced, _UPLOAD)
+            .unionByName(due)
+            .select(*orders.columns, state.alias("state"), F.lit(batch_id).alias(BATCH))
         )
-        earlier = self._parked().where(F.col(BATCH) < batch_id).drop(BATCH)
-        woken = earlier.select(*_UPLOAD).distinct().join(new, "object_key", "left_semi")
-        uploads = orders.select(*_UPLOAD).unionByName(woken)
-        announced = overwrite_parquet(
-            least_announced(uploads, self._announcements(), BATCH, self._wait),
-            f"{self._path}/last_announced",
+        overwrite_partitions(routed, f"{self._path}/orders", "state", BATCH)
+
+    def _announced(self, batch_id: int) -> DataFrame:
+        """The uploads under the batch's keys, with the ``batch`` that first announced each."""
+        uploads, announcements = self._arrivals(only_keys_of=batch_id)
+        return least_announced(uploads, announcements, BATCH, self._wait)
+
+    def _arrivals(self, only_keys_of: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The uploads and the announcements so far, or those under the keys of one batch."""
+        arrivals = self._read("arrivals", self.ARRIVALS_SCHEMA)
+        if only_keys_of is not None:
+            keys = arrivals.where(F.col(BATCH) == only_keys_of).select("object_key").distinct()
+            arrivals = join_lookup(arrivals, keys, ["object_key"], "left_semi")
+        is_upload = F.isnotnull("file_id")
+        return (
+            arrivals.where(is_upload).drop("event_time", "sent_at", BATCH),
+            arrivals.where(~is_upload),
         )
 
-        due = join_lookup(earlier, announced.where(F.col(BATCH) == batch_id), _UPLOAD, "left_semi")
-        released = join_lookup(orders, announced, _UPLOAD, "left_semi").unionByName(due)
-        append_batch(released, f"{self._path}/released", batch_id)
-        parked = join_lookup(orders, announced, _UPLOAD, "left_anti")
-        append_batch(parked, f"{self._path}/parked", batch_id)
-
-    def _announcements(self) -> DataFrame:
-        return self._read("announcements", self.ANNOUNCEMENTS)
-
-    def _parked(self) -> DataFrame:
-        return self._read("parked", schemas.RAW_ORDERS)
+    def _orders(self, state: str) -> DataFrame:
+        return self._read(f"orders/state={state}", schemas.RAW_ORDERS)
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return read_stored(self._spark, f"{self._path}/{name}", f"{schema}, {BATCH} bigint")

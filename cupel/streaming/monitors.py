@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cupel.functions.times import duration_micros, epoch_micros, floor_to, hour_start
 from cupel.operators import events
 from cupel.operators.repeats import newest_per_key
-from cupel.sinks.merge import KeyedTable
+from cupel.sinks.merge import ShardedTable
 from cupel.streaming.runtime import first_arrivals, start_batches
 
 
@@ -27,7 +27,7 @@ class VerdictCounts:
 
     def __init__(self, spark: SparkSession, path: str, late_after: timedelta = timedelta(minutes=10)):
         # Three rows an hour need no more than one shard.
-        self._table = KeyedTable(spark, path, self.SCHEMA, self.KEYS, shards=1)
+        self._table = ShardedTable(spark, path, self.SCHEMA, self.KEYS, shards=1)
         self._late_after = late_after
 
     def read(self) -> DataFrame:
@@ -86,7 +86,7 @@ class ArrivalBursts:
     SCHEMA = "bucket string, burst_start timestamp_ntz, burst_end timestamp_ntz, event_count bigint"
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=10)):
-        self._table = KeyedTable(spark, path, self.SCHEMA, ["bucket"])
+        self._table = ShardedTable(spark, path, self.SCHEMA, ["bucket"])
         self._gap = gap
 
     def read(self) -> DataFrame:
@@ -120,7 +120,7 @@ class ObjectInventory:
     )
 
     def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
-        self._table = KeyedTable(spark, path, self.SCHEMA, self.KEYS, shards)
+        self._table = ShardedTable(spark, path, self.SCHEMA, self.KEYS, shards)
 
     def read(self) -> DataFrame:
         present = (~F.col("deleted")).alias("present")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel import storage
+from cupel.errors import ForeignTableError
 from cupel.functions.object_keys import is_raw_file
 from cupel.functions.times import run_stamp
 from cupel.operators import events
@@ -60,11 +61,13 @@ def ingest_orders(
     already loaded. Within each status folder a batch has its own, which a replay replaces.
     """
     spark = feed.sparkSession
+    if storage.any_match(spark, f"{silver_path}/status=*/*.parquet"):
+        raise ForeignTableError(f"{silver_path} comes from a full refresh; choose an empty folder")
     gold = RunningGold(spark, gold_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         silver = to_silver(clean_feed(batch), catalog, run_stamp(run_time))
-        rows = silver.hint("rebalance", "status").withColumn(BATCH, F.lit(batch_id))
+        rows = silver.withColumn(BATCH, F.lit(batch_id))
         overwrite_partitions(rows, silver_path, "status", BATCH)
 
         written = f"{silver_path}/status=*/{BATCH}={batch_id}"
