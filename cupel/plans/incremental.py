@@ -101,7 +101,7 @@ class CurrentOrders:
         append_batch(cleaned.where(F.isnull("id")), self._side_path, batch_id)
 
         orders = cleaned.dropna(subset=["id"]).drop("object_key")
-        known = join_lookup(self._table.read(), orders.select("id").distinct(), ["id"], "left_semi")
+        known = self._table.read().join(orders.select("id").distinct(), "id", "left_semi")
         return self._table.fold(
             batch_id,
             orders,

@@ -56,7 +56,8 @@ class DistinctOrders:
 
     def _possible_originals(self, lines: DataFrame, batch_id: int) -> DataFrame:
         earlier = self._batches().where(F.col(BATCH) < batch_id)
-        same_order = join_lookup(earlier, lines.select("id").distinct(), ["id"], "left_semi")
+        old_ids, new_ids = earlier.select("id", BATCH).distinct(), lines.select("id").distinct()
+        same_order = old_ids.join(new_ids, "id", "left_semi")
         (batches,) = same_order.agg(F.collect_set(BATCH)).first()
         return earlier.where(F.col(BATCH).isin(batches))
 
