@@ -18,7 +18,7 @@ from cupel.operators.summary import summarize, to_gold
 from cupel.sinks import layout
 from cupel.sinks.merge import PartitionedTable
 from cupel.sinks.tables import overwrite_parquet, overwrite_table
-from cupel.sources.tables import read_silver
+from cupel.sources.tables import read_silver, stored_id_type
 
 log = logging.getLogger(__name__)
 
@@ -106,14 +106,13 @@ def z_order_silver(
     return layout.file_ranges(stored, **{column: column for column in columns})
 
 
-def reenrich_silver(
-    spark: SparkSession, silver_path: str, catalog_editions: DataFrame, id_type: str = "string"
-) -> int:
+def reenrich_silver(spark: SparkSession, silver_path: str, catalog_editions: DataFrame) -> int:
     """Give rows of unknown supplier their entry in the newest edition; return how many changed.
 
     Only status folders that hold such a row are rewritten.
     """
-    table = PartitionedTable(spark, silver_path, schemas.silver(id_type), "status")
+    schema = schemas.silver(stored_id_type(spark, silver_path))
+    table = PartitionedTable(spark, silver_path, schema, "status")
     table.complete_staged()
     repairs = storage.materialize(editions.supplier_repairs(catalog_editions))
     revised = editions.apply_repairs(table.read(), repairs)

@@ -81,7 +81,7 @@ def refresh(
     """Rebuild silver and gold from a file, or from a root's raw folder or own CSV files.
 
     No input, or input without rows, skips the run. A missing named file or catalog fails it, and
-    so do CSV files whose headers disagree; :func:`refresh_feeds` is for those.
+    so do CSV files whose headers disagree; the mixed refresh is for those.
     """
     for output in (silver_path, gold_path):
         storage.require_outside(spark, output, input_path, catalog_path)
@@ -188,3 +188,30 @@ def refresh_feeds(
     else:
         report = _skip("no feed has usable orders")
     return replace(report, refused_feeds=refused)
+
+
+def refresh_mixed(
+    spark: SparkSession,
+    folder: str,
+    report_path: str,
+    silver_path: str,
+    gold_path: str,
+    catalog_path: str,
+    run_time: datetime | None = None,
+) -> RunReport:
+    """Rebuild silver and gold from a folder whose files differ in format and columns.
+
+    Each CSV or JSON Lines file is a feed of its own, and the Parquet files together are one.
+    """
+    for output in (report_path, silver_path, gold_path):
+        storage.require_outside(spark, output, folder, catalog_path)
+    typed = raw_files.read_if_any(spark, folder, "parquet", raw_files.suffix_pattern("parquet"))
+    return refresh_feeds(
+        feed_blocks.folder_blocks(spark, folder),
+        {} if typed is None else {f"the Parquet feed of {folder}": typed},
+        raw_files.read_catalog(spark, catalog_path),
+        report_path,
+        silver_path,
+        gold_path,
+        run_time,
+    )

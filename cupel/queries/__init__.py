@@ -6,3 +6,37 @@ scratch space, so a query never changes the lake and always gives the same answe
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL for the tests.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "refresh",
+    "feeds",
+    "events",
+    "maintenance",
+    "incremental",
+    "streams",
+    "catalog",
+    "quality",
+    "analytics",
+    "learning",
+    "files",
+    "steps",
+)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions that the topic modules define."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

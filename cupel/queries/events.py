@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators import events, listing
-from cupel.operators.skew import spread
 from cupel.plans.validation import store_verdicts
+from cupel.queries.inputs import file_events
 from cupel.sources.tables import load
 from cupel.storage import scratch_dir
 
 
-def file_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot's events, shared out among the cores for parsing."""
-    return spread(load(spark, data_dir, "file_events"))
-
-
 def validate_file_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored verdict on each file event."""
     stored = store_verdicts(file_events(spark, data_dir), scratch_dir(spark, "verdicts"))

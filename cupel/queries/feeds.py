@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators import feeds, schema_drift
 from cupel.plans.refresh import check_feeds
-from cupel.sources.feed_blocks import upload_blocks
-from cupel.sources.tables import load
+from cupel.queries.inputs import feed_blocks
 from cupel.storage import scratch_dir
 
 
-def feed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot's feed files, cut into blocks of lines."""
-    return upload_blocks(load(spark, data_dir, "feed_files"))
-
-
 def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all CSV uploads as one raw table, each file read by its own header."""
     return feeds.scan_csv(feed_blocks(spark, data_dir))

@@ -10,7 +10,7 @@ from cupel.functions.money import from_cents, line_cents
 from cupel.operators.clean import clean_raw_orders
 from cupel.operators.quality import reconcile_layers
 from cupel.plans import refresh as jobs
-from cupel.queries.feeds import feed_blocks
+from cupel.queries.inputs import feed_blocks
 from cupel.queries.workspace import RUN_TIME, Workspace
 from cupel.sources.tables import read_gold, read_stored, table_path
 

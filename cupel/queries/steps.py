@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.times import run_stamp
 from cupel.operators import clean, enrich, events, summary
-from cupel.queries.events import file_events
+from cupel.queries.inputs import file_events
 from cupel.queries.workspace import RUN_TIME
 from cupel.schemas import ORDER_FIELDS, SILVER_COLUMNS
 from cupel.sources.tables import load

@@ -4,21 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.operators.skew import spread
 from cupel.plans.refresh import refresh_raw_orders
+from cupel.queries.inputs import event_stream
 from cupel.queries.workspace import RUN_TIME, Workspace
 from cupel.sources.raw_files import read_catalog, stream_csv_orders
-from cupel.sources.tables import load, load_stream, read_gold
+from cupel.sources.tables import load_stream, read_gold
 from cupel.streaming.admission import AnnouncedOrders, DistinctOrders
 from cupel.streaming.monitors import ArrivalBursts, ObjectInventory, VerdictCounts
 from cupel.streaming.refresh import ingest_orders, refresh_on_events
 
 
-def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    snapshot = load(spark, data_dir, "file_events")
-    return spread(load_stream(spark, data_dir, "file_events"), source=snapshot)
-
-
 def stream_event_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as rebuilt whenever the events announce a raw file; no rows if none does."""
     run = Workspace(spark, data_dir)
@@ -27,7 +22,7 @@ def stream_event_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         orders, catalog = run.table("raw_orders"), run.table("product_catalog")
         refresh_raw_orders(orders, catalog, run.silver, run.gold, RUN_TIME)
 
-    file_events = _event_stream(spark, data_dir)
+    file_events = event_stream(spark, data_dir)
     refresh_on_events(file_events, refresh, run.path("verdicts"), run.checkpoint).awaitTermination()
     return read_gold(spark, run.gold)
 
@@ -46,7 +41,7 @@ def stream_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of validated, rejected and broken events."""
     run = Workspace(spark, data_dir)
     counts = VerdictCounts(spark, run.path("counts"))
-    counts.follow(_event_stream(spark, data_dir), run.checkpoint).awaitTermination()
+    counts.follow(event_stream(spark, data_dir), run.checkpoint).awaitTermination()
     return counts.read()
 
 
@@ -54,7 +49,7 @@ def stream_trigger_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bucket's bursts of arrivals that are at most ten minutes apart."""
     run = Workspace(spark, data_dir)
     bursts = ArrivalBursts(spark, run.path("bursts"))
-    bursts.follow(_event_stream(spark, data_dir), run.checkpoint).awaitTermination()
+    bursts.follow(event_stream(spark, data_dir), run.checkpoint).awaitTermination()
     return bursts.read()
 
 
@@ -62,7 +57,7 @@ def stream_object_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each object exists, by the newest notice on it."""
     run = Workspace(spark, data_dir)
     objects = ObjectInventory(spark, run.path("inventory"))
-    objects.follow(_event_stream(spark, data_dir), run.checkpoint).awaitTermination()
+    objects.follow(event_stream(spark, data_dir), run.checkpoint).awaitTermination()
     return objects.read()
 
 
@@ -71,7 +66,7 @@ def stream_announced_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Workspace(spark, data_dir)
     gate = AnnouncedOrders(spark, run.path("gate"))
     orders = load_stream(spark, data_dir, "raw_orders")
-    file_events = _event_stream(spark, data_dir)
+    file_events = event_stream(spark, data_dir)
     gate.follow(orders, file_events, run.checkpoint).awaitTermination()
     return gate.progress()
 

@@ -27,7 +27,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the lake's input tables, stored as the file or folder ``<name>.parquet``."""
-    return spark.read.schema(LAKE_TABLES[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), LAKE_TABLES[name])
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,6 +36,11 @@ def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, f"{{{name}}}"), LAKE_TABLES[name])
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet file or folder of known schema. It must exist."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet files that appear under a path, as a stream."""
     return spark.readStream.schema(schema).parquet(path)
@@ -51,10 +56,11 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The columns of ``schema`` from a table that a job writes; no rows before its first run."""
     if not storage.exists(spark, path):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+    return read_parquet(spark, path, schema).select(*StructType.fromDDL(schema).names)
 
 
-def _stored_id_type(spark: SparkSession, path: str) -> str:
+def stored_id_type(spark: SparkSession, path: str) -> str:
+    """The type of the order id in stored silver; text if there are no files to tell."""
     try:
         return dict(spark.read.parquet(path).dtypes)["id"]
     except AnalysisException as error:
@@ -69,8 +75,8 @@ def read_silver(spark: SparkSession, path: str, id_type: str | None = None) -> D
     Left to inference, a status such as ``01`` could come back as the number 1. The type of the
     order id is looked up in the files, if there are any, unless it is given.
     """
-    schema = schemas.silver(id_type or _stored_id_type(spark, path))
-    return spark.read.schema(schema).parquet(path).select(*schemas.SILVER_COLUMNS)
+    schema = schemas.silver(id_type or stored_id_type(spark, path))
+    return read_parquet(spark, path, schema).select(*schemas.SILVER_COLUMNS)
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:

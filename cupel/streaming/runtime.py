@@ -42,19 +42,25 @@ def start_batches(
     """Hand each micro-batch and its number to ``handle``, which must tolerate a replay.
 
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it works off
-    what has arrived and stops. Batches are cached for handlers that use them more than once.
+    what has arrived and stops.
+
+    ``cache`` computes the whole batch once, before the handler sees it. A stream with state needs
+    that: its state is only saved by computing the batch, which the handler of a replay may skip.
     """
 
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+    def handle_cached(batch: DataFrame, batch_id: int) -> None:
         try:
-            handle(batch.persist() if cache else batch, batch_id)
+            batch.persist().write.save(format="noop", mode="append")
+            handle(batch, batch_id)
         finally:
             batch.unpersist()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle_batch)
+    writer = stream.writeStream.outputMode("update").trigger(**trigger)
     with _state_settings(stream.sparkSession):
-        return writer.start(checkpointLocation=checkpoint_path)
+        return writer.foreachBatch(handle_cached if cache else handle).start(
+            checkpointLocation=checkpoint_path
+        )
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

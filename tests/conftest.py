@@ -1,12 +1,11 @@
-"""One Spark session for all tests, and the lakes that the queries are run on."""
+"""One Spark application for all tests, and the lakes that the queries are run on."""
 
 from __future__ import annotations
 
 import pytest
 
-from cupel.session import build_session
 from tests.odd_lake import write_empty_lake, write_odd_lake
-from tests.support import data_dir, settings
+from tests.support import Lake, data_dir, local_session
 
 # The opposite of each default that could hide a mistake: no joins by broadcast, casts that do
 # not fail, and a time zone with daylight saving.
@@ -19,37 +18,30 @@ UNUSUAL_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    session = local_session()
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def odd_lake(spark, tmp_path_factory):
-    return write_odd_lake(tmp_path_factory.mktemp("odd"))
+def typical(spark):
+    """The sample lake."""
+    return Lake(spark, data_dir("sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def empty_lake(spark, tmp_path_factory):
-    return write_empty_lake(tmp_path_factory.mktemp("empty"))
+def odd(spark, tmp_path_factory):
+    """A lake full of awkward values, queried under unusual settings."""
+    return Lake(spark, write_odd_lake(tmp_path_factory.mktemp("odd")), UNUSUAL_SETTINGS)
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory):
+    """A lake whose tables have no rows."""
+    return Lake(spark, write_empty_lake(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.fixture(params=["typical", "odd", "empty"])
-def lake(request, spark):
-    """The sample lake, then one full of awkward values under unusual settings, then no rows."""
-    if request.param == "typical":
-        yield data_dir("sf0.01")
-    elif request.param == "odd":
-        with settings(spark, UNUSUAL_SETTINGS):
-            yield request.getfixturevalue("odd_lake")
-    else:
-        yield request.getfixturevalue("empty_lake")
+def lake(request):
+    """Each of the three lakes in turn."""
+    return request.getfixturevalue(request.param)

@@ -5,17 +5,19 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cupel.sources.tables import LAKE_TABLES, table_path
+from cupel.session import build_session
+from cupel.sources.tables import LAKE_TABLES, load, table_path
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -24,20 +26,67 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def local_session() -> SparkSession:
+    session = build_session(
+        "local[*]",
+        {
+            "spark.driver.memory": "6g",
+            # Thousands of tiny jobs gain nothing from the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of the same application with settings of its own."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+@dataclass(frozen=True)
+class Lake:
+    """A snapshot of the lake, with the settings under which it is queried."""
+
+    spark: SparkSession
+    path: str
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def session(self) -> SparkSession:
+        return session_with(self.spark, self.settings)
+
+    def run(self, query: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        return query(self.session(), self.path)
+
+    def table(self, name: str) -> DataFrame:
+        return load(self.spark, self.path, name)
+
+    def sql(self, text: str) -> duckdb.DuckDBPyRelation:
+        """A query for an in-memory DuckDB that has the lake's tables as views."""
+        connection = duckdb.connect(config={"threads": 2})
+        for name in LAKE_TABLES:
+            path = table_path(self.path, name)
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            connection.read_parquet(files).create_view(name)
+        return connection.sql(text)
+
+    def rows(self, text: str) -> list[tuple]:
+        return self.sql(text).fetchall()
+
+    def assert_matches(self, result: DataFrame, text: str) -> None:
+        """Same column names, same types and exactly the same rows, in any order."""
+        expected = self.sql(text)
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        assert dict(result.dtypes) == dict(zip(expected.columns, types)), result.dtypes
+        assert_same_rows(result.select(*expected.columns), expected.fetchall())
 
 
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
@@ -51,6 +100,14 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def apply_to(
+    spark: SparkSession, function: Callable[[Column], Column], kind: str, values: Iterable
+) -> list:
+    """A column function's result for each of the values, in order."""
+    rows = frame(spark, f"place int, value {kind}", enumerate(values)).repartition(2)
+    return [result for _, result in sorted(rows.select("place", function(F.col("value"))).collect())]
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset in which NaN equals NaN."""
     if isinstance(rows, DataFrame):
@@ -61,23 +118,9 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     )
 
 
-def duck(lake: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with the lake's tables as views."""
-    connection = duckdb.connect()
-    for name in LAKE_TABLES:
-        path = table_path(lake, name)
-        files = f"{path}/*.parquet" if os.path.isdir(path) else path
-        connection.read_parquet(files).create_view(name)
-    return connection
-
-
-def assert_matches_sql(result: DataFrame, sql: str, lake: str) -> None:
-    """Same column names, same types and exactly the same rows, in any order."""
-    expected = duck(lake).sql(sql)
-    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert dict(result.dtypes) == dict(zip(expected.columns, types))
-    got, wanted = bag(result.select(*expected.columns)), bag(expected.fetchall())
-    assert (list(got - wanted)[:5], list(wanted - got)[:5]) == ([], []), "(surplus, missing)"
+def assert_same_rows(got: DataFrame | Iterable[tuple], wanted: DataFrame | Iterable[tuple]) -> None:
+    got, wanted = bag(got), bag(wanted)
+    assert got == wanted, f"surplus {list(got - wanted)[:5]}, missing {list(wanted - got)[:5]}"
 
 
 def write_files(root: Path, files: dict[str, str]) -> str:
@@ -101,3 +144,12 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it finally ran."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+def stop(*args, **kwargs):
+    """A stand-in for the step at which a job is killed."""
+    raise Stopped

@@ -1,7 +1,10 @@
 """Each query with a fixed result against the same result stated in DuckDB's SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from cupel import queries
 from cupel.queries import (
     analytics,
     analytics_sql,
@@ -26,7 +29,6 @@ from cupel.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
 
 CASES = {
     refresh.full_refresh: refresh_sql.GOLD_OF_RAW_ORDERS,
@@ -125,7 +127,47 @@ CASES = {
     steps.event_pattern_filter: steps_sql.CREATIONS_AND_DELETIONS,
 }
 
+# Their results are open in part, and other modules test them by their laws or by brute force.
+WITHOUT_SQL = {
+    "approx_distinct_customers",
+    "approx_hot_keys",
+    "approx_order_value_quantiles",
+    "customer_identity_groups",
+    "learn_customer_segments",
+    "learn_product_category",
+    "learn_product_recommendations",
+    "silver_cluster_by_customer",
+    "silver_compact",
+    "silver_zorder_layout",
+    "unmatched_product_suggestions",
+}
+
+
+def compare(query, lake):
+    lake.assert_matches(lake.run(query), CASES[query])
+
 
+@pytest.fixture(scope="module")
+def comparisons(request):
+    """The selected comparisons, several at a time: one small query leaves most cores idle."""
+    selected = [
+        (item.callspec.params["query"], item.callspec.params["lake_name"])
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (query, lake_name): pool.submit(compare, query, request.getfixturevalue(lake_name))
+        for query, lake_name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("lake_name", ["typical", "odd", "empty"])
 @pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, lake, query):
-    assert_matches_sql(query(spark, lake), CASES[query], lake)
+def test_query_matches_its_sql(comparisons, query, lake_name):
+    comparisons[query, lake_name].result()
+
+
+def test_no_query_goes_untested():
+    assert set(queries.by_name()) == {query.__name__ for query in CASES} | WITHOUT_SQL
