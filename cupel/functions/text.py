@@ -22,5 +22,11 @@ def is_missing(text: Column | str) -> Column:
 
 
 def has_content(line: Column) -> Column:
-    """Whether a line holds anything but white space."""
-    return line.rlike(r"\S")
+    """Whether a line holds anything but white space. Mostly its first character tells."""
+    return (line >= "!") | line.rlike(r"\S")
+
+
+def content_lines(text: Column) -> Column:
+    """The non-blank lines of a text, without their LF or CRLF. Plain LF needs no regex."""
+    lines = F.when(text.contains("\r"), F.split(text, r"\r?\n")).otherwise(F.split(text, "\n"))
+    return F.filter(lines, has_content)

@@ -9,33 +9,39 @@ from cupel.functions.money import from_cents, line_cents
 from cupel.functions.numbers import is_finite
 from cupel.functions.times import parse_date
 from cupel.operators import summary
+from cupel.operators.baskets import WALK_IN_NAME
 from cupel.operators.skew import join_lookup, running_totals
 from cupel.storage import materialize
 
 PIVOT_STATUSES = ("COMPLETED", "PENDING", "PROCESSING")
 
 
+def _on_all_levels(rows: DataFrame) -> DataFrame:
+    """Each row once per ``level``, without the labels that the level does not group on."""
+    level = F.col("level")
+    labels = ("category", "supplier")
+    return rows.withColumn("level", F.explode(F.lit(["both", *labels, "total"]))).withColumns(
+        {name: F.when(level.isin("both", name), F.col(name)) for name in labels}
+    )
+
+
 def category_supplier_totals(silver: DataFrame) -> DataFrame:
     """Gold's measures and the number of customers by category, by supplier, by both and overall.
 
-    Rows are tallied per customer at the finest level before they are copied to the four levels.
+    Money is summed at the finest level and handed up from there. Only the customer names, which
+    do not add up, go through the larger shuffle of a distinct count.
     """
-    level = F.col("level")
-    levels = (
-        summary.tally(silver, ["category", "supplier", "customer_name"])
-        .withColumn("level", F.explode(F.lit(["both", "category", "supplier", "total"])))
-        .withColumns(
-            {name: F.when(level.isin("both", name), F.col(name)) for name in ("category", "supplier")}
-        )
-    )
+    cell = ["category", "supplier"]
+    buyers = _on_all_levels(silver.select(*cell, "customer_name").distinct())
+    customers = buyers.groupBy("level", *cell).agg(F.count_distinct("customer_name").alias("names"))
     # Unlike cube(), this keeps the overall row when silver is empty.
-    overall = silver.sparkSession.range(1).select(
-        F.lit("total").alias("level"), F.lit(0).alias("total_orders")
-    )
+    zeros = silver.sparkSession.sql("SELECT 'total' AS level, 0 AS total_orders, 0 AS names")
     totals = (
-        levels.unionByName(overall, allowMissingColumns=True)
-        .groupBy("level", "category", "supplier")
-        .agg(*summary.added_tallies(), F.count_distinct("customer_name").alias("customers"))
+        _on_all_levels(summary.tally(silver, cell))
+        .unionByName(customers, allowMissingColumns=True)
+        .unionByName(zeros, allowMissingColumns=True)
+        .groupBy("level", *cell)
+        .agg(*summary.added_tallies(), F.sum("names").alias("customers"))
     )
     return summary.with_money(totals).drop("priced_rows", "spent_cents")
 
@@ -139,31 +145,28 @@ def revenue_trend(silver: DataFrame) -> DataFrame:
     )
 
 
-def outlying_prices(
-    silver: DataFrame, factor: float = 10, min_rows: int = 5, slices: int | None = None
-) -> DataFrame:
-    """Rows whose unit price is more than ``factor`` times off their product's median price.
+def cohort_retention(silver: DataFrame, walk_in_name: str = WALK_IN_NAME) -> DataFrame:
+    """Customers by the month of their first load, and how many of them order in each later one.
 
-    The exact median is read from a running count over each product's distinct prices, so a best
-    seller's rows are never gathered in one place.
+    The window sees one row per month, however much a customer buys.
     """
-    amount, median = F.col("amount"), F.col("median_amount")
-    priced = (
-        silver.select("id", "customer_name", "product", "amount")
-        .dropna(subset=["product"])
-        .where((amount > 0) & is_finite(amount))
+    months = (
+        silver.where(~F.col("customer_name").isin("", walk_in_name))
+        .groupBy("customer_name", F.substring("processed_at", 1, 7).alias("month"))
+        .agg(F.sum(line_cents()).alias("cents"))
+        .withColumn("month", parse_date(F.concat("month", F.lit("-01"))))
+        .dropna(subset=["month"])
     )
-    prices = priced.groupBy("product", "amount").agg(F.count("*").alias("rows"))
-    reached, total = F.col("running_rows"), F.col("total_rows")
-    holds_middle = (reached * 2 >= total) & ((reached - F.col("rows")) * 2 < total)
-    medians = materialize(
-        running_totals(prices, ["product"], ["amount"], ["rows"], slices)
-        .where(holds_middle & (total >= min_rows))
-        .select("product", amount.alias("median_amount"))
+    cohorts = (
+        months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_name")))
+        .groupBy("cohort", "month")
+        .agg(F.count("*").alias("customers"), F.zeroifnull(F.sum("cents")).alias("cents"))
     )
-    direction = F.when(amount > factor * median, "high").when(median > factor * amount, "low")
-    return (
-        join_lookup(priced, medians, ["product"], "inner")
-        .select(*priced.columns, median, direction.alias("direction"))
-        .dropna(subset=["direction"])
+    founders = F.max("customers").over(Window.partitionBy("cohort"))
+    return cohorts.select(
+        "cohort",
+        "month",
+        "customers",
+        (F.col("customers") / founders).alias("retention"),
+        from_cents(F.col("cents")).alias("revenue"),
     )

@@ -7,7 +7,7 @@ job, and all but the audit and :func:`validate_records` work row by row, on stre
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,33 +43,39 @@ INGESTION_RULE = TriggerRule()
 
 
 def _with_message(events: DataFrame) -> DataFrame:
-    """Add the parsed ``message`` and its ``records``, which are null unless there are some."""
+    return events.withColumn("message", computed_once(parse_value(F.col("payload"))))
+
+
+def _with_entries(events: DataFrame) -> DataFrame:
+    """Add ``has_records``, and as ``entries`` those records or else the message itself."""
     records = F.try_variant_get("message", "$.Records", "array<variant>")
-    return events.withColumn("message", computed_once(parse_value(F.col("payload")))).withColumn(
-        "records", F.when(F.size(records) > 0, records)
+    entries = F.when(F.col("has_records"), F.col("records")).otherwise(F.array("message"))
+    return (
+        _with_message(events)
+        .withColumn("records", records)
+        .withColumn("has_records", F.isnotnull("records") & (F.size("records") > 0))
+        .withColumn("entries", entries)
     )
 
 
+def _located(read: Callable[[Column, str], Column], path: str) -> Column:
+    """A value below the ``entry``'s location, which each envelope has in a field of its own."""
+    in_record, in_detail = (read(F.col("entry"), f"$.{field}.{path}") for field in ("s3", "detail"))
+    return F.when(F.col("has_records"), in_record).otherwise(in_detail)
+
+
 def _with_object(entries: DataFrame) -> DataFrame:
-    """Add ``bucket`` and ``object_key`` from the ``record``, or from the detail if it is null.
+    """Add the ``bucket`` and ``object_key`` of each ``entry``, and the undecoded ``sent_key``.
 
     A record must name its bucket; if it does not, its key counts as missing too.
     """
-    is_record = F.isnotnull("record")
-    located = entries.withColumn(
-        "location",
-        F.when(is_record, F.try_variant_get("record", "$.s3", "variant")).otherwise(
-            F.try_variant_get("message", "$.detail", "variant")
-        ),
+    named = entries.withColumns(
+        {"bucket": _located(text_at, "bucket.name"), "sent_key": _located(string_at, "object.key")}
     )
-    location = F.col("location")
-    named = located.withColumns(
-        {"bucket": text_at(location, "$.bucket.name"), "key": string_at(location, "$.object.key")}
-    )
-    key = F.col("key")
+    key = F.col("sent_key")
     return named.withColumn(
         "object_key",
-        F.when(~is_record, key).when(F.isnotnull("bucket"), object_keys.decode_key(key)),
+        F.when(~F.col("has_records"), key).when(F.isnotnull("bucket"), object_keys.decode_key(key)),
     )
 
 
@@ -111,14 +117,9 @@ def first_objects(events: DataFrame) -> DataFrame:
 
     ``sent_key`` is the key before decoding.
     """
-    entries = _with_object(_with_message(events).withColumn("record", F.get("records", 0)))
-    return entries.select(
-        *events.columns,
-        F.when(F.isnull("record"), "detail").otherwise("records").alias("envelope"),
-        F.col("key").alias("sent_key"),
-        "bucket",
-        "object_key",
-    )
+    entries = _with_object(_with_entries(events).withColumn("entry", F.get("entries", 0)))
+    envelope = F.when(F.col("has_records"), "records").otherwise("detail").alias("envelope")
+    return entries.select(*events.columns, envelope, "sent_key", "bucket", "object_key")
 
 
 def validate_events(events: DataFrame) -> DataFrame:
@@ -130,8 +131,8 @@ def validate_events(events: DataFrame) -> DataFrame:
 
 def validate_records(events: DataFrame) -> DataFrame:
     """A verdict for every entry of batched notifications; redelivered events count once."""
-    entries = _with_message(events).select(
-        "event_id", "message", F.posexplode("records").alias("position", "record")
+    entries = _with_entries(events).select(
+        "event_id", "has_records", F.posexplode("records").alias("position", "entry")
     )
     objects = _with_object(entries).select("event_id", "position", "bucket", "object_key")
     return with_verdict(objects.distinct()).select(*objects.columns, "status_code", "verdict")
@@ -169,23 +170,21 @@ def raw_file_announcements(events: DataFrame, rule: TriggerRule = INGESTION_RULE
 def notices(events: DataFrame) -> DataFrame:
     """One row per creation or deletion that the events tell of, from either envelope."""
     entries = _with_object(
-        _with_message(events).select(
+        _with_entries(events).select(
             "event_id",
             "event_time",
-            "message",
-            F.posexplode_outer("records").alias("position", "record"),
+            "has_records",
+            F.posexplode_outer("entries").alias("position", "entry"),
         )
     )
-    name = text_at(F.col("record"), "$.eventName")
-    event_type = F.when(F.isnull("record"), text_at(F.col("message"), "$['detail-type']"))
-    created = F.when(name.startswith(CREATED_NAME) | (event_type == CREATED_TYPE), True).when(
-        name.startswith(DELETED_NAME) | (event_type == DELETED_TYPE), False
-    )
+    name, kind = (text_at(F.col("entry"), path) for path in ("$.eventName", "$['detail-type']"))
+    by_name = F.when(name.startswith(CREATED_NAME), True).when(name.startswith(DELETED_NAME), False)
+    by_kind = F.when(kind == CREATED_TYPE, True).when(kind == DELETED_TYPE, False)
     notice = F.struct(
         "bucket",
         "object_key",
-        created.alias("created"),
-        integer_at(F.col("location"), "$.object.size").alias("size_bytes"),
+        F.when(F.col("has_records"), by_name).otherwise(by_kind).alias("created"),
+        _located(integer_at, "object.size").alias("size_bytes"),
     )
     return (
         entries.withColumn("notice", computed_once(notice))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.object_keys import RAW_PREFIX, is_data_file, is_folder_marker, key_format
 from cupel.operators.events import notices
-from cupel.operators.skew import join_lookup
+from cupel.operators.skew import join_lookup, running_totals
 
 SMALL_FILE_BYTES = 1024 * 1024
 
@@ -42,6 +42,10 @@ def input_files(listing: DataFrame) -> DataFrame:
     )
 
 
+def _folder(key: Column) -> Column:
+    return F.regexp_extract(key, r"(?s)^.*/", 0)
+
+
 def folder_usage(listing: DataFrame, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Files, bytes and small files under every folder of every bucket; the root is ``''``.
 
@@ -50,7 +54,7 @@ def folder_usage(listing: DataFrame, small_file_bytes: int = SMALL_FILE_BYTES) -
     key = F.col("object_key")
     innermost = (
         listing.where(~is_folder_marker(key))
-        .groupBy("bucket", F.regexp_extract(key, r"(?s)^.*/", 0).alias("path"))
+        .groupBy("bucket", _folder(key).alias("path"))
         .agg(
             F.count("*").alias("file_count"),
             F.sum("size_bytes").alias("total_bytes"),
@@ -69,6 +73,33 @@ def folder_usage(listing: DataFrame, small_file_bytes: int = SMALL_FILE_BYTES) -
     )
 
 
+def merge_groups(
+    listing: DataFrame, target_bytes: int, small_file_bytes: int = SMALL_FILE_BYTES
+) -> DataFrame:
+    """Runs of small data files, of one folder and format, that would make one file together.
+
+    The files are laid end to end in key order and cut every ``target_bytes``, so a group is a
+    range of keys and overshoots by less than one small file. Lone files are left as they are.
+    """
+    key, size = F.col("object_key"), F.col("size_bytes")
+    place = ["bucket", "folder", "format"]
+    small = listing.where(is_data_file(key) & (size < small_file_bytes)).select(
+        "bucket", _folder(key).alias("folder"), key_format(key).alias("format"), key, size
+    )
+    start = F.col("running_size_bytes") - size
+    return (
+        running_totals(small, place, ["object_key"], ["size_bytes"])
+        .groupBy(*place, F.call_function("div", start, F.lit(target_bytes)).alias("group_no"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum(size).alias("total_bytes"),
+            F.min(key).alias("first_key"),
+            F.max(key).alias("last_key"),
+        )
+        .where("file_count > 1")
+    )
+
+
 def reconcile_with_events(listing: DataFrame, events: DataFrame) -> DataFrame:
     """Listed objects that no event announced, and announced ones that vanished without notice.
 

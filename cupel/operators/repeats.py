@@ -1,20 +1,19 @@
-"""Orders and uploads that come more than once: copies, corrections and status changes."""
+"""Orders and uploads that come more than once, and what that does to gold."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.times import epoch_micros
-from cupel.operators.clean import null_empty_fields, prepare_text
-from cupel.operators.skew import SLICE, in_slices, join_lookup
+from cupel.functions.money import from_cents, line_cents
+from cupel.operators.clean import prepare_text
+from cupel.operators.enrich import prepare_catalog
+from cupel.operators.skew import join_lookup
 from cupel.schemas import ORDER_FIELDS, UPLOAD_ORDER
 from cupel.storage import materialize
 
-_MICROS_PER_HOUR = 3_600_000_000
-
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``order`` for each key.
@@ -26,16 +25,18 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
-def repeated_ids(raw_orders: DataFrame) -> DataFrame:
-    """Order ids on several rows, each classed as a copy, a status update or a conflict.
-
-    A narrow count finds these ids first, so the distinct counts run on their rows alone.
-    """
+def _rows_of_repeated_ids(raw_orders: DataFrame) -> DataFrame:
+    """Most ids come once. A narrow count rules them out before whole rows are shuffled."""
     orders = prepare_text(raw_orders).dropna(subset=["id"])
     repeated = materialize(orders.groupBy("id").count().where("count > 1").select("id"))
+    return join_lookup(orders, repeated, ["id"], "left_semi")
+
+
+def repeated_ids(raw_orders: DataFrame) -> DataFrame:
+    """Order ids on several rows, each classed as a copy, a status update or a conflict."""
     content = ("customer_name", "product", "amount", "quantity")
     ids = (
-        join_lookup(orders, repeated, ["id"], "left_semi")
+        _rows_of_repeated_ids(raw_orders)
         .groupBy("id")
         .agg(
             F.count("*").alias("row_count"),
@@ -89,51 +90,72 @@ def resent_files(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def _status_moves(rows: DataFrame, slices: int | None) -> DataFrame:
-    """Each stay of an id in a status, as ``stay``, with the stay ``before`` it.
+def overlapping_files(raw_orders: DataFrame) -> DataFrame:
+    """Uploads that repeat some lines of earlier ones, with the upload that most of those are from.
 
-    Histories are scanned in slices, so that no task has to sort all rows of a busy id. The first
-    stay of a slice may only continue the last one of the slice before, which moves its start;
-    so the first, second and last stay of each slice are put side by side in a second scan.
+    Each line is traced to the upload that first had it, so uploads are never compared in pairs.
+    Lines without an id cannot be recognised.
     """
-    stay = F.col("stay")
-    sliced = in_slices(rows, ["id", *UPLOAD_ORDER], slices).withColumn(
-        "stay", F.struct("status", epoch_micros(F.col("uploaded_at")).alias("since"))
+    lines = materialize(
+        _rows_of_repeated_ids(raw_orders).select(
+            F.struct(*ORDER_FIELDS).alias("line"), "file_id", "uploaded_at"
+        )
+    )
+    origins = lines.groupBy("line").agg(
+        F.min_by("file_id", F.struct("uploaded_at", "file_id")).alias("source_file_id")
+    )
+    overlaps = (
+        join_lookup(lines, origins, ["line"], "inner")
+        .where("file_id != source_file_id")
+        .groupBy("file_id", "source_file_id")
+        .count()
+        .groupBy("file_id")
+        .agg(
+            F.sum("count").alias("repeated_rows"),
+            F.min(F.struct(-F.col("count"), "source_file_id")).alias("main"),
+            F.max("count").alias("source_rows"),
+        )
+    )
+    sizes = raw_orders.groupBy("file_id").agg(F.count("*").alias("row_count"))
+    return sizes.join(overlaps, "file_id").select(
+        "file_id", "row_count", "repeated_rows", "main.source_file_id", "source_rows"
     )
 
-    def without_continuations(stays: DataFrame, window: Window, may_continue) -> DataFrame:
-        previous = F.lag(stay).over(window)
-        continues = previous.isNotNull() & previous["status"].eqNullSafe(stay["status"])
-        kept = stays.withColumn("continues", continues & may_continue).where("not continues")
-        return kept.withColumn("before", previous)
 
-    within = Window.partitionBy("id", SLICE).orderBy(*UPLOAD_ORDER)
-    stays = without_continuations(sliced, within, F.lit(True)).withColumns(
-        {"place": F.row_number().over(within), "last": F.lead(stay).over(within).isNull()}
+def overstated_gold(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Customers whose gold differs from counting each of the cleaned orders once, as it last came.
+
+    ``total_spent`` is ``net_spent`` plus the ``repeat_excess`` of superseded rows and the
+    ``catalog_excess`` of products that are listed more than once.
+    """
+    has_id, cents = F.isnotnull("id"), line_cents()
+    doubled = prepare_catalog(catalog).groupBy("product").count().where("count > 1")
+    copies = F.coalesce("count", F.lit(1))
+    published = join_lookup(orders, doubled, ["product"]).select(
+        "customer_name",
+        F.when(has_id, copies).alias("total_orders"),
+        cents.alias("sent"),
+        (cents * copies).alias("total"),
     )
-    place = F.col("place")
-    across = Window.partitionBy("id").orderBy(SLICE, place)
-    edges = without_continuations(stays.where((place <= 2) | F.col("last")), across, place == 1)
-    moves = stays.where(place > 2).unionByName(edges.where(place <= 2))
-    return moves.select("id", "before", "stay").dropna(subset=["before"])
-
-
-def status_moves(raw_orders: DataFrame, slices: int | None = None) -> DataFrame:
-    """How often orders go from one status to another, and how many hours that takes."""
-    rows = null_empty_fields(raw_orders).dropna(subset=["id"]).select("id", "status", *UPLOAD_ORDER)
-    status = F.coalesce("status", F.lit(""))
-    moving = materialize(
-        rows.groupBy("id")
-        .agg((F.min(status) != F.max(status)).alias("moves"))
-        .where("moves")
-        .select("id")
+    lines = orders.select("id", "customer_name", "total_price", *UPLOAD_ORDER)
+    current = (
+        newest_per_key(lines.where(has_id), ["id"], UPLOAD_ORDER)
+        .unionByName(lines.where(~has_id))
+        .select("customer_name", has_id.cast("int").alias("net_orders"), cents.alias("net"))
     )
-    moves = _status_moves(join_lookup(rows, moving, ["id"], "left_semi"), slices)
-    micros = (F.col("stay.since") - F.col("before.since")).cast("decimal(20,0)")
-    return moves.groupBy(
-        F.col("before.status").alias("from_status"), F.col("stay.status").alias("to_status")
-    ).agg(
-        F.count("*").alias("moves"),
-        F.count_distinct("id").alias("order_count"),
-        (F.sum(micros).cast("double") / F.count("*") / _MICROS_PER_HOUR).alias("mean_hours"),
+    both = published.unionByName(current, allowMissingColumns=True)
+    sent, total, net = map(F.col, ("sent", "total", "net"))
+    return (
+        both.groupBy("customer_name")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in both.columns[1:]))
+        .where("total_orders != net_orders or total != net")
+        .select(
+            "customer_name",
+            "total_orders",
+            "net_orders",
+            from_cents(total).alias("total_spent"),
+            from_cents(net).alias("net_spent"),
+            from_cents(sent - net).alias("repeat_excess"),
+            from_cents(total - sent).alias("catalog_excess"),
+        )
     )

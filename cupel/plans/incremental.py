@@ -93,7 +93,8 @@ class CurrentOrders:
     def upsert(self, batch_id: int, raw_orders: DataFrame) -> bool:
         """Merge uploads. Upload time decides, so a late upload never overwrites a newer row.
 
-        A scan of the stored ids finds the weeks that hold any of the batch's orders.
+        A scan of the stored ids finds the batch's known orders. Only their weeks are rewritten,
+        and the other rows of those weeks are copied without being compared.
         """
         if self._table.has_merged(batch_id):
             return False
@@ -101,13 +102,16 @@ class CurrentOrders:
         append_batch(cleaned.where(F.isnull("id")), self._side_path, batch_id)
 
         orders = cleaned.dropna(subset=["id"]).drop("object_key")
-        known = self._table.read().join(orders.select("id").distinct(), "id", "left_semi")
-        return self._table.fold(
-            batch_id,
-            orders,
-            lambda rows: newest_per_key(rows, ["id"], schemas.UPLOAD_ORDER),
-            touching=orders.unionByName(known),
-        )
+        dates = self._table.read().select("id", "uploaded_at")
+        known = materialize(dates.join(orders.select("id").distinct(), "id", "left_semi"))
+
+        def with_orders(stored: DataFrame) -> DataFrame:
+            contested = stored.join(known, "id", "left_semi").unionByName(orders)
+            newest = newest_per_key(contested, ["id"], schemas.UPLOAD_ORDER)
+            return stored.join(known, "id", "left_anti").unionByName(newest)
+
+        touching = known.unionByName(orders.select(*known.columns))
+        return self._table.merge(batch_id, with_orders, touching)
 
 
 class SyncedUploads:

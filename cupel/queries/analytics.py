@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.operators import analytics, baskets, sketches
+from cupel.operators import analytics, baskets, prices, sketches
 from cupel.sinks.tables import overwrite_parquet
 from cupel.sources.tables import load
 from cupel.storage import scratch_dir
@@ -35,9 +35,14 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.revenue_trend(load(spark, data_dir, "silver_archive"))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers come back in each later month, and what they spend."""
+    return analytics.cohort_retention(load(spark, data_dir, "silver_archive"))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows priced more than ten times off their product's median, as by a slipped decimal point."""
-    return analytics.outlying_prices(load(spark, data_dir, "silver_archive"))
+    return prices.outlying_prices(load(spark, data_dir, "silver_archive"))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,3 +85,17 @@ SELECT a.product AS product_a, b.product AS product_b, count(*) AS customers,
 FROM purchases a JOIN purchases b ON a.customer_name = b.customer_name AND a.product < b.product
 GROUP BY a.product, b.product, a.buyers, b.buyers HAVING count(*) >= 3
 """
+
+COHORTS = f"""
+WITH {sql.ARCHIVE},
+dated AS (
+    SELECT customer_name, cents, TRY_CAST(processed_at[:7] || '-01' AS DATE) AS month
+    FROM archive
+    WHERE customer_name NOT IN ('', 'Counter Guest') AND month IS NOT NULL
+      AND regexp_matches(processed_at, '^[0-9]{{4}}-[0-9]{{2}}')),
+members AS (SELECT customer_name, min(month) AS cohort FROM dated GROUP BY customer_name)
+SELECT cohort, month, count(DISTINCT customer_name) AS customers,
+       customers / (SELECT count(*) FROM members m WHERE m.cohort = members.cohort) AS retention,
+       {sql.money("coalesce(sum(cents), 0)")} AS revenue
+FROM dated JOIN members USING (customer_name) GROUP BY cohort, month
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.operators import events, listing
 from cupel.plans.validation import store_verdicts
 from cupel.queries.inputs import file_events
+from cupel.sinks.layout import TARGET_FILE_BYTES
 from cupel.sources.tables import load
 from cupel.storage import scratch_dir
 
@@ -48,3 +49,8 @@ def select_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def folder_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, bytes and small files under each folder, to see where compaction pays."""
     return listing.folder_usage(load(spark, data_dir, "bucket_listing"))
+
+
+def compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which small files of each folder to merge into files of the usual target size."""
+    return listing.merge_groups(load(spark, data_dir, "bucket_listing"), TARGET_FILE_BYTES)

@@ -71,3 +71,17 @@ SELECT bucket, if(depth = 0, '', array_to_string(parts[:depth], '/') || '/') AS
        count(*) FILTER (size_bytes < 1048576) AS small_files, max(uploaded_at) AS last_upload
 FROM placed GROUP BY 1, 2, 3
 """
+
+MERGE_GROUPS = f"""
+WITH small AS (
+    SELECT *, regexp_replace(object_key, '[^/]*$', '') AS folder,
+           lower(string_split(object_key, '.')[-1]) AS format
+    FROM bucket_listing WHERE {sql.is_data_file("object_key")} AND size_bytes < 1048576),
+placed AS (
+    SELECT *, sum(size_bytes) OVER (PARTITION BY bucket, folder, format ORDER BY object_key) AS upto
+    FROM small)
+SELECT bucket, folder, format, ((upto - size_bytes) // 134217728)::BIGINT AS group_no,
+       count(*) AS file_count, sum(size_bytes)::BIGINT AS total_bytes,
+       min(object_key) AS first_key, max(object_key) AS last_key
+FROM placed GROUP BY ALL HAVING count(*) > 1
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.operators import identity, quality, repeats, sketches
+from cupel.operators import identity, prices, quality, repeats, sketches, statuses
 from cupel.operators.clean import clean_raw_orders, prepare_text
 from cupel.plans.validation import quarantine_orders
 from cupel.schemas import ORDER_FIELDS
@@ -19,6 +19,11 @@ def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined.select("file_id", "line_no", *ORDER_FIELDS, "reasons")
 
 
+def quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed amounts and quantities for rows whose money gold would otherwise miss."""
+    return prices.salvage_prices(load(spark, data_dir, "raw_orders"))
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, padding, length, cardinality and skew of the six order fields."""
     return quality.profile_columns(load(spark, data_dir, "raw_orders"))
@@ -40,9 +45,25 @@ def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.resent_files(load(spark, data_dir, "raw_orders"))
 
 
+def upload_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads that repeat earlier lines in whole or in part, and where those came from."""
+    return repeats.overlapping_files(load(spark, data_dir, "raw_orders"))
+
+
+def gold_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much repeated orders and repeated catalog keys inflate each customer's gold."""
+    orders = clean_raw_orders(load(spark, data_dir, "raw_orders"))
+    return repeats.overstated_gold(orders, load(spark, data_dir, "product_catalog"))
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How orders move between statuses, and how long the moves take."""
-    return repeats.status_moves(load(spark, data_dir, "raw_orders"))
+    return statuses.status_moves(load(spark, data_dir, "raw_orders"))
+
+
+def order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders enter, leave and stand in each status, day by day."""
+    return statuses.status_backlog(load(spark, data_dir, "raw_orders"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

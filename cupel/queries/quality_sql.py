@@ -77,3 +77,79 @@ SELECT from_status, to_status, count(*) AS moves, count(DISTINCT id) AS order_co
        sum(micros)::DOUBLE / count(*) / 3600000000 AS mean_hours
 FROM moves WHERE micros IS NOT NULL GROUP BY from_status, to_status
 """
+
+DAILY_BACKLOG = f"""
+WITH {sql.SENT},
+standings AS (
+    SELECT DISTINCT ON (id, day) id, uploaded_at::DATE AS day, status FROM sent WHERE id IS NOT NULL
+    ORDER BY id, day, uploaded_at DESC, file_id DESC, line_no DESC),
+changes AS (
+    FROM standings WINDOW w AS (PARTITION BY id ORDER BY day)
+    QUALIFY row_number() OVER w = 1 OR status IS DISTINCT FROM lag(status) OVER w),
+stays AS (
+    SELECT status, day AS since, lead(day) OVER (PARTITION BY id ORDER BY day) AS until
+    FROM changes),
+days AS (SELECT DISTINCT status, unnest([since, until]) AS day FROM stays)
+SELECT d.status, day, count(*) FILTER (since = day) AS entered,
+       count(*) FILTER (until = day) AS moved_on,
+       count(*) FILTER (since <= day AND coalesce(until > day, true)) AS open_orders
+FROM days d JOIN stays s ON d.status IS NOT DISTINCT FROM s.status
+WHERE day IS NOT NULL GROUP BY d.status, day
+"""
+
+OVERLAPPING_FILES = f"""
+WITH {sql.TRIMMED},
+traced AS (
+    SELECT file_id, id, count(*) OVER (PARTITION BY file_id) AS row_count,
+           first(file_id) OVER (PARTITION BY {", ".join(ORDER_FIELDS)}
+                                ORDER BY uploaded_at, file_id) AS source
+    FROM trimmed),
+sources AS (
+    SELECT file_id, row_count, source, count(*) AS lines FROM traced
+    WHERE id IS NOT NULL AND source <> file_id GROUP BY ALL)
+SELECT file_id, row_count, sum(lines)::BIGINT AS repeated_rows,
+       first(source ORDER BY lines DESC, source) AS source_file_id, max(lines) AS source_rows
+FROM sources GROUP BY file_id, row_count
+"""
+
+OVERSTATED_CUSTOMERS = f"""
+WITH {sql.SILVER},
+views AS (
+    SELECT 'total' AS view, customer_name, id, cents FROM silver
+    UNION ALL SELECT 'sent', customer_name, id, cents FROM cleaned
+    UNION ALL SELECT 'net', customer_name, id, cents FROM cleaned
+    QUALIFY id IS NULL OR 1 = row_number() OVER (
+        PARTITION BY id ORDER BY uploaded_at DESC, file_id DESC, line_no DESC)),
+sums AS (
+    SELECT customer_name, count(id) FILTER (view = 'total') AS total_orders,
+           count(id) FILTER (view = 'net') AS net_orders,
+           coalesce(sum(cents) FILTER (view = 'total'), 0) AS total,
+           coalesce(sum(cents) FILTER (view = 'sent'), 0) AS sent,
+           coalesce(sum(cents) FILTER (view = 'net'), 0) AS net
+    FROM views GROUP BY customer_name)
+SELECT customer_name, total_orders, net_orders, {sql.money("total")} AS total_spent,
+       {sql.money("net")} AS net_spent, {sql.money("sent - net")} AS repeat_excess,
+       {sql.money("total - sent")} AS catalog_excess
+FROM sums WHERE total_orders <> net_orders OR total <> net
+"""
+
+SALVAGED_PRICES = rf"""
+WITH {sql.CLEANED},
+medians AS (
+    SELECT product, quantile_disc(amount, 0.5) AS usual FROM cleaned WHERE amount > 0
+    GROUP BY product HAVING count(*) >= 5),
+reread AS (
+    SELECT file_id, line_no, c.product,
+           regexp_replace(s.amount, '^\s*[$€£]?\s*|\s*[$€£]?\s*$', '', 'g') AS bare_amount,
+           regexp_replace(s.quantity, '(?i)^\s+|\s*(x|pcs?|pieces?|units?)?\s*$', '', 'g') AS bare_units,
+           coalesce(c.amount, if(regexp_full_match(bare_amount, '[+-]?\d+(\.\d+|,\d\d?)?'),
+                                 {sql.number("replace(bare_amount, ',', '.')")}, NULL)) AS stated,
+           coalesce(c.quantity, if(regexp_full_match(bare_units, '[+-]?\d+'),
+                                   {sql.units("bare_units")}, NULL)) AS units
+    FROM cleaned c JOIN sent s USING (file_id, line_no)
+    WHERE c.amount IS NULL OR c.quantity IS NULL)
+SELECT file_id, line_no, coalesce(stated, usual) AS amount, units AS quantity,
+       if(stated IS NULL, 'usual_price', 'notation') AS basis,
+       {sql.money(sql.cents("amount * units"))} AS total_price
+FROM reread LEFT JOIN medians USING (product) WHERE amount * units IS NOT NULL
+"""

@@ -19,7 +19,7 @@ def _refresh_from_csv(spark: SparkSession, data_dir: str) -> Workspace:
     run = Workspace(spark, data_dir)
     run.export_orders()
     catalog_path = run.export_catalog()
-    jobs.refresh(spark, run.root, run.silver, run.gold, catalog_path, RUN_TIME, run.multi_line)
+    jobs.refresh(spark, run.bucket, run.silver, run.gold, catalog_path, RUN_TIME, run.multi_line)
     return run
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,19 +30,28 @@ class Workspace:
         # Whether a CSV export holds a line break within a field.
         self.multi_line = False
 
+    @cached_property
+    def bucket(self) -> str:
+        """The input root. Its files are copies of the snapshot and end with the application."""
+        return f"{storage.temporary_dir(self._spark, 'input')}/bucket"
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> DataFrame:
         return load(self._spark, self._data_dir, name)
 
+    def export(self, rows: DataFrame, folder: str) -> str:
+        """Rows as CSV files in a folder of the bucket."""
+        path = f"{self.bucket}/{folder}"
+        self.multi_line |= export_csv(rows, path)
+        return path
+
     def export_orders(self, folder: str = "raw") -> str:
-        """The raw orders as a folder of CSV files."""
-        return self._export(self.table("raw_orders").select(*schemas.ORDER_FIELDS), folder)
+        return self.export(self.table("raw_orders").select(*schemas.ORDER_FIELDS), folder)
 
     def export_catalog(self) -> str:
-        """The deployed catalog as CSV."""
-        return self._export(self.table("product_catalog"), "catalog")
+        return self.export(self.table("product_catalog"), "catalog")
 
     def store_archive(self, runs: int | None = None) -> str:
         """The silver archive in status folders; with ``runs``, in the files that many loads leave."""
@@ -63,7 +73,3 @@ class Workspace:
             for low, high in pairwise(bounds)
             if low < high
         ]
-
-    def _export(self, rows: DataFrame, folder: str) -> str:
-        self.multi_line |= export_csv(rows, self.path(folder))
-        return self.path(folder)

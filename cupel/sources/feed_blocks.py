@@ -15,15 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.csv_text import field_value, split_fields
+from cupel.functions.evaluation import computed_once, let
 from cupel.functions.object_keys import key_format
-from cupel.functions.text import has_content
+from cupel.functions.text import content_lines, has_content
 from cupel.operators.skew import join_lookup, spread
 from cupel.sources.raw_files import suffix_pattern
 from cupel.sources.tables import no_rows
 from cupel.storage import any_match, materialize
 
 TEXT_FORMATS = ("csv", "json")
-BLOCK_LINES = 1000
+BLOCK_SIZE = 100_000
 
 _FOLDER_BLOCKS = "file_id string, format string, header array<string>, lines array<string>"
 
@@ -32,23 +33,37 @@ def _names(header_line: Column) -> Column:
     return F.transform(split_fields(header_line), field_value)
 
 
-def upload_blocks(uploads: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def _shorter_files(body: Column, is_csv: Column, size: int) -> Column:
+    """A file cut at the first line end after every ``size`` characters, its header repeated."""
+
+    def cut(head: Column) -> Column:
+        rest = F.substr(body, F.length(head) + 1)
+        parts = F.regexp_extract_all(rest, F.lit(rf"(?s).{{1,{size}}}+[^\n]*+\n?|\A\z"), 0)
+        return F.transform(parts, lambda part: F.concat(head, part))
+
+    head = F.when(is_csv, F.regexp_extract(body, r"\A\s*+[^\n]*+\n?", 0)).otherwise("")
+    return F.when(F.octet_length(body) > size, let(head, cut)).otherwise(F.array(body))
+
+
+def upload_blocks(uploads: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The blocks of files that are stored whole, as ``(file_id, object_key, body)``.
 
     Only the cutting is done where a file is read; the blocks of a long one are parsed apart.
     """
-    is_csv = F.col("format") == "csv"
-    all_lines = F.filter(F.split("body", r"\r?\n"), has_content)
-    first = is_csv.cast("int") + 1
-    starts = F.sequence(first, F.greatest(F.size("lines"), first), F.lit(block_lines))
-    pieces = F.transform(starts, lambda start: F.slice("lines", start, block_lines))
-    blocks = (
-        uploads.withColumn("format", key_format(F.col("object_key"), TEXT_FORMATS))
-        .withColumn("lines", F.when(F.isnotnull("format"), all_lines))
-        .withColumn("header", F.when(is_csv, _names(F.get("lines", 0))))
-        .select("file_id", "format", "header", F.explode_outer(pieces).alias("lines"))
+    is_csv, lines = F.col("format") == "csv", F.col("lines")
+    texts = F.when(F.isnotnull("format"), _shorter_files(F.col("body"), is_csv, block_size))
+    files = uploads.withColumn("format", key_format(F.col("object_key"), TEXT_FORMATS))
+    blocks = files.select("file_id", "format", F.explode_outer(texts).alias("text"))
+    return (
+        spread(blocks, source=uploads)
+        .withColumn("lines", computed_once(content_lines(F.col("text"))))
+        .select(
+            "file_id",
+            "format",
+            F.when(is_csv, _names(F.get(lines, 0))).alias("header"),
+            F.when(is_csv, F.slice(lines, 2, F.size(lines))).otherwise(lines).alias("lines"),
+        )
     )
-    return spread(blocks, source=uploads)
 
 
 def folder_blocks(spark: SparkSession, folder: str) -> DataFrame:

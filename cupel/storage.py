@@ -82,15 +82,22 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/cupel/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_dir(spark: SparkSession, label: str) -> str:
+    """A new scratch folder that is removed again when the application ends."""
+    path = scratch_dir(spark, label)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it.
+    """Compute ``rows`` once into a temporary table and return a scan of it.
 
     This cuts the lineage in a way that survives the loss of any executor, and it gives the
-    optimizer the true size of the rows. The table is removed when the application ends.
+    optimizer the true size of the rows.
     """
     spark = rows.sparkSession
-    path = scratch_dir(spark, "step")
-    rows.write.parquet(path)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
+    path = temporary_dir(spark, "step")
+    rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)

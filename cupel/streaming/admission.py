@@ -15,6 +15,7 @@ from cupel.operators.clean import prepare_text
 from cupel.operators.skew import join_lookup
 from cupel.sinks.tables import BATCH, append_batch, overwrite_parquet, overwrite_partitions
 from cupel.sources.tables import read_stored
+from cupel.storage import materialize
 from cupel.streaming.runtime import start_batches
 
 _UPLOAD = ["object_key", "uploaded_at"]
@@ -24,8 +25,8 @@ class DistinctOrders:
     """Order lines without their copies, whatever file those come in and however much later.
 
     With no time limit, stream state would grow into a second copy of all orders. The stored
-    table is the memory instead: a scan of its ids finds the earlier batches that share an order
-    with the new one, and only their lines are compared.
+    table is the memory instead: a scan of its ids finds the orders that a batch shares with
+    earlier ones, and only their stored lines are fetched and compared.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -56,10 +57,14 @@ class DistinctOrders:
 
     def _possible_originals(self, lines: DataFrame, batch_id: int) -> DataFrame:
         earlier = self._batches().where(F.col(BATCH) < batch_id)
-        old_ids, new_ids = earlier.select("id", BATCH).distinct(), lines.select("id").distinct()
-        same_order = old_ids.join(new_ids, "id", "left_semi")
-        (batches,) = same_order.agg(F.collect_set(BATCH)).first()
-        return earlier.where(F.col(BATCH).isin(batches))
+        if earlier.isEmpty():
+            return earlier
+        new_ids = materialize(lines.select("id").dropna().distinct())
+        seen = join_lookup(earlier.select("id", BATCH), new_ids, ["id"], "left_semi")
+        shared = materialize(seen.distinct())
+        (batches,) = shared.agg(F.collect_set(BATCH)).first()
+        holding = earlier.where(F.col(BATCH).isin(batches))
+        return join_lookup(holding, shared, ["id", BATCH], "left_semi")
 
     def _batches(self) -> DataFrame:
         return read_stored(self._spark, self._path, f"{schemas.ORDER_TEXT}, {BATCH} bigint")
@@ -168,8 +173,7 @@ class AnnouncedOrders:
 
         batch = F.col(BATCH)
         orders = arrivals.where(F.isnotnull("file_id")).drop("event_time", "sent_at")
-        parked = self._orders("parked").where(batch < batch_id).drop(BATCH)
-        due = join_lookup(parked, announced.where(batch == batch_id), _UPLOAD, "inner")
+        due = self._parked(announced.where(batch == batch_id), before=batch_id)
         state = F.when(batch.isNull(), "parked").otherwise("released")
         routed = (
             join_lookup(orders, announced, _UPLOAD)
@@ -178,6 +182,14 @@ class AnnouncedOrders:
         )
         overwrite_partitions(routed, f"{self._path}/orders", "state", BATCH)
 
+    def _parked(self, uploads: DataFrame, before: int) -> DataFrame:
+        """The parked orders of some uploads, read from only the batches that brought them."""
+        arrivals = self._read("arrivals", self.ARRIVALS_SCHEMA).where(F.col(BATCH) < before)
+        brought = join_lookup(arrivals, uploads.select(*_UPLOAD), _UPLOAD, "left_semi")
+        (batches,) = brought.agg(F.collect_set(BATCH)).first()
+        parked = self._orders("parked").where(F.col(BATCH).isin(batches)).drop(BATCH)
+        return join_lookup(parked, uploads, _UPLOAD, "inner")
+
     def _announced(self, batch_id: int) -> DataFrame:
         """The uploads under the batch's keys, with the ``batch`` that first announced each."""
         uploads, announcements = self._arrivals(only_keys_of=batch_id)

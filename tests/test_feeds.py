@@ -25,13 +25,13 @@ def cleaned(blocks):
     ids=["csv", "json", "preflight", "csv types", "json types"],
 )
 def test_small_blocks_give_the_same_reports(odd, operator, sql):
-    odd.assert_matches(operator(upload_blocks(odd.table("feed_files"), block_lines=2)), sql)
+    odd.assert_matches(operator(upload_blocks(odd.table("feed_files"), block_size=60)), sql)
 
 
 def test_small_blocks_and_split_files_give_the_same_orders(odd, tmp_path):
     uploads = odd.table("feed_files")
     expected = cleaned(upload_blocks(uploads)).collect()
-    assert_same_rows(cleaned(upload_blocks(uploads, block_lines=1)), expected)
+    assert_same_rows(cleaned(upload_blocks(uploads, block_size=1)), expected)
 
     write_files(tmp_path, {row.object_key: row.body for row in uploads.collect()})
     tiny_splits = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}

@@ -3,13 +3,14 @@
 import pytest
 
 from cupel.errors import OverlappingPathsError, UnavailableFormatError
+from cupel.operators.listing import merge_groups
 from cupel.plans import maintenance
 from cupel.queries import maintenance as queries
 from cupel.queries.maintenance_sql import ARCHIVE_BY_STATUS, REPAIRED_ARCHIVE, STORED_ARCHIVE
 from cupel.sinks.layout import file_ranges
 from cupel.sinks.tables import overwrite_parquet
 from cupel.sources.tables import read_silver
-from tests.support import assert_same_rows, data_files
+from tests.support import assert_same_rows, data_files, frame
 
 
 @pytest.fixture
@@ -121,3 +122,13 @@ def test_repairing_twice_equals_repairing_once(odd, silver_path):
     assert maintenance.reenrich_silver(odd.spark, silver_path, editions) == 0
     assert data_files(silver_path) == files
     odd.assert_matches(read_silver(odd.spark, silver_path), REPAIRED_ARCHIVE)
+
+
+def test_small_files_are_planned_into_runs_of_the_target_size(spark):
+    sizes = {"a/1.csv": 4, "a/2.csv": 4, "a/3.csv": 50, "a/4.csv": 4, "a/5.csv": 4, "a/6.csv": 1}
+    rows = [("b", key, size) for key, size in (sizes | {"a/7.json": 1, "c/1.csv": 1}).items()]
+    listing = frame(spark, "bucket string, object_key string, size_bytes bigint", rows)
+    assert_same_rows(
+        merge_groups(listing, target_bytes=10, small_file_bytes=5).drop("bucket", "format"),
+        [("a/", 0, 3, 12, "a/1.csv", "a/4.csv"), ("a/", 1, 2, 5, "a/5.csv", "a/6.csv")],
+    )

@@ -51,6 +51,7 @@ CASES = {
     events.event_listing_reconcile: events_sql.LISTING_FINDINGS,
     events.select_input_files: events_sql.INPUT_FILES,
     events.folder_usage_rollup: events_sql.FOLDER_USAGE,
+    events.compaction_plan: events_sql.MERGE_GROUPS,
     maintenance.gold_rebuild_clustered: maintenance_sql.GOLD_OF_ARCHIVE,
     maintenance.completed_customer_summary: maintenance_sql.COMPLETED_SUMMARY,
     maintenance.silver_table_convert: maintenance_sql.STORED_ARCHIVE,
@@ -66,16 +67,21 @@ CASES = {
     catalog.catalog_edition_diff: catalog_sql.EDITION_CHANGES,
     catalog.enrich_as_of_upload: catalog_sql.CATALOG_DATA_AS_OF_UPLOAD,
     quality.order_quarantine: quality_sql.QUARANTINED_ROWS,
+    quality.quarantine_salvage: quality_sql.SALVAGED_PRICES,
     quality.raw_column_profile: quality_sql.COLUMN_PROFILE,
     quality.upload_quality_report: quality_sql.UPLOAD_FAULTS,
     quality.repeated_order_ids: quality_sql.REPEATED_IDS,
     quality.resent_uploads: quality_sql.RESENT_FILES,
+    quality.upload_overlap: quality_sql.OVERLAPPING_FILES,
+    quality.gold_overstatement: quality_sql.OVERSTATED_CUSTOMERS,
     quality.status_transitions: quality_sql.STATUS_MOVES,
+    quality.order_backlog: quality_sql.DAILY_BACKLOG,
     analytics.category_supplier_cube: analytics_sql.CATEGORY_SUPPLIER_TOTALS,
     analytics.customer_status_pivot: analytics_sql.SPENDING_BY_STATUS,
     analytics.customer_spend_ranking: analytics_sql.CUSTOMER_RANKS,
     analytics.top_products_per_category: analytics_sql.TOP_PRODUCTS,
     analytics.daily_revenue_trend: analytics_sql.REVENUE_TREND,
+    analytics.customer_cohort_retention: analytics_sql.COHORTS,
     analytics.price_outliers: analytics_sql.OUTLYING_PRICES,
     analytics.products_bought_together: analytics_sql.PRODUCT_PAIRS,
     streams.stream_event_refresh: streams_sql.GOLD_IF_TRIGGERED,

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cupel.operators import analytics, baskets, repeats, skew
+from cupel.operators import analytics, baskets, prices, skew, statuses
 from cupel.operators.components import connected_components
 from cupel.operators.edit_distance import near_matches
 from cupel.queries import analytics_sql, catalog, quality, quality_sql
@@ -40,9 +40,9 @@ def test_slices_do_not_change_ranks_medians_or_moves(odd):
     silver = spark.read.parquet(f"{odd.path}/silver_archive.parquet")
     orders = spark.read.parquet(f"{odd.path}/raw_orders.parquet")
     odd.assert_matches(analytics.rank_customers(silver, slices=7), analytics_sql.CUSTOMER_RANKS)
-    odd.assert_matches(analytics.outlying_prices(silver, slices=31), analytics_sql.OUTLYING_PRICES)
+    odd.assert_matches(prices.outlying_prices(silver, slices=31), analytics_sql.OUTLYING_PRICES)
     for slices in (7, 90):
-        odd.assert_matches(repeats.status_moves(orders, slices), quality_sql.STATUS_MOVES)
+        odd.assert_matches(statuses.status_moves(orders, slices), quality_sql.STATUS_MOVES)
 
 
 @pytest.mark.parametrize("piece_size", [3, 9])
