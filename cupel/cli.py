@@ -19,41 +19,20 @@ from cupel.operators.events import INGESTION_BUCKET, TriggerRule
 from cupel.plans import maintenance, refresh, validation
 from cupel.session import build_session
 from cupel.sources import raw_files
-from cupel.sources.tables import read_parquet, stream_parquet
+from cupel.sources.buckets import read_events
+from cupel.sources.tables import read_parquet
 from cupel.streaming.refresh import ingest_orders, refresh_on_events
 
 
-def validate_events(spark: SparkSession, events_path: str, verdicts_path: str) -> DataFrame:
-    """Store a verdict on each event of a Parquet table of file events."""
+def validate_events(
+    spark: SparkSession, events_path: str, verdicts_path: str, events_format: str = "json"
+) -> DataFrame:
+    """Store a verdict on each file notification, and count the verdicts."""
     storage.require_outside(spark, verdicts_path, events_path)
-    file_events = read_parquet(spark, events_path, schemas.FILE_EVENTS)
+    file_events = read_events(spark, events_path, events_format)
     return validation.store_verdicts(file_events, verdicts_path).groupBy("verdict").count()
 
 
-def refresh_validated(
-    spark: SparkSession,
-    listing_path: str,
-    orders_path: str,
-    catalog_path: str,
-    verdicts_path: str,
-    silver_path: str,
-    gold_path: str,
-    bucket: str = INGESTION_BUCKET,
-) -> refresh.RunReport:
-    """Judge the listed objects of a bucket, then rebuild silver and gold from the accepted ones."""
-    for output in (verdicts_path, silver_path, gold_path):
-        storage.require_outside(spark, output, listing_path, orders_path, catalog_path)
-    return refresh.refresh_validated(
-        read_parquet(spark, listing_path, schemas.BUCKET_LISTING),
-        read_parquet(spark, orders_path, schemas.RAW_ORDERS),
-        raw_files.read_catalog(spark, catalog_path),
-        verdicts_path,
-        silver_path,
-        gold_path,
-        bucket=bucket,
-    )
-
-
 def watch(
     spark: SparkSession,
     events_path: str,
@@ -64,11 +43,12 @@ def watch(
     gold_path: str,
     checkpoint_path: str,
     bucket: str = INGESTION_BUCKET,
+    events_format: str = "json",
     interval: str | None = None,
 ) -> StreamingQuery:
     """Follow a folder of file events, and rebuild silver and gold when a raw file is accepted."""
     return refresh_on_events(
-        stream_parquet(spark, events_path, schemas.FILE_EVENTS),
+        read_events(spark, events_path, events_format, stream=True),
         partial(refresh.refresh, spark, input_path, silver_path, gold_path, catalog_path),
         verdicts_path,
         checkpoint_path,
@@ -110,7 +90,7 @@ def query(
 JOBS = {
     "refresh": refresh.refresh,
     "refresh-mixed": refresh.refresh_mixed,
-    "refresh-validated": refresh_validated,
+    "refresh-bucket": refresh.refresh_bucket,
     "validate-events": validate_events,
     "watch": watch,
     "ingest": ingest,

@@ -14,4 +14,4 @@ class OverlappingPathsError(ValueError):
 
 
 class ForeignTableError(ValueError):
-    """A folder holds a table in another layout than the one that the job would add to."""
+    """A folder holds a table of another job, which this one would damage by adding to it."""

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Standard quoting for Spark's own reader and writer: two quotes mean one, and nothing else
+# escapes. Left to their defaults, they give backslash and NUL a meaning too.
+STANDARD_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'\G("{_QUOTED_TEXT}"|[^,]*+),'

@@ -7,6 +7,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def run_stamp(run_time: datetime | None = None) -> str:
     """The audit stamp of a run, like ``2024-01-01T00:00:00.000Z``. A naive time is taken as UTC."""
@@ -28,10 +30,15 @@ def timestamp_literal(moment: datetime) -> Column:
 
 
 def epoch_micros(timestamp: Column) -> Column:
-    seconds = (timestamp - timestamp_literal(datetime(1970, 1, 1))).cast("decimal(18,6)")
+    seconds = (timestamp - timestamp_literal(_EPOCH)).cast("decimal(18,6)")
     return (seconds * 1_000_000).cast("bigint")
 
 
+def in_utc(instant: Column) -> Column:
+    """A timestamp with zone as one of the lake's."""
+    return F.timestamp_add("microsecond", F.unix_micros(instant), timestamp_literal(_EPOCH))
+
+
 def duration_micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 

@@ -10,15 +10,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel import schemas, storage
+from cupel import storage
+from cupel.errors import ForeignTableError
 from cupel.functions.money import from_cents, line_cents
 from cupel.functions.times import run_stamp
 from cupel.operators import editions
 from cupel.operators.summary import summarize, to_gold
 from cupel.sinks import layout
 from cupel.sinks.merge import PartitionedTable
-from cupel.sinks.tables import overwrite_parquet, overwrite_table
-from cupel.sources.tables import read_silver, stored_id_type
+from cupel.sinks.tables import BATCH, overwrite_parquet, overwrite_table
+from cupel.sources.tables import read_silver
 
 log = logging.getLogger(__name__)
 
@@ -111,7 +112,9 @@ def reenrich_silver(spark: SparkSession, silver_path: str, catalog_editions: Dat
 
     Only status folders that hold such a row are rewritten.
     """
-    schema = schemas.silver(stored_id_type(spark, silver_path))
+    if storage.any_match(spark, f"{silver_path}/status=*/{BATCH}=*"):
+        raise ForeignTableError(f"{silver_path} belongs to a stream; repair a compacted copy")
+    schema = read_silver(spark, silver_path).schema.toDDL()
     table = PartitionedTable(spark, silver_path, schema, "status")
     table.complete_staged()
     repairs = storage.materialize(editions.supplier_repairs(catalog_editions))

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from cupel import storage
 from cupel.errors import MissingColumnError
-from cupel.functions.object_keys import is_raw_file
+from cupel.functions.object_keys import RAW_PREFIX, is_raw_file
 from cupel.functions.times import run_stamp
 from cupel.operators import events, feeds
 from cupel.operators.clean import clean_feed, clean_raw_orders, union_orders
 from cupel.operators.enrich import to_silver
 from cupel.operators.skew import join_lookup
 from cupel.operators.summary import to_gold
+from cupel.plans.validation import store_object_verdicts
 from cupel.sinks.tables import counted, overwrite_parquet, overwrite_silver
-from cupel.sources import feed_blocks, raw_files
+from cupel.sources import buckets, feed_blocks, raw_files
 
 log = logging.getLogger(__name__)
 
@@ -117,8 +118,7 @@ def refresh_validated(
     bucket: str = events.INGESTION_BUCKET,
 ) -> RunReport:
     """Store a verdict on each object of the bucket, then load its accepted raw files only."""
-    objects = listing.where(F.col("bucket") == bucket).select("file_id", "bucket", "object_key")
-    verdicts = overwrite_parquet(events.with_body(events.with_verdict(objects)), verdicts_path)
+    verdicts = store_object_verdicts(listing.where(F.col("bucket") == bucket), verdicts_path)
     accepted = verdicts.where((F.col("verdict") == "VALIDATED") & is_raw_file(F.col("object_key")))
     orders = join_lookup(raw_orders, accepted.select("file_id"), ["file_id"], "left_semi")
     return refresh_raw_orders(orders, catalog, silver_path, gold_path, run_time)
@@ -205,7 +205,7 @@ def refresh_mixed(
     """
     for output in (report_path, silver_path, gold_path):
         storage.require_outside(spark, output, folder, catalog_path)
-    typed = raw_files.read_if_any(spark, folder, "parquet", raw_files.suffix_pattern("parquet"))
+    typed = raw_files.read_parquet_below(spark, folder)
     return refresh_feeds(
         feed_blocks.folder_blocks(spark, folder),
         {} if typed is None else {f"the Parquet feed of {folder}": typed},
@@ -215,3 +215,27 @@ def refresh_mixed(
         gold_path,
         run_time,
     )
+
+
+def refresh_bucket(
+    spark: SparkSession,
+    root: str,
+    verdicts_path: str,
+    report_path: str,
+    silver_path: str,
+    gold_path: str,
+    catalog_path: str,
+    run_time: datetime | None = None,
+    bucket: str = events.INGESTION_BUCKET,
+) -> RunReport:
+    """Store a verdict on each file under a bucket's root, then load the accepted raw files.
+
+    The readers pick files by the validator's own rule, so no list of names is handed to them.
+    """
+    folder = f"{root.rstrip('/')}/{RAW_PREFIX}"
+    storage.require_outside(spark, verdicts_path, folder, catalog_path, silver_path, gold_path)
+    listing = storage.materialize(buckets.list_objects(spark, root, bucket))
+    store_object_verdicts(listing, verdicts_path)
+    if not storage.exists(spark, folder):
+        return _skip(f"{root} has no raw folder")
+    return refresh_mixed(spark, folder, report_path, silver_path, gold_path, catalog_path, run_time)

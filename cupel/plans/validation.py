@@ -15,6 +15,12 @@ def store_verdicts(file_events: DataFrame, path: str) -> DataFrame:
     return overwrite_parquet(verdicts.drop("payload"), path)
 
 
+def store_object_verdicts(listing: DataFrame, path: str) -> DataFrame:
+    """The same for each object of a listing."""
+    objects = listing.select("file_id", "bucket", "object_key")
+    return overwrite_parquet(events.with_body(events.with_verdict(objects)), path)
+
+
 def quarantine_orders(raw_orders: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Split raw orders by the schema checks; return the accepted and the quarantined table.
 

@@ -26,7 +26,6 @@ TOPICS = (
     "quality",
     "analytics",
     "learning",
-    "files",
     "steps",
 )
 

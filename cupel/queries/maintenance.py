@@ -27,19 +27,19 @@ def silver_table_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.convert_silver(spark, run.store_archive(), run.path("converted"))
 
 
-def silver_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, revenue and files per status, after compacting a silver of many small files."""
-    run = Workspace(spark, data_dir)
-    fragmented = run.store_archive(runs=spark.sparkContext.defaultParallelism)
-    return maintenance.compact_silver(spark, fragmented, run.path("compacted"))
-
-
 def silver_cluster_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer range of each file, after clustering silver on the customer."""
     archive_path = table_path(data_dir, "silver_archive")
     return maintenance.cluster_silver(spark, archive_path, scratch_dir(spark, "clustered"))
 
 
+def table_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows themselves, after clustering silver on the customer."""
+    target_path = scratch_dir(spark, "clustered")
+    maintenance.cluster_silver(spark, table_path(data_dir, "silver_archive"), target_path)
+    return read_silver(spark, target_path)
+
+
 def silver_zorder_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and product range of each file, after Z-ordering silver on both."""
     archive_path = table_path(data_dir, "silver_archive")
@@ -50,4 +50,4 @@ def silver_reenrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored silver after its unknown suppliers were looked up in the newest catalog edition."""
     run = Workspace(spark, data_dir)
     maintenance.reenrich_silver(spark, run.store_archive(), run.table("catalog_editions"))
-    return read_silver(spark, run.silver, id_type="string")
+    return read_silver(spark, run.silver)

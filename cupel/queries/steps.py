@@ -10,7 +10,9 @@ from cupel.operators import clean, enrich, events, summary
 from cupel.queries.inputs import file_events
 from cupel.queries.workspace import RUN_TIME
 from cupel.schemas import ORDER_FIELDS, SILVER_COLUMNS
+from cupel.sinks.tables import overwrite_parquet, overwrite_table
 from cupel.sources.tables import load
+from cupel.storage import scratch_dir
 
 _LINE = ("file_id", "line_no")
 _STAMP = run_stamp(RUN_TIME)
@@ -130,6 +132,16 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.to_gold(_silver(spark, data_dir), _STAMP)
 
 
+def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That gold as stored in Snappy Parquet."""
+    return overwrite_parquet(customer_summary(spark, data_dir), scratch_dir(spark, "gold"))
+
+
+def sink_table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That gold as stored in a path-addressed table of another format, ORC."""
+    return overwrite_table(customer_summary(spark, data_dir), scratch_dir(spark, "gold"), "orc")
+
+
 def agg_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders that have an id."""
     return customer_summary(spark, data_dir).select("customer_name", "total_orders")

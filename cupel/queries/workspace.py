@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel import schemas, storage
-from cupel.sinks.tables import export_csv, overwrite_parquet, overwrite_silver
+from cupel.sinks.tables import export_csv, overwrite_silver
 from cupel.sources.tables import load
 
 # A fixed run time makes the audit stamps, and so the results, reproducible.
@@ -53,13 +53,9 @@ class Workspace:
     def export_catalog(self) -> str:
         return self.export(self.table("product_catalog"), "catalog")
 
-    def store_archive(self, runs: int | None = None) -> str:
-        """The silver archive in status folders; with ``runs``, in the files that many loads leave."""
-        archive = self.table("silver_archive")
-        if runs:
-            overwrite_parquet(archive.repartition(runs), self.silver, "status")
-        else:
-            overwrite_silver(archive, self.silver)
+    def store_archive(self) -> str:
+        """The silver archive in status folders."""
+        overwrite_silver(self.table("silver_archive"), self.silver)
         return self.silver
 
     def upload_batches(self, batches: int = 3) -> list[DataFrame]:

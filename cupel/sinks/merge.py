@@ -89,7 +89,7 @@ class MergedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, column: str, partition: Column):
         self._spark = spark
-        self._path = path
+        self.path = path
         self._schema = schema
         self._column = column
         self._partition = partition.cast("string").alias(column)
@@ -143,9 +143,9 @@ class MergedTable:
     def _create(self, rows: DataFrame) -> None:
         """Write the first batch. With no old rows to lose, nothing needs to be staged."""
         own = ("_", ".", f"{self._column}=")
-        if any(not name.startswith(own) for name in storage.names_in(self._spark, self._path)):
-            raise ForeignTableError(f"{self._path} holds another table; choose an empty folder")
-        overwrite_parquet(rows, self._path, self._column)
+        if any(not name.startswith(own) for name in storage.names_in(self._spark, self.path)):
+            raise ForeignTableError(f"{self.path} holds another table; choose an empty folder")
+        overwrite_parquet(rows, self.path, self._column)
 
 
 class WeeklyTable(MergedTable):

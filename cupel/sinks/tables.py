@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel.errors import UnavailableFormatError
+from cupel.functions.csv_text import STANDARD_QUOTING
 
 BATCH = "batch"
 
@@ -67,7 +68,7 @@ def export_csv(rows: DataFrame, path: str) -> bool:
     text = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
     observation = Observation()
     breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("breaks")
-    rows.observe(observation, breaks).write.csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    rows.observe(observation, breaks).write.options(**STANDARD_QUOTING).csv(
+        path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     return observation.get["breaks"] > 0

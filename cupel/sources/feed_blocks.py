@@ -19,15 +19,12 @@ from cupel.functions.evaluation import computed_once, let
 from cupel.functions.object_keys import key_format
 from cupel.functions.text import content_lines, has_content
 from cupel.operators.skew import join_lookup, spread
-from cupel.sources.raw_files import suffix_pattern
-from cupel.sources.tables import no_rows
-from cupel.storage import any_match, materialize
+from cupel.sources.raw_files import anywhere_below
+from cupel.storage import materialize
 
 TEXT_FORMATS = ("csv", "json")
 BLOCK_SIZE = 100_000
 
-_FOLDER_BLOCKS = "file_id string, format string, header array<string>, lines array<string>"
-
 
 def _names(header_line: Column) -> Column:
     return F.transform(split_fields(header_line), field_value)
@@ -67,17 +64,14 @@ def upload_blocks(uploads: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
 
 
 def folder_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV and JSON Lines files directly in a folder, with each path as ``file_id``.
+    """The CSV and JSON Lines files at any depth of a folder, with each path as ``file_id``.
 
     Files may be of any size: they are split between tasks, each line is a block, and a first pass
     finds the headers. Files that hold nothing but white space do not appear.
     """
-    pattern = f"{folder.rstrip('/')}/[!_.]{suffix_pattern(*TEXT_FORMATS)}"
-    if not any_match(spark, pattern):
-        return no_rows(spark, _FOLDER_BLOCKS)
     path, line = F.col("_metadata.file_path"), F.col("value")
     text = (
-        spark.read.text(pattern)
+        spark.read.text(folder, **anywhere_below(*TEXT_FORMATS))
         .where(has_content(line))
         .select(
             line,

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel import schemas, storage
+from cupel.functions.csv_text import STANDARD_QUOTING
 from cupel.functions.object_keys import DATA_FORMATS, RAW_PREFIX
 
 # Fields stay text: inferring types costs a pass over the data and turns customer 007 into 7.
 # With enforceSchema off, a file whose header differs fails the read instead of swapping values.
-CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false"}
+CSV_OPTIONS = {"header": "true", "enforceSchema": "false", **STANDARD_QUOTING}
 READ_OPTIONS = {
     "csv": CSV_OPTIONS,
     "json": {"primitivesAsString": "true"},
@@ -23,6 +25,11 @@ def suffix_pattern(*formats: str) -> str:
     return f"*.{{{','.join(extensions)}}}"
 
 
+def anywhere_below(*formats: str) -> dict[str, str]:
+    """Reader options for the files of some formats at any depth of a folder."""
+    return {"recursiveFileLookup": "true", "pathGlobFilter": suffix_pattern(*formats)}
+
+
 def named_format(path: str) -> str | None:
     """The format that a path's suffix names, or None if it has to be a folder."""
     return next((name for name in DATA_FORMATS if path.lower().endswith(f".{name}")), None)
@@ -63,6 +70,16 @@ def read_raw_folder(spark: SparkSession, root: str, **options) -> list[DataFrame
     return [feed for feed in feeds if feed is not None]
 
 
+def read_parquet_below(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The Parquet files at any depth of a folder as one feed, or None if there are none."""
+    try:
+        return read_files(spark, folder, "parquet", **anywhere_below("parquet"))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
 def read_input(spark: SparkSession, path: str, multi_line: bool = False) -> list[DataFrame]:
     """The feeds that an input path stands for.
 

@@ -36,7 +36,7 @@ def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, f"{{{name}}}"), LAKE_TABLES[name])
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A Parquet file or folder of known schema. It must exist."""
     return spark.read.schema(schema).parquet(path)
 
@@ -59,24 +59,20 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_parquet(spark, path, schema).select(*StructType.fromDDL(schema).names)
 
 
-def stored_id_type(spark: SparkSession, path: str) -> str:
-    """The type of the order id in stored silver; text if there are no files to tell."""
-    try:
-        return dict(spark.read.parquet(path).dtypes)["id"]
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return "string"
-
-
-def read_silver(spark: SparkSession, path: str, id_type: str | None = None) -> DataFrame:
+def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Stored silver, with ``status`` recovered from the folder names as text.
 
     Left to inference, a status such as ``01`` could come back as the number 1. The type of the
-    order id is looked up in the files, if there are any, unless it is given.
+    order id and any further columns are taken from the files, if there are any.
     """
-    schema = schemas.silver(id_type or stored_id_type(spark, path))
-    return read_parquet(spark, path, schema).select(*schemas.SILVER_COLUMNS)
+    schema = StructType.fromDDL(schemas.silver())
+    try:
+        in_files = spark.read.parquet(path, recursiveFileLookup=True).schema
+        schema = StructType(list({field.name: field for field in (*schema, *in_files)}.values()))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    return read_parquet(spark, path, schema).select(*schema.names)
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:

@@ -41,7 +41,7 @@ class DistinctOrders:
     ) -> StreamingQuery:
         """Lines without an id cannot be told from genuine repeats, and all pass."""
         lines = prepare_text(raw_orders).select(*schemas.ORDER_FIELDS)
-        return start_batches(lines, self._append, checkpoint_path, interval, cache=False)
+        return start_batches(lines, self._append, self._path, checkpoint_path, interval)
 
     def _append(self, lines: DataFrame, batch_id: int) -> None:
         has_id = F.isnotnull("id")
@@ -164,7 +164,7 @@ class AnnouncedOrders:
             "object_key", "event_time", "sent_at"
         )
         arrivals = raw_orders.unionByName(announcements, allowMissingColumns=True)
-        return start_batches(arrivals, self._release, checkpoint_path, interval, cache=False)
+        return start_batches(arrivals, self._release, self._path, checkpoint_path, interval)
 
     def _release(self, arrivals: DataFrame, batch_id: int) -> None:
         """Release each order in the one batch that brings the later of it and its announcement."""

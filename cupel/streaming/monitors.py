@@ -1,11 +1,12 @@
 """Stored tables that a stream of file events keeps current.
 
 None of them uses a watermark: events can be days late and must still count. Each batch is
-reduced first and then merged into the shards of the table that it touches.
+reduced together with the shards of the table that it touches.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,17 +19,14 @@ from cupel.operators.repeats import newest_per_key
 from cupel.sinks.merge import ShardedTable
 from cupel.streaming.runtime import first_arrivals, start_batches
 
+TEN_MINUTES = timedelta(minutes=10)
 
-class VerdictCounts:
-    """Hourly counts of the validator's verdicts, with each event counted once."""
 
-    KEYS = ("hour_start", "verdict")
-    SCHEMA = "hour_start timestamp_ntz, verdict string, event_count bigint, late_events bigint"
+class Monitor(ABC):
+    """A table of which each event gives some rows, which are then reduced with the stored ones."""
 
-    def __init__(self, spark: SparkSession, path: str, late_after: timedelta = timedelta(minutes=10)):
-        # Three rows an hour need no more than one shard.
-        self._table = ShardedTable(spark, path, self.SCHEMA, self.KEYS, shards=1)
-        self._late_after = late_after
+    def __init__(self, table: ShardedTable):
+        self._table = table
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -36,22 +34,44 @@ class VerdictCounts:
     def follow(
         self, file_events: DataFrame, checkpoint_path: str, interval: str | None = None
     ) -> StreamingQuery:
+        def add(rows: DataFrame, batch_id: int) -> None:
+            self._table.fold(batch_id, rows, self._reduce)
+
+        rows = self._rows(file_events)
+        return start_batches(rows, add, self._table.path, checkpoint_path, interval, cache=True)
+
+    @abstractmethod
+    def _rows(self, file_events: DataFrame) -> DataFrame: ...
+
+    @abstractmethod
+    def _reduce(self, rows: DataFrame) -> DataFrame: ...
+
+
+class VerdictCounts(Monitor):
+    """Hourly counts of the validator's verdicts, with each event counted once."""
+
+    KEYS = ("hour_start", "verdict")
+    SCHEMA = "hour_start timestamp_ntz, verdict string, event_count bigint, late_events bigint"
+
+    def __init__(self, spark: SparkSession, path: str, late_after: timedelta = TEN_MINUTES):
+        # Three rows an hour need no more than one shard.
+        super().__init__(ShardedTable(spark, path, self.SCHEMA, self.KEYS, shards=1))
+        self._late_after = late_after
+
+    def _rows(self, file_events: DataFrame) -> DataFrame:
         time = F.col("event_time")
         delay = epoch_micros(F.col("sent_at")) - epoch_micros(time)
         verdicts = events.validate_events(file_events).select(
             "event_id",
             hour_start(time).alias("hour_start"),
             "verdict",
-            (delay > duration_micros(self._late_after)).alias("late"),
+            (delay > duration_micros(self._late_after)).cast("int").alias("late_events"),
         )
-        return start_batches(first_arrivals(verdicts), self._add, checkpoint_path, interval)
+        return first_arrivals(verdicts).withColumn("event_count", F.lit(1))
 
-    def _add(self, verdicts: DataFrame, batch_id: int) -> None:
-        counts = verdicts.select(
-            *self.KEYS, F.lit(1).alias("event_count"), F.col("late").cast("int").alias("late_events")
-        )
-        sums = [F.sum(name).alias(name) for name in ("event_count", "late_events")]
-        self._table.fold(batch_id, counts, lambda rows: rows.groupBy(*self.KEYS).agg(*sums))
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("event_count", "late_events"))
+        return rows.groupBy(*self.KEYS).agg(*sums)
 
 
 def merge_bursts(bursts: DataFrame, gap: timedelta) -> DataFrame:
@@ -80,35 +100,30 @@ def merge_bursts(bursts: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-class ArrivalBursts:
-    """Each bucket's arrivals grouped into bursts, so that one refresh can serve a whole burst."""
+class ArrivalBursts(Monitor):
+    """Each bucket's arrivals grouped into bursts, so that one refresh can serve a whole burst.
+
+    No burst is ever final: a late event can extend one, or join two into one.
+    """
 
     SCHEMA = "bucket string, burst_start timestamp_ntz, burst_end timestamp_ntz, event_count bigint"
 
-    def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=10)):
-        self._table = ShardedTable(spark, path, self.SCHEMA, ["bucket"])
+    def __init__(self, spark: SparkSession, path: str, gap: timedelta = TEN_MINUTES):
+        super().__init__(ShardedTable(spark, path, self.SCHEMA, ["bucket"]))
         self._gap = gap
 
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-    def follow(
-        self, file_events: DataFrame, checkpoint_path: str, interval: str | None = None
-    ) -> StreamingQuery:
-        """No burst is ever final: a late event can extend one, or join two into one."""
+    def _rows(self, file_events: DataFrame) -> DataFrame:
         created = events.match_rule(file_events, events.TriggerRule(buckets=None))
-        arrivals = first_arrivals(created.select("event_id", "bucket", "event_time"))
-        return start_batches(arrivals, self._add, checkpoint_path, interval)
-
-    def _add(self, arrivals: DataFrame, batch_id: int) -> None:
         time = F.col("event_time")
-        bursts = arrivals.select(
-            "bucket", time.alias("burst_start"), time.alias("burst_end"), F.lit(1).alias("event_count")
+        return first_arrivals(created.select("event_id", "bucket", time)).withColumns(
+            {"burst_start": time, "burst_end": time, "event_count": F.lit(1)}
         )
-        self._table.fold(batch_id, bursts, lambda rows: merge_bursts(rows, self._gap))
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return merge_bursts(rows, self._gap)
 
 
-class ObjectInventory:
+class ObjectInventory(Monitor):
     """The newest notice on each object. Taking the newest makes repeats and order irrelevant."""
 
     KEYS = ("bucket", "object_key")
@@ -120,17 +135,15 @@ class ObjectInventory:
     )
 
     def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
-        self._table = ShardedTable(spark, path, self.SCHEMA, self.KEYS, shards)
+        super().__init__(ShardedTable(spark, path, self.SCHEMA, self.KEYS, shards))
 
     def read(self) -> DataFrame:
         present = (~F.col("deleted")).alias("present")
-        return self._table.read().select(*self.KEYS, present, "size_bytes", "changed_at")
+        return super().read().select(*self.KEYS, present, "size_bytes", "changed_at")
 
-    def follow(
-        self, file_events: DataFrame, checkpoint_path: str, interval: str | None = None
-    ) -> StreamingQuery:
+    def _rows(self, file_events: DataFrame) -> DataFrame:
         created = F.col("created")
-        changes = events.notices(file_events).select(
+        return events.notices(file_events).select(
             *self.KEYS,
             F.when(created, F.col("size_bytes")).alias("size_bytes"),
             F.col("event_time").alias("changed_at"),
@@ -138,9 +151,6 @@ class ObjectInventory:
             "event_id",
             "position",
         )
-        return start_batches(changes, self._add, checkpoint_path, interval)
 
-    def _add(self, changes: DataFrame, batch_id: int) -> None:
-        self._table.fold(
-            batch_id, changes, lambda rows: newest_per_key(rows, self.KEYS, self.PRECEDENCE)
-        )
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return newest_per_key(rows, self.KEYS, self.PRECEDENCE)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel import storage
-from cupel.errors import ForeignTableError
 from cupel.functions.object_keys import is_raw_file
 from cupel.functions.times import run_stamp
 from cupel.operators import events
@@ -39,11 +38,11 @@ def refresh_on_events(
     verdicts = events.with_verdict(matched.select("event_id", "event_time", "bucket", key))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = append_batch(batch, verdicts_path, batch_id)
+        stored = append_batch(events.with_body(batch), verdicts_path, batch_id)
         if not stored.where(is_raw_file(F.col("object_key"))).isEmpty():
             refresh()
 
-    return start_batches(events.with_body(verdicts), handle, checkpoint_path, interval, cache=False)
+    return start_batches(verdicts, handle, verdicts_path, checkpoint_path, interval)
 
 
 def ingest_orders(
@@ -61,8 +60,6 @@ def ingest_orders(
     already loaded. Within each status folder a batch has its own, which a replay replaces.
     """
     spark = feed.sparkSession
-    if storage.any_match(spark, f"{silver_path}/status=*/*.parquet"):
-        raise ForeignTableError(f"{silver_path} comes from a full refresh; choose an empty folder")
     gold = RunningGold(spark, gold_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -75,4 +72,4 @@ def ingest_orders(
             added = spark.read.schema(silver.drop("status").schema).parquet(written)
             gold.add(batch_id, added, run_time)
 
-    return start_batches(feed, handle, checkpoint_path, interval, cache=False)
+    return start_batches(feed, handle, silver_path, checkpoint_path, interval)

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cupel import storage
+from cupel.errors import ForeignTableError
+
 # Repeats must be recognised however late they come, so state is kept on disk, not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,9 +38,10 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],
+    output_path: str,
     checkpoint_path: str,
     interval: str | None = None,
-    cache: bool = True,
+    cache: bool = False,
 ) -> StreamingQuery:
     """Hand each micro-batch and its number to ``handle``, which must tolerate a replay.
 
@@ -47,6 +51,11 @@ def start_batches(
     ``cache`` computes the whole batch once, before the handler sees it. A stream with state needs
     that: its state is only saved by computing the batch, which the handler of a replay may skip.
     """
+    spark = stream.sparkSession
+    # A new checkpoint counts from 0 again, and its batches would pass for replays of stored ones.
+    is_new = not storage.exists(spark, f"{checkpoint_path}/metadata")
+    if is_new and storage.any_match(spark, f"{output_path}/*"):
+        raise ForeignTableError(f"{output_path} is not empty; a new stream needs a new folder")
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         try:
@@ -57,7 +66,7 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger)
-    with _state_settings(stream.sparkSession):
+    with _state_settings(spark):
         return writer.foreachBatch(handle_cached if cache else handle).start(
             checkpointLocation=checkpoint_path
         )

@@ -5,9 +5,10 @@ import json
 import pytest
 
 from cupel import cli
-from cupel.queries import events_sql, refresh_sql
+from cupel.queries import events_sql
 from cupel.sources.tables import read_gold, table_path
 from tests.support import assert_same_rows, write_files
+from tests.test_events import detail
 from tests.test_refresh import CATALOG, order_of
 
 
@@ -45,11 +46,19 @@ def test_refresh_then_rebuild(spark, run, layers, tmp_path):
     assert_same_rows(read_gold(spark, rebuilt), [("Ana", 1, 3.0, 3.0, "2024-05-06T00:00:00.000Z")])
 
 
-def test_watch_refreshes_on_an_accepted_file(odd, run, layers, tmp_path):
-    folders = {f"{name}_path": tmp_path / name for name in ("verdicts", "checkpoint")}
-    events_path = table_path(odd.path, "file_events")
-    run("watch", events_path=events_path, input_path=tmp_path / "in", **folders, **layers)
-    assert read_gold(odd.spark, layers["gold_path"]).count() == 1
+def test_watch_refreshes_on_an_accepted_file(spark, run, layers, tmp_path):
+    write_files(tmp_path, {"events/1.json": detail("raw/a.csv", bucket="shop")})
+    folders = {f"{name}_path": tmp_path / name for name in ("events", "verdicts", "checkpoint")}
+    run("watch", input_path=tmp_path / "in", bucket="shop", **folders, **layers)
+    assert read_gold(spark, layers["gold_path"]).count() == 1
+
+
+def test_events_are_validated_from_a_table(odd, run, tmp_path):
+    events_path, verdicts_path = table_path(odd.path, "file_events"), f"{tmp_path}/verdicts"
+    paths = {"events_path": events_path, "verdicts_path": verdicts_path}
+    assert "REJECTED" in run("validate-events", events_format="parquet", **paths)
+    stored = odd.spark.read.parquet(verdicts_path).drop("event_time", "sent_at", "body")
+    odd.assert_matches(stored, events_sql.EVENT_VERDICTS)
 
 
 def test_ingest_works_off_a_folder(spark, run, layers, tmp_path):
@@ -57,16 +66,6 @@ def test_ingest_works_off_a_folder(spark, run, layers, tmp_path):
     assert read_gold(spark, layers["gold_path"]).first().total_spent == 3.0
 
 
-def test_validated_refresh_takes_tables(odd, run, layers, tmp_path):
-    tables = {"listing": "bucket_listing", "orders": "raw_orders", "catalog": "product_catalog"}
-    inputs = {f"{option}_path": table_path(odd.path, name) for option, name in tables.items()}
-    run("refresh-validated", verdicts_path=tmp_path / "verdicts", **(layers | inputs))
-    odd.assert_matches(
-        read_gold(odd.spark, layers["gold_path"]).drop("last_updated"),
-        f"SELECT * EXCLUDE (last_updated) FROM ({refresh_sql.GOLD_OF_ACCEPTED_FILES})",
-    )
-
-
 def test_a_query_is_shown_or_written(odd, run, tmp_path):
     assert "raw_folder" in run("query", name="select_input_files", data_dir=odd.path)
     run("query", name="select_input_files", data_dir=odd.path, output_path=tmp_path / "result")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cupel.errors import OverlappingPathsError, UnavailableFormatError
+from cupel.errors import ForeignTableError, OverlappingPathsError, UnavailableFormatError
 from cupel.operators.listing import merge_groups
 from cupel.plans import maintenance
 from cupel.queries import maintenance as queries
@@ -30,8 +30,10 @@ def assert_disjoint(files):
     assert all(one.max_name < other.min_name for one, other in zip(named, named[1:]))
 
 
-def test_compaction_ends_small_statuses_in_one_file(lake):
-    report = lake.run(queries.silver_compact)
+def test_compaction_ends_small_statuses_in_one_file(lake, tmp_path, target):
+    source = str(tmp_path / "fragmented")
+    overwrite_parquet(lake.table("silver_archive").repartition(6), source, "status")
+    report = maintenance.compact_silver(lake.session(), source, target)
     lake.assert_matches(report.drop("files_before", "files_after"), ARCHIVE_BY_STATUS)
     assert all(1 == row.files_after <= row.files_before for row in report.collect())
 
@@ -132,3 +134,9 @@ def test_small_files_are_planned_into_runs_of_the_target_size(spark):
         merge_groups(listing, target_bytes=10, small_file_bytes=5).drop("bucket", "format"),
         [("a/", 0, 3, 12, "a/1.csv", "a/4.csv"), ("a/", 1, 2, 5, "a/5.csv", "a/6.csv")],
     )
+
+
+def test_the_silver_of_a_stream_is_not_repaired_in_place(odd, target):
+    overwrite_parquet(odd.table("silver_archive").selectExpr("*", "0 AS batch"), target, "status", "batch")
+    with pytest.raises(ForeignTableError):
+        maintenance.reenrich_silver(odd.spark, target, odd.table("catalog_editions"))

@@ -14,8 +14,6 @@ from cupel.queries import (
     events_sql,
     feeds,
     feeds_sql,
-    files,
-    files_sql,
     incremental,
     incremental_sql,
     maintenance,
@@ -91,18 +89,9 @@ CASES = {
     streams.stream_object_state: streams_sql.OBJECT_INVENTORY,
     streams.stream_announced_ingest: streams_sql.RELEASED_AND_WAITING_ROWS,
     streams.stream_order_dedup: streams_sql.DISTINCT_LINES,
-    files.scan_csv: files_sql.RESELLER_FEED_AS_CSV,
-    files.scan_json: files_sql.RESELLER_FEED,
-    files.scan_by_suffix: files_sql.RESELLER_ORDERS_PER_FORMAT,
-    files.scan_raw_folder: files_sql.ORDER_TEXT,
-    files.scan_glob_fallback: files_sql.ORDER_TEXT,
-    files.scan_catalog: files_sql.CATALOG_ENTRIES,
-    files.scan_partitioned_parquet: maintenance_sql.STORED_ARCHIVE,
-    files.sink_partitioned_parquet: refresh_sql.SILVER_OF_RAW_ORDERS,
-    files.sink_parquet: refresh_sql.GOLD_OF_RAW_ORDERS,
-    files.sink_table_overwrite: refresh_sql.GOLD_OF_RAW_ORDERS,
-    files.table_compact: maintenance_sql.STORED_ARCHIVE,
-    files.table_cluster: maintenance_sql.STORED_ARCHIVE,
+    steps.sink_parquet: refresh_sql.GOLD_OF_RAW_ORDERS,
+    steps.sink_table_overwrite: refresh_sql.GOLD_OF_RAW_ORDERS,
+    maintenance.table_cluster: maintenance_sql.STORED_ARCHIVE,
     steps.resolve_customer: steps_sql.CUSTOMERS,
     steps.resolve_status: steps_sql.STATUSES,
     steps.resolve_id: steps_sql.IDS,
@@ -143,7 +132,6 @@ WITHOUT_SQL = {
     "learn_product_category",
     "learn_product_recommendations",
     "silver_cluster_by_customer",
-    "silver_compact",
     "silver_zorder_layout",
     "unmatched_product_suggestions",
 }

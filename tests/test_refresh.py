@@ -198,3 +198,15 @@ def test_only_accepted_raw_files_reach_silver(site):
     before = site.outputs()
     assert jobs.refresh_validated(listing, orders.where("file_id > 0"), catalog, *paths).skipped
     assert site.outputs() == before
+
+
+def test_a_bucket_is_judged_whole_and_loaded_from_its_raw_folder(site):
+    names = {"raw/a b%20+.csv": "Ana", "raw/day=1/b.CSV": "Bo", "raw/c.txt": "Cy", "d.csv": "Di"}
+    root = write_files(site.root / "the bucket", {key: order_of(names[key]) for key in names})
+    paths = [f"{root}/verdicts", *map(site.path, ("report", "silver", "gold", "catalog.csv"))]
+
+    assert jobs.refresh_bucket(site.spark, root, *paths).raw_rows == 2
+    verdicts = site.spark.read.parquet(f"{root}/verdicts").select("object_key", "status_code")
+    assert_same_rows(verdicts, zip(names, [200, 200, 400, 200]))
+    jobs.refresh_bucket(site.spark, root, *paths)
+    assert site.customers() == {"Ana", "Bo"}

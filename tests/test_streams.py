@@ -120,6 +120,14 @@ def test_a_stream_does_not_append_to_the_silver_of_a_full_refresh(inbox):
         ingest_orders(feed, catalog, inbox.output, f"{inbox.root}/gold", inbox.checkpoint)
 
 
+def test_a_new_checkpoint_cannot_continue_an_old_table(inbox):
+    inbox.deliver("file_events", 0)
+    inventory = ObjectInventory(inbox.spark, inbox.output)
+    inventory.follow(inbox.stream("file_events"), inbox.checkpoint).awaitTermination()
+    with pytest.raises(ForeignTableError):
+        inventory.follow(inbox.stream("file_events"), f"{inbox.checkpoint}-new")
+
+
 def test_verdicts_are_neither_lost_nor_doubled(inbox, work_off):
     def start():
         return refresh_on_events(inbox.stream("file_events"), list, inbox.output, inbox.checkpoint)
