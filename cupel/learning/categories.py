@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.enrich import prepare_catalog
-from cupel.operators.skew import join_lookup
+from cupel.operators.skew import join_large_lookup
 from cupel.sinks.tables import overwrite_parquet
 from cupel.storage import materialize
 
@@ -96,8 +96,9 @@ def predict(products: DataFrame, model_path: str) -> DataFrame:
         )
         return F.aggregate(terms, category["prior"], add)
 
+    uses = products.withColumn("word", F.explode_outer(_words()))
     scored = (
-        join_lookup(products.withColumn("word", F.explode_outer(_words())), words, ["word"])
+        join_large_lookup(uses, words, ["word"])
         .groupBy(*products.columns)
         .agg(F.collect_list("counts").alias("seen"))
         .withColumn("scores", F.transform(categories, log_score))

@@ -14,19 +14,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cupel.operators.baskets import purchase_rows
+from cupel.operators.baskets import distinct_purchases
 from cupel.operators.skew import join_lookup, running_totals
 from cupel.sinks.tables import overwrite_parquet
+from cupel.sizing import shuffle_partitions
 from cupel.storage import materialize
 
 log = logging.getLogger(__name__)
 
 # Overall popularity counts as much as this many of a customer's own purchases.
 PRIOR_PURCHASES = 10
+# Shelves are searched in stretches of this many ranks. Nearly everyone needs only the first.
+STRETCH = 1000
 
 _OVERALL = "overall"
-_RANKS_PER_ROW = 10_000
+_TASTE = ["customer_name", "shelf"]
 _PURCHASE = ["customer_name", "product"]
+_RECOMMENDATION = ["customer_name", "position", "product", "score"]
 
 
 @dataclass(frozen=True)
@@ -37,19 +41,20 @@ class HitReport:
     best_seller_hits: int
 
 
-def train(purchases: DataFrame, model_path: str) -> DataFrame:
-    """Save and return the shelves: each product ranked by buyers, overall and in its category."""
-    products = (
-        purchases.groupBy("product", "category")
+def train(purchases: DataFrame, silver: DataFrame, model_path: str) -> DataFrame:
+    """Save and return the shelves: each product ranked by buyers, overall and in its category.
+
+    A product's category is the one that most of its silver rows have.
+    """
+    categories = (
+        silver.groupBy("product", "category")
         .count()
         .groupBy("product")
-        .agg(
-            F.sum("count").alias("buyers"),
-            F.max_by("category", F.struct("count", "category")).alias("category"),
-        )
+        .agg(F.max_by("category", F.struct("count", "category")).alias("category"))
     )
+    products = purchases.groupBy("product").agg(F.count("*").alias("buyers"))
     shelves = F.array(F.lit(_OVERALL), F.concat_ws(":", F.lit("category"), "category"))
-    shelved = products.select("product", "buyers", F.explode(shelves).alias("shelf"))
+    shelved = products.join(categories, "product").withColumn("shelf", F.explode(shelves))
     ranked = running_totals(
         shelved.withColumn("places", F.lit(1)),
         ["shelf"],
@@ -71,73 +76,79 @@ def load_model(spark: SparkSession, model_path: str) -> DataFrame:
     return spark.read.parquet(model_path)
 
 
-def candidates(purchases: DataFrame, model: DataFrame, wanted: int) -> DataFrame:
-    """Unbought products with their ``score``; each customer's ``wanted`` best are among them.
+def _free_ranks(purchases: DataFrame, model: DataFrame, wanted: int, stretch: int) -> DataFrame:
+    """Per customer and shelf: how many products they ``bought``, and the best ranks left ``free``.
 
     Whoever bought n products of a shelf finds ``wanted`` new ones in its first n + ``wanted``
-    places, so the candidates grow only as fast as the purchases.
+    places. If these go beyond one stretch, they are searched by a join in place of an array.
     """
-    bought = purchases.select(*_PURCHASE)
-    tastes = (
-        join_lookup(bought, model.select("product", "shelf"), ["product"], "inner")
-        .groupBy("customer_name", "shelf")
-        .agg(F.count("*").alias("bought"))
+    rank, depth, start = F.col("rank"), F.col("bought") + wanted, F.col("start")
+    held = join_lookup(purchases, model.select("product", "shelf", "rank"), ["product"], "inner")
+    tastes = held.groupBy(*_TASTE).agg(
+        F.count("*").alias("bought"), F.collect_list(F.when(rank <= stretch, rank)).alias("taken")
     )
-    depth, start = F.col("bought") + wanted, F.col("start")
-    # A very long stretch of a shelf is cut up and dealt out before it is spelled out rank by rank.
-    places = (
-        tastes.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-        .repartition("customer_name", "start")
-        .withColumn("rank", F.explode(F.sequence(start, F.least(start + _RANKS_PER_ROW - 1, depth))))
-    )
-    taste = F.when(F.col("shelf") != _OVERALL, F.col("bought") * F.col("shelf_share")).otherwise(0)
-    offers = join_lookup(places, model, ["shelf", "rank"], "inner").select(
-        *_PURCHASE, (taste + PRIOR_PURCHASES * F.col("overall_share")).alias("score"), "overall_share"
+    first_free = F.slice(F.array_except(F.sequence(F.lit(1), depth), "taken"), 1, wanted)
+    tastes = materialize(tastes.withColumn("free", F.when(depth <= stretch, first_free)).drop("taken"))
+    deep = tastes.where(F.isnull("free"))
+    if deep.isEmpty():
+        return tastes
+
+    searched = (
+        deep.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(stretch))))
+        .repartition(shuffle_partitions(deep.sparkSession), *_TASTE, start)
+        .withColumn("rank", F.explode(F.sequence(start, F.least(start + stretch - 1, depth))))
+        .join(held, [*_TASTE, "rank"], "left_anti")
+        .withColumn("place", F.row_number().over(Window.partitionBy(*_TASTE).orderBy(rank)))
+        .where(F.col("place") <= wanted)
+        .groupBy(*_TASTE, "bought")
+        .agg(F.sort_array(F.collect_list(rank)).alias("free"))
     )
+    return tastes.dropna(subset=["free"]).unionByName(searched)
+
+
+def _offers(purchases: DataFrame, model: DataFrame, wanted: int, stretch: int) -> DataFrame:
+    """The top of each of a customer's shelves, with ``score`` and ``position``.
+
+    ``best_seller`` marks the top of the overall shelf. A customer has a few rows per category,
+    whatever they bought, so one shuffle by customer serves all steps.
+    """
+    free = _free_ranks(purchases, model, wanted, stretch)
+    places = free.repartition("customer_name").withColumn("rank", F.explode("free"))
+    is_overall = F.col("shelf") == _OVERALL
+    taste = F.when(is_overall, 0).otherwise(F.col("bought") * F.col("shelf_share"))
+    best_first = Window.partitionBy("customer_name").orderBy(F.desc("score"), "product")
     return (
-        offers.unionByName(bought, allowMissingColumns=True)
+        join_lookup(places, model, ["shelf", "rank"], "inner")
         .groupBy(*_PURCHASE)
         .agg(
-            F.max("score").alias("score"),
-            F.max("overall_share").alias("overall_share"),
-            F.bool_or(F.isnull("score")).alias("bought"),
+            F.max(taste + PRIOR_PURCHASES * F.col("overall_share")).alias("score"),
+            F.bool_or(is_overall).alias("best_seller"),
         )
-        .where("not bought")
-        .drop("bought")
-    )
-
-
-def _best(offers: DataFrame, measure: str, wanted: int) -> DataFrame:
-    best_first = Window.partitionBy("customer_name").orderBy(F.desc(measure), "product")
-    position = F.row_number().over(best_first).alias("position")
-    return offers.select("customer_name", position, "product", "score").where(
-        F.col("position") <= wanted
+        .withColumn("position", F.row_number().over(best_first))
     )
 
 
-def recommend(purchases: DataFrame, model: DataFrame, wanted: int = 5) -> DataFrame:
+def recommend(
+    purchases: DataFrame, model: DataFrame, wanted: int = 5, stretch: int = STRETCH
+) -> DataFrame:
     """The ``wanted`` best new products for the customers of distinct ``purchases``."""
-    return _best(candidates(purchases, model, wanted), "score", wanted)
+    offers = _offers(purchases, model, wanted, stretch)
+    return offers.where(F.col("position") <= wanted).select(*_RECOMMENDATION)
 
 
 def learn_recommendations(
     silver: DataFrame, later_orders: DataFrame, model_path: str, wanted: int = 5
 ) -> tuple[DataFrame, HitReport]:
     """Train on silver, recommend, and mark as ``hit`` what the later cleaned orders confirm."""
-    purchases = materialize(
-        purchase_rows(silver).groupBy(*_PURCHASE).agg(F.min("category").alias("category"))
-    )
-    offers = materialize(candidates(purchases, train(purchases, model_path), wanted))
-    picks = (
-        _best(offers, "score", wanted)
-        .withColumn("learned", F.lit(True))
-        .unionByName(_best(offers, "overall_share", wanted).withColumn("learned", F.lit(False)))
-    )
+    purchases = distinct_purchases(silver)
+    offers = _offers(purchases, train(purchases, silver, model_path), wanted, STRETCH)
+    hit, learned, best_seller = F.col("hit"), F.col("position") <= wanted, F.col("best_seller")
     later = later_orders.select(*_PURCHASE, F.lit(True).alias("hit")).distinct()
-    judged = materialize(picks.join(later, _PURCHASE, "left").fillna({"hit": False}))
+    judged = materialize(
+        offers.where(learned | best_seller).join(later, _PURCHASE, "left").fillna({"hit": False})
+    )
 
-    hit, learned = F.col("hit"), F.col("learned")
-    report = HitReport(*judged.agg(F.count_if(hit & learned), F.count_if(hit & ~learned)).first())
+    hits = judged.where(hit).agg(F.count_if(learned), F.count_if(best_seller))
+    report = HitReport(*hits.first())
     log.info("%d hits, against %d for the best sellers", report.hits, report.best_seller_hits)
-    columns = ("customer_name", "position", "product", "score", "hit")
-    return judged.where(learned).select(*columns), report
+    return judged.where(learned).select(*_RECOMMENDATION, "hit"), report

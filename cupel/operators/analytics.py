@@ -10,7 +10,7 @@ from cupel.functions.numbers import is_finite
 from cupel.functions.times import parse_date
 from cupel.operators import summary
 from cupel.operators.baskets import WALK_IN_NAME
-from cupel.operators.skew import join_lookup, running_totals
+from cupel.operators.skew import join_large_lookup, running_totals
 from cupel.storage import materialize
 
 PIVOT_STATUSES = ("COMPLETED", "PENDING", "PROCESSING")
@@ -89,7 +89,7 @@ def rank_customers(silver: DataFrame, slices: int | None = None) -> DataFrame:
         (cents.cast("double") / everyone).alias("share"),
         (F.col("running_pool").cast("double") / everyone).alias("cumulative_share"),
     )
-    return join_lookup(customers, standings, ["cents"], "inner").select(
+    return join_large_lookup(customers, standings, ["cents"], "inner").select(
         "customer_name", from_cents(cents).alias("total_spent"), *standings.columns[1:]
     )
 

@@ -16,9 +16,10 @@ PIECE_SIZE = 256
 _PAIR = ["item_a", "item_b"]
 
 
-def purchase_rows(silver: DataFrame, walk_in_name: str = WALK_IN_NAME) -> DataFrame:
-    """Silver rows that name a product and a single customer, which the walk-in name is not."""
-    return silver.where(~F.col("customer_name").isin("", walk_in_name) & (F.col("product") != ""))
+def distinct_purchases(silver: DataFrame, walk_in_name: str = WALK_IN_NAME) -> DataFrame:
+    """Who bought what, as ``(customer_name, product)``. The walk-in name is no single customer."""
+    named = ~F.col("customer_name").isin("", walk_in_name) & (F.col("product") != "")
+    return materialize(silver.where(named).select("customer_name", "product").distinct())
 
 
 def _count_pairs(purchases: DataFrame, piece_size: int) -> DataFrame:
@@ -94,9 +95,7 @@ def bought_together(
     Products with too few buyers are ruled out before any pair is formed, and the others are
     numbered, so that pairs are counted as two integers rather than two names.
     """
-    purchases = materialize(
-        purchase_rows(silver, walk_in_name).select("customer_name", "product").distinct()
-    )
+    purchases = distinct_purchases(silver, walk_in_name)
     items = materialize(
         purchases.groupBy("product")
         .agg(F.count("*").alias("buyers"))

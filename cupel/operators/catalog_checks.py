@@ -9,7 +9,7 @@ from cupel.functions.money import from_cents, line_cents, to_cents
 from cupel.functions.numbers import is_finite
 from cupel.operators.edit_distance import near_matches
 from cupel.operators.enrich import listed_products, prepare_catalog
-from cupel.operators.skew import join_lookup
+from cupel.operators.skew import join_large_lookup, join_lookup
 from cupel.storage import materialize
 
 
@@ -69,7 +69,7 @@ def suggest_products(orders: DataFrame, catalog: DataFrame, max_distance: int =
         .groupBy("text")
         .agg(F.min(F.struct("distance", "label")).alias("best"))
     )
-    return join_lookup(unlisted, nearest, ["text"]).select(
+    return join_large_lookup(unlisted, nearest, ["text"]).select(
         "product", F.col("best.label").alias("suggestion"), "best.distance"
     )
 

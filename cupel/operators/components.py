@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.skew import join_lookup
+from cupel.operators.skew import join_large_lookup
 from cupel.storage import materialize
 
 EDGES_FOR_ONE_TASK = 500_000
@@ -37,7 +37,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
-    joined = join_lookup(rows, leaders.toDF(column, "_leader"), [column])
+    joined = join_large_lookup(rows, leaders.toDF(column, "_leader"), [column])
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.components import connected_components
-from cupel.operators.skew import join_lookup
+from cupel.operators.skew import join_large_lookup
 from cupel.storage import materialize
 
 
@@ -22,11 +22,23 @@ def spelling_key(name: Column) -> Column:
     return F.regexp_replace(fold(name), "[ \t\xa0]", "")
 
 
+def _names_on_shared_ids(named: DataFrame) -> DataFrame:
+    """The distinct ``(id, customer_name)`` of those orders that come under several names."""
+    shared_ids = materialize(
+        named.dropna(subset=["id"])
+        .groupBy("id")
+        .agg((F.min("customer_name") != F.max("customer_name")).alias("shared"))
+        .where("shared")
+        .select("id")
+    )
+    return materialize(join_large_lookup(named, shared_ids, ["id"], "left_semi").distinct())
+
+
 def identity_groups(orders: DataFrame) -> DataFrame:
     """Group the names of cleaned orders that share an order id or a spelling, transitively.
 
-    Each name is returned with its group's most used name. All names on an order are linked to
-    the least of them rather than to each other, so links grow no faster than rows.
+    Each name is returned with its group's most used name. The spellings on an order are linked to
+    its id rather than to each other, so links grow no faster than rows.
     """
     named = orders.where(F.col("customer_name") != "").select("id", "customer_name")
     names = materialize(
@@ -34,27 +46,21 @@ def identity_groups(orders: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("order_rows"))
         .withColumn("node", spelling_key(F.col("customer_name")))
     )
-    shared_ids = materialize(
-        named.dropna(subset=["id"])
-        .groupBy("id")
-        .agg(F.min("customer_name").alias("least"), F.max("customer_name").alias("greatest"))
-        .where("least != greatest")
-        .drop("greatest")
+    # No spelling has a space, so an order's node is never mistaken for one.
+    links = join_large_lookup(_names_on_shared_ids(named), names, ["customer_name"]).select(
+        F.col("node").alias("a"), F.concat(F.lit("order "), "id").alias("b")
     )
-    links = join_lookup(named, shared_ids, ["id"], "inner")
-    for name, end in (("customer_name", "a"), ("least", "b")):
-        nodes = names.select(F.col("customer_name").alias(name), F.col("node").alias(end))
-        links = join_lookup(links, nodes, [name], "inner")
 
-    members = join_lookup(names, connected_components(links), ["node"]).withColumn(
+    members = join_large_lookup(names, connected_components(links), ["node"]).withColumn(
         "component", F.coalesce("component", "node")
     )
     most_used = F.min_by("customer_name", F.struct(-F.col("order_rows"), "customer_name"))
-    groups = members.groupBy("component").agg(
-        most_used.alias("canonical_name"), F.count("*").alias("group_size")
+    groups = materialize(
+        members.groupBy("component")
+        .agg(most_used.alias("canonical_name"), F.count("*").alias("group_size"))
+        .where("group_size > 1")
     )
-    linked = join_lookup(members, groups.where("group_size > 1"), ["component"])
-    return linked.select(
+    return join_large_lookup(members, groups, ["component"]).select(
         "customer_name",
         F.coalesce("canonical_name", "customer_name").alias("canonical_name"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

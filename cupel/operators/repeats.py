@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cupel.functions.money import from_cents, line_cents
 from cupel.operators.clean import prepare_text
 from cupel.operators.enrich import prepare_catalog
-from cupel.operators.skew import join_lookup
+from cupel.operators.skew import join_large_lookup, join_lookup
 from cupel.schemas import ORDER_FIELDS, UPLOAD_ORDER
 from cupel.storage import materialize
 
@@ -29,7 +29,7 @@ def _rows_of_repeated_ids(raw_orders: DataFrame) -> DataFrame:
     """Most ids come once. A narrow count rules them out before whole rows are shuffled."""
     orders = prepare_text(raw_orders).dropna(subset=["id"])
     repeated = materialize(orders.groupBy("id").count().where("count > 1").select("id"))
-    return join_lookup(orders, repeated, ["id"], "left_semi")
+    return join_large_lookup(orders, repeated, ["id"], "left_semi")
 
 
 def repeated_ids(raw_orders: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def resent_files(raw_orders: DataFrame) -> DataFrame:
         .where("copies > 1")
     )
     return (
-        join_lookup(uploads, originals, fingerprint, "inner")
+        join_large_lookup(uploads, originals, fingerprint, "inner")
         .where("file_id != original_file_id")
         .select("file_id", "original_file_id", "row_count")
     )
@@ -105,7 +105,7 @@ def overlapping_files(raw_orders: DataFrame) -> DataFrame:
         F.min_by("file_id", F.struct("uploaded_at", "file_id")).alias("source_file_id")
     )
     overlaps = (
-        join_lookup(lines, origins, ["line"], "inner")
+        join_large_lookup(lines, origins, ["line"], "inner")
         .where("file_id != source_file_id")
         .groupBy("file_id", "source_file_id")
         .count()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def array_literal(values: Sequence[str], element_type: str) -> Column:
+def array_literal(values: Sequence[str | int], element_type: str) -> Column:
     """A constant array, handed to the JVM in one piece rather than one element at a time."""
     return F.from_json(F.lit(json.dumps(values)), "array<string>").cast(f"array<{element_type}>")
 

@@ -2,31 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel import sizing
+from cupel.operators.search import array_literal
 from cupel.storage import materialize
 
 SALTS = 8
 SLICE = "slice"
 
+_HASH_SLOTS = 4096
 _WORTH_SPREADING_BYTES = 256 * 1024
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: the file sizes for a scan, and an upper guess after it."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def salt(values: int = SALTS) -> Column:
+def salt(values: Column | int = SALTS) -> Column:
     """A number below ``values`` that spreads the rows of one key.
 
     Unlike a random salt, the partition number is the same when a lost task is retried; unlike a
@@ -35,21 +28,47 @@ def salt(values: int = SALTS) -> Column:
     return F.spark_partition_id() % values
 
 
+def _join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salts: Column
+) -> DataFrame:
+    """Spread each key over ``salts`` tasks, with a copy of its lookup rows for each.
+
+    The salt also gives both sides a shuffle of their own, without which adaptive execution could
+    not split the partitions that are still too large.
+    """
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("_salt", salt(salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", salts: int = SALTS
 ) -> DataFrame:
-    """Join ``rows``, which may be skewed on ``keys``, to a lookup with few rows per key.
+    """Join ``rows``, which may be skewed on ``keys``, to a far smaller table in a single pass.
+
+    A lookup of checked size is broadcast and ``rows`` never move. With a larger one, every key is
+    salted. ``how`` is left, inner, left_semi or left_anti.
+    """
+    if sizing.fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return _join_salted(rows, lookup, keys, how, F.lit(salts))
+
+
+def join_large_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """The same for a lookup that can be as large as ``rows``, and too large to copy as a whole.
 
-    A lookup of checked size is broadcast and ``rows`` never move. A larger one is copied
-    ``salts`` times and joined on keys and salt, which spreads each key over as many tasks. The
-    salt also gives both sides a shuffle of their own, without which adaptive execution could not
-    split the hot partitions further. ``how`` is left, inner, left_semi or left_anti.
+    A first pass counts the rows in a fixed number of hash slots. Only the keys of crowded slots
+    are salted, in proportion to their share. Keys must have the same type on both sides.
     """
-    if fits_broadcast(lookup):
+    if sizing.fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", salt(salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_HASH_SLOTS)).cast("int")
+    counts = dict(rows.groupBy(slot).count().collect())
+    pieces = min(4 * sizing.shuffle_partitions(rows.sparkSession), _HASH_SLOTS // 4)
+    piece_rows = max(sum(counts.values()) / pieces, 1)
+    salts = [math.ceil(counts.get(number, 1) / piece_rows) for number in range(_HASH_SLOTS)]
+    return _join_salted(rows, lookup, keys, how, F.get(array_literal(salts, "int"), slot))
 
 
 def in_slices(
@@ -114,6 +133,6 @@ def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    size = estimated_bytes(rows if source is None else source)
-    return rows.repartition(cores) if _WORTH_SPREADING_BYTES < size < cores * split_bytes else rows
+    size = sizing.estimated_bytes(rows if source is None else source)
+    has_few_splits = size < cores * sizing.split_bytes(spark)
+    return rows.repartition(cores) if has_few_splits and size > _WORTH_SPREADING_BYTES else rows

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cupel.functions.times import epoch_micros
 from cupel.operators.clean import null_empty_fields
 from cupel.operators.repeats import newest_per_key
-from cupel.operators.skew import SLICE, in_slices, join_lookup
+from cupel.operators.skew import SLICE, in_slices, join_large_lookup
 from cupel.schemas import UPLOAD_ORDER
 from cupel.storage import materialize
 
@@ -59,7 +59,7 @@ def status_moves(raw_orders: DataFrame, slices: int | None = None) -> DataFrame:
         .where("moves")
         .select("id")
     )
-    moves = _status_moves(join_lookup(rows, moving, ["id"], "left_semi"), slices)
+    moves = _status_moves(join_large_lookup(rows, moving, ["id"], "left_semi"), slices)
     micros = (F.col("stay.since") - F.col("before.since")).cast("decimal(20,0)")
     return moves.groupBy(
         F.col("before.status").alias("from_status"), F.col("stay.status").alias("to_status")

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from cupel import storage
 from cupel.errors import ForeignTableError
 from cupel.sinks.tables import overwrite_parquet, overwrite_partitions
+from cupel.sizing import shuffle_partitions
 from cupel.sources.tables import no_rows, read_stored
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -179,7 +180,7 @@ class ShardedTable(MergedTable):
 
     def _filed(self, rows: DataFrame) -> DataFrame:
         filed = super()._filed(rows)
-        aligned = _shuffle_partitions(self._spark) % self._shards == 0
+        aligned = shuffle_partitions(self._spark) % self._shards == 0
         return filed if aligned else filed.hint("rebalance", self._column)
 
     def _create(self, rows: DataFrame) -> None:
@@ -187,11 +188,7 @@ class ShardedTable(MergedTable):
         storage.write_note(self._spark, self._shards_note, str(self._shards))
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _default_shards(spark: SparkSession) -> int:
     """The greatest number, up to the cores, that divides the shuffle partitions."""
-    partitions, cores = _shuffle_partitions(spark), spark.sparkContext.defaultParallelism
+    partitions, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
     return max(count for count in range(1, cores + 1) if partitions % count == 0)

@@ -12,7 +12,7 @@ from cupel import schemas
 from cupel.functions.times import duration_micros, epoch_micros, floor_to
 from cupel.operators import events
 from cupel.operators.clean import prepare_text
-from cupel.operators.skew import join_lookup
+from cupel.operators.skew import join_large_lookup, join_lookup
 from cupel.sinks.tables import BATCH, append_batch, overwrite_parquet, overwrite_partitions
 from cupel.sources.tables import read_stored
 from cupel.storage import materialize
@@ -60,11 +60,11 @@ class DistinctOrders:
         if earlier.isEmpty():
             return earlier
         new_ids = materialize(lines.select("id").dropna().distinct())
-        seen = join_lookup(earlier.select("id", BATCH), new_ids, ["id"], "left_semi")
+        seen = join_large_lookup(earlier.select("id", BATCH), new_ids, ["id"], "left_semi")
         shared = materialize(seen.distinct())
         (batches,) = shared.agg(F.collect_set(BATCH)).first()
         holding = earlier.where(F.col(BATCH).isin(batches))
-        return join_lookup(holding, shared, ["id", BATCH], "left_semi")
+        return join_large_lookup(holding, shared, ["id", BATCH], "left_semi")
 
     def _batches(self) -> DataFrame:
         return read_stored(self._spark, self._path, f"{schemas.ORDER_TEXT}, {BATCH} bigint")
@@ -142,7 +142,7 @@ class AnnouncedOrders:
         announced = least_announced(uploads, announcements, "sent_at", self._wait)
         released = self.released().select("file_id", F.lit(True).alias("released"))
         return (
-            join_lookup(uploads, announced, _UPLOAD)
+            join_large_lookup(uploads, announced, _UPLOAD)
             .unionByName(released, allowMissingColumns=True)
             .groupBy("file_id")
             .agg(
@@ -185,7 +185,7 @@ class AnnouncedOrders:
     def _parked(self, uploads: DataFrame, before: int) -> DataFrame:
         """The parked orders of some uploads, read from only the batches that brought them."""
         arrivals = self._read("arrivals", self.ARRIVALS_SCHEMA).where(F.col(BATCH) < before)
-        brought = join_lookup(arrivals, uploads.select(*_UPLOAD), _UPLOAD, "left_semi")
+        brought = join_large_lookup(arrivals, uploads.select(*_UPLOAD), _UPLOAD, "left_semi")
         (batches,) = brought.agg(F.collect_set(BATCH)).first()
         parked = self._orders("parked").where(F.col(BATCH).isin(batches)).drop(BATCH)
         return join_lookup(parked, uploads, _UPLOAD, "inner")
@@ -200,7 +200,7 @@ class AnnouncedOrders:
         arrivals = self._read("arrivals", self.ARRIVALS_SCHEMA)
         if only_keys_of is not None:
             keys = arrivals.where(F.col(BATCH) == only_keys_of).select("object_key").distinct()
-            arrivals = join_lookup(arrivals, keys, ["object_key"], "left_semi")
+            arrivals = join_large_lookup(arrivals, keys, ["object_key"], "left_semi")
         is_upload = F.isnotnull("file_id")
         return (
             arrivals.where(is_upload).drop("event_time", "sent_at", BATCH),

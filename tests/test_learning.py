@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from cupel.learning import categories, recommendations, segments
-from cupel.operators.baskets import purchase_rows
+from cupel.operators.baskets import distinct_purchases
 from cupel.operators.clean import prepare_text
 from cupel.queries import learning
 from cupel.queries import shared_sql as sql
@@ -167,6 +167,27 @@ def test_recommendations_beat_the_best_sellers_on_later_orders(typical, tmp_path
     assert report.best_seller_hits == baseline
     assert report.hits == offers.where("hit").count() > baseline
 
-    purchases = purchase_rows(silver).select("customer_name", "product").distinct()
+    purchases = distinct_purchases(silver)
     saved = recommendations.load_model(typical.spark, model_path)
     assert_same_rows(recommendations.recommend(purchases, saved), offers.drop("hit"))
+
+
+@pytest.mark.parametrize("stretch", [3, 12, 1000])
+def test_searching_the_shelves_equals_scoring_every_product(odd, tmp_path, stretch):
+    silver = odd.table("silver_archive")
+    purchases = distinct_purchases(silver)
+    model = recommendations.train(purchases, silver, str(tmp_path))
+    shelved = {row.product: row for row in model.where("shelf != 'overall'").collect()}
+
+    expected = []
+    for customer, basket in baskets_of(odd).items():
+        taste = Counter(shelved[product].shelf for product in basket)
+        scores = {
+            product: taste[row.shelf] * row.shelf_share
+            + recommendations.PRIOR_PURCHASES * row.overall_share
+            for product, row in shelved.items()
+            if product not in basket
+        }
+        best = sorted(scores, key=lambda product: (-scores[product], product))[:5]
+        expected += [(customer, place, name, scores[name]) for place, name in enumerate(best, 1)]
+    assert_same_rows(recommendations.recommend(purchases, model, stretch=stretch), expected)

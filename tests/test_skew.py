@@ -15,24 +15,33 @@ from cupel.queries import analytics_sql, catalog, quality, quality_sql
 from tests.support import assert_same_rows, executed_plan, frame, session_with
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+JOINS = pytest.mark.parametrize("join", [skew.join_lookup, skew.join_large_lookup])
 
 
+def lopsided(spark, rows: int):
+    """Distinct keys, except that every third row has the key 0."""
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    return spark.range(0, rows, numPartitions=32).select(key.alias("key"))
+
+
+@JOINS
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_joins_alike(spark, how):
+def test_a_lookup_too_large_to_broadcast_joins_alike(spark, join, how):
     session = session_with(spark, NO_BROADCAST)
     rows = frame(session, "key int", [(key,) for key in [1] * 20 + [None, 2, 3]]).repartition(5)
     lookup = frame(session, "key int, label string", [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
-    joined = skew.join_lookup(rows, lookup, ["key"], how)
+    joined = join(rows, lookup, ["key"], how)
     assert "Broadcast" not in executed_plan(joined)
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
 
-def test_a_hot_key_is_joined_by_several_tasks(spark):
-    session = session_with(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
-    rows = session.range(0, 8000, numPartitions=8).select((F.col("id") * 0).alias("key"))
-    joined = skew.join_lookup(rows, session.range(9).toDF("key"), ["key"])
+@JOINS
+def test_no_task_gets_most_of_a_hot_key(spark, join):
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    session = session_with(spark, NO_BROADCAST | fixed)
+    joined = join(lopsided(session, 9000), session.range(9000).toDF("key"), ["key"], "inner")
     shares = joined.groupBy(F.spark_partition_id()).count().collect()
-    assert max(row["count"] for row in shares) <= 3000
+    assert max(row["count"] for row in shares) < 1500
 
 
 def test_slices_do_not_change_ranks_medians_or_moves(odd):
