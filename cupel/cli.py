@@ -28,7 +28,7 @@ def validate_events(
     spark: SparkSession, events_path: str, verdicts_path: str, events_format: str = "json"
 ) -> DataFrame:
     """Store a verdict on each file notification, and count the verdicts."""
-    storage.require_outside(spark, verdicts_path, events_path)
+    storage.require_apart(spark, [verdicts_path], [events_path])
     file_events = read_events(spark, events_path, events_format)
     return validation.store_verdicts(file_events, verdicts_path).groupBy("verdict").count()
 

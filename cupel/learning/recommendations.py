@@ -88,7 +88,8 @@ def _free_ranks(purchases: DataFrame, model: DataFrame, wanted: int, stretch: in
         F.count("*").alias("bought"), F.collect_list(F.when(rank <= stretch, rank)).alias("taken")
     )
     first_free = F.slice(F.array_except(F.sequence(F.lit(1), depth), "taken"), 1, wanted)
-    tastes = materialize(tastes.withColumn("free", F.when(depth <= stretch, first_free)).drop("taken"))
+    free = F.when(depth <= stretch, first_free).alias("free")
+    tastes = materialize(tastes.select(*_TASTE, "bought", free))
     deep = tastes.where(F.isnull("free"))
     if deep.isEmpty():
         return tastes

@@ -75,9 +75,10 @@ def _count_pairs_around_large_baskets(
     partners = join_lookup(sides, held_back.drop("held"), ["item"], "inner").withColumn(
         "item", F.when(is_first, F.col("item_b")).otherwise(F.col("item_a"))
     )
+    in_large_baskets = materialize(marked.where(is_large))
     # A customer held back for both items is met from both sides and must count once.
     confirmed = (
-        join_lookup(partners, marked.where(is_large), ["customer_name", "item"], "inner")
+        join_lookup(partners, in_large_baskets, ["customer_name", "item"], "inner")
         .where(F.isnull("held") | is_first)
         .select(*_PAIR, F.lit(1).alias("customers"))
     )
@@ -93,7 +94,8 @@ def bought_together(
     """Pairs of products with at least ``min_customers`` common buyers, and their lift.
 
     Products with too few buyers are ruled out before any pair is formed, and the others are
-    numbered, so that pairs are counted as two integers rather than two names.
+    numbered, so that pairs are counted as two integers rather than two names. Large baskets are
+    spared where they would make up most of the pairs.
     """
     purchases = distinct_purchases(silver, walk_in_name)
     items = materialize(
@@ -103,15 +105,17 @@ def bought_together(
         .withColumn("item", F.monotonically_increasing_id())
     )
     baskets = purchases.groupBy("customer_name").agg(F.count("*").alias("basket_size"))
-    shoppers, largest = baskets.agg(F.count("*"), F.zeroifnull(F.max("basket_size"))).first()
+    is_large, work = F.col("basket_size") > piece_size, F.pow("basket_size", 2)
+    shoppers, large_ones_dominate = baskets.agg(
+        F.count("*"), F.sum(F.when(is_large, work).otherwise(-work)) > 0
+    ).first()
 
     eligible = join_lookup(purchases, items, ["product"], "inner").select("customer_name", "item")
-    if largest > piece_size:
-        large = materialize(baskets.where(F.col("basket_size") > piece_size))
-        sized = materialize(join_lookup(eligible, large, ["customer_name"]))
-        counts = _count_pairs_around_large_baskets(sized, min_customers, piece_size)
+    sized = join_lookup(eligible, materialize(baskets.where(is_large)), ["customer_name"])
+    if large_ones_dominate:
+        counts = _count_pairs_around_large_baskets(materialize(sized), min_customers, piece_size)
     else:
-        counts = _count_pairs(eligible.withColumn("basket_size", F.lit(None)), piece_size)
+        counts = _count_pairs(sized, piece_size)
 
     pairs = counts.where(F.col("customers") >= min_customers)
     for item, side in zip(_PAIR, ("one", "two")):

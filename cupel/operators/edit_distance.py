@@ -53,7 +53,9 @@ def _cut(texts: DataFrame, max_distance: int, max_shift: int) -> DataFrame:
     )
 
 
-def _shared_blocks(wanted: DataFrame, known: DataFrame, max_distance: int, budget: int) -> DataFrame:
+def _shared_blocks(
+    wanted: DataFrame, known: DataFrame, max_distance: int, budget: int
+) -> DataFrame:
     """The blocks that hold texts of both sides, and whether each is too ``crowded`` to compare."""
     members = wanted.select("block", "size", F.lit(True).alias("wanted")).unionByName(
         known.select("block", "size", F.lit(False).alias("wanted"))

@@ -37,8 +37,9 @@ def _published_at(calendar: list[str]) -> Column:
 
 def _numbered(catalog: DataFrame, editions: DataFrame, calendar: list[str]) -> DataFrame:
     """All entries with their edition's ``number``, from 1; the deployed catalog is edition 0."""
-    later = with_bounds_reached(editions, "number", "published_at", calendar).select("number", *ENTRY)
-    entries = catalog.select(F.lit(0).alias("number"), *ENTRY).unionByName(later)
+    later = with_bounds_reached(editions, "number", "published_at", calendar)
+    deployed = catalog.select(F.lit(0).alias("number"), *ENTRY)
+    entries = deployed.unionByName(later.select(*deployed.columns))
     return enrich.prepare_catalog(entries).dropna(subset=["product"])
 
 

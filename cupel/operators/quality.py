@@ -109,7 +109,7 @@ def reconcile_layers(
             F.sum(to_cents(F.col("total_spent"))).alias("gold_total"),
         ),
     ]
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), layers)
+    stacked = reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), layers)
     counts = ("raw_rows", "unmatched_rows", "silver_rows", "gold_customers", "gold_orders")
     totals = ("raw_total", "silver_total", "gold_total")
     return stacked.agg(

@@ -14,7 +14,9 @@ def array_literal(values: Sequence[str | int], element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), "array<string>").cast(f"array<{element_type}>")
 
 
-def with_bounds_reached(rows: DataFrame, name: str, column: str, bounds: Sequence[str]) -> DataFrame:
+def with_bounds_reached(
+    rows: DataFrame, name: str, column: str, bounds: Sequence[str]
+) -> DataFrame:
     """Add ``name``: how many of the ascending ``bounds`` are at most the column; 0 for null.
 
     The bounds are given as text and cast to the column's type. Each step of the binary search is

@@ -17,6 +17,8 @@ REGISTER_BITS = 14
 QUANTILE_ACCURACY = 10_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# Each scanning task sends one summary per group, and one task merges all those of a group.
+_MAX_SUMMARIES = 8192
 _MERGE_GROUPS = 64
 
 
@@ -24,7 +26,8 @@ def customer_sketches(silver: DataFrame) -> DataFrame:
     """The rows and a HyperLogLog ``sketch`` of the customers, per category and load month."""
     # The sketch would skip an empty string, but the empty name is a customer too.
     name = F.concat(F.lit("#"), "customer_name")
-    return silver.groupBy("category", F.substring("processed_at", 1, 7).alias("month")).agg(
+    rows = silver.coalesce(_MAX_SUMMARIES)
+    return rows.groupBy("category", F.substring("processed_at", 1, 7).alias("month")).agg(
         F.count("*").alias("order_rows"), F.hll_sketch_agg(name, REGISTER_BITS).alias("sketch")
     )
 
@@ -47,6 +50,7 @@ def order_value_quantiles(silver: DataFrame) -> DataFrame:
     estimates = F.percentile_approx("total_price", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         silver.where(is_finite("total_price"))
+        .coalesce(_MAX_SUMMARIES)
         .groupBy("category")
         .agg(
             F.count("*").alias("value_count"),

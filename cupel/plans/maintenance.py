@@ -19,14 +19,14 @@ from cupel.operators.summary import summarize, to_gold
 from cupel.sinks import layout
 from cupel.sinks.merge import PartitionedTable
 from cupel.sinks.tables import BATCH, overwrite_parquet, overwrite_table
+from cupel.sizing import estimated_bytes
 from cupel.sources.tables import read_silver
 
 log = logging.getLogger(__name__)
 
 
 def _source(spark: SparkSession, silver_path: str, target_path: str) -> DataFrame:
-    storage.require_outside(spark, target_path, silver_path)
-    storage.require_outside(spark, silver_path, target_path)
+    storage.require_apart(spark, [target_path], [silver_path])
     return read_silver(spark, silver_path)
 
 
@@ -87,7 +87,7 @@ def compact_silver(
 
 
 def cluster_silver(
-    spark: SparkSession, silver_path: str, target_path: str, files: int = 16
+    spark: SparkSession, silver_path: str, target_path: str, files: int | None = None
 ) -> DataFrame:
     """Copy silver so that each customer lies in one file; return the files' name ranges."""
     arranged = layout.clustered(_source(spark, silver_path, target_path), "customer_name", files)
@@ -98,12 +98,16 @@ def z_order_silver(
     spark: SparkSession,
     silver_path: str,
     target_path: str,
-    files: int = 64,
+    min_files: int = 64,
     columns: Sequence[str] = ("customer_name", "product"),
 ) -> DataFrame:
-    """Copy silver so that a filter on any of the columns skips most files; return their ranges."""
-    arranged = layout.z_ordered(_source(spark, silver_path, target_path), columns, files)
-    stored = overwrite_table(arranged, target_path)
+    """Copy silver so that a filter on any of the columns skips most files; return their ranges.
+
+    A large table gets as many files of the usual size as it needs.
+    """
+    silver = _source(spark, silver_path, target_path)
+    files = max(min_files, estimated_bytes(silver) // layout.TARGET_FILE_BYTES)
+    stored = overwrite_table(layout.z_ordered(silver, columns, files), target_path)
     return layout.file_ranges(stored, **{column: column for column in columns})
 
 

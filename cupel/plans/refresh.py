@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cupel import storage
 from cupel.errors import MissingColumnError
-from cupel.functions.object_keys import RAW_PREFIX, is_raw_file
+from cupel.functions.object_keys import is_raw_file
 from cupel.functions.times import run_stamp
 from cupel.operators import events, feeds
 from cupel.operators.clean import clean_feed, clean_raw_orders, union_orders
@@ -48,20 +48,19 @@ def write_layers(
     gold_path: str,
     run_time: datetime | None = None,
     extra_columns: tuple[str, ...] = (),
+    even_files: bool = False,
 ) -> RunReport:
     """Replace silver and then gold from cleaned orders, in a single pass over them.
 
     Gold is summed from the three columns it needs of the silver just written, so the two always
     agree. They are not replaced atomically together; running again repairs both.
     """
-    spark = orders.sparkSession
-    storage.require_outside(spark, silver_path, gold_path)
-    storage.require_outside(spark, gold_path, silver_path)
+    storage.require_apart(orders.sparkSession, [silver_path, gold_path])
     stamp = run_stamp(run_time)
 
     orders, raw_count = counted(orders)
-    silver = overwrite_silver(to_silver(orders, catalog, stamp, *extra_columns), silver_path)
-    gold, gold_count = counted(to_gold(silver, stamp))
+    silver = to_silver(orders, catalog, stamp, *extra_columns)
+    gold, gold_count = counted(to_gold(overwrite_silver(silver, silver_path, even_files), stamp))
     overwrite_parquet(gold, gold_path)
 
     customers = gold_count.get["rows"]
@@ -78,20 +77,23 @@ def refresh(
     catalog_path: str,
     run_time: datetime | None = None,
     multi_line: bool = False,
+    even_files: bool = False,
 ) -> RunReport:
     """Rebuild silver and gold from a file, or from a root's raw folder or own CSV files.
 
     No input, or input without rows, skips the run. A missing named file or catalog fails it, and
-    so do CSV files whose headers disagree; the mixed refresh is for those.
+    so do CSV files whose headers disagree; the mixed refresh is for those. ``multi_line`` admits
+    line breaks within quoted fields, and ``even_files`` spends a shuffle on fewer silver files.
     """
-    for output in (silver_path, gold_path):
-        storage.require_outside(spark, output, input_path, catalog_path)
+    inputs = [raw_files.raw_folder(input_path), catalog_path]
+    storage.require_apart(spark, [silver_path, gold_path], inputs)
     found = raw_files.read_input(spark, input_path, multi_line)
     cleaned = [clean_feed(feed) for feed in found if not feed.isEmpty()]
     if not cleaned:
         return _skip(f"no orders at {input_path}")
     catalog = raw_files.read_catalog(spark, catalog_path, multi_line)
-    return write_layers(union_orders(cleaned), catalog, silver_path, gold_path, run_time)
+    orders = union_orders(cleaned)
+    return write_layers(orders, catalog, silver_path, gold_path, run_time, even_files=even_files)
 
 
 def refresh_raw_orders(
@@ -203,8 +205,7 @@ def refresh_mixed(
 
     Each CSV or JSON Lines file is a feed of its own, and the Parquet files together are one.
     """
-    for output in (report_path, silver_path, gold_path):
-        storage.require_outside(spark, output, folder, catalog_path)
+    storage.require_apart(spark, [report_path, silver_path, gold_path], [folder, catalog_path])
     typed = raw_files.read_parquet_below(spark, folder)
     return refresh_feeds(
         feed_blocks.folder_blocks(spark, folder),
@@ -232,8 +233,9 @@ def refresh_bucket(
 
     The readers pick files by the validator's own rule, so no list of names is handed to them.
     """
-    folder = f"{root.rstrip('/')}/{RAW_PREFIX}"
-    storage.require_outside(spark, verdicts_path, folder, catalog_path, silver_path, gold_path)
+    folder = raw_files.raw_folder(root)
+    outputs = [verdicts_path, report_path, silver_path, gold_path]
+    storage.require_apart(spark, outputs, [folder, catalog_path])
     listing = storage.materialize(buckets.list_objects(spark, root, bucket))
     store_object_verdicts(listing, verdicts_path)
     if not storage.exists(spark, folder):

@@ -27,16 +27,20 @@ def silver_table_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.convert_silver(spark, run.store_archive(), run.path("converted"))
 
 
-def silver_cluster_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer range of each file, after clustering silver on the customer."""
+def _cluster_archive(spark: SparkSession, data_dir: str, target_path: str) -> DataFrame:
     archive_path = table_path(data_dir, "silver_archive")
-    return maintenance.cluster_silver(spark, archive_path, scratch_dir(spark, "clustered"))
+    return maintenance.cluster_silver(spark, archive_path, target_path, files=16)
+
+
+def silver_cluster_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer range of each file, after clustering silver into at most 16 of them."""
+    return _cluster_archive(spark, data_dir, scratch_dir(spark, "clustered"))
 
 
 def table_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows themselves, after clustering silver on the customer."""
+    """The rows of those files."""
     target_path = scratch_dir(spark, "clustered")
-    maintenance.cluster_silver(spark, table_path(data_dir, "silver_archive"), target_path)
+    _cluster_archive(spark, data_dir, target_path)
     return read_silver(spark, target_path)
 
 

@@ -13,6 +13,8 @@ WITH {sql.ARCHIVE}
 SELECT customer_name, {sql.MEASURES} FROM archive WHERE status = 'COMPLETED' GROUP BY customer_name
 """
 
+UNCHANGED_ARCHIVE = "SELECT * FROM silver_archive"
+
 STORED_ARCHIVE = "SELECT * REPLACE (nullif(status, '') AS status) FROM silver_archive"
 
 ARCHIVE_BY_STATUS = f"""

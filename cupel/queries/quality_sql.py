@@ -141,7 +141,8 @@ medians AS (
 reread AS (
     SELECT file_id, line_no, c.product,
            regexp_replace(s.amount, '^\s*[$€£]?\s*|\s*[$€£]?\s*$', '', 'g') AS bare_amount,
-           regexp_replace(s.quantity, '(?i)^\s+|\s*(x|pcs?|pieces?|units?)?\s*$', '', 'g') AS bare_units,
+           regexp_replace(s.quantity, '(?i)^\s+|\s*(x|pcs?|pieces?|units?)?\s*$', '', 'g')
+               AS bare_units,
            coalesce(c.amount, if(regexp_full_match(bare_amount, '[+-]?\d+(\.\d+|,\d\d?)?'),
                                  {sql.number("replace(bare_amount, ',', '.')")}, NULL)) AS stated,
            coalesce(c.quantity, if(regexp_full_match(bare_units, '[+-]?\d+'),

@@ -211,4 +211,5 @@ notices AS (
     WHERE bucket IS NOT NULL AND object_key IS NOT NULL AND created IS NOT NULL),
 triggers AS (
     SELECT * FROM messages
-    WHERE source = 'aws.s3' AND detail_type = 'Object Created' AND detail_bucket = 'orders-ingest')"""
+    WHERE source = 'aws.s3' AND detail_type = 'Object Created'
+      AND detail_bucket = 'orders-ingest')"""

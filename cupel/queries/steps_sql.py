@@ -59,7 +59,8 @@ ACCEPTED_KEYS = _per_event("object_key", "verdict = 'VALIDATED'")
 BROKEN_EVENTS = _per_event("payload", "verdict = 'ERROR'")
 RESPONSES = _per_event("""status_code,
     if(verdict = 'VALIDATED', json_object('status', verdict, 'bucket', bucket, 'key', object_key),
-       json_merge_patch('{}', json_object('status', verdict, 'reason', reason)))::VARCHAR AS body""")
+       json_merge_patch('{}', json_object('status', verdict, 'reason', reason))
+    )::VARCHAR AS body""")
 
 CREATIONS_AND_DELETIONS = f"""
 WITH {sql.EVENTS}

@@ -36,7 +36,8 @@ OBJECT_INVENTORY = f"""
 WITH {sql.EVENTS}
 SELECT DISTINCT ON (bucket, object_key) bucket, object_key, created AS present,
        if(created AND json_type(size) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-                  AND TRY_CAST(size AS DOUBLE) % 1 = 0, TRY_CAST(size AS BIGINT), NULL) AS size_bytes,
+                  AND TRY_CAST(size AS DOUBLE) % 1 = 0,
+          TRY_CAST(size AS BIGINT), NULL) AS size_bytes,
        event_time AS changed_at
 FROM notices ORDER BY bucket, object_key, event_time DESC, created, event_id DESC, position DESC
 """

@@ -109,5 +109,6 @@ def file_ranges(table: DataFrame, **columns: str) -> DataFrame:
     files = table.groupBy(F.col("_metadata.file_path").alias("_file")).agg(
         *figures, F.count("*").alias("row_count")
     )
+    # One row per file, like the listing that Spark itself keeps in one place.
     file_no = F.row_number().over(Window.orderBy(*order, "_file"))
     return files.select(file_no.alias("file_no"), "*").drop("_file")

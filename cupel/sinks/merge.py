@@ -9,6 +9,7 @@ One job at a time may write to a table.
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
@@ -143,8 +144,8 @@ class MergedTable:
 
     def _create(self, rows: DataFrame) -> None:
         """Write the first batch. With no old rows to lose, nothing needs to be staged."""
-        own = ("_", ".", f"{self._column}=")
-        if any(not name.startswith(own) for name in storage.names_in(self._spark, self.path)):
+        found = storage.matches(self._spark, f"{self.path}/[!_.]*")
+        if any(not posixpath.basename(path).startswith(f"{self._column}=") for path in found):
             raise ForeignTableError(f"{self.path} holds another table; choose an empty folder")
         overwrite_parquet(rows, self.path, self._column)
 

@@ -55,15 +55,22 @@ def read_if_any(
 
     As everywhere in Spark, names that start with an underscore or a dot are not data.
     """
-    pattern = f"{folder.rstrip('/')}/[!_.]{names}"
+    folder = folder.rstrip("/")
+    pattern = f"{folder}/[!_.]{names}"
     if not storage.any_match(spark, pattern):
         return None
-    return read_files(spark, pattern, file_format, **options)
+    # A folder is cheaper to open than a pattern, but its subfolders could pass for partitions.
+    path = pattern if storage.any_match(spark, f"{folder}/*/*") else folder
+    return read_files(spark, path, file_format, pathGlobFilter=names, **options)
+
+
+def raw_folder(root: str) -> str:
+    return f"{root.rstrip('/')}/{RAW_PREFIX}"
 
 
 def read_raw_folder(spark: SparkSession, root: str, **options) -> list[DataFrame]:
     """One feed for each format that occurs in the root's raw folder; other files are left out."""
-    folder = f"{root.rstrip('/')}/{RAW_PREFIX}"
+    folder = raw_folder(root)
     feeds = (
         read_if_any(spark, folder, name, suffix_pattern(name), **options) for name in DATA_FORMATS
     )

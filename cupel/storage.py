@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Sequence
+from itertools import chain, combinations, product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,11 +28,10 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names of the files and folders directly in a folder, if it exists."""
-    file_system, location = _locate(spark, folder)
-    if file_system.exists(location):
-        yield from (entry.getPath().getName() for entry in file_system.listStatus(location))
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern matches, where these are few."""
+    file_system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
@@ -62,12 +62,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
-def require_outside(spark: SparkSession, target: str, *kept: str) -> None:
-    """Refuse to go on if overwriting ``target`` would take one of the ``kept`` paths with it."""
-    folder = qualified(spark, target) + "/"
-    for path in kept:
-        if (qualified(spark, path) + "/").startswith(folder):
-            raise OverlappingPathsError(f"overwriting {target} would destroy {path}")
+def require_apart(spark: SparkSession, outputs: Sequence[str], inputs: Sequence[str] = ()) -> None:
+    """Refuse to go on if an output equals, holds or lies in another output or an input."""
+    for pair in chain(combinations(outputs, 2), product(outputs, inputs)):
+        outer, inner = sorted(qualified(spark, path) + "/" for path in pair)
+        if inner.startswith(outer):
+            raise OverlappingPathsError(f"the output {pair[0]} overlaps with {pair[1]}")
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:

@@ -67,9 +67,8 @@ def ingest_orders(
         rows = silver.withColumn(BATCH, F.lit(batch_id))
         overwrite_partitions(rows, silver_path, "status", BATCH)
 
-        written = f"{silver_path}/status=*/{BATCH}={batch_id}"
-        if storage.any_match(spark, written):
-            added = spark.read.schema(silver.drop("status").schema).parquet(written)
+        if written := storage.matches(spark, f"{silver_path}/status=*/{BATCH}={batch_id}"):
+            added = spark.read.schema(silver.drop("status").schema).parquet(*written)
             gold.add(batch_id, added, run_time)
 
     return start_batches(feed, handle, silver_path, checkpoint_path, interval)

@@ -105,7 +105,8 @@ def apply_to(
 ) -> list:
     """A column function's result for each of the values, in order."""
     rows = frame(spark, f"place int, value {kind}", enumerate(values)).repartition(2)
-    return [result for _, result in sorted(rows.select("place", function(F.col("value"))).collect())]
+    results = rows.select("place", function(F.col("value"))).collect()
+    return [result for _, result in sorted(results)]
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:

@@ -58,7 +58,12 @@ def test_silver_keeps_every_order_and_falls_back_on_labels(orders, catalog):
 def test_gold_counts_ids_and_averages_totals(orders, catalog):
     assert_same_rows(
         summarize(to_silver(orders, catalog, "stamp")),
-        [("c1", 3, 30.0, 15.0), ("c2", 1, -3.87, -1.94), ("c3", 2, 6.0, 3.0), (None, 1, None, None)],
+        [
+            ("c1", 3, 30.0, 15.0),
+            ("c2", 1, -3.87, -1.94),
+            ("c3", 2, 6.0, 3.0),
+            (None, 1, None, None),
+        ],
     )
 
 

@@ -38,8 +38,8 @@ def test_every_job_explains_itself(job, capsys):
 
 
 def test_refresh_then_rebuild(spark, run, layers, tmp_path):
-    report = run("refresh", input_path=tmp_path / "in", **layers)
-    assert json.loads(report) == {"skipped": False, "raw_rows": 1, "customers": 1, "refused_feeds": 0}
+    report = json.loads(run("refresh", input_path=tmp_path / "in", **layers))
+    assert report == {"skipped": False, "raw_rows": 1, "customers": 1, "refused_feeds": 0}
 
     rebuilt = str(tmp_path / "rebuilt")
     run("rebuild-gold", silver_path=layers["silver_path"], gold_path=rebuilt, run_time="2024-05-06")

@@ -79,6 +79,7 @@ def test_rule_compares_exactly_with_each_of_its_lists(spark):
         detail("wrong type", "one", kind="Object Deleted"),
         records("no detail"),
     ]
-    rule = events.TriggerRule(["aws.s3", "mirror"], ["Object Created", "Object Restored"], ["one", "two"])
+    event_types = ["Object Created", "Object Restored"]
+    rule = events.TriggerRule(["aws.s3", "mirror"], event_types, ["one", "two"])
     matched = events.match_rule(numbered(spark, payloads), rule)
     assert_same_rows(matched.select("object_key"), [("first",), ("second",), (None,)])

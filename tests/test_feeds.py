@@ -34,7 +34,10 @@ def test_small_blocks_and_split_files_give_the_same_orders(odd, tmp_path):
     assert_same_rows(cleaned(upload_blocks(uploads, block_size=1)), expected)
 
     write_files(tmp_path, {row.object_key: row.body for row in uploads.collect()})
-    tiny_splits = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}
+    tiny_splits = {
+        "spark.sql.files.maxPartitionBytes": "1500",
+        "spark.sql.files.openCostInBytes": "0",
+    }
     blocks = folder_blocks(session_with(odd.spark, tiny_splits), f"{tmp_path}/raw")
     file_id = F.regexp_extract("file_id", r"(\d+)\.\w+$", 1).cast("bigint")
     assert_same_rows(cleaned(blocks).withColumn("file_id", file_id), expected)

@@ -71,7 +71,8 @@ def test_only_plain_numerals_are_numbers(either_mode):
 
 
 def test_units_truncate_and_overflow_to_null(either_mode):
-    cases = {2.7: 2, -2.7: -2, 2**31 - 0.5: 2**31 - 1, 2.0**31: None, math.inf: None, math.nan: None}
+    cases = {2.7: 2, -2.7: -2, 2**31 - 0.5: 2**31 - 1}
+    cases |= dict.fromkeys([2.0**31, math.inf, math.nan])
     assert apply_to(either_mode, numbers.whole_units, "double", cases) == list(cases.values())
 
 
@@ -162,4 +163,5 @@ def test_times_ignore_the_zone_of_the_session(spark):
 
 def test_only_whole_valid_dates_are_dates(either_mode):
     texts = ["2024-02-29", "2023-02-29", "2023-2-1", "2023-02", "2023-02-01 ", ""]
-    assert apply_to(either_mode, times.parse_date, "string", texts) == [date(2024, 2, 29), *[None] * 5]
+    dates = apply_to(either_mode, times.parse_date, "string", texts)
+    assert dates == [date(2024, 2, 29), *[None] * 5]

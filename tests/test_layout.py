@@ -25,6 +25,11 @@ def target(tmp_path):
     return str(tmp_path / "target")
 
 
+def covers(file, label: str, value: str) -> bool:
+    low, high = file[f"min_{label}"], file[f"max_{label}"]
+    return low is not None and low <= value <= high
+
+
 def assert_disjoint(files):
     named = [file for file in files if file.min_name is not None]
     assert all(one.max_name < other.min_name for one, other in zip(named, named[1:]))
@@ -59,7 +64,7 @@ def test_clustering_puts_each_customer_in_one_of_several_even_files(lake):
     assert_disjoint(files)
     assert sum(file.row_count for file in files) == total
     for file in files:
-        within = (name for name in rows if file.min_name is not None and file.min_name <= name <= file.max_name)
+        within = (name for name in rows if covers(file, "name", name))
         assert file.null_names == (nameless if file.file_no == 1 else 0)
         assert file.row_count == file.null_names + sum(map(rows.get, within))
         assert file.row_count <= total / 4 + commonest
@@ -67,16 +72,15 @@ def test_clustering_puts_each_customer_in_one_of_several_even_files(lake):
 
 def test_z_order_lets_a_filter_on_either_column_skip_most_files(typical):
     files = typical.run(queries.silver_zorder_layout).collect()
-    assert [(sum(file.row_count for file in files),)] == typical.rows("SELECT count(*) FROM silver_archive")
+    assert sum(file.row_count for file in files) == typical.table("silver_archive").count()
     for column in ("customer_name", "product"):
-        values = typical.rows(f"SELECT DISTINCT {column} FROM silver_archive WHERE {column} NOTNULL")
-        ranges = [(file[f"min_{column}"], file[f"max_{column}"]) for file in files]
-        reads = sum(low is not None and low <= value <= high for (value,) in values for low, high in ranges)
+        values = typical.table("silver_archive").select(column).dropna().distinct().collect()
+        reads = sum(covers(file, column, value) for (value,) in values for file in files)
         assert reads / len(values) < len(files) / 3
 
 
 def test_z_order_keeps_every_row(odd, silver_path, target):
-    maintenance.z_order_silver(odd.spark, silver_path, target, files=4)
+    maintenance.z_order_silver(odd.spark, silver_path, target, min_files=4)
     odd.assert_matches(read_silver(odd.spark, target), STORED_ARCHIVE)
 
 
@@ -97,7 +101,8 @@ def test_rebuilt_gold_has_disjoint_files_whatever_was_there(odd, silver_path, ta
 def test_conversion_replaces_the_target_in_the_chosen_format(odd, silver_path, target):
     source = data_files(silver_path)
     odd.spark.range(3).write.orc(target)
-    odd.assert_matches(maintenance.convert_silver(odd.spark, silver_path, target, "orc"), STORED_ARCHIVE)
+    converted = maintenance.convert_silver(odd.spark, silver_path, target, "orc")
+    odd.assert_matches(converted, STORED_ARCHIVE)
     assert data_files(silver_path) == source
 
 
@@ -137,6 +142,7 @@ def test_small_files_are_planned_into_runs_of_the_target_size(spark):
 
 
 def test_the_silver_of_a_stream_is_not_repaired_in_place(odd, target):
-    overwrite_parquet(odd.table("silver_archive").selectExpr("*", "0 AS batch"), target, "status", "batch")
+    first_batch = odd.table("silver_archive").selectExpr("*", "0 AS batch")
+    overwrite_parquet(first_batch, target, "status", "batch")
     with pytest.raises(ForeignTableError):
         maintenance.reenrich_silver(odd.spark, target, odd.table("catalog_editions"))

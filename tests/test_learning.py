@@ -1,4 +1,4 @@
-"""The models against plain baselines on held-out data, and their saved form against the fresh one."""
+"""The models against plain baselines on held-out data, both fresh and as saved."""
 
 import hashlib
 import math

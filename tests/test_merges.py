@@ -18,7 +18,8 @@ COUNTS = "key int, total bigint"
 
 
 def add(table, batch_id, rows):
-    return table.fold(batch_id, rows, lambda both: both.groupBy("key").agg(F.sum("total").alias("total")))
+    total = F.sum("total").alias("total")
+    return table.fold(batch_id, rows, lambda both: both.groupBy("key").agg(total))
 
 
 def ones(spark, *keys):

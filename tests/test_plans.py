@@ -33,7 +33,9 @@ def test_gold_is_summed_before_its_only_shuffle(plan_of):
     plan = plan_of(steps.customer_summary)
     assert shuffles(plan) == 1
     assert "partial_sum" in plan and "Sort" not in plan
-    assert columns_read(plan) == [{"id", "customer_name", "product", "amount", "quantity"}, {"product"}]
+    of_orders, of_catalog = columns_read(plan)
+    assert of_orders == {"id", "customer_name", "product", "amount", "quantity"}
+    assert of_catalog == {"product"}
 
 
 def test_one_status_reads_one_folder_and_three_columns(plan_of):

@@ -91,7 +91,7 @@ CASES = {
     streams.stream_order_dedup: streams_sql.DISTINCT_LINES,
     steps.sink_parquet: refresh_sql.GOLD_OF_RAW_ORDERS,
     steps.sink_table_overwrite: refresh_sql.GOLD_OF_RAW_ORDERS,
-    maintenance.table_cluster: maintenance_sql.STORED_ARCHIVE,
+    maintenance.table_cluster: maintenance_sql.UNCHANGED_ARCHIVE,
     steps.resolve_customer: steps_sql.CUSTOMERS,
     steps.resolve_status: steps_sql.STATUSES,
     steps.resolve_id: steps_sql.IDS,

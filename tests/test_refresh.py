@@ -61,7 +61,9 @@ class Site:
 @pytest.fixture
 def site(spark, tmp_path):
     write_files(tmp_path, {"catalog.csv": CATALOG})
-    return Site(session_with(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}), tmp_path)
+    # Stale folders have to go even in a session that would keep them.
+    session = session_with(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    return Site(session, tmp_path)
 
 
 def test_raw_folder_wins_over_the_files_of_the_root(site):
@@ -72,6 +74,11 @@ def test_raw_folder_wins_over_the_files_of_the_root(site):
     assert all(name.endswith(".snappy.parquet") for files in site.outputs() for name in files)
 
 
+def test_subfolders_of_the_raw_folder_are_left_out(site):
+    site.refresh({"in/raw/a.csv": order_of("Ana"), "in/raw/day=1/b.csv": order_of("Bo")})
+    assert site.customers() == {"Ana"}
+
+
 def test_files_of_the_root_are_read_if_the_raw_folder_has_no_data(site):
     site.refresh({"in/raw/notes.txt": "call back", "in/d.csv": order_of("Cy")})
     assert site.customers() == {"Cy"}
@@ -96,7 +103,8 @@ def test_a_named_json_file_keeps_its_malformed_line_as_an_order(site):
 def test_runs_without_orders_leave_earlier_outputs_untouched(site):
     site.refresh({"in/raw/a.csv": order_of("Ana")})
     before = site.outputs()
-    idle = {"header/raw/a.csv": HEADER, "blank/raw/a.csv": "", "blank/raw/b.json": "", "text/a.txt": ""}
+    idle = dict.fromkeys(["blank/raw/a.csv", "blank/raw/b.json", "text/a.txt"], "")
+    idle["header/raw/a.csv"] = HEADER
     for source in ("nowhere", "header", "blank", "text", "header/raw/a.csv"):
         assert site.refresh(idle, source) == RunReport(skipped=True)
     assert site.outputs() == before
@@ -128,6 +136,11 @@ def test_statuses_come_back_as_text_and_stale_ones_disappear(site):
     assert [folder.name for folder in (site.root / "silver").glob("status=*")] == ["status=01"]
 
 
+def test_even_files_gather_the_rows_of_a_small_status(site):
+    site.refresh({f"in/{name}.csv": order_of(name) for name in "abc"}, even_files=True)
+    assert len(data_files(site.root / "silver")) == 1
+
+
 def test_line_breaks_within_quotes_can_be_admitted(site):
     site.refresh({"in/a.csv": order_of('"two\n""lines"""')}, multi_line=True)
     assert site.customers() == {'two\n"lines"'}
@@ -150,6 +163,12 @@ def test_outputs_may_not_hold_the_input(site):
     assert (site.root / "silver/in/a.csv").exists()
 
 
+@pytest.mark.parametrize("gold", ["in", "in/raw", "in/raw/gold", "silver/gold"])
+def test_gold_may_not_overlap_the_raw_folder_or_silver(site, gold):
+    with pytest.raises(OverlappingPathsError):
+        jobs.refresh(site.spark, *map(site.path, ("in", "silver", gold, "catalog.csv")))
+
+
 def test_mixed_folder_reads_each_file_by_its_own_columns(site):
     folder = write_files(
         site.root / "in",

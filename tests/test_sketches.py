@@ -15,8 +15,9 @@ def test_distinct_customers_are_within_five_percent(lake):
     by_period = {(row.category, row.month): row for row in estimates}
     assert len(estimates) == len(exact)
     for category, month, rows, customers in exact:
-        assert by_period[category, month].order_rows == rows
-        assert abs(by_period[category, month].approx_customers - customers) <= max(2, customers / 20)
+        estimate = by_period[category, month]
+        assert estimate.order_rows == rows
+        assert abs(estimate.approx_customers - customers) <= max(2, customers / 20)
 
 
 def test_quantiles_are_values_within_a_thousandth_of_their_rank(lake):
@@ -30,7 +31,8 @@ def test_quantiles_are_values_within_a_thousandth_of_their_rank(lake):
     assert sorted(row.category for row in estimates) == sorted(exact)
     for row in estimates:
         values = exact[row.category]
-        assert (row.value_count, row.min_value, row.max_value) == (len(values), values[0], values[-1])
+        assert row.value_count == len(values)
+        assert (row.min_value, row.max_value) == (values[0], values[-1])
         slack = len(values) / 1000 + 1
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
@@ -41,7 +43,8 @@ def test_quantiles_are_values_within_a_thousandth_of_their_rank(lake):
 def test_hot_keys_include_all_above_one_percent_and_none_below_half(lake):
     estimates = lake.run(quality.approx_hot_keys).collect()
     for column in ("customer_name", "product", "status"):
-        exact = dict(lake.rows(f"WITH {sql.TRIMMED} SELECT {column}, count(*) FROM trimmed GROUP BY 1"))
+        counts = f"WITH {sql.TRIMMED} SELECT {column}, count(*) FROM trimmed GROUP BY 1"
+        exact = dict(lake.rows(counts))
         total = sum(exact.values())
         reported = {row.value: row.approx_rows for row in estimates if row.column_name == column}
         assert {value for value, rows in exact.items() if rows >= total / 100} <= set(reported)

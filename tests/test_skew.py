@@ -60,6 +60,18 @@ def test_large_baskets_give_the_same_pairs(odd, piece_size):
     odd.assert_matches(pairs, analytics_sql.PRODUCT_PAIRS)
 
 
+def test_one_large_basket_among_many_small_ones_is_paired_in_pieces(spark):
+    draw = random.Random(4)
+    bought = [draw.sample("abcdefghij", 3) for _ in range(40)] + ["abcdefghij"]
+    rows = [(f"Buyer {number}", item) for number, basket in enumerate(bought) for item in basket]
+    together = Counter(pair for b in bought for pair in itertools.combinations(sorted(b), 2))
+    silver = frame(spark, "customer_name string, product string", rows)
+    assert_same_rows(
+        baskets.bought_together(silver, piece_size=3).select("product_a", "product_b", "customers"),
+        [(*pair, customers) for pair, customers in together.items() if customers >= 3],
+    )
+
+
 def linked_groups(links):
     """Brute force: merge the groups of each link's two ends."""
     groups = {}
@@ -75,13 +87,14 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, few_edges):
     edges = [(node, node + 1) for node in range(120)] + [(200, leaf) for leaf in range(201, 300)]
     edges += [tuple(draw.sample(range(300, 500), 2)) for _ in range(110)]
     found = defaultdict(set)
-    for node, component in connected_components(frame(spark, "a int, b int", edges), few_edges).collect():
+    graph = frame(spark, "a int, b int", edges)
+    for node, component in connected_components(graph, few_edges).collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == linked_groups(edges)
 
 
 def test_identity_groups_equal_brute_force(lake):
-    orders = lake.rows("SELECT id, trim(customer_name, ' ') AS name FROM raw_orders WHERE name <> ''")
+    orders = lake.rows("SELECT id, trim(customer_name, ' ') AS n FROM raw_orders WHERE n <> ''")
     uses = Counter(name for _, name in orders)
     first_with, links = {}, []
     for order_id, name in orders:
@@ -125,8 +138,9 @@ def test_near_matches_equal_brute_force(spark, limit, budget):
 
 
 def test_suggestions_equal_brute_force(lake):
+    products = "SELECT trim(product, ' ') FROM {} WHERE product <> ''"
     ordered, listed = (
-        {name for (name,) in lake.rows(f"SELECT trim(product, ' ') FROM {table} WHERE product <> ''")}
+        {name for (name,) in lake.rows(products.format(table))}
         for table in ("raw_orders", "product_catalog")
     )
     expected = []

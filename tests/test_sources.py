@@ -18,8 +18,8 @@ from tests.support import assert_same_rows, frame, session_with, write_files
 @pytest.mark.parametrize("line_breaks", ["", "\r\n"], ids=["one line", "several lines"])
 def test_any_text_survives_csv(spark, tmp_path, line_breaks):
     characters = 'a ,"\\\0#\t😀' + line_breaks
-    texts = ("".join(text) for size in (1, 2, 3) for text in itertools.product(*[characters] * size))
-    rows = [(text, None, text) for text in texts]
+    runs = (run for size in (1, 2, 3) for run in itertools.product(characters, repeat=size))
+    rows = [(text, None, text) for text in map("".join, runs)]
     path = str(tmp_path / "csv")
     multi_line = export_csv(frame(spark, "a string, b string, c string", rows), path)
     assert multi_line == bool(line_breaks)

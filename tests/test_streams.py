@@ -52,9 +52,10 @@ def work_off(monkeypatch):
 
     def run(start, interrupted=False):
         if interrupted:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+            with monkeypatch.context() as patch:
                 patch.setattr(DataStreamWriter, "foreachBatch", stop_after)
-                start().awaitTermination()
+                with pytest.raises(StreamingQueryException, match="Stopped"):
+                    start().awaitTermination()
         start().awaitTermination()
 
     return run
@@ -84,7 +85,8 @@ def test_orders_are_released_once_whichever_side_comes_first(inbox, work_off):
     gate = AnnouncedOrders(inbox.spark, inbox.output)
 
     def start():
-        return gate.follow(inbox.stream("raw_orders"), inbox.stream("file_events"), inbox.checkpoint)
+        orders, file_events = inbox.stream("raw_orders"), inbox.stream("file_events")
+        return gate.follow(orders, file_events, inbox.checkpoint)
 
     opening = [{"raw_orders": 0}, {"file_events": 0}, {"raw_orders": 1, "file_events": 1}]
     for number, deliveries in enumerate([*opening, {"raw_orders": 2}, {"file_events": 2}]):
