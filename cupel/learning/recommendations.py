@@ -1,9 +1,11 @@
-"""Product recommendations from each customer's taste in categories.
+"""Product recommendations from what customers of the same taste went on to buy.
 
-A customer's next purchase is modelled as a draw of a category, in proportion to their past
-purchases, and then of a product by its popularity in that category. Overall popularity is mixed
-in as a prior. This needs counts only, no pairs of products or customers, and the best products
-can be read off the top of a few ranked shelves instead of scoring every product for everyone.
+A customer's taste is the category that they bought most products of, and how clear its lead is.
+Training credits each purchase to the taste that its customer would have without it. Otherwise a
+best seller that everyone buys would pass for a favourite of the fans of its category.
+
+The model ranks products on one shelf per taste and on an overall one. It needs no pairs of
+products or customers, and a customer's best products are read off the top of two shelves.
 """
 
 from __future__ import annotations
@@ -11,25 +13,28 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.baskets import distinct_purchases
-from cupel.operators.skew import join_lookup, running_totals
+from cupel.operators.skew import join_large_lookup, join_lookup, running_totals
 from cupel.sinks.tables import overwrite_parquet
 from cupel.sizing import shuffle_partitions
 from cupel.storage import materialize
 
 log = logging.getLogger(__name__)
 
-# Overall popularity counts as much as this many of a customer's own purchases.
-PRIOR_PURCHASES = 10
+# Overall popularity counts as much as this many purchases by customers of the same taste.
+PRIOR_PURCHASES = 200
+# A category that leads by this many products is a clear favourite; more tells nothing new.
+CLEAR_LEAD = 2
 # Shelves are searched in stretches of this many ranks. Nearly everyone needs only the first.
 STRETCH = 1000
 
-_OVERALL = "overall"
-_TASTE = ["customer_name", "shelf"]
+OVERALL = "overall"
+
 _PURCHASE = ["customer_name", "product"]
+_SEARCH = ["customer_name", "shelf"]
 _RECOMMENDATION = ["customer_name", "position", "product", "score"]
 
 
@@ -41,115 +46,148 @@ class HitReport:
     best_seller_hits: int
 
 
-def train(purchases: DataFrame, silver: DataFrame, model_path: str) -> DataFrame:
-    """Save and return the shelves: each product ranked by buyers, overall and in its category.
-
-    A product's category is the one that most of its silver rows have.
-    """
+def _products(purchases: DataFrame, silver: DataFrame) -> DataFrame:
+    """Each bought product's ``prior``, and the ``category`` that most of its silver rows have."""
     categories = (
         silver.groupBy("product", "category")
         .count()
         .groupBy("product")
         .agg(F.max_by("category", F.struct("count", "category")).alias("category"))
     )
-    products = purchases.groupBy("product").agg(F.count("*").alias("buyers"))
-    shelves = F.array(F.lit(_OVERALL), F.concat_ws(":", F.lit("category"), "category"))
-    shelved = products.join(categories, "product").withColumn("shelf", F.explode(shelves))
-    ranked = running_totals(
-        shelved.withColumn("places", F.lit(1)),
-        ["shelf"],
-        [F.desc("buyers"), "product"],
-        ["places", "buyers"],
-    )
-    buyers = F.col("buyers")
-    model = ranked.select(
-        "shelf",
-        F.col("running_places").alias("rank"),
-        "product",
-        (buyers / F.col("total_buyers")).alias("shelf_share"),
-        (buyers / purchases.count()).alias("overall_share"),
-    )
-    return overwrite_parquet(model, model_path)
+    prior = F.count("*") * PRIOR_PURCHASES / purchases.count()
+    priors = purchases.groupBy("product").agg(prior.alias("prior"))
+    return materialize(priors.join(categories, "product"))
 
 
-def load_model(spark: SparkSession, model_path: str) -> DataFrame:
-    return spark.read.parquet(model_path)
+def _taste(leaders: str) -> Column:
+    """The taste for ``(count, category)`` entries in falling order; null if all counts are 0."""
+    first, second = F.get(leaders, 0), F.get(leaders, 1)
+    lead = F.least(first["count"] - F.zeroifnull(second["count"]), F.lit(CLEAR_LEAD))
+    return F.when(first["count"] > 0, F.concat_ws(":", lead, first["category"]))
 
 
-def _free_ranks(purchases: DataFrame, model: DataFrame, wanted: int, stretch: int) -> DataFrame:
-    """Per customer and shelf: how many products they ``bought``, and the best ranks left ``free``.
+def _history(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """The purchases with their customer's ``basket_size``, ``taste`` and ``taste_without`` them.
 
-    Whoever bought n products of a shelf finds ``wanted`` new ones in its first n + ``wanted``
-    places. If these go beyond one stretch, they are searched by a join in place of an array.
+    Taking one purchase away can only bring the third category up, so three are enough.
     """
-    rank, depth, start = F.col("rank"), F.col("bought") + wanted, F.col("start")
-    held = join_lookup(purchases, model.select("product", "shelf", "rank"), ["product"], "inner")
-    tastes = held.groupBy(*_TASTE).agg(
-        F.count("*").alias("bought"), F.collect_list(F.when(rank <= stretch, rank)).alias("taken")
+    filed = join_lookup(purchases, products.select("product", "category"), ["product"])
+    ranked = F.sort_array(F.collect_list(F.struct("count", "category")), asc=False)
+    customers = materialize(
+        filed.groupBy("customer_name", "category")
+        .count()
+        .groupBy("customer_name")
+        .agg(F.sum("count").alias("basket_size"), F.slice(ranked, 1, 3).alias("leaders"))
+    )
+
+    def less_this_one(leader: Column) -> Column:
+        is_own = leader["category"].eqNullSafe(F.col("category"))
+        return leader.withField("count", leader["count"] - is_own.cast("int"))
+
+    return materialize(
+        join_large_lookup(filed, customers, ["customer_name"])
+        .withColumn("others", F.sort_array(F.transform("leaders", less_this_one), asc=False))
+        .withColumns({"taste": _taste("leaders"), "taste_without": _taste("others")})
+        .select(*_PURCHASE, "basket_size", "taste", "taste_without")
+    )
+
+
+def _shelves(history: DataFrame, products: DataFrame) -> DataFrame:
+    """The ranked shelves. One purchase alone is chance, and puts no product on a taste's shelf."""
+    credits = (
+        history.groupBy(F.col("taste_without").alias("shelf"), "product")
+        .count()
+        .where("shelf is not null and count > 1")
+    )
+    scored = (
+        credits.join(products, "product")
+        .unionByName(products.withColumns({"shelf": F.lit(OVERALL), "count": F.lit(0)}))
+        .withColumns({"score": F.col("count") + F.col("prior"), "places": F.lit(1)})
     )
-    first_free = F.slice(F.array_except(F.sequence(F.lit(1), depth), "taken"), 1, wanted)
-    free = F.when(depth <= stretch, first_free).alias("free")
-    tastes = materialize(tastes.select(*_TASTE, "bought", free))
-    deep = tastes.where(F.isnull("free"))
-    if deep.isEmpty():
-        return tastes
-
-    searched = (
-        deep.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(stretch))))
-        .repartition(shuffle_partitions(deep.sparkSession), *_TASTE, start)
+    ranked = running_totals(scored, ["shelf"], [F.desc("score"), "product"], ["places"])
+    rank = F.col("running_places").alias("rank")
+    return ranked.select("shelf", rank, "product", "category", "score")
+
+
+def _first_free(held: DataFrame, wanted: int) -> DataFrame:
+    """The first ranks that are not ``held``, for searches whose ``depth`` fits in an array."""
+    free = F.array_except(F.sequence(F.lit(1), F.max("depth")), F.collect_list("rank"))
+    searches = held.groupBy(*_SEARCH).agg(F.slice(free, 1, wanted).alias("free"))
+    return searches.select(*_SEARCH, F.explode("free").alias("rank"))
+
+
+def _first_free_by_join(held: DataFrame, wanted: int, stretch: int) -> DataFrame:
+    """The same for any depth: the stretches are dealt out before their ranks are spelled out."""
+    start, depth = F.col("start"), F.col("depth")
+    return (
+        held.select(*_SEARCH, depth)
+        .distinct()
+        .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(stretch))))
+        .repartition(shuffle_partitions(held.sparkSession), *_SEARCH, start)
         .withColumn("rank", F.explode(F.sequence(start, F.least(start + stretch - 1, depth))))
-        .join(held, [*_TASTE, "rank"], "left_anti")
-        .withColumn("place", F.row_number().over(Window.partitionBy(*_TASTE).orderBy(rank)))
+        .join(held, [*_SEARCH, "rank"], "left_anti")
+        .withColumn("place", F.row_number().over(Window.partitionBy(*_SEARCH).orderBy("rank")))
         .where(F.col("place") <= wanted)
-        .groupBy(*_TASTE, "bought")
-        .agg(F.sort_array(F.collect_list(rank)).alias("free"))
+        .select(*_SEARCH, "rank")
     )
-    return tastes.dropna(subset=["free"]).unionByName(searched)
 
 
-def _offers(purchases: DataFrame, model: DataFrame, wanted: int, stretch: int) -> DataFrame:
-    """The top of each of a customer's shelves, with ``score`` and ``position``.
+def _offers(history: DataFrame, model: DataFrame, wanted: int, stretch: int) -> DataFrame:
+    """The best unbought products of each customer's two shelves, with ``score`` and ``position``.
 
-    ``best_seller`` marks the top of the overall shelf. A customer has a few rows per category,
-    whatever they bought, so one shuffle by customer serves all steps.
+    Whoever bought n products finds ``wanted`` new ones in the first n + ``wanted`` places of a
+    shelf, so nobody has to look further. ``best_seller`` marks those from the overall shelf.
     """
-    free = _free_ranks(purchases, model, wanted, stretch)
-    places = free.repartition("customer_name").withColumn("rank", F.explode("free"))
-    is_overall = F.col("shelf") == _OVERALL
-    taste = F.when(is_overall, 0).otherwise(F.col("bought") * F.col("shelf_share"))
+    (deepest,) = history.agg(F.zeroifnull(F.max("basket_size")) + wanted).first()
+    in_reach = materialize(model.where(F.col("rank") <= deepest).drop("category"))
+    searches = history.select(
+        *_PURCHASE,
+        (F.col("basket_size") + wanted).alias("depth"),
+        F.explode(F.array(F.lit(OVERALL), "taste")).alias("shelf"),
+    )
+    held = join_lookup(searches, in_reach, ["shelf", "product"])
+    is_deep = F.col("depth") > stretch
+    free = _first_free(held.where(~is_deep), wanted)
+    if deepest > stretch:
+        free = free.unionByName(_first_free_by_join(held.where(is_deep), wanted, stretch))
+
+    from_overall = F.bool_or(F.col("shelf") == OVERALL)
     best_first = Window.partitionBy("customer_name").orderBy(F.desc("score"), "product")
     return (
-        join_lookup(places, model, ["shelf", "rank"], "inner")
+        join_lookup(free.repartition("customer_name"), in_reach, ["shelf", "rank"], "inner")
         .groupBy(*_PURCHASE)
-        .agg(
-            F.max(taste + PRIOR_PURCHASES * F.col("overall_share")).alias("score"),
-            F.bool_or(is_overall).alias("best_seller"),
-        )
+        .agg(F.max("score").alias("score"), from_overall.alias("best_seller"))
         .withColumn("position", F.row_number().over(best_first))
     )
 
 
+def load_model(spark: SparkSession, model_path: str) -> DataFrame:
+    return spark.read.parquet(model_path)
+
+
 def recommend(
     purchases: DataFrame, model: DataFrame, wanted: int = 5, stretch: int = STRETCH
 ) -> DataFrame:
     """The ``wanted`` best new products for the customers of distinct ``purchases``."""
-    offers = _offers(purchases, model, wanted, stretch)
+    history = _history(purchases, model.where(F.col("shelf") == OVERALL))
+    offers = _offers(history, model, wanted, stretch)
     return offers.where(F.col("position") <= wanted).select(*_RECOMMENDATION)
 
 
 def learn_recommendations(
     silver: DataFrame, later_orders: DataFrame, model_path: str, wanted: int = 5
 ) -> tuple[DataFrame, HitReport]:
-    """Train on silver, recommend, and mark as ``hit`` what the later cleaned orders confirm."""
+    """Train on silver, save the model, recommend, and mark as ``hit`` what later orders confirm."""
     purchases = distinct_purchases(silver)
-    offers = _offers(purchases, train(purchases, silver, model_path), wanted, STRETCH)
+    products = _products(purchases, silver)
+    history = _history(purchases, products)
+    model = overwrite_parquet(_shelves(history, products), model_path)
+
     hit, learned, best_seller = F.col("hit"), F.col("position") <= wanted, F.col("best_seller")
+    offers = _offers(history, model, wanted, STRETCH).where(learned | best_seller)
     later = later_orders.select(*_PURCHASE, F.lit(True).alias("hit")).distinct()
-    judged = materialize(
-        offers.where(learned | best_seller).join(later, _PURCHASE, "left").fillna({"hit": False})
-    )
+    judged = materialize(offers.join(later, _PURCHASE, "left").fillna({"hit": False}))
 
-    hits = judged.where(hit).agg(F.count_if(learned), F.count_if(best_seller))
-    report = HitReport(*hits.first())
+    report = HitReport(*judged.where(hit).agg(F.count_if(learned), F.count_if(best_seller)).first())
     log.info("%d hits, against %d for the best sellers", report.hits, report.best_seller_hits)
     return judged.where(learned).select(*_RECOMMENDATION, "hit"), report

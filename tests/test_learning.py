@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -172,22 +173,44 @@ def test_recommendations_beat_the_best_sellers_on_later_orders(typical, tmp_path
     assert_same_rows(recommendations.recommend(purchases, saved), offers.drop("hit"))
 
 
-@pytest.mark.parametrize("stretch", [3, 12, 1000])
-def test_searching_the_shelves_equals_scoring_every_product(odd, tmp_path, stretch):
-    silver = odd.table("silver_archive")
-    purchases = distinct_purchases(silver)
-    model = recommendations.train(purchases, silver, str(tmp_path))
-    shelved = {row.product: row for row in model.where("shelf != 'overall'").collect()}
+def scoring_every_product(bought: dict[str, set[str]], category: dict[str, str]) -> list[tuple]:
+    """Brute force: the recommendations without shelves or searches."""
+
+    def taste(basket):
+        counts = Counter(map(category.get, basket))
+        ranked = sorted(((count, name) for name, count in counts.items()), reverse=True)
+        (most, favourite), (runner_up, _), *_ = [*ranked, (0, None), (0, None)]
+        return favourite, min(most - runner_up, recommendations.CLEAR_LEAD)
 
+    credited = [(taste(basket - {name}), name) for basket in bought.values() for name in basket]
+    credits = {key: count for key, count in Counter(credited).items() if count > 1}
+    buyers = Counter(name for _, name in credited)
     expected = []
-    for customer, basket in baskets_of(odd).items():
-        taste = Counter(shelved[product].shelf for product in basket)
+    for customer, basket in bought.items():
         scores = {
-            product: taste[row.shelf] * row.shelf_share
-            + recommendations.PRIOR_PURCHASES * row.overall_share
-            for product, row in shelved.items()
-            if product not in basket
+            name: credits.get((taste(basket), name), 0)
+            + buyers[name] * recommendations.PRIOR_PURCHASES / len(credited)
+            for name in set(buyers) - basket
         }
-        best = sorted(scores, key=lambda product: (-scores[product], product))[:5]
+        best = sorted(scores, key=lambda name: (-scores[name], name))[:5]
         expected += [(customer, place, name, scores[name]) for place, name in enumerate(best, 1)]
-    assert_same_rows(recommendations.recommend(purchases, model, stretch=stretch), expected)
+    return expected
+
+
+def test_searching_the_shelves_equals_scoring_every_product(spark, tmp_path):
+    draw = random.Random(5)
+    category = {f"Item {number}": "abcde"[number % 5] for number in range(30)}
+    sizes = [1, 2, 3, 5, 9] * 20 + [27, 30]
+    bought = {f"Buyer {n}": set(draw.sample(list(category), size)) for n, size in enumerate(sizes)}
+    rows = [(customer, name, category[name]) for customer in bought for name in bought[customer]]
+    silver = frame(spark, "customer_name string, product string, category string", rows)
+    expected = scoring_every_product(bought, category)
+
+    offers, _ = recommendations.learn_recommendations(silver, silver, str(tmp_path))
+    assert_same_rows(offers.drop("hit"), expected)
+    model = recommendations.load_model(spark, str(tmp_path))
+    in_short_stretches = recommendations.recommend(distinct_purchases(silver), model, stretch=7)
+    assert_same_rows(in_short_stretches, expected)
+
+    newcomer = frame(spark, "customer_name string, product string", [("Ana", "Unheard of")])
+    assert recommendations.recommend(newcomer, model).count() == 5
