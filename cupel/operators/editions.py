@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cupel.functions.times import timestamp_literal
 from cupel.operators import enrich
 from cupel.operators.search import array_literal, with_bounds_reached
-from cupel.operators.skew import join_lookup
+from cupel.operators.skew import join_large_lookup
 
 ENTRY = ("product", "category", "supplier", "unit_cost")
 
@@ -118,7 +118,8 @@ def enrich_as_of(orders: DataFrame, catalog: DataFrame, editions: DataFrame) ->
         "category": enrich.silver_category(),
         "supplier": enrich.silver_supplier(),
     }
-    return join_lookup(dated, entries, ["number", "product"]).withColumns(enriched).drop("number")
+    joined = join_large_lookup(dated, entries, ["number", "product"])
+    return joined.withColumns(enriched).drop("number")
 
 
 def supplier_repairs(editions: DataFrame) -> DataFrame:
@@ -141,7 +142,7 @@ def apply_repairs(silver: DataFrame, repairs: DataFrame) -> DataFrame:
     is_unknown = F.col("supplier").eqNullSafe(enrich.UNKNOWN_SUPPLIER)
     revised = {name: F.coalesce(f"repair.{name}", name) for name in ("supplier", "category")}
     same_supplier, same_category = (new.eqNullSafe(F.col(old)) for old, new in revised.items())
-    looked_up = join_lookup(silver.where(is_unknown), repairs, ["product"]).withColumns(
+    looked_up = join_large_lookup(silver.where(is_unknown), repairs, ["product"]).withColumns(
         {**revised, "repaired": ~(same_supplier & same_category)}
     )
     untouched = silver.where(~is_unknown).withColumn("repaired", F.lit(False))

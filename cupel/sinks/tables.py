@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation
@@ -65,10 +68,15 @@ def export_csv(rows: DataFrame, path: str) -> bool:
 
     Returns whether a value holds a line break, in which case readers need ``multi_line``.
     """
-    text = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
+    texts = [F.col(name) for name, kind in rows.dtypes if kind == "string"]
+    breaks = (text.contains(character) for text in texts for character in "\r\n")
     observation = Observation()
-    breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("breaks")
-    rows.observe(observation, breaks).write.options(**STANDARD_QUOTING).csv(
+    observed = (
+        rows.withColumn("_breaks", reduce(operator.or_, breaks, F.lit(False)))
+        .observe(observation, F.count_if("_breaks").alias("breaks"))
+        .drop("_breaks")
+    )
+    observed.write.options(**STANDARD_QUOTING).csv(
         path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     return observation.get["breaks"] > 0

@@ -41,7 +41,8 @@ def read_files(
     """Read a file, folder or pattern in one format.
 
     ``multi_line`` admits line breaks within quoted CSV fields, at the price that a file can no
-    longer be split between tasks. ``options`` go to the reader, for example ``inferSchema``.
+    longer be split between tasks. ``options`` go to the reader, such as ``schema`` or
+    ``inferSchema``.
     """
     if multi_line and file_format == "csv":
         options["multiLine"] = "true"

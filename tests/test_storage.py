@@ -1,5 +1,9 @@
 """Scratch space lies in the folder that the session names."""
 
+from unittest.mock import Mock
+
+import pytest
+
 from cupel import storage
 from tests.support import assert_same_rows
 
@@ -10,6 +14,14 @@ def test_each_scratch_folder_is_new_and_in_the_shared_folder(spark):
     assert first != second and first.startswith(shared) and not storage.exists(spark, first)
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.scratch_dir(cluster, "label")
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    assert storage.scratch_dir(cluster, "label").startswith("hdfs:///shared/")
+
+
 def test_materialized_rows_are_read_from_files(spark):
     stored = storage.materialize(spark.range(5))
     assert stored.inputFiles()
