@@ -15,7 +15,6 @@ from cupel.operators.clean import prepare_text
 from cupel.operators.skew import join_large_lookup, join_lookup
 from cupel.sinks.tables import BATCH, append_batch, overwrite_parquet, overwrite_partitions
 from cupel.sources.tables import read_stored
-from cupel.storage import materialize
 from cupel.streaming.runtime import start_batches
 
 _UPLOAD = ["object_key", "uploaded_at"]
@@ -59,9 +58,11 @@ class DistinctOrders:
         earlier = self._batches().where(F.col(BATCH) < batch_id)
         if earlier.isEmpty():
             return earlier
-        new_ids = materialize(lines.select("id").dropna().distinct())
+        # Every batch reuses these folders, so that a stream that runs for months leaves no trail.
+        scratch = f"{self._path}/_last_batch"
+        new_ids = overwrite_parquet(lines.select("id").dropna().distinct(), f"{scratch}/ids")
         seen = join_large_lookup(earlier.select("id", BATCH), new_ids, ["id"], "left_semi")
-        shared = materialize(seen.distinct())
+        shared = overwrite_parquet(seen.distinct(), f"{scratch}/shared")
         (batches,) = shared.agg(F.collect_set(BATCH)).first()
         holding = earlier.where(F.col(BATCH).isin(batches))
         return join_large_lookup(holding, shared, ["id", BATCH], "left_semi")

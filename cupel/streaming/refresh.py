@@ -17,7 +17,7 @@ from cupel.operators.clean import clean_feed
 from cupel.operators.enrich import to_silver
 from cupel.plans.incremental import RunningGold
 from cupel.sinks.tables import BATCH, append_batch, overwrite_partitions
-from cupel.streaming.runtime import start_batches
+from cupel.streaming.runtime import require_own_output, start_batches
 
 
 def refresh_on_events(
@@ -60,6 +60,8 @@ def ingest_orders(
     already loaded. Within each status folder a batch has its own, which a replay replaces.
     """
     spark = feed.sparkSession
+    storage.require_apart(spark, [silver_path, gold_path, checkpoint_path])
+    require_own_output(spark, gold_path, checkpoint_path)
     gold = RunningGold(spark, gold_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -35,6 +35,13 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def require_own_output(spark: SparkSession, output_path: str, checkpoint_path: str) -> None:
+    """Refuse to start afresh on a used folder: the batches would pass for replays of its own."""
+    is_new = not storage.exists(spark, f"{checkpoint_path}/metadata")
+    if is_new and storage.any_match(spark, f"{output_path}/*"):
+        raise ForeignTableError(f"{output_path} is not empty; a new stream needs a new folder")
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],
@@ -52,10 +59,7 @@ def start_batches(
     that: its state is only saved by computing the batch, which the handler of a replay may skip.
     """
     spark = stream.sparkSession
-    # A new checkpoint counts from 0 again, and its batches would pass for replays of stored ones.
-    is_new = not storage.exists(spark, f"{checkpoint_path}/metadata")
-    if is_new and storage.any_match(spark, f"{output_path}/*"):
-        raise ForeignTableError(f"{output_path} is not empty; a new stream needs a new folder")
+    require_own_output(spark, output_path, checkpoint_path)
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         try:

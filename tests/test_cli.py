@@ -7,9 +7,8 @@ import pytest
 from cupel import cli
 from cupel.queries import events_sql
 from cupel.sources.tables import read_gold, table_path
+from tests.samples import CATALOG, detail, order_of
 from tests.support import assert_same_rows, write_files
-from tests.test_events import detail
-from tests.test_refresh import CATALOG, order_of
 
 
 @pytest.fixture

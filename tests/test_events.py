@@ -4,23 +4,12 @@ import json
 
 from cupel.operators import events
 from cupel.plans.validation import store_verdicts
+from tests.samples import detail, location, records
 from tests.support import assert_same_rows, frame
 
 ERROR = (500, None, None)
 
 
-def location(key, bucket="b"):
-    return {"bucket": {"name": bucket}, "object": {"key": key}}
-
-
-def records(*keys, **fields):
-    return json.dumps({"Records": [{"s3": location(key)} for key in keys], **fields})
-
-
-def detail(key, bucket="b", source="aws.s3", kind="Object Created"):
-    return json.dumps({"source": source, "detail-type": kind, "detail": location(key, bucket)})
-
-
 def numbered(spark, payloads):
     return frame(spark, "event_id bigint, payload string", enumerate(payloads))
 

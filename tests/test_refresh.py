@@ -14,6 +14,7 @@ from cupel.errors import MissingColumnError, OverlappingPathsError
 from cupel.plans import refresh as jobs
 from cupel.plans.refresh import RunReport
 from cupel.sources.tables import read_gold, read_silver
+from tests.samples import CATALOG, HEADER, order_of
 from tests.support import (
     Stopped,
     arrow_table,
@@ -25,13 +26,6 @@ from tests.support import (
     write_files,
 )
 
-HEADER = "id,customer_name,product,amount,quantity,status\n"
-CATALOG = "product,category,supplier,unit_cost\nPen,Office,North,0.5\n"
-
-
-def order_of(name: str, status: str = "COMPLETED") -> str:
-    return f"{HEADER}1,{name},Pen,1.50,2,{status}\n"
-
 
 @dataclass
 class Site:

@@ -44,6 +44,18 @@ def test_no_task_gets_most_of_a_hot_key(spark, join):
     assert max(row["count"] for row in shares) < 1500
 
 
+def test_adaptive_execution_can_split_what_the_salt_leaves_too_large(spark):
+    small_partitions = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    session = session_with(spark, NO_BROADCAST | small_partitions)
+    rows = lopsided(session, 60_000).withColumn("payload", F.rand(0))
+    lookup = session.range(100).groupBy((F.col("id") % 50).alias("key")).count()
+    assert "skew=true" in executed_plan(skew.join_lookup(rows, lookup, ["key"], salts=2))
+
+
 def test_slices_do_not_change_ranks_medians_or_moves(odd):
     spark = session_with(odd.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     silver = spark.read.parquet(f"{odd.path}/silver_archive.parquet")

@@ -17,8 +17,8 @@ from cupel.sources.tables import LAKE_TABLES, read_gold, read_silver, stream_par
 from cupel.streaming.admission import AnnouncedOrders, DistinctOrders
 from cupel.streaming.monitors import ArrivalBursts, ObjectInventory, VerdictCounts
 from cupel.streaming.refresh import ingest_orders, refresh_on_events
+from tests.samples import detail
 from tests.support import frame, stop
-from tests.test_events import detail
 
 
 class Inbox:
@@ -115,11 +115,12 @@ def test_arriving_files_add_up_to_a_full_refresh(odd, work_off, tmp_path):
     odd.assert_matches(read_gold(spark, gold), refresh_sql.GOLD_OF_RAW_ORDERS)
 
 
-def test_a_stream_does_not_append_to_the_silver_of_a_full_refresh(inbox):
-    overwrite_silver(inbox.lake.table("silver_archive"), inbox.output)
+@pytest.mark.parametrize("used", ["silver", "gold"])
+def test_a_stream_does_not_add_to_the_tables_of_another_job(inbox, used):
+    overwrite_silver(inbox.lake.table("silver_archive"), f"{inbox.root}/{used}")
     feed, catalog = inbox.stream("raw_orders"), inbox.lake.table("product_catalog")
-    with pytest.raises(ForeignTableError):
-        ingest_orders(feed, catalog, inbox.output, f"{inbox.root}/gold", inbox.checkpoint)
+    with pytest.raises(ForeignTableError, match=f"{used} is not empty"):
+        ingest_orders(feed, catalog, f"{inbox.root}/silver", f"{inbox.root}/gold", inbox.checkpoint)
 
 
 def test_a_new_checkpoint_cannot_continue_an_old_table(inbox):
