@@ -1,10 +1,12 @@
-"""Type inference as aggregation, to show how the uploads' schemas drift apart.
+"""How the uploads' schemas drift apart, in their types and in their headers.
 
-Both functions take the blocks of :mod:`cupel.sources.feed_blocks`.
+All functions take the blocks of :mod:`cupel.sources.feed_blocks`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from cupel.functions.evaluation import computed_once
 from cupel.functions.json_text import parse_tagged_object, tagged_kind
 from cupel.functions.numbers import parse_number
 from cupel.functions.times import parse_date
+from cupel.schemas import ORDER_FIELDS
 
 # One bit per type, narrowest first. A column fits the types that all its values fit.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8, "date": 16}
@@ -62,6 +65,31 @@ def csv_column_types(blocks: DataFrame) -> DataFrame:
     )
 
 
+def deviating_headers(blocks: DataFrame, expected: Sequence[str] = ORDER_FIELDS) -> DataFrame:
+    """CSV files whose header is not the expected one, and that a single-schema read would refuse.
+
+    ``misread`` lists what reading them by position would do instead: ``amount=quantity`` means
+    that the amount would be filled from the file's quantity.
+    """
+    found = {name: F.lower(F.get("header", place)) for place, name in enumerate(expected)}
+    swaps = (
+        F.when(~source.eqNullSafe(name), F.concat_ws("", F.lit(f"{name}="), source))
+        for name, source in found.items()
+    )
+    deviations = {
+        "misread": F.concat_ws(",", *swaps),
+        "extra_columns": F.greatest(F.size("header") - len(expected), F.lit(0)),
+    }
+    return (
+        blocks.where("format = 'csv'")
+        .withColumn("header", computed_once(F.col("header")))
+        .withColumns(deviations)
+        .where("header is not null and (misread != '' or extra_columns > 0)")
+        .groupBy("file_id", *deviations)
+        .agg(F.sum(F.size("lines")).alias("row_count"))
+    )
+
+
 def json_field_types(blocks: DataFrame) -> DataFrame:
     """One merged type per top-level field, with the files, lines and values that have it.
 

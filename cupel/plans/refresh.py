@@ -63,6 +63,7 @@ def write_layers(
     gold, gold_count = counted(to_gold(overwrite_silver(silver, silver_path, even_files), stamp))
     overwrite_parquet(gold, gold_path)
 
+    # Without any orders, Spark can prune the step that counts them, and would never report.
     customers = gold_count.get["rows"]
     report = RunReport(False, raw_count.get["rows"] if customers else 0, customers)
     log.info("refreshed %d raw rows into %d customers", report.raw_rows, report.customers)
@@ -85,6 +86,7 @@ def refresh(
     so do CSV files whose headers disagree; the mixed refresh is for those. ``multi_line`` admits
     line breaks within quoted fields, and ``even_files`` spends a shuffle on fewer silver files.
     """
+    # Outputs may lie under the root, beside its raw folder, but may not hold the root.
     inputs = [raw_files.raw_folder(input_path), catalog_path]
     storage.require_apart(spark, [silver_path, gold_path], inputs)
     found = raw_files.read_input(spark, input_path, multi_line)

@@ -25,6 +25,11 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift.csv_column_types(feed_blocks(spark, data_dir))
 
 
+def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV uploads that deviate from the standard header, and the fields that would swap."""
+    return schema_drift.deviating_headers(feed_blocks(spark, data_dir))
+
+
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """One schema over all JSON Lines uploads, with how widely each field is used."""
     return schema_drift.json_field_types(feed_blocks(spark, data_dir))

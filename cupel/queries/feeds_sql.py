@@ -90,3 +90,15 @@ WITH {sql.FEEDS}
 SELECT file_id, id, customer_name, product, amount, quantity, total_price, status
 FROM ({sql.feed_orders("lowered")}) WHERE format = 'csv'
 """
+
+DEVIATING_HEADERS = f"""
+WITH {sql.FEEDS},
+found AS (SELECT file_id, list_transform(names, lambda name: lower(name)) AS names FROM headers)
+SELECT file_id,
+       coalesce(list_aggregate(list_transform({list(ORDER_FIELDS)}, lambda name, place:
+           if(names[place] = name, NULL, concat(name, '=', names[place]))), 'string_agg'), '')
+           AS misread,
+       greatest(len(names) - {len(ORDER_FIELDS)}, 0)::INTEGER AS extra_columns,
+       len(lines) - 1 AS row_count
+FROM found JOIN files USING (file_id) WHERE names <> {list(ORDER_FIELDS)}
+"""

@@ -33,6 +33,7 @@ def local_session() -> SparkSession:
             "spark.driver.memory": "6g",
             # Thousands of tiny jobs gain nothing from the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Sessions share their generated classes.
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",

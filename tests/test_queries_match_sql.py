@@ -39,6 +39,7 @@ CASES = {
     feeds.scan_csv_files: feeds_sql.CSV_LINES,
     feeds.scan_json_files: feeds_sql.JSON_LINES,
     feeds.infer_csv_types: feeds_sql.CSV_COLUMN_TYPES,
+    feeds.csv_header_drift: feeds_sql.DEVIATING_HEADERS,
     feeds.infer_json_schema: feeds_sql.JSON_FIELD_TYPES,
     feeds.feed_preflight: feeds_sql.FILE_LAYOUTS,
     feeds.clean_mixed_headers: feeds_sql.CLEANED_CSV_LINES,
