@@ -2,32 +2,37 @@
 
 Every node joins the neighbour of least hash, itself included, and the edges are rewritten
 between the nodes that were joined (Bögeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020). The graph shrinks geometrically, so even a long chain takes only a
-logarithmic number of passes, and a hub's neighbours are never gathered in one task. Once it is
-down to a fixed number of edges, the last passes would be all overhead and one task finishes it.
+analysis", ICDE 2020). The graph shrinks geometrically until no edge is left, so even a long chain
+takes only a logarithmic number of passes, and a hub's neighbours are never gathered in one task.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.skew import join_large_lookup
-from cupel.storage import materialize
-
-EDGES_FOR_ONE_TASK = 500_000
+from cupel.storage import Scratch, materialize
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where("a != b").distinct())
+    return ordered.where("a != b").distinct()
+
 
+def _leaders(edges: DataFrame, number: int) -> DataFrame:
+    """For each ``node``, the ``leader`` that the pass of this number contracts it into.
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the ``leader`` that it is contracted into."""
-    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
+    The first pass goes by the nodes' own order, which finishes every star around a least node.
+    Later ones keep their hashes for three passes, which folds any star into its least leaf.
+    """
+    ends = (
+        F.struct(
+            (F.xxhash64(F.lit((number + 2) // 3), end) if number else F.lit(0)).alias("rank"),
+            F.col(end).alias("node"),
+        )
+        for end in "ab"
+    )
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
         .groupBy("node")
@@ -41,38 +46,22 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
-def _components_of_few(edges: DataFrame) -> DataFrame:
-    """``(node, leader)`` for a graph that is known to fit one task."""
-
-    # Defined here, the function is shipped with the task.
-    def solve(graph: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([graph["a"], graph["b"]]))
-        a, b = np.split(ends, 2)
-        leader = np.arange(len(nodes))
-        while (leader[a] != leader[b]).any():
-            low, high = np.minimum(leader[a], leader[b]), np.maximum(leader[a], leader[b])
-            np.minimum.at(leader, high, low)
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
-        return pd.DataFrame({"node": nodes, "leader": nodes[leader]})
-
-    return edges.groupBy().applyInPandas(solve, edges.toDF("node", "leader").schema)
-
-
-def connected_components(edges: DataFrame, few_edges: int = EDGES_FOR_ONE_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes that the undirected edges ``(a, b)`` link to another.
 
     A component is named after one of its nodes.
     """
-    edges = _simplified(edges)
-    contractions = []
-    while edges.count() > few_edges:
-        # Keeping the hashes for a second pass folds a whole star into its least leaf.
-        leaders = materialize(_leaders(edges, seed=len(contractions) // 3))
-        contractions.append(leaders)
-        edges = _simplified(_relabel(_relabel(edges, "a", leaders), "b", leaders))
-
-    final = materialize(_components_of_few(edges))
-    for earlier in reversed(contractions):
-        final = materialize(_relabel(earlier, "leader", final))
-    return final.toDF("node", "component")
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.store(_simplified(edges))
+        contractions = []
+        while not contractions or not edges.isEmpty():
+            leaders = scratch.store(_leaders(edges, len(contractions)))
+            contractions.append(leaders)
+            contracted = _relabel(_relabel(edges, "a", leaders), "b", leaders)
+            edges = scratch.store(_simplified(contracted))
+
+        final = contractions.pop()
+        while contractions:
+            final = _relabel(contractions.pop(), "leader", final)
+            final = scratch.store(final) if contractions else final
+        return materialize(final.toDF("node", "component"))

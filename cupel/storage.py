@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import chain, combinations, product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,13 +92,53 @@ def temporary_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of the session's settings another value for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    # Once the rows are stored nothing reads their shuffle files again, so these go at once.
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path, mode="append")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a temporary table and return a scan of it.
 
     This cuts the lineage in a way that survives the loss of any executor, and it gives the
     optimizer the true size of the rows.
     """
-    spark = rows.sparkSession
-    path = temporary_dir(spark, "step")
-    rows.write.parquet(path, mode="append")
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, temporary_dir(rows.sparkSession, "step"))
+
+
+class Scratch:
+    """Temporary tables that are needed only inside a ``with`` block.
+
+    They lie in a new folder that the block makes on entry and removes on exit. What the block
+    hands on must not read them any more, so it goes through :func:`materialize`.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+
+    def __enter__(self) -> Scratch:
+        self._folder = temporary_dir(self._spark, "steps")
+        return self
+
+    def __exit__(self, *error) -> None:
+        file_system, location = _locate(self._spark, self._folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, until the block ends."""
+        return _stored(rows, f"{self._folder}/{uuid.uuid4().hex}")

@@ -93,14 +93,13 @@ def linked_groups(links):
     return set(groups.values())
 
 
-@pytest.mark.parametrize("few_edges", [20, 10_000])
-def test_components_of_a_chain_a_star_and_a_random_graph(spark, few_edges):
+def test_components_of_a_chain_a_star_and_a_random_graph(spark):
     draw = random.Random(2)
     edges = [(node, node + 1) for node in range(120)] + [(200, leaf) for leaf in range(201, 300)]
     edges += [tuple(draw.sample(range(300, 500), 2)) for _ in range(110)]
     found = defaultdict(set)
     graph = frame(spark, "a int, b int", edges)
-    for node, component in connected_components(graph, few_edges).collect():
+    for node, component in connected_components(graph).collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == linked_groups(edges)
 
