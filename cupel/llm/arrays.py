@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -79,6 +81,30 @@ def text_slices(
             yield batch.slice(start, end - start)
 
 
+def per_text(
+    text: Column, prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str
+) -> Column:
+    """A value for each text, from a function on slices of texts that each task prepares once."""
+
+    @F.arrow_udf(result_type)
+    def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = prepare()
+        for rows in text_slices(pa.record_batch({"text": column}) for column in columns):
+            yield function(rows["text"])
+
+    return apply(text)
+
+
+def strings(texts: pa.Array) -> list[str]:
+    """The texts with null as empty, and invalid UTF-8 replaced rather than refused."""
+    encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return [text.decode(errors="replace") for text in encoded]
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 class Words(NamedTuple):
     """The words of a batch of texts, as spans of the texts' UTF-8 bytes."""
 

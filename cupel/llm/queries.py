@@ -8,11 +8,54 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.llm import jaccard_join, line_dedup, packing
+from cupel.llm import (
+    decontamination,
+    jaccard_join,
+    line_dedup,
+    packing,
+    pii,
+    quality,
+    top_k,
+    toxicity,
+    url_filter,
+)
 from cupel.llm.corpus import load
+from cupel.llm.pii_kinds import KINDS
+from cupel.operators.skew import spread
+
+# The crawl's own rules, as verdict, host and path.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+# Words in a domain's name that put it on the block list.
+UNWANTED_TOPICS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of its base spans, and all its spans as text."""
+    docs = spread(load(spark, data_dir, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return pii.with_personal_data(docs).select(
+        "doc_id",
+        *(count(kind.name).alias(f"n_{kind.name}") for kind in KINDS if kind.base),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,10 +63,18 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.similarity_classes(load(spark, data_dir, "documents"))
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that nearly repeat an earlier one."""
-    docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    return line_dedup.remove_repeated_lines(docs)
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others of highest inner product in steps of 1/64."""
+    vector = top_k.quantized(F.col("embedding"), 64).alias("vector")
+    vectors = load(spark, data_dir, "embeddings").select("vec_id", vector)
+    return top_k.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the benchmark items that it holds with at most one edit in ten characters."""
+    docs = spread(load(spark, data_dir, "documents").select("doc_id", "text"))
+    searched = decontamination.with_benchmark_matches(docs, load(spark, data_dir, "benchmark"))
+    return searched.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -40,3 +91,46 @@ def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each token of each document lies in the training sequences."""
     return pack_for_training(load(spark, data_dir, "documents")).drop("ids")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict by the crawl's rules, or else by a list of its unwanted domains."""
+    pages = load(spark, data_dir, "pages").select("page_id", "url")
+    rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.range(1).select(F.inline(rules)).toDF("verdict", "host", "path")
+    # The listed domain is the host from the label that names the topic on.
+    topic = rf"(?<![^.])(?=[^.]*?\b(?:{'|'.join(UNWANTED_TOPICS)})\b)[^.]++\..+"
+    domains = pages.select(F.regexp_extract(url_filter.host_of(F.col("url")), topic, 0))
+    return url_filter.judge_urls(pages, rules, domains.toDF("domain")).drop("url")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality, learned without a held-out fifth of labels."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = load(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit_classifier(docs, labels.where(~held_out))
+    score = model.probabilities(spark, F.col("text"))[1]
+    scored = spread(docs).select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def severity_model(docs: DataFrame, data_dir: str) -> toxicity.SeverityModel:
+    """A model of four grades, from the documents that ``labels`` flags as toxic or not."""
+    labels = load(docs.sparkSession, data_dir, "labels")
+    flags = labels.select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.fit_severity(docs, flags, grade_flags=True)
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity from 0 to 3, its grade, and whether that is above 0."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    assessed = severity_model(docs, data_dir).assess(F.col("text")).alias("assessed")
+    graded = spread(docs).select("doc_id", assessed).select("doc_id", "assessed.*")
+    return graded.withColumn("toxic", F.col("grade") > 0)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that nearly repeat an earlier one."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs)
