@@ -1,19 +1,24 @@
 """Money arithmetic.
 
 Tables store money as doubles, but it is added up as whole cents in a wide decimal. Totals are
-therefore exact, and the same for any partitioning, batching or retry.
+therefore exact, and the same for any partitioning, batching or retry. The rare amount that is too
+large even for that is added up beside the cents, as a double.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from cupel.functions.numbers import is_finite
 
 CENTS = "decimal(28,0)"
+_TOO_LARGE_FOR_CENTS = 1e26
 
 
 def _nearest_cent(money: Column) -> tuple[Column, Column]:
@@ -27,43 +32,90 @@ def _nearest_cent(money: Column) -> tuple[Column, Column]:
     return nearest, (F.abs(scaled - nearest) < 0.49) & (F.abs(scaled) < 1e13)
 
 
-def round_money(money: Column) -> Column:
-    """Round to two places, halves away from zero."""
-    nearest, certain = _nearest_cent(money)
-    return F.when(certain, nearest.cast("bigint") / 100).otherwise(F.round(money, 2))
-
-
 def line_total(amount: Column, quantity: Column) -> Column:
-    """Unit price times units, to two places; null if either is."""
-    return round_money(amount * quantity)
-
-
-def to_cents(money: Column) -> Column:
-    """Whole cents, halves away from zero; null unless finite.
-
-    An amount too large to add up exactly fails the job rather than drop out of a total.
-    """
-    nearest, certain = _nearest_cent(money)
-    too_large = F.raise_error(F.format_string("amount %s is too large to add up exactly", money))
-    exact = F.coalesce((money.try_cast("decimal(28,2)") * 100).cast(CENTS), too_large)
-    return F.when(certain, nearest.cast("bigint").cast(CENTS)).when(is_finite(money), exact)
-
-
-def line_cents() -> Column:
-    """The ``total_price`` of an order or silver row, in cents."""
-    return to_cents(F.col("total_price"))
-
-
-def from_cents(cents: Column) -> Column:
-    return (cents * Decimal("0.01")).cast("double")
-
-
-def mean_money(cents: Column, count: Column) -> Column:
-    """``cents / count`` as money, halves away from zero; null when ``count`` is 0.
+    """Unit price times whole units, to two places with halves away from zero; null if either is.
 
-    The remainder decides the rounding. Rounding a decimal quotient would round twice, because
-    the division itself keeps only six places.
+    The price counts as the decimal that it prints as, so 1.005 times 3 is 3.02. The finest scale
+    that it fits is taken; with 27 digits, the product by an int loses none.
     """
-    remainder = cents % count
-    carry = F.when(F.abs(remainder) * 2 >= count, F.signum(cents).cast("int")).otherwise(0)
-    return F.when(count > 0, from_cents((cents - remainder) / count + carry))
+    nearest, certain = _nearest_cent(amount * quantity)
+    exact = (
+        F.round(amount.try_cast(f"decimal(27,{scale})") * quantity, 2).cast("double")
+        for scale in (27, 18, 8, 0)
+    )
+    doubtful = F.coalesce(*exact, amount * quantity)
+    return F.when(certain, nearest.cast("bigint") / 100).otherwise(doubtful)
+
+
+@dataclass(frozen=True)
+class Money:
+    """An amount as exact ``cents``, plus the ``excess`` of its parts of 10**26 or more."""
+
+    cents: Column
+    excess: Column
+
+    @classmethod
+    def of(cls, amount: Column | str) -> Money:
+        """A double in whole cents, halves away from zero; null unless it is finite."""
+        amount = F.col(amount) if isinstance(amount, str) else amount
+        nearest, certain = _nearest_cent(amount)
+        fits, finite = F.abs(amount) < _TOO_LARGE_FOR_CENTS, is_finite(amount)
+        cents = (
+            F.when(certain, nearest.cast("bigint").cast(CENTS))
+            .when(fits, (amount.cast("decimal(28,2)") * 100).cast(CENTS))
+            .when(finite, 0)
+        )
+        return cls(cents, F.when(fits, 0.0).when(finite, amount))
+
+    @classmethod
+    def named(cls, name: str) -> Money:
+        """The money that :meth:`columns` has stored under a name."""
+        return cls(F.col(f"{name}_cents"), F.col(f"{name}_excess"))
+
+    def columns(self, name: str) -> tuple[Column, Column]:
+        return self.cents.alias(f"{name}_cents"), self.excess.alias(f"{name}_excess")
+
+    def _map(self, function: Callable[[Column], Column]) -> Money:
+        return Money(function(self.cents), function(self.excess))
+
+    def sum(self, over: WindowSpec | None = None) -> Money:
+        return self._map(lambda part: F.sum(part).over(over) if over else F.sum(part))
+
+    def only_if(self, condition: Column) -> Money:
+        return self._map(lambda part: F.when(condition, part))
+
+    def or_zero(self) -> Money:
+        return self._map(F.zeroifnull)
+
+    def __mul__(self, count: Column) -> Money:
+        return self._map(lambda part: part * count)
+
+    def __sub__(self, other: Money) -> Money:
+        return Money(self.cents - other.cents, self.excess - other.excess)
+
+    def __truediv__(self, other: Money) -> Column:
+        """The ratio of two amounts; null if the second is 0."""
+        return F.try_divide(*(money.cents + 100 * money.excess for money in (self, other)))
+
+    def amount(self) -> Column:
+        return (self.cents * Decimal("0.01")).cast("double") + self.excess
+
+    def descending(self) -> list[Column]:
+        """The order from most to least. The cents part amounts that are one and the same double."""
+        return [self.amount().desc(), self.excess.desc(), self.cents.desc()]
+
+    def mean(self, count: Column) -> Column:
+        """The amount per ``count``, halves away from zero; null when ``count`` is 0.
+
+        The remainder decides the rounding. Rounding a decimal quotient would round twice, because
+        the division itself keeps only six places.
+        """
+        remainder = self.cents % count
+        away = F.when(F.abs(remainder) * 2 >= count, F.signum(self.cents).cast("int")).otherwise(0)
+        share = Money((self.cents - remainder) / count + away, self.excess / count)
+        return F.when(count > 0, share.amount())
+
+
+def revenue() -> Money:
+    """The aggregate sum of the ``total_price`` of orders or silver rows."""
+    return Money.of("total_price").sum()

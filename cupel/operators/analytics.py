@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.money import from_cents, line_cents
+from cupel.functions.money import Money, revenue
 from cupel.functions.numbers import is_finite
 from cupel.functions.times import parse_date
 from cupel.operators import summary
@@ -43,22 +43,22 @@ def category_supplier_totals(silver: DataFrame) -> DataFrame:
         .groupBy("level", *cell)
         .agg(*summary.added_tallies(), F.sum("names").alias("customers"))
     )
-    return summary.with_money(totals).drop("priced_rows", "spent_cents")
+    return summary.with_money(totals).drop("priced_rows", "spent_cents", "spent_excess")
 
 
 def spending_by_status(silver: DataFrame) -> DataFrame:
     """Each customer's spending, split into completed, pending, processing and all the rest."""
     status = F.col("status")
-    rows = silver.withColumns(
-        {
-            "status": F.when(status.isin(*PIVOT_STATUSES), status).otherwise("OTHER"),
-            "cents": line_cents(),
-        }
+    rows = silver.select(
+        "customer_name",
+        "id",
+        F.when(status.isin(*PIVOT_STATUSES), status).otherwise("OTHER").alias("status"),
+        *Money.of("total_price").columns("line"),
     )
 
     def spent(name: str) -> Column:
-        cents = F.sum(F.when(status == name, F.col("cents")))
-        return from_cents(F.zeroifnull(cents)).alias(f"{name.lower()}_spent")
+        total = Money.named("line").only_if(status == name).sum()
+        return total.or_zero().amount().alias(f"{name.lower()}_spent")
 
     return rows.groupBy("customer_name").agg(
         F.count("id").alias("total_orders"),
@@ -73,24 +73,25 @@ def rank_customers(silver: DataFrame, slices: int | None = None) -> DataFrame:
     The ranking runs over the distinct totals, in slices, so neither the global order nor a large
     tie passes through one task.
     """
-    cents = F.col("cents")
+    spent, key = Money.named("spent"), ["spent_cents", "spent_excess"]
     customers = materialize(
         silver.dropna(subset=["customer_name"])
         .groupBy("customer_name")
-        .agg(F.sum(line_cents()).alias("cents"))
-        .where(cents > 0)
+        .agg(*revenue().columns("spent"))
+        .where(spent.amount() > 0)
     )
-    ties = customers.groupBy("cents").agg(F.count("*").alias("peers"), F.sum(cents).alias("pool"))
-    ranked = running_totals(ties, [], [cents.desc()], ["peers", "pool"], slices)
-    everyone = F.col("total_pool").cast("double")
+    ties = customers.groupBy(*key).agg(F.count("*").alias("peers"), *spent.sum().columns("pool"))
+    weights = ["peers", "pool_cents", "pool_excess"]
+    ranked = running_totals(ties, [], spent.descending(), weights, slices)
+    everyone = Money.named("total_pool")
     standings = ranked.select(
-        "cents",
+        *key,
         (F.col("running_peers") - F.col("peers") + 1).alias("spend_rank"),
-        (cents.cast("double") / everyone).alias("share"),
-        (F.col("running_pool").cast("double") / everyone).alias("cumulative_share"),
+        (spent / everyone).alias("share"),
+        (Money.named("running_pool") / everyone).alias("cumulative_share"),
     )
-    return join_large_lookup(customers, standings, ["cents"], "inner").select(
-        "customer_name", from_cents(cents).alias("total_spent"), *standings.columns[1:]
+    return join_large_lookup(customers, standings, key, "inner").select(
+        "customer_name", spent.amount().alias("total_spent"), *standings.columns[len(key) :]
     )
 
 
@@ -104,17 +105,18 @@ def top_products(silver: DataFrame, per_category: int = 10) -> DataFrame:
         .where(is_finite("total_price"))
         .groupBy("category", "product")
         .agg(
-            F.sum(line_cents()).alias("cents"),
+            *revenue().columns("sold"),
             F.count("*").alias("order_rows"),
             F.sum("quantity").alias("units"),
         )
     )
-    by_revenue = Window.partitionBy("category").orderBy(F.desc("cents"), "product")
+    sold = Money.named("sold")
+    by_revenue = Window.partitionBy("category").orderBy(*sold.descending(), "product")
     return products.select(
         "category",
         F.row_number().over(by_revenue).alias("position"),
         "product",
-        from_cents(F.col("cents")).alias("revenue"),
+        sold.amount().alias("revenue"),
         "order_rows",
         "units",
     ).where(F.col("position") <= per_category)
@@ -127,21 +129,21 @@ def revenue_trend(silver: DataFrame) -> DataFrame:
     """
     days = (
         silver.groupBy("category", F.substring("processed_at", 1, 10).alias("day"))
-        .agg(F.count("*").alias("order_rows"), F.zeroifnull(F.sum(line_cents())).alias("cents"))
+        .agg(F.count("*").alias("order_rows"), *revenue().or_zero().columns("sold"))
         .withColumn("day", parse_date(F.col("day")))
         .dropna(subset=["day"])
     )
     calendar = Window.partitionBy("category").orderBy(F.unix_date("day"))
-    cents = F.col("cents")
-    week = F.sum(cents).over(calendar.rangeBetween(-6, 0))
-    week_before = F.zeroifnull(F.sum(cents).over(calendar.rangeBetween(-7, -7)))
+    sold = Money.named("sold")
+    week = sold.sum(calendar.rangeBetween(-6, 0))
+    week_before = sold.sum(calendar.rangeBetween(-7, -7)).or_zero()
     return days.select(
         "category",
         "day",
         "order_rows",
-        from_cents(cents).alias("revenue"),
-        from_cents(week).alias("revenue_7d"),
-        from_cents(cents - week_before).alias("week_change"),
+        sold.amount().alias("revenue"),
+        week.amount().alias("revenue_7d"),
+        (sold - week_before).amount().alias("week_change"),
     )
 
 
@@ -153,14 +155,15 @@ def cohort_retention(silver: DataFrame, walk_in_name: str = WALK_IN_NAME) -> Dat
     months = (
         silver.where(~F.col("customer_name").isin("", walk_in_name))
         .groupBy("customer_name", F.substring("processed_at", 1, 7).alias("month"))
-        .agg(F.sum(line_cents()).alias("cents"))
+        .agg(*revenue().columns("spent"))
         .withColumn("month", parse_date(F.concat("month", F.lit("-01"))))
         .dropna(subset=["month"])
     )
+    spent = Money.named("spent").sum().or_zero()
     cohorts = (
         months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_name")))
         .groupBy("cohort", "month")
-        .agg(F.count("*").alias("customers"), F.zeroifnull(F.sum("cents")).alias("cents"))
+        .agg(F.count("*").alias("customers"), spent.amount().alias("revenue"))
     )
     founders = F.max("customers").over(Window.partitionBy("cohort"))
     return cohorts.select(
@@ -168,5 +171,5 @@ def cohort_retention(silver: DataFrame, walk_in_name: str = WALK_IN_NAME) -> Dat
         "month",
         "customers",
         (F.col("customers") / founders).alias("retention"),
-        from_cents(F.col("cents")).alias("revenue"),
+        "revenue",
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.money import from_cents, line_cents, to_cents
-from cupel.functions.numbers import is_finite
+from cupel.functions.money import Money, revenue
+from cupel.functions.numbers import finite, is_finite
 from cupel.operators.edit_distance import near_matches
 from cupel.operators.enrich import listed_products, prepare_catalog
 from cupel.operators.skew import join_large_lookup, join_lookup
@@ -29,14 +29,14 @@ def duplicate_keys(orders: DataFrame, catalog: DataFrame) -> DataFrame:
         .where("catalog_rows > 1")
     )
     sold = orders.groupBy("product").agg(
-        F.count("*").alias("order_rows"), F.sum(line_cents()).alias("cents")
+        F.count("*").alias("order_rows"), *revenue().columns("sold")
     )
     order_rows, extra_copies = F.zeroifnull("order_rows"), F.col("catalog_rows") - 1
     return doubled.join(sold, "product", "left").select(
         *doubled.columns,
         order_rows.alias("order_rows"),
         (order_rows * extra_copies).alias("extra_rows"),
-        from_cents(F.zeroifnull("cents") * extra_copies).alias("extra_revenue"),
+        (Money.named("sold").or_zero() * extra_copies).amount().alias("extra_revenue"),
     )
 
 
@@ -46,7 +46,7 @@ def unlisted_products(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     return unmatched.groupBy("product").agg(
         F.count("*").alias("order_rows"),
         F.count_distinct("customer_name").alias("customers"),
-        from_cents(F.sum(line_cents())).alias("revenue"),
+        revenue().amount().alias("revenue"),
         F.min("uploaded_at").alias("first_seen"),
         F.max("uploaded_at").alias("last_seen"),
     )
@@ -81,20 +81,20 @@ def margins(silver: DataFrame, catalog: DataFrame) -> DataFrame:
         silver.dropna(subset=["product", "quantity"])
         .where(is_finite("total_price"))
         .groupBy(*keys)
-        .agg(F.sum("quantity").alias("units"), F.sum(line_cents()).alias("cents"))
+        .agg(F.sum("quantity").alias("units"), *revenue().columns("sold"))
     )
     costs = (
         prepare_catalog(catalog)
         .groupBy(*keys)
-        .agg(F.min(to_cents(F.col("unit_cost").try_cast("double"))).alias("cost_cents"))
+        .agg(F.min(finite(F.col("unit_cost").try_cast("double"))).alias("cost"))
     )
-    cents, cost_cents = F.col("cents"), F.col("cost_cents")
-    margin_cents = cents - F.col("units") * cost_cents
+    sold, cost = Money.named("sold"), Money.of("cost")
+    margin = sold - cost * F.col("units")
     return sales.join(costs, keys, "left").select(
         *keys,
         "units",
-        from_cents(cents).alias("revenue"),
-        from_cents(cost_cents).alias("unit_cost"),
-        from_cents(margin_cents).alias("margin"),
-        F.try_divide(margin_cents.cast("double"), cents.cast("double")).alias("margin_rate"),
+        sold.amount().alias("revenue"),
+        cost.amount().alias("unit_cost"),
+        margin.amount().alias("margin"),
+        (margin / sold).alias("margin_rate"),
     )

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.money import from_cents, line_cents, to_cents
+from cupel.functions.money import Money, revenue
 from cupel.functions.numbers import finite, parse_number, whole_units
 from cupel.functions.text import empty_to_null, is_missing
 from cupel.operators.enrich import listed_products
@@ -93,26 +93,24 @@ def reconcile_layers(
 ) -> DataFrame:
     """One row with the counts and money of a run's cleaned orders, its silver and its gold.
 
-    Whatever silver has more than raw comes from products that the catalog lists twice.
+    Whatever silver has more than raw comes from products that the catalog lists twice. Gold is
+    added up from the exact sums that are stored with it.
     """
-    rows, cents = F.count("*"), F.sum(line_cents())
+    rows, total = F.count("*"), revenue().amount()
     layers = [
         _with_listed(orders, catalog).agg(
             rows.alias("raw_rows"),
             F.count_if(F.isnull("listed")).alias("unmatched_rows"),
-            cents.alias("raw_total"),
+            total.alias("raw_total"),
         ),
-        silver.agg(rows.alias("silver_rows"), cents.alias("silver_total")),
+        silver.agg(rows.alias("silver_rows"), total.alias("silver_total")),
         gold.agg(
             rows.alias("gold_customers"),
             F.sum("total_orders").alias("gold_orders"),
-            F.sum(to_cents(F.col("total_spent"))).alias("gold_total"),
+            Money.named("spent").sum().amount().alias("gold_total"),
         ),
     ]
     stacked = reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), layers)
     counts = ("raw_rows", "unmatched_rows", "silver_rows", "gold_customers", "gold_orders")
     totals = ("raw_total", "silver_total", "gold_total")
-    return stacked.agg(
-        *(F.zeroifnull(F.max(name)).alias(name) for name in counts),
-        *(from_cents(F.zeroifnull(F.max(name))).alias(name) for name in totals),
-    )
+    return stacked.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in (*counts, *totals)))

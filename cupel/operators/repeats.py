@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.money import from_cents, line_cents
+from cupel.functions.money import Money
 from cupel.operators.clean import prepare_text
 from cupel.operators.enrich import prepare_catalog
 from cupel.operators.skew import join_large_lookup, join_lookup
@@ -91,7 +91,7 @@ def resent_files(raw_orders: DataFrame) -> DataFrame:
 
 
 def overlapping_files(raw_orders: DataFrame) -> DataFrame:
-    """Uploads that repeat some lines of earlier ones, with the upload that most of those are from.
+    """Uploads that repeat some or all lines of earlier ones, and where most of those are from.
 
     Each line is traced to the upload that first had it, so uploads are never compared in pairs.
     Lines without an id cannot be recognised.
@@ -128,34 +128,34 @@ def overstated_gold(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     ``total_spent`` is ``net_spent`` plus the ``repeat_excess`` of superseded rows and the
     ``catalog_excess`` of products that are listed more than once.
     """
-    has_id, cents = F.isnotnull("id"), line_cents()
+    has_id, price = F.isnotnull("id"), Money.of("total_price")
     doubled = prepare_catalog(catalog).groupBy("product").count().where("count > 1")
     copies = F.coalesce("count", F.lit(1))
     published = join_lookup(orders, doubled, ["product"]).select(
         "customer_name",
         F.when(has_id, copies).alias("total_orders"),
-        cents.alias("sent"),
-        (cents * copies).alias("total"),
+        *price.columns("sent"),
+        *(price * copies).columns("total"),
     )
     lines = orders.select("id", "customer_name", "total_price", *UPLOAD_ORDER)
     current = (
         newest_per_key(lines.where(has_id), ["id"], UPLOAD_ORDER)
         .unionByName(lines.where(~has_id))
-        .select("customer_name", has_id.cast("int").alias("net_orders"), cents.alias("net"))
+        .select("customer_name", has_id.cast("int").alias("net_orders"), *price.columns("net"))
     )
     both = published.unionByName(current, allowMissingColumns=True)
-    sent, total, net = map(F.col, ("sent", "total", "net"))
+    sent, total, net = map(Money.named, ("sent", "total", "net"))
     return (
         both.groupBy("customer_name")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in both.columns[1:]))
-        .where("total_orders != net_orders or total != net")
+        .where((F.col("total_orders") != F.col("net_orders")) | ((total - net).amount() != 0))
         .select(
             "customer_name",
             "total_orders",
             "net_orders",
-            from_cents(total).alias("total_spent"),
-            from_cents(net).alias("net_spent"),
-            from_cents(sent - net).alias("repeat_excess"),
-            from_cents(total - sent).alias("catalog_excess"),
+            total.amount().alias("total_spent"),
+            net.amount().alias("net_spent"),
+            (sent - net).amount().alias("repeat_excess"),
+            (total - sent).amount().alias("catalog_excess"),
         )
     )

@@ -11,19 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.money import from_cents, line_cents, mean_money
-from cupel.schemas import GOLD_MEASURES
+from cupel.functions.money import Money
+from cupel.schemas import GOLD_COLUMNS, GOLD_MEASURES
 
-TALLIES = ("total_orders", "priced_rows", "spent_cents")
+TALLIES = ("total_orders", "priced_rows", "spent_cents", "spent_excess")
 
 
 def row_tallies(silver: DataFrame, keys: Sequence[str] = ("customer_name",)) -> DataFrame:
     """What each row adds to gold: an order if it has an id, and its cents if it has a total."""
-    return silver.withColumn("spent_cents", line_cents()).select(
+    return silver.select(*keys, "id", *Money.of("total_price").columns("spent")).select(
         *keys,
         F.isnotnull("id").cast("bigint").alias("total_orders"),
         F.isnotnull("spent_cents").cast("bigint").alias("priced_rows"),
         "spent_cents",
+        "spent_excess",
     )
 
 
@@ -43,12 +44,9 @@ def with_money(tallies: DataFrame) -> DataFrame:
     Orders are counted by id and averaged by line total, so the average need not be the spending
     divided by the orders.
     """
-    cents = F.col("spent_cents")
+    spent = Money.named("spent")
     return tallies.withColumns(
-        {
-            "total_spent": from_cents(cents),
-            "avg_order_value": mean_money(cents, F.col("priced_rows")),
-        }
+        {"total_spent": spent.amount(), "avg_order_value": spent.mean(F.col("priced_rows"))}
     )
 
 
@@ -60,3 +58,9 @@ def summarize(silver: DataFrame, keys: Sequence[str] = ("customer_name",)) -> Da
 def to_gold(silver: DataFrame, stamp: str) -> DataFrame:
     """The per-customer summary, stamped with the run."""
     return summarize(silver).withColumn("last_updated", F.lit(stamp))
+
+
+def to_exact_gold(silver: DataFrame, stamp: str) -> DataFrame:
+    """Gold, followed by the exact sums that ``total_spent`` rounds to a double."""
+    gold = with_money(tally(silver)).withColumn("last_updated", F.lit(stamp))
+    return gold.select(*GOLD_COLUMNS, "spent_cents", "spent_excess")

@@ -25,7 +25,7 @@ from cupel.storage import materialize
 class RunningGold:
     """Gold together with the sums behind its averages, so that new silver can be added to it."""
 
-    SCHEMA = f"{schemas.GOLD}, priced_rows bigint, spent_cents decimal(38,0), change string"
+    SCHEMA = f"{schemas.EXACT_GOLD}, priced_rows bigint, change string"
 
     def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
         self._table = ShardedTable(spark, path, self.SCHEMA, ["customer_name"], shards)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cupel import storage
 from cupel.errors import ForeignTableError
-from cupel.functions.money import from_cents, line_cents
+from cupel.functions.money import Money
 from cupel.functions.times import run_stamp
 from cupel.operators import editions
 from cupel.operators.summary import summarize, to_gold
@@ -74,13 +74,14 @@ def compact_silver(
     stored = overwrite_parquet(arranged, target_path, "status")
     after = layout.partition_sizes(spark, target_path, "status")
 
-    figures = stored.select("status", F.lit(1).alias("rows"), line_cents().alias("cents"))
+    price = Money.of("total_price").columns("line")
+    figures = stored.select("status", F.lit(1).alias("rows"), *price)
     for name, sizes in (("before", before), ("after", after)):
         files = sizes.select("status", F.col("files").alias(name))
         figures = figures.unionByName(files, allowMissingColumns=True)
     return figures.groupBy("status").agg(
         F.count("rows").alias("row_count"),
-        from_cents(F.sum("cents")).alias("revenue"),
+        Money.named("line").sum().amount().alias("revenue"),
         F.sum("before").alias("files_before"),
         F.sum("after").alias("files_after"),
     )

@@ -18,7 +18,7 @@ from cupel.operators import events, feeds
 from cupel.operators.clean import clean_feed, clean_raw_orders, union_orders
 from cupel.operators.enrich import to_silver
 from cupel.operators.skew import join_lookup
-from cupel.operators.summary import to_gold
+from cupel.operators.summary import to_exact_gold
 from cupel.plans.validation import store_object_verdicts
 from cupel.sinks.tables import counted, overwrite_parquet, overwrite_silver
 from cupel.sources import buckets, feed_blocks, raw_files
@@ -60,7 +60,8 @@ def write_layers(
 
     orders, raw_count = counted(orders)
     silver = to_silver(orders, catalog, stamp, *extra_columns)
-    gold, gold_count = counted(to_gold(overwrite_silver(silver, silver_path, even_files), stamp))
+    stored = overwrite_silver(silver, silver_path, even_files)
+    gold, gold_count = counted(to_exact_gold(stored, stamp))
     overwrite_parquet(gold, gold_path)
 
     # Without any orders, Spark can prune the step that counts them, and would never report.

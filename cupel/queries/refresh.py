@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel import schemas
-from cupel.functions.money import from_cents, line_cents
+from cupel.functions.money import revenue
 from cupel.operators.clean import clean_raw_orders
 from cupel.operators.quality import reconcile_layers
 from cupel.plans import refresh as jobs
@@ -72,7 +72,7 @@ def mixed_format_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     silver = read_stored(spark, run.silver, f"{schemas.silver()}, format string")
     return silver.groupBy("format", "status").agg(
-        F.count("*").alias("silver_rows"), from_cents(F.sum(line_cents())).alias("revenue")
+        F.count("*").alias("silver_rows"), revenue().amount().alias("revenue")
     )
 
 
@@ -97,4 +97,5 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, catalog = run.table("raw_orders"), run.table("product_catalog")
     jobs.refresh_raw_orders(orders, catalog, run.silver, run.gold, RUN_TIME)
     silver = read_stored(spark, run.silver, schemas.silver())
-    return reconcile_layers(clean_raw_orders(orders), catalog, silver, read_gold(spark, run.gold))
+    gold = read_stored(spark, run.gold, schemas.EXACT_GOLD)
+    return reconcile_layers(clean_raw_orders(orders), catalog, silver, gold)

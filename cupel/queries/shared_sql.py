@@ -17,8 +17,8 @@ def units(text: str) -> str:
     return f"TRY_CAST(trunc({number(text)}) AS INTEGER)"
 
 
-def cents(value: str) -> str:
-    return f"round(TRY_CAST(({value})::VARCHAR AS DECIMAL(36, 18)) * 100)::HUGEINT"
+def cents(value: str, times: str = "1") -> str:
+    return f"round(TRY_CAST(({value})::VARCHAR AS DECIMAL(36, 18)) * {times} * 100)::HUGEINT"
 
 
 def money(value: str) -> str:
@@ -62,7 +62,7 @@ def decoded(key: str) -> str:
 def typed(source: str) -> str:
     """Cleaned orders from a relation with the six order fields as text."""
     return f"""
-    SELECT *, {cents("amount * quantity")} AS cents, {money("cents")} AS total_price
+    SELECT *, {cents("amount", "quantity")} AS cents, {money("cents")} AS total_price
     FROM (SELECT * REPLACE (trim(customer_name, ' ') AS customer_name,
                             trim(product, ' ') AS product,
                             {number("amount")} AS amount, {units("quantity")} AS quantity)

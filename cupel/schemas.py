@@ -39,6 +39,7 @@ GOLD = (
     "customer_name string, total_orders bigint, total_spent double, avg_order_value double, "
     "last_updated string"
 )
+EXACT_GOLD = f"{GOLD}, spent_cents decimal(38,0), spent_excess double"
 
 
 def silver(id_type: str = "string") -> str:

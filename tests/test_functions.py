@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.functions import csv_text, json_text, money, numbers, object_keys, text, times
-from tests.support import apply_to, session_with
+from tests.support import apply_to, assert_same_rows, frame, session_with
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
@@ -26,35 +26,48 @@ def either_mode(request, spark):
     return session_with(spark, {"spark.sql.ansi.enabled": request.param})
 
 
-def in_cents(amount: float) -> Decimal:
-    return (Decimal(repr(amount)) * 100).quantize(Decimal(1), ROUND_HALF_UP)
+def in_cents(amount: float, quantity: int = 1) -> Decimal:
+    return (Decimal(repr(amount)) * quantity * 100).quantize(Decimal(1), ROUND_HALF_UP)
+
+
+def cents_of(amount):
+    return money.Money.of(amount).cents
 
 
 def test_money_rounds_halves_away_from_zero(either_mode):
     draw = random.Random(1)
     amounts = [0.125, -0.125, 1.005, 2.675, -0.004, 0.0, 1e-300, 123456789012.345, 9e14]
     amounts += [draw.randrange(-(10**9), 10**9) / 1000 for _ in range(3000)]
-    cents = [in_cents(amount) for amount in amounts]
-    assert apply_to(either_mode, money.to_cents, "double", amounts) == cents
-    rounded = apply_to(either_mode, money.round_money, "double", amounts)
-    assert rounded == [float(whole / 100) for whole in cents]
+    assert apply_to(either_mode, cents_of, "double", amounts) == list(map(in_cents, amounts))
+
+    lines = [(amount, quantity) for amount in amounts for quantity in (1, 3, -7, 2**31 - 1)]
+    totals = apply_to(
+        either_mode,
+        lambda line: money.line_total(line["amount"], line["quantity"]),
+        "struct<amount double, quantity int>",
+        [(1.005, 3), (2.675, 3), (1e30, 2), *lines],
+    )
+    assert totals == [3.02, 8.03, 2e30, *(float(in_cents(*line) / 100) for line in lines)]
 
 
 def test_money_that_is_not_finite_has_no_cents(either_mode):
     values = [None, math.nan, math.inf, -math.inf]
-    assert apply_to(either_mode, money.to_cents, "double", values) == [None] * 4
+    assert apply_to(either_mode, cents_of, "double", values) == [None] * 4
 
 
-def test_money_too_large_to_add_up_fails_the_job(either_mode):
-    with pytest.raises(Exception, match="too large to add up"):
-        apply_to(either_mode, money.to_cents, "double", [1e40])
+def test_money_of_any_size_is_added_up(either_mode):
+    rows = [("huge", 1e30), ("huge", 3e30), *(("refunded", x) for x in (1e40, 0.1, 0.2, -1e40))]
+    total = money.revenue()
+    sums = frame(either_mode, "name string, total_price double", rows).groupBy("name")
+    sums = sums.agg(total.amount(), total.mean(F.count("*")))
+    assert_same_rows(sums, [("huge", 1e30 + 3e30, (1e30 + 3e30) / 2), ("refunded", 0.3, 0.08)])
 
 
 def test_mean_is_rounded_once(either_mode):
     cases = [(-387, 2), (1, 2), (-1, 3), (0, 5), (4_999_999, 10**7), (10**24 + 1, 2), (7, 1)]
     means = apply_to(
         either_mode,
-        lambda case: money.mean_money(case["cents"], case["rows"]),
+        lambda case: money.Money(case["cents"], F.lit(0.0)).mean(case["rows"]),
         f"struct<cents {money.CENTS}, rows bigint>",
         [{"cents": Decimal(cents), "rows": rows} for cents, rows in [*cases, (0, 0)]],
     )

@@ -143,7 +143,7 @@ def test_line_breaks_within_quotes_can_be_admitted(site):
 def test_a_rerun_repairs_a_stop_between_silver_and_gold(site, monkeypatch):
     site.refresh({"in/a.csv": order_of("Ana")})
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(jobs, "to_gold", stop)
+        patch.setattr(jobs, "to_exact_gold", stop)
         site.refresh({"in/a.csv": order_of("Bo")})
     assert site.customers() == {"Ana"}
     site.refresh({})
@@ -223,3 +223,9 @@ def test_a_bucket_is_judged_whole_and_loaded_from_its_raw_folder(site):
     assert_same_rows(verdicts, zip(names, [200, 200, 400, 200]))
     jobs.refresh_bucket(site.spark, root, *paths)
     assert site.customers() == {"Ana", "Bo"}
+
+
+def test_an_amount_of_any_size_reaches_gold(site):
+    site.refresh({"in/a.csv": f"{HEADER}1,Ana,Pen,1e30,2,NEW\n2,Bo,Pen,1.005,3,NEW\n"})
+    gold = read_gold(site.spark, site.path("gold")).drop("last_updated")
+    assert_same_rows(gold, [("Ana", 1, 2e30, 2e30), ("Bo", 1, 3.02, 3.02)])
