@@ -7,6 +7,8 @@ a seal made from the text's own hash, which a tail cannot imitate.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,17 @@ from cupel.functions.evaluation import let
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+# What lies before the next number that Spark would reformat, and that number.
+_NEXT_FRACTION = (
+    r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++|(?:-?[1-9][0-9]*+|0)(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])"
+)
+# Unicode sets these two aside for use inside programs. They mark a number that passes for a string.
+_NUMBER_MARK = "\ufdd0\ufdd1"
+
+# The parts of a document that matter: the shapes of an object's fields by name, a list with the
+# shape of an array's elements, or None for a plain value.
+Shape = Mapping[str, "Shape"] | list["Shape"] | None
 
 
 def _sealed(text: Column) -> tuple[Column, Column]:
@@ -21,23 +34,50 @@ def _sealed(text: Column) -> tuple[Column, Column]:
     return F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]')), seal
 
 
-def parse_value(text: Column) -> Column:
-    """The text as a variant; null unless it is exactly one JSON value with distinct names."""
+def parse_value(text: Column, shape: Mapping[str, Shape]) -> Column:
+    """The text as a variant; null unless it is exactly one JSON value.
+
+    A variant cannot hold a name twice. An object in which one repeats is therefore rebuilt from
+    the parts that ``shape`` names, with the last value of each name.
+    """
     document, seal = _sealed(text)
-    return let(
+    whole = let(
         F.try_parse_json(document),
         lambda pair: F.when(
             text_at(pair, "$[1].seal") == seal, F.try_variant_get(pair, "$[0]", "variant")
         ),
     )
+    return F.coalesce(whole, F.try_parse_json(_rebuilt_object(_fields(_tagged(text)), shape)))
 
 
-def parse_object(text: Column) -> Column:
-    """The top-level fields as a map; null unless the text is exactly one JSON object.
+def _rebuilt_object(fields: Column, shape: Mapping[str, Shape]) -> Column:
+    def write(entries: Column) -> Column:
+        def member(name: str) -> Column:
+            named = F.filter(entries, lambda entry: entry["key"] == f"s{name}")
+            last = F.try_element_at(named, F.lit(-1))["value"]
+            return F.concat(F.lit(f'"{name}":'), let(last, lambda v: _rebuilt(v, shape[name])))
 
-    Strings are unescaped and other values become JSON text. A repeated name keeps all its
-    entries, in order.
-    """
+        members = F.concat_ws(",", *map(member, shape))
+        return F.when(entries.isNotNull(), F.concat(F.lit("{"), members, F.lit("}")))
+
+    return let(F.map_entries(fields), write)
+
+
+def _rebuilt(tagged: Column, shape: Shape) -> Column:
+    """A tagged value as JSON text of the given shape; ``null`` if it has another."""
+    if shape is None:
+        quoted = F.btrim(F.to_json(F.array(F.substr(tagged, F.lit(2)))), F.lit("[]"))
+        text = F.when(tagged.startswith("s"), quoted).when(~tagged.rlike(r"^[\[{]"), tagged)
+    elif isinstance(shape, list):
+        elements = F.from_json(tagged, "array<string>")
+        rebuilt = F.transform(elements, lambda element: _rebuilt(element, shape[0]))
+        text = F.concat(F.lit("["), F.array_join(rebuilt, ","), F.lit("]"))
+    else:
+        text = _rebuilt_object(F.from_json(tagged, "map<string,string>"), shape)
+    return F.coalesce(text, F.lit("null"))
+
+
+def _fields(text: Column) -> Column:
     document, seal = _sealed(text)
     return let(
         F.from_json(document, "array<map<string,string>>", _STANDARD_JSON),
@@ -45,9 +85,36 @@ def parse_object(text: Column) -> Column:
     )
 
 
+def field_names(text: Column) -> Column:
+    """The top-level names; null unless the text is exactly one JSON object."""
+    return F.map_keys(_fields(text))
+
+
+def parse_object(text: Column) -> Column:
+    """The top-level fields as a map; null unless the text is exactly one JSON object.
+
+    Strings are unescaped and other values become JSON text, with numbers as they were written. A
+    repeated name keeps all its entries, in order.
+    """
+
+    def unmarked(_: Column, value: Column) -> Column:
+        return (
+            F.when(~value.contains(_NUMBER_MARK), value)
+            .when(value.startswith(_NUMBER_MARK), F.substr(value, F.lit(len(_NUMBER_MARK) + 1)))
+            .otherwise(F.regexp_replace(value, f'"{_NUMBER_MARK}([^"]*+)"', "$1"))
+        )
+
+    marked = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+    return F.transform_values(let(marked, _fields), unmarked)
+
+
+def _tagged(text: Column) -> Column:
+    return F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
+
+
 def parse_tagged_object(text: Column) -> Column:
-    """Like :func:`parse_object`, with an ``s`` before each name and string to tell "1" from 1."""
-    return let(F.regexp_replace(text, _STRING_TOKEN, '"s$1"'), parse_object)
+    """The top-level fields, with an ``s`` before each name and string to tell "1" from 1."""
+    return let(_tagged(text), _fields)
 
 
 def tagged_kind(value: Column) -> Column:

@@ -2,7 +2,8 @@
 
 A ``payload`` either lists its objects under ``Records``, with form-encoded keys, or names one
 under ``detail``, with the key as it is. Each payload is parsed once, a broken one never stops a
-job, and all but the audit and :func:`validate_records` work row by row, on streams too.
+job, and of a repeated name the last value counts. All but the audit and :func:`validate_records`
+work row by row, on streams too.
 """
 
 from __future__ import annotations
@@ -29,6 +30,15 @@ REJECTION_REASON = "Unsupported file extension"
 INGESTION_BUCKET = "orders-ingest"
 OUTPUT_PREFIXES = ("silver/", "gold/")
 
+# The fields of a payload that are read.
+_LOCATION = {"bucket": {"name": None}, "object": {"key": None, "size": None}}
+_MESSAGE = {
+    "Records": [{"eventName": None, "s3": _LOCATION}],
+    "source": None,
+    "detail-type": None,
+    "detail": _LOCATION,
+}
+
 
 @dataclass(frozen=True)
 class TriggerRule:
@@ -43,7 +53,7 @@ INGESTION_RULE = TriggerRule()
 
 
 def _with_message(events: DataFrame) -> DataFrame:
-    return events.withColumn("message", computed_once(parse_value(F.col("payload"))))
+    return events.withColumn("message", computed_once(parse_value(F.col("payload"), _MESSAGE)))
 
 
 def _with_entries(events: DataFrame) -> DataFrame:

@@ -72,3 +72,18 @@ def test_rule_compares_exactly_with_each_of_its_lists(spark):
     rule = events.TriggerRule(["aws.s3", "mirror"], event_types, ["one", "two"])
     matched = events.match_rule(numbered(spark, payloads), rule)
     assert_same_rows(matched.select("object_key"), [("first",), ("second",), (None,)])
+
+
+def test_the_last_value_of_a_repeated_name_counts(spark):
+    plain = detail('raw/[é"].csv', "orders-ingest")
+    payloads = [
+        '{"version": "0", "version": "1", ' + plain[1:],
+        plain.replace('"key"', '"key": "first.txt", "key"'),
+        '{"Records": [], "detail": 7, ' + records("raw/a+b.csv", None)[1:],
+        plain[:-1] + ', "source": "other", "detail": {"object": {"key": 5}}}',
+        plain[:-1] + ', "source": "aws.s3"} tail',
+    ]
+    sent = numbered(spark, payloads)
+    keys = ['raw/[é"].csv', 'raw/[é"].csv', "raw/a b.csv", None, None]
+    assert_same_rows(events.validate_events(sent).select("event_id", "object_key"), enumerate(keys))
+    assert_same_rows(events.match_rule(sent).select("event_id"), [(0,), (1,)])

@@ -132,6 +132,14 @@ def test_json_object_must_fill_its_text(either_mode):
     assert rest == [None] * len(rest)
 
 
+def test_json_numbers_keep_their_text(either_mode):
+    values = ["12345678901234567890.25", "1e999", "1.50", "-0", "7", '[1.0,{"a":"2.50","b":2E+1}]']
+    texts = [f'{{"a\\" 1.0,": 0.10, "b": {value} }}' for value in values]
+    broken = ['{"a": 01.5}', '{"a": 1.}', "{1.5: 2}", '{"a": 1.5 2.5}']
+    parsed = apply_to(either_mode, json_text.parse_object, "string", texts + broken)
+    assert parsed == [*({'a" 1.0,': "0.10", "b": value} for value in values), *[None] * 4]
+
+
 def test_json_kinds_tell_strings_from_lookalikes(either_mode):
     cases = {
         '"1"': "string",
