@@ -1,16 +1,14 @@
 """A product's category from the words of its name, by multinomial naive Bayes.
 
-The vocabulary grows with the catalog, so the model is a table of word counts that scoring joins
-to, rather than a matrix in memory with a capped vocabulary.
+Vocabulary and categories grow with the catalog, so the model is two tables of counts that scoring
+joins to, rather than a matrix in memory with a capped size.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.enrich import prepare_catalog
@@ -22,10 +20,10 @@ log = logging.getLogger(__name__)
 
 # Products whose MD5 digest starts with one of these digits are kept out of training.
 HOLDOUT_DIGITS = ("0", "1", "2")
-# The list of categories becomes part of the scoring plan, so its length is checked.
-MAX_CATEGORIES = 10_000
 
-_WORDS_SCHEMA = "word string, counts map<string,bigint>"
+# Logarithms are added as decimals, so that a sum does not depend on the order of the shuffle.
+_LOGARITHM = "decimal(16,14)"
+_WORDS_SCHEMA = "word string, label string, count bigint"
 _CATEGORIES_SCHEMA = "label string, products bigint, words bigint"
 
 
@@ -47,13 +45,8 @@ def labelled_products(catalog: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame, model_path: str) -> None:
     """Count the words of ``(product, label)`` examples and save the counts."""
-    words = (
-        examples.select("label", F.explode(_words()).alias("word"))
-        .groupBy("word", "label")
-        .count()
-        .groupBy("word")
-        .agg(F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("counts"))
-    )
+    words = examples.select(F.explode(_words()).alias("word"), "label")
+    words = words.groupBy("word", "label").count()
     categories = examples.groupBy("label").agg(
         F.count("*").alias("products"), F.sum(F.size(_words())).alias("words")
     )
@@ -61,57 +54,69 @@ def train(examples: DataFrame, model_path: str) -> None:
     overwrite_parquet(categories, f"{model_path}/categories")
 
 
-def _category_terms(spark: SparkSession, model_path: str, vocabulary: int) -> Column:
-    """Per category, in label order: its log prior and the log of its smoothed word total."""
-    stored = spark.read.schema(_CATEGORIES_SCHEMA).parquet(f"{model_path}/categories")
-    categories = stored.take(MAX_CATEGORIES + 1)
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"the model has more than {MAX_CATEGORIES} categories")
-    terms = [
-        {"label": label, "prior": math.log(products), "total": math.log(words + vocabulary)}
-        for label, products, words in sorted(categories)
-    ]
-    return F.from_json(
-        F.lit(json.dumps(terms)), "array<struct<label string, prior double, total double>>"
+def _baseline(vocabulary: int) -> Column:
+    """A category's log score for ``n_known`` words of which it has seen none."""
+    return F.log("products") - F.col("n_known") * F.log(F.col("words") + vocabulary)
+
+
+def _best() -> Column:
+    """The aggregate ``(loss, label)`` of the highest ``score``; ties go to the least label."""
+    return F.min(F.struct((-F.col("score")).alias("loss"), "label"))
+
+
+def _baselines(categories: DataFrame, lengths: DataFrame, vocabulary: int) -> DataFrame:
+    """For each number of known words, the ``usual`` category and all odds relative to its own."""
+    occurring = lengths.agg(F.collect_set("n_known")).scalar()
+    scores = materialize(
+        categories.withColumn("lengths", occurring)
+        .withColumn("n_known", F.explode("lengths"))
+        .select("n_known", "label", _baseline(vocabulary).alias("score"))
     )
+    usual = scores.groupBy("n_known").agg(_best().alias("usual"))
+    odds = F.sum(F.exp(F.col("score") + F.col("usual.loss"))).alias("usual_odds")
+    return join_large_lookup(scores, usual, ["n_known"]).groupBy("n_known", "usual").agg(odds)
 
 
 def predict(products: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_category`` and its probability, ``confidence``, to distinct products.
 
+    A product is scored only against the categories that have seen one of its words. The scores of
+    all others depend on its number of words alone, and are summed up once for each such number.
     Words that training did not see are ignored. An empty model predicts null.
     """
     spark = products.sparkSession
-    words = spark.read.schema(_WORDS_SCHEMA).parquet(f"{model_path}/words")
-    categories = _category_terms(spark, model_path, words.count())
-
-    def add(total: Column, term: Column) -> Column:
-        return total + term
-
-    def log_score(category: Column) -> Column:
-        counts = F.transform("seen", lambda word: F.try_element_at(word, category["label"]))
-        # Sorted, so that the floating-point sum does not depend on the shuffle.
-        terms = F.transform(
-            F.sort_array(counts), lambda n: F.log1p(F.coalesce(n, F.lit(0))) - category["total"]
-        )
-        return F.aggregate(terms, category["prior"], add)
-
-    uses = products.withColumn("word", F.explode_outer(_words()))
-    scored = (
-        join_large_lookup(uses, words, ["word"])
-        .groupBy(*products.columns)
-        .agg(F.collect_list("counts").alias("seen"))
-        .withColumn("scores", F.transform(categories, log_score))
-        .withColumn("best", F.array_max("scores"))
+    counts = spark.read.schema(_WORDS_SCHEMA).parquet(f"{model_path}/words")
+    categories = spark.read.schema(_CATEGORIES_SCHEMA).parquet(f"{model_path}/categories")
+    vocabulary = counts.select("word", F.lit(True).alias("known")).distinct()
+    size = vocabulary.count()
+
+    uses = products.select("product", F.explode_outer(_words()).alias("word"))
+    known = materialize(
+        join_large_lookup(uses, vocabulary, ["word"])
+        .groupBy("product")
+        .agg(F.collect_list(F.when(F.col("known"), F.col("word"))).alias("known"))
+        .withColumn("n_known", F.size("known"))
+    )
+    evidence = (
+        join_large_lookup(known.withColumn("word", F.explode_outer("known")), counts, ["word"])
+        .groupBy("product", "n_known", "label")
+        .agg(F.sum(F.log1p("count").cast(_LOGARITHM)).cast("double").alias("evidence"))
     )
-    best = F.col("best")
-    winner = F.get(categories, F.array_position("scores", best).cast("int") - 1)
-    odds = F.aggregate(F.transform("scores", lambda score: F.exp(score - best)), F.lit(0.0), add)
-    return scored.select(
-        *products.columns,
-        winner["label"].alias("predicted_category"),
-        F.try_divide(F.lit(1.0), odds).alias("confidence"),
+    scored = join_large_lookup(evidence, categories, ["label"])
+    scored = materialize(scored.withColumn("score", _baseline(size) + F.col("evidence")))
+    scored = join_large_lookup(scored, materialize(_baselines(categories, known, size)), ["n_known"])
+
+    own = F.when(F.max("score").isNotNull(), _best())
+    winners = scored.groupBy("product").agg(F.least(own, F.min("usual")).alias("best"))
+    relative = F.col("score") + F.col("best.loss")
+    gained = F.zeroifnull(F.sum(F.exp(relative) - F.exp(relative - F.col("evidence"))))
+    odds = gained + F.max(F.col("usual_odds") * F.exp(F.col("best.loss") - F.col("usual.loss")))
+    predictions = (
+        scored.join(winners, "product")
+        .groupBy("product", F.col("best.label").alias("predicted_category"))
+        .agg(F.when(odds < 1, 1.0).otherwise(1 / odds).alias("confidence"))
     )
+    return products.join(predictions, "product", "left")
 
 
 def learn_categories(

@@ -2,42 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.times import timestamp_literal
 from cupel.operators import enrich
-from cupel.operators.search import array_literal, with_bounds_reached
-from cupel.operators.skew import join_large_lookup
+from cupel.operators.skew import join_large_lookup, running_totals
+from cupel.storage import materialize
 
 ENTRY = ("product", "category", "supplier", "unit_cost")
 
-# The calendar of editions becomes part of the plan, so its length is checked. Daily editions
-# would take centuries to get there.
-MAX_EDITIONS = 100_000
 
+def publication_times(editions: DataFrame) -> Iterator[datetime]:
+    """When the editions came out, oldest first and fetched one at a time."""
+    remaining = times = materialize(editions.select("published_at").distinct())
+    while time := remaining.agg(F.min("published_at")).first()[0]:
+        yield time
+        remaining = times.where(F.col("published_at") > timestamp_literal(time))
 
-def publication_times(editions: DataFrame) -> list[datetime]:
-    """When the editions came out, oldest first."""
-    times = editions.select("published_at").distinct().limit(MAX_EDITIONS + 1).collect()
-    if len(times) > MAX_EDITIONS:
-        raise ValueError(f"more than {MAX_EDITIONS} editions; does published_at name an edition?")
-    return sorted(time for (time,) in times)
 
+def _timeline(editions: DataFrame, *others: DataFrame) -> DataFrame:
+    """Each distinct ``time`` with the ``number`` of the edition then in force, from 1.
 
-def _calendar(editions: DataFrame) -> list[str]:
-    return [time.isoformat() for time in publication_times(editions)]
+    The times are those that are ``published``, and those of the one-column tables ``others``.
+    """
+    times = editions.select(F.col("published_at").alias("time"), F.lit(1).alias("published"))
+    for other in others:
+        times = times.union(other.withColumn("published", F.lit(0)))
+    distinct = times.groupBy("time").agg(F.max("published").alias("published"))
+    counted = running_totals(distinct, [], ["time"], ["published"])
+    number = F.col("running_published").alias("number")
+    return materialize(counted.select("time", "published", number))
 
 
-def _published_at(calendar: list[str]) -> Column:
-    return F.get(array_literal(calendar, "timestamp_ntz"), F.col("number") - 1)
+def _calendar(timeline: DataFrame) -> DataFrame:
+    return timeline.where("published = 1").select(F.col("time").alias("published_at"), "number")
 
 
-def _numbered(catalog: DataFrame, editions: DataFrame, calendar: list[str]) -> DataFrame:
-    """All entries with their edition's ``number``, from 1; the deployed catalog is edition 0."""
-    later = with_bounds_reached(editions, "number", "published_at", calendar)
+def _numbered(catalog: DataFrame, editions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """All entries with their edition's ``number``; the deployed catalog is edition 0."""
+    later = join_large_lookup(editions, calendar, ["published_at"])
     deployed = catalog.select(F.lit(0).alias("number"), *ENTRY)
     entries = deployed.unionByName(later.select(*deployed.columns))
     return enrich.prepare_catalog(entries).dropna(subset=["product"])
@@ -49,13 +56,13 @@ def edition_changes(catalog: DataFrame, editions: DataFrame) -> DataFrame:
     Each row counts for its own edition and against the next. Rows that did not change cancel
     out, so multisets are compared without a join and without gathering a product's rows.
     """
-    calendar = _calendar(editions)
+    calendar = _calendar(_timeline(editions))
     ahead = F.col("ahead")
     compared = (
         _numbered(catalog, editions, calendar)
         .withColumn("ahead", F.explode(F.lit([0, 1])))
         .select((F.col("number") + ahead).alias("number"), *ENTRY, ahead)
-        .where(F.col("number").between(1, len(calendar)))
+        .where(F.col("number").between(1, calendar.agg(F.max("number")).scalar()))
     )
     before, after = F.col("rows_before"), F.col("rows_after")
     counts = [F.sum(before).alias("rows_before"), F.sum(after).alias("rows_after")]
@@ -72,8 +79,8 @@ def edition_changes(catalog: DataFrame, editions: DataFrame) -> DataFrame:
         )
     )
     change = F.when(before == 0, "added").when(after == 0, "removed").otherwise("changed")
-    return products.where("differs").select(
-        _published_at(calendar).alias("published_at"),
+    return join_large_lookup(products.where("differs"), calendar, ["number"]).select(
+        "published_at",
         "product",
         change.alias("change"),
         "rows_before",
@@ -107,18 +114,17 @@ def advance_history(history: DataFrame, edition: DataFrame, published_at: dateti
 def enrich_as_of(orders: DataFrame, catalog: DataFrame, editions: DataFrame) -> DataFrame:
     """Add ``edition``, ``category`` and ``supplier`` as they stood when each order was uploaded.
 
-    The edition is found by a search in the calendar, which turns the as-of join into a plain
-    equi-join. Orders older than all editions use the deployed catalog and have no ``edition``.
+    Each distinct upload time is given its edition first, which turns the as-of join into plain
+    equi-joins. Orders older than all editions use the deployed catalog and have no ``edition``.
     """
-    calendar = _calendar(editions)
-    dated = with_bounds_reached(orders, "number", "uploaded_at", calendar)
+    timeline = _timeline(editions, orders.select("uploaded_at"))
+    calendar = _calendar(timeline)
+    in_force = timeline.select(F.col("time").alias("uploaded_at"), "number")
+    dated = join_large_lookup(orders, in_force, ["uploaded_at"])
+    named = join_large_lookup(dated, calendar.toDF("edition", "number"), ["number"])
     entries = _numbered(catalog, editions, calendar).drop("unit_cost")
-    enriched = {
-        "edition": _published_at(calendar),
-        "category": enrich.silver_category(),
-        "supplier": enrich.silver_supplier(),
-    }
-    joined = join_large_lookup(dated, entries, ["number", "product"])
+    enriched = {"category": enrich.silver_category(), "supplier": enrich.silver_supplier()}
+    joined = join_large_lookup(named, materialize(entries), ["number", "product"])
     return joined.withColumns(enriched).drop("number")
 
 

@@ -170,13 +170,15 @@ class CatalogHistory:
 
     def apply(self, catalog_editions: DataFrame) -> int:
         """Merge the editions that are new, oldest first, and return how many there were."""
-        times = editions.publication_times(catalog_editions)
-        new = [time for time in times if not self._table.has_merged(time)]
-        if new:
-            self._require_next(new[0])
-        for time in new:
+        merged = 0
+        for time in editions.publication_times(catalog_editions):
+            if self._table.has_merged(time):
+                continue
+            if not merged:
+                self._require_next(time)
             self._merge(catalog_editions, time)
-        return len(new)
+            merged += 1
+        return merged
 
     def _merge(self, catalog_editions: DataFrame, time: datetime) -> None:
         now = timestamp_literal(time)
