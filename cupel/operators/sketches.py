@@ -13,12 +13,11 @@ from cupel.operators.skew import salt
 
 # 2**14 registers give a standard error of 0.8%.
 REGISTER_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size misses a quantile's rank by about one part in 5,000 at worst.
+QUANTILE_SKETCH_SIZE = 16_384
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# Each scanning task sends one summary per group, and one task merges all those of a group.
-_MAX_SUMMARIES = 8192
+# Sketches are merged in two steps, so that no task takes one from every input split.
 _MERGE_GROUPS = 64
 
 
@@ -26,9 +25,12 @@ def customer_sketches(silver: DataFrame) -> DataFrame:
     """The rows and a HyperLogLog ``sketch`` of the customers, per category and load month."""
     # The sketch would skip an empty string, but the empty name is a customer too.
     name = F.concat(F.lit("#"), "customer_name")
-    rows = silver.coalesce(_MAX_SUMMARIES)
-    return rows.groupBy("category", F.substring("processed_at", 1, 7).alias("month")).agg(
-        F.count("*").alias("order_rows"), F.hll_sketch_agg(name, REGISTER_BITS).alias("sketch")
+    return (
+        silver.withColumn("group", salt(_MERGE_GROUPS))
+        .groupBy("category", F.substring("processed_at", 1, 7).alias("month"), "group")
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(name, REGISTER_BITS).alias("sketch"))
+        .groupBy("category", "month")
+        .agg(F.sum("rows").alias("order_rows"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -47,17 +49,26 @@ def estimate_customers(sketches: DataFrame) -> DataFrame:
 
 def order_value_quantiles(silver: DataFrame) -> DataFrame:
     """The exact extremes and the estimated median and upper quantiles of each category's totals."""
-    estimates = F.percentile_approx("total_price", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUANTILES.values())))
     return (
         silver.where(is_finite("total_price"))
-        .coalesce(_MAX_SUMMARIES)
-        .groupBy("category")
+        .withColumn("group", salt(_MERGE_GROUPS))
+        .groupBy("category", "group")
         .agg(
             F.count("*").alias("value_count"),
             F.min("total_price").alias("min_value"),
             F.max("total_price").alias("max_value"),
-            *(estimates[place].alias(name) for place, name in enumerate(QUANTILES)),
+            F.kll_sketch_agg_double("total_price", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy("category")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .withColumns({name: estimates[place] for place, name in enumerate(QUANTILES)})
+        .drop("sketch")
     )
 
 
@@ -71,7 +82,6 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     cells = rows.withColumn("group", salt(_MERGE_GROUPS)).unpivot(
         ["group"], list(columns), "column_name", "value"
     )
-    # Sketches are merged in two steps, so that no task takes one from every input split.
     partial = cells.groupBy("column_name", "group").agg(
         F.count("*").alias("rows"),
         F.call_function("approx_top_k_accumulate", "value", F.lit(tracked)).alias("sketch"),
