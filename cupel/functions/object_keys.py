@@ -25,6 +25,11 @@ def is_folder_marker(key: Column) -> Column:
     return key.endswith("/")
 
 
+def is_hidden(key: Column) -> Column:
+    """Whether the name, or that of a folder above, starts with an underscore or a dot."""
+    return key.rlike("(?:^|/)[_.]")
+
+
 def is_raw_file(key: Column) -> Column:
     """Whether the key names a data file under the raw folder, at any depth."""
     return key.startswith(RAW_PREFIX) & is_data_file(key)

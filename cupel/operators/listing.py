@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.object_keys import RAW_PREFIX, is_data_file, is_folder_marker, key_format
+from cupel.functions.object_keys import (
+    RAW_PREFIX,
+    is_data_file,
+    is_folder_marker,
+    is_hidden,
+    key_format,
+)
 from cupel.operators.events import notices
 from cupel.operators.skew import join_lookup, running_totals
 
@@ -79,11 +85,12 @@ def merge_groups(
     """Runs of small data files, of one folder and format, that would make one file together.
 
     The files are laid end to end in key order and cut every ``target_bytes``, so a group is a
-    range of keys and overshoots by less than one small file. Lone files are left as they are.
+    range of keys and overshoots by less than one small file. Lone files are left as they are, and
+    so are hidden ones, which merging would turn into data.
     """
     key, size = F.col("object_key"), F.col("size_bytes")
     place = ["bucket", "folder", "format"]
-    small = listing.where(is_data_file(key) & (size < small_file_bytes)).select(
+    small = listing.where(is_data_file(key) & ~is_hidden(key) & (size < small_file_bytes)).select(
         "bucket", _folder(key).alias("folder"), key_format(key).alias("format"), key, size
     )
     start = F.col("running_size_bytes") - size

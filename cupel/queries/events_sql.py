@@ -76,7 +76,8 @@ MERGE_GROUPS = f"""
 WITH small AS (
     SELECT *, regexp_replace(object_key, '[^/]*$', '') AS folder,
            lower(string_split(object_key, '.')[-1]) AS format
-    FROM bucket_listing WHERE {sql.is_data_file("object_key")} AND size_bytes < 1048576),
+    FROM bucket_listing WHERE {sql.is_data_file("object_key")} AND size_bytes < 1048576
+        AND NOT contains('/' || object_key, '/_') AND NOT contains('/' || object_key, '/.')),
 placed AS (
     SELECT *, sum(size_bytes) OVER (PARTITION BY bucket, folder, format ORDER BY object_key) AS upto
     FROM small)

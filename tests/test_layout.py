@@ -133,7 +133,8 @@ def test_repairing_twice_equals_repairing_once(odd, silver_path):
 
 def test_small_files_are_planned_into_runs_of_the_target_size(spark):
     sizes = {"a/1.csv": 4, "a/2.csv": 4, "a/3.csv": 50, "a/4.csv": 4, "a/5.csv": 4, "a/6.csv": 1}
-    rows = [("b", key, size) for key, size in (sizes | {"a/7.json": 1, "c/1.csv": 1}).items()]
+    sizes |= dict.fromkeys(["a/7.json", "c/1.csv", "a/_draft.csv", "c/.2.csv"], 1)
+    rows = [("b", key, size) for key, size in sizes.items()]
     listing = frame(spark, "bucket string, object_key string, size_bytes bigint", rows)
     assert_same_rows(
         merge_groups(listing, target_bytes=10, small_file_bytes=5).drop("bucket", "format"),
