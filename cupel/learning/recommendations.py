@@ -153,8 +153,9 @@ def _offers(history: DataFrame, model: DataFrame, wanted: int, stretch: int) ->
 
     from_overall = F.bool_or(F.col("shelf") == OVERALL)
     best_first = Window.partitionBy("customer_name").orderBy(F.desc("score"), "product")
+    free = materialize(free)
     return (
-        join_lookup(free.repartition("customer_name"), in_reach, ["shelf", "rank"], "inner")
+        join_lookup(free.repartition("customer_name"), in_reach, ["shelf", "rank"], "inner", free)
         .groupBy(*_PURCHASE)
         .agg(F.max("score").alias("score"), from_overall.alias("best_seller"))
         .withColumn("position", F.row_number().over(best_first))

@@ -117,10 +117,10 @@ def bought_together(
     else:
         counts = _count_pairs(sized, piece_size)
 
-    pairs = counts.where(F.col("customers") >= min_customers)
+    pairs = frequent = materialize(counts.where(F.col("customers") >= min_customers))
     for item, side in zip(_PAIR, ("one", "two")):
         named = items.select(F.col("item").alias(item), F.struct("product", "buyers").alias(side))
-        pairs = join_lookup(pairs, named, [item], "inner")
+        pairs = join_lookup(pairs, named, [item], "inner", sample_from=frequent)
     a, b = F.least("one", "two"), F.greatest("one", "two")
     return pairs.select(
         a["product"].alias("product_a"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel.functions.text import empty_to_null
@@ -29,15 +29,19 @@ def listed_products(catalog: DataFrame) -> DataFrame:
     return prepare_catalog(catalog).select("product").dropna().distinct()
 
 
-def join_catalog(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+def join_catalog(
+    orders: DataFrame, catalog: DataFrame, counter: Observation | None = None
+) -> DataFrame:
     """Add the catalog's ``category`` and ``supplier``, and ``matched``, to cleaned orders.
 
-    Every order survives. A product that is listed twice doubles its orders.
+    Every order survives. A product that is listed twice doubles its orders. The ``counter`` gets
+    the number of orders as ``rows``, in the pass that joins them.
     """
     entries = prepare_catalog(catalog).select(
         "product", "category", "supplier", F.lit(True).alias("matched")
     )
-    joined = join_lookup(orders, entries, ["product"])
+    counted = orders.observe(counter, F.count("*").alias("rows")) if counter else orders
+    joined = join_lookup(counted, entries, ["product"], sample_from=orders)
     return joined.withColumn("matched", F.isnotnull("matched"))
 
 
@@ -58,11 +62,18 @@ def fill_catalog_gaps(joined: DataFrame) -> DataFrame:
     return joined.fillna({"category": UNCATEGORIZED, "supplier": UNKNOWN_SUPPLIER})
 
 
-def to_silver(orders: DataFrame, catalog: DataFrame, stamp: str, *extra: str) -> DataFrame:
+def to_silver(
+    orders: DataFrame,
+    catalog: DataFrame,
+    stamp: str,
+    *extra: str,
+    counter: Observation | None = None,
+) -> DataFrame:
     """Silver rows for cleaned orders, followed by the ``extra`` order columns."""
     derived = {
         "category": silver_category(),
         "supplier": silver_supplier(),
         "processed_at": F.lit(stamp),
     }
-    return join_catalog(orders, catalog).withColumns(derived).select(*SILVER_COLUMNS, *extra)
+    joined = join_catalog(orders, catalog, counter)
+    return joined.withColumns(derived).select(*SILVER_COLUMNS, *extra)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,14 +14,13 @@ from cupel import sizing
 from cupel.operators.search import array_literal
 from cupel.storage import materialize
 
-SALTS = 8
 SLICE = "slice"
 
 _HASH_SLOTS = 4096
 _WORTH_SPREADING_BYTES = 256 * 1024
 
 
-def salt(values: Column | int = SALTS) -> Column:
+def salt(values: Column | int) -> Column:
     """A number below ``values`` that spreads the rows of one key.
 
     Unlike a random salt, the partition number is the same when a lost task is retried; unlike a
@@ -28,47 +29,60 @@ def salt(values: Column | int = SALTS) -> Column:
     return F.spark_partition_id() % values
 
 
+def _slot(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_HASH_SLOTS)).cast("int").alias("slot")
+
+
 def _join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salts: Column
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, slots: DataFrame
 ) -> DataFrame:
-    """Spread each key over ``salts`` tasks, with a copy of its lookup rows for each.
+    """Spread the keys of crowded hash slots over as many tasks as their share of ``slots`` asks.
 
+    Only their lookup rows are copied, once for each task; the null key is spread like any other.
     The salt also gives both sides a shuffle of their own, without which adaptive execution could
     not split the partitions that are still too large.
     """
+    counts = dict(slots.groupBy("slot").count().collect())
+    pieces = min(4 * sizing.shuffle_partitions(rows.sparkSession), _HASH_SLOTS // 4)
+    piece_rows = max(sum(counts.values()) / pieces, 1)
+    by_slot = [math.ceil(counts.get(number, 1) / piece_rows) for number in range(_HASH_SLOTS)]
+    salts = F.get(array_literal(by_slot, "int"), _slot(keys))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("_salt", salt(salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", salts: int = SALTS
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may be skewed on ``keys``, to a far smaller table in a single pass.
 
-    A lookup of checked size is broadcast and ``rows`` never move. With a larger one, every key is
-    salted. ``how`` is left, inner, left_semi or left_anti.
+    A lookup of checked size is broadcast and ``rows`` never move. With a larger one, the hot keys
+    are estimated from the first Arrow batch of each split and salted. If ``rows`` are being
+    observed, ``sample_from`` must be the same rows unobserved. ``how`` is left, inner, left_semi
+    or left_anti, and keys must have the same type on both sides.
     """
     if sizing.fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _join_salted(rows, lookup, keys, how, F.lit(salts))
+
+    # Defined here, the function is shipped with the task.
+    def first_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from islice(batches, 1)
+
+    slots = (rows if sample_from is None else sample_from).select(_slot(keys))
+    return _join_salted(rows, lookup, keys, how, slots.mapInArrow(first_batch, slots.schema))
 
 
 def join_large_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """The same for a lookup that can be as large as ``rows``, and too large to copy as a whole.
-
-    A first pass counts the rows in a fixed number of hash slots. Only the keys of crowded slots
-    are salted, in proportion to their share. Keys must have the same type on both sides.
-    """
+    """The same for rows whose keys are cheap to read twice, so that all of them can be counted."""
     if sizing.fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    slot = F.pmod(F.xxhash64(*keys), F.lit(_HASH_SLOTS)).cast("int")
-    counts = dict(rows.groupBy(slot).count().collect())
-    pieces = min(4 * sizing.shuffle_partitions(rows.sparkSession), _HASH_SLOTS // 4)
-    piece_rows = max(sum(counts.values()) / pieces, 1)
-    salts = [math.ceil(counts.get(number, 1) / piece_rows) for number in range(_HASH_SLOTS)]
-    return _join_salted(rows, lookup, keys, how, F.get(array_literal(salts, "int"), slot))
+    return _join_salted(rows, lookup, keys, how, rows.select(_slot(keys)))
 
 
 def in_slices(

@@ -58,8 +58,8 @@ def write_layers(
     storage.require_apart(orders.sparkSession, [silver_path, gold_path])
     stamp = run_stamp(run_time)
 
-    orders, raw_count = counted(orders)
-    silver = to_silver(orders, catalog, stamp, *extra_columns)
+    raw_count = Observation()
+    silver = to_silver(orders, catalog, stamp, *extra_columns, counter=raw_count)
     stored = overwrite_silver(silver, silver_path, even_files)
     gold, gold_count = counted(to_exact_gold(stored, stamp))
     overwrite_parquet(gold, gold_path)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -150,6 +152,33 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@dataclass
+class Work:
+    rows_read: int = 0
+    rows_shuffled: int = 0
+    rows_written: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """What the stages that run within a block read, shuffle and write, by Spark's task metrics."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+    no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+
+    def newest_stages() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    work, before = Work(), next((stage.stageId() for stage in newest_stages()), -1)
+    yield work
+    for stage in takewhile(lambda stage: stage.stageId() > before, newest_stages()):
+        work.rows_read += stage.inputRecords()
+        work.rows_shuffled += stage.shuffleWriteRecords()
+        work.rows_written += stage.outputRecords()
+
+
 class Stopped(Exception):
     """Stands for a job that was killed."""
 

@@ -6,13 +6,15 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cupel.operators import analytics, baskets, prices, skew, statuses
 from cupel.operators.components import connected_components
 from cupel.operators.edit_distance import near_matches
+from cupel.operators.enrich import join_catalog
 from cupel.queries import analytics_sql, catalog, quality, quality_sql
-from tests.support import assert_same_rows, executed_plan, frame, session_with
+from tests.support import assert_same_rows, executed_plan, frame, measured, session_with
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 JOINS = pytest.mark.parametrize("join", [skew.join_lookup, skew.join_large_lookup])
@@ -53,7 +55,25 @@ def test_adaptive_execution_can_split_what_the_salt_leaves_too_large(spark):
     session = session_with(spark, NO_BROADCAST | small_partitions)
     rows = lopsided(session, 60_000).withColumn("payload", F.rand(0))
     lookup = session.range(100).groupBy((F.col("id") % 50).alias("key")).count()
-    assert "skew=true" in executed_plan(skew.join_lookup(rows, lookup, ["key"], salts=2))
+    misleading = session.range(5000).toDF("key")
+    joined = skew.join_lookup(rows, lookup, ["key"], sample_from=misleading)
+    assert "skew=true" in executed_plan(joined)
+
+
+def test_only_hot_and_null_products_are_spread_and_orders_are_counted_once(spark):
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "200"}
+    session = session_with(spark, NO_BROADCAST | fixed)
+    product = F.expr("CASE id % 5 WHEN 0 THEN '0' WHEN 1 THEN NULL ELSE string(id % 20000) END")
+    orders = session.range(0, 4_000_000, numPartitions=40).select(product.alias("product"))
+    entries = session.range(20_000).selectExpr("id AS product", "'' AS category", "'' AS supplier")
+    counter = Observation()
+    with measured(session) as sampling:
+        joined = join_catalog(orders, entries, counter)
+    with measured(session) as joining:
+        shares = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert sampling.rows_read < 2_000_000 and counter.get["rows"] == 4_000_000
+    assert max(row["count"] for row in shares) < 800_000 / 6
+    assert joining.rows_shuffled < 4_000_000 + 20_000 * 1.2
 
 
 def test_slices_do_not_change_ranks_medians_or_moves(odd):
