@@ -16,12 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel import queries, schemas, storage
 from cupel.operators.events import INGESTION_BUCKET, TriggerRule
-from cupel.plans import maintenance, refresh, validation
+from cupel.plans import erasure, maintenance, refresh, validation
+from cupel.plans.incremental import RunningGold
 from cupel.session import build_session
 from cupel.sources import raw_files
 from cupel.sources.buckets import read_events
 from cupel.sources.tables import read_parquet
-from cupel.streaming.refresh import ingest_orders, refresh_on_events
+from cupel.streaming.refresh import ingest_csv_files, ingest_orders, refresh_on_events
 
 
 def validate_events(
@@ -45,11 +46,18 @@ def watch(
     bucket: str = INGESTION_BUCKET,
     events_format: str = "json",
     interval: str | None = None,
+    report_path: str | None = None,
 ) -> StreamingQuery:
-    """Follow a folder of file events, and rebuild silver and gold when a raw file is accepted."""
+    """Follow a folder of file events, and rebuild silver and gold when a raw file is accepted.
+
+    The rebuild reads all that the validator accepts: any depth, format and layout. Its report on
+    the files is by default the folder ``_files`` of the verdicts.
+    """
+    folder = raw_files.raw_folder(input_path)
+    outputs = report_path or f"{verdicts_path}/_files", silver_path, gold_path
     return refresh_on_events(
         read_events(spark, events_path, events_format, stream=True),
-        partial(refresh.refresh, spark, input_path, silver_path, gold_path, catalog_path),
+        partial(refresh.refresh_mixed, spark, folder, *outputs, catalog_path),
         verdicts_path,
         checkpoint_path,
         TriggerRule(buckets=[bucket]),
@@ -64,13 +72,34 @@ def ingest(
     silver_path: str,
     gold_path: str,
     checkpoint_path: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int = 10_000,
     interval: str | None = None,
+    report_path: str | None = None,
+    schema: str | None = None,
+    multi_line: bool = False,
 ) -> StreamingQuery:
-    """Add the new CSV files of a folder to silver and gold, without rereading the old ones."""
-    feed = raw_files.stream_csv_orders(spark, folder, files_per_batch=files_per_batch)
-    catalog = raw_files.read_catalog(spark, catalog_path)
-    return ingest_orders(feed, catalog, silver_path, gold_path, checkpoint_path, interval=interval)
+    """Add the new CSV files of a folder to silver and gold, without rereading the old ones.
+
+    Each file is read by its own header, and unusable ones are reported, by default in the folder
+    ``<silver>_files``. With a ``schema`` or ``multi_line``, all files must instead have that one
+    layout, by default the six order fields.
+    """
+    catalog = raw_files.read_catalog(spark, catalog_path, multi_line)
+    paths = silver_path, gold_path, checkpoint_path
+    if schema or multi_line:
+        layout = schema or schemas.ORDER_TEXT
+        feed = raw_files.stream_csv_orders(spark, folder, layout, files_per_batch, multi_line)
+        return ingest_orders(feed, catalog, *paths, interval=interval)
+    files = raw_files.stream_csv_paths(spark, folder, files_per_batch)
+    report_path = report_path or f"{silver_path.rstrip('/')}_files"
+    return ingest_csv_files(files, catalog, report_path, *paths, interval=interval)
+
+
+def compact_gold(spark: SparkSession, gold_path: str) -> DataFrame:
+    """Fold the batches that a stopped ``ingest`` has added to gold into one, and show gold."""
+    gold = RunningGold(spark, gold_path)
+    gold.compact()
+    return gold.read()
 
 
 def reenrich(spark: SparkSession, silver_path: str, editions_path: str) -> int:
@@ -79,6 +108,14 @@ def reenrich(spark: SparkSession, silver_path: str, editions_path: str) -> int:
     return maintenance.reenrich_silver(spark, silver_path, editions)
 
 
+def erase_dormant(
+    spark: SparkSession, silver_path: str, gold_path: str, raw_orders_path: str, active_since: str
+) -> int:
+    """Erase from silver and gold the names with no raw order and no row processed since a date."""
+    raw_orders = read_parquet(spark, raw_orders_path, schemas.RAW_ORDERS)
+    return erasure.erase_dormant_customers(spark, silver_path, gold_path, raw_orders, active_since)
+
+
 def query(
     spark: SparkSession, name: str, data_dir: str, output_path: str | None = None
 ) -> DataFrame | None:
@@ -94,12 +131,14 @@ JOBS = {
     "validate-events": validate_events,
     "watch": watch,
     "ingest": ingest,
+    "compact-gold": compact_gold,
     "rebuild-gold": maintenance.rebuild_gold,
     "convert": maintenance.convert_silver,
     "compact": maintenance.compact_silver,
     "cluster": maintenance.cluster_silver,
     "z-order": maintenance.z_order_silver,
     "reenrich": reenrich,
+    "erase-dormant": erase_dormant,
     "query": query,
 }
 

@@ -141,15 +141,11 @@ def supplier_repairs(editions: DataFrame) -> DataFrame:
 
 
 def apply_repairs(silver: DataFrame, repairs: DataFrame) -> DataFrame:
-    """Silver with its unknown suppliers looked up, and ``repaired`` on the rows that changed.
-
-    Rows with a known supplier, which are most, bypass the join.
-    """
-    is_unknown = F.col("supplier").eqNullSafe(enrich.UNKNOWN_SUPPLIER)
+    """The rows with their products' repairs, and ``repaired`` on those that this changes."""
     revised = {name: F.coalesce(f"repair.{name}", name) for name in ("supplier", "category")}
     same_supplier, same_category = (new.eqNullSafe(F.col(old)) for old, new in revised.items())
-    looked_up = join_large_lookup(silver.where(is_unknown), repairs, ["product"]).withColumns(
-        {**revised, "repaired": ~(same_supplier & same_category)}
+    return (
+        join_large_lookup(silver, repairs, ["product"])
+        .withColumns({**revised, "repaired": ~(same_supplier & same_category)})
+        .drop("repair")
     )
-    untouched = silver.where(~is_unknown).withColumn("repaired", F.lit(False))
-    return untouched.unionByName(looked_up.drop("repair"))

@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 
 from cupel.functions.csv_text import field_value, split_fields
 from cupel.functions.evaluation import computed_once, let
-from cupel.functions.json_text import parse_object
-from cupel.operators.clean import ALIASES, DEFAULTS, type_numbers, type_orders
-from cupel.operators.skew import join_lookup
+from cupel.functions.json_text import field_names, parse_object
+from cupel.operators.clean import ALIASES, DEFAULTS, KNOWN_COLUMNS, type_numbers, type_orders
+from cupel.operators.skew import join_large_lookup
 from cupel.schemas import ORDER_FIELDS
 
-KNOWN_COLUMNS = tuple(dict.fromkeys(alias for names in ALIASES.values() for alias in names))
-
 
 def _lowered(names: Column | str) -> Column:
     return F.transform(names, F.lower)
@@ -107,19 +105,55 @@ def scan_json(blocks: DataFrame) -> DataFrame:
     return type_numbers(text)
 
 
-def file_layouts(blocks: DataFrame, ignore_case: bool = True) -> DataFrame:
-    """One row per file: its ``layout`` and ``row_count``, what it ``lacks``, and its ``outcome``.
+def block_layouts(blocks: DataFrame) -> DataFrame:
+    """Each block's ``row_count`` and the columns ``shown`` in it, in any case."""
+    json_names = F.transform("lines", lambda line: F.coalesce(field_names(line), F.array()))
+    names = F.when(F.col("format") == "csv", F.col("header"))
+    names = _lowered(names.otherwise(F.array_distinct(F.flatten(json_names))))
+    return blocks.select(
+        "file_id", "format", _layout(names).alias("shown"), F.array_size("lines").alias("row_count")
+    )
 
-    ``uneven`` marks files with a block that does not show all their columns. CSV headers ignore
-    case; ``ignore_case`` says whether JSON names do.
-    """
-    json_names = F.transform(
-        "lines", lambda line: F.coalesce(F.map_keys(parse_object(line)), F.array())
+
+def table_layouts(table: DataFrame, file_format: str) -> DataFrame:
+    """The same for a scan of files that share their columns, with each row as a block."""
+    return table.select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.lit(file_format).alias("format"),
+        _layout(_lowered(F.lit(table.columns))).alias("shown"),
+        F.lit(1).alias("row_count"),
     )
-    json_names = F.array_distinct(F.flatten(json_names))
-    names = F.when(F.col("format") == "csv", _lowered("header")).otherwise(
-        _lowered(json_names) if ignore_case else json_names
+
+
+def parse_json(blocks: DataFrame, ignore_case: bool = True) -> DataFrame:
+    """The :func:`block_layouts` of JSON Lines blocks, with the known columns of their ``records``.
+
+    Stored, this serves both the report on the files and the cleaning, so a line is parsed once.
+    """
+
+    def known_values(record: Column) -> Column:
+        values = (F.get(record["values"], _offset(record["names"], n)) for n in KNOWN_COLUMNS)
+        return F.struct(*(value.alias(name) for value, name in zip(values, KNOWN_COLUMNS)))
+
+    records = F.transform("lines", lambda line: _json_record(line, ignore_case))
+    return (
+        blocks.where("format = 'json'")
+        .withColumn("records", computed_once(records))
+        .select(
+            "file_id",
+            "format",
+            _layout(F.array_distinct(F.flatten(F.array_compact("records.names")))).alias("shown"),
+            F.array_size("records").alias("row_count"),
+            F.transform("records", known_values).alias("records"),
+        )
     )
+
+
+def file_layouts(layouts_of_blocks: DataFrame) -> DataFrame:
+    """One row per file: its ``layout`` and ``row_count``, what it ``lacks``, and its ``outcome``.
+
+    ``uneven`` marks files with a block that does not show all their columns.
+    """
     no_product, no_customer = ~_has(*ALIASES["product"]), ~_has(*ALIASES["customer_name"])
     outcome = (
         F.when(F.isnull("format"), "unsupported")
@@ -130,12 +164,11 @@ def file_layouts(blocks: DataFrame, ignore_case: bool = True) -> DataFrame:
     )
     lacks = F.concat_ws(",", F.when(no_product, "product"), F.when(no_customer, "customer"))
     return (
-        blocks.withColumn("shown", _layout(names))
-        .groupBy("file_id", "format")
+        layouts_of_blocks.groupBy("file_id", "format")
         .agg(
             F.bit_or("shown").alias("layout"),
             (F.bit_or("shown") != F.bit_and("shown")).alias("uneven"),
-            F.sum(F.array_size("lines")).alias("row_count"),
+            F.sum("row_count").alias("row_count"),
         )
         .withColumns({"lacks": F.when(F.isnotnull("format"), lacks), "outcome": outcome})
     )
@@ -148,7 +181,7 @@ def preflight(blocks: DataFrame) -> DataFrame:
         return F.coalesce(*(F.when(_has(alias), alias) for alias in ALIASES[field]))
 
     readable = F.isnotnull("format")
-    return file_layouts(blocks).select(
+    return file_layouts(block_layouts(blocks)).select(
         "file_id",
         "format",
         "row_count",
@@ -182,21 +215,13 @@ def clean_csv(blocks: DataFrame) -> DataFrame:
     return _cleaned(_csv_lines(blocks, KNOWN_COLUMNS))
 
 
-def clean_json(blocks: DataFrame, layouts: DataFrame, ignore_case: bool = True) -> DataFrame:
-    """The same for JSON Lines files, whose columns are the names found on any of their lines.
+def clean_json(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The same for the result of :func:`parse_json`; a file's columns are those of all its lines.
 
     Most blocks show their file's whole layout. Only the ``uneven`` files among ``layouts``, the
     result of :func:`file_layouts`, have to be looked up.
     """
     uneven = layouts.where("uneven").select("file_id", "layout")
-    parsed = (
-        join_lookup(blocks.where("format = 'json'"), uneven, ["file_id"])
-        .withColumn(
-            "records",
-            computed_once(F.transform("lines", lambda line: _json_record(line, ignore_case))),
-        )
-        .withColumn("names", F.flatten(F.array_compact("records.names")))
-        .withColumn("layout", computed_once(F.coalesce("layout", _layout(F.col("names")))))
-    )
-    records = parsed.select("file_id", "format", "layout", F.inline("records"))
-    return _cleaned(_with_json_values(records, KNOWN_COLUMNS))
+    layout = F.coalesce("layout", "shown").alias("layout")
+    blocks = join_large_lookup(parsed, uneven, ["file_id"])
+    return _cleaned(blocks.select("file_id", "format", layout, F.inline("records")))

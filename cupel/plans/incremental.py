@@ -1,12 +1,13 @@
 """Stored tables that follow the uploads batch by batch instead of being rebuilt.
 
 The caller names each batch. A batch that is handed in again under the same name, as after a
-stop, changes nothing; see :mod:`cupel.sinks.merge`.
+stop, changes nothing, and no batch reads the rows of earlier ones; see :mod:`cupel.sinks.merge`.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,62 +17,54 @@ from cupel.functions.times import run_stamp, stamp_text, timestamp_literal
 from cupel.operators import editions, summary
 from cupel.operators.clean import clean_raw_orders, null_empty_fields
 from cupel.operators.repeats import newest_per_key
-from cupel.operators.skew import join_lookup
-from cupel.sinks.merge import MergedTable, ShardedTable, WeeklyTable
+from cupel.operators.skew import join_large_lookup
+from cupel.sinks.merge import FoldedTable, MergedTable
 from cupel.sinks.tables import append_batch
-from cupel.storage import materialize
 
 
 class RunningGold:
-    """Gold together with the sums behind its averages, so that new silver can be added to it."""
+    """Gold as the sums behind its measures, so that new silver can be added to it."""
 
-    SCHEMA = f"{schemas.EXACT_GOLD}, priced_rows bigint, change string"
+    # Flags and a time stand in for their text, which would force the aggregation to sort.
+    MARKS = ("was_there", "was_added", "updated_at")
+    SCHEMA = (
+        "customer_name string, total_orders bigint, priced_rows bigint, spent_cents decimal(38,0), "
+        "spent_excess double, was_there boolean, was_added boolean, updated_at timestamp_ntz"
+    )
 
-    def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
-        self._table = ShardedTable(spark, path, self.SCHEMA, ["customer_name"], shards)
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = FoldedTable(spark, path, self.SCHEMA, self._add_up)
 
     def read(self) -> DataFrame:
         """Gold, with each customer's ``change`` since the start: inserted, updated or unchanged."""
-        return self._table.read().select(*schemas.GOLD_COLUMNS, "change")
+        change = (
+            F.when(~F.col("was_there"), "inserted")
+            .when(F.col("was_added"), "updated")
+            .otherwise("unchanged")
+        )
+        gold = summary.with_money(self._table.read())
+        gold = gold.withColumn("last_updated", stamp_text(F.col("updated_at")))
+        return gold.select(*schemas.GOLD_COLUMNS, change.alias("change"))
 
     def start(self, silver: DataFrame, run_time: datetime | None = None) -> bool:
         """Store the gold of the silver that exists so far. It is never read again."""
-        return self._fold("start", silver, "unchanged", run_time)
+        return self._table.add("start", self._tallies(silver, False, run_time))
 
     def add(self, batch_id: int, silver: DataFrame, run_time: datetime | None = None) -> bool:
         """Add new silver rows, inserting and updating their customers."""
-        return self._fold(batch_id, silver, "inserted", run_time)
+        return self._table.add(batch_id, self._tallies(silver, True, run_time))
 
-    def _fold(
-        self, batch_id: object, silver: DataFrame, change: str, run_time: datetime | None
-    ) -> bool:
-        rows = summary.row_tallies(silver).withColumns(
-            {"change": F.lit(change), "last_updated": F.lit(run_stamp(run_time))}
-        )
-        return self._table.merge(batch_id, lambda stored: self._add_up(stored, rows), rows)
-
-    @staticmethod
-    def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        # Flags and times are aggregated in place of their text, which would force a sort.
-        comparable = {
-            "was_there": F.col("change") != "inserted",
-            "was_added": F.col("change") != "unchanged",
-            "updated_at": F.col("last_updated").cast("timestamp_ntz"),
-        }
-        customers = (
-            stored.withColumns(comparable)
-            .unionByName(new.withColumns(comparable), allowMissingColumns=True)
-            .groupBy("customer_name")
-            .agg(*summary.added_tallies(), *(F.max(name).alias(name) for name in comparable))
-        )
-        change = (
-            F.when(~F.col("was_there"), "inserted")
-            .when(F.col("was_added"), "updated")
-            .otherwise("unchanged")
-        )
-        return summary.with_money(customers).withColumns(
-            {"change": change, "last_updated": stamp_text(F.col("updated_at"))}
-        )
+    def compact(self) -> None:
+        """Store one row per customer in place of one per batch, which makes reading cheaper."""
+        self._table.compact()
+
+    def _tallies(self, silver: DataFrame, added: bool, run_time: datetime | None) -> DataFrame:
+        marks = F.lit(not added), F.lit(added), F.lit(run_stamp(run_time)).cast("timestamp_ntz")
+        return summary.row_tallies(silver).withColumns(dict(zip(self.MARKS, marks)))
+
+    def _add_up(self, tallies: DataFrame) -> DataFrame:
+        marks = (F.max(name).alias(name) for name in self.MARKS)
+        return tallies.groupBy("customer_name").agg(*summary.added_tallies(), *marks)
 
 
 class CurrentOrders:
@@ -84,73 +77,69 @@ class CurrentOrders:
     )
 
     def __init__(self, spark: SparkSession, path: str, side_path: str):
-        self._table = WeeklyTable(spark, path, self.SCHEMA, "uploaded_at")
+        newest = partial(newest_per_key, keys=["id"], order=schemas.UPLOAD_ORDER)
+        self._table = FoldedTable(spark, path, self.SCHEMA, newest)
         self._side_path = side_path
 
     def read(self) -> DataFrame:
         return self._table.read().drop("line_no")
 
     def upsert(self, batch_id: int, raw_orders: DataFrame) -> bool:
-        """Merge uploads. Upload time decides, so a late upload never overwrites a newer row.
-
-        A scan of the stored ids finds the batch's known orders. Only their weeks are rewritten,
-        and the other rows of those weeks are copied without being compared.
-        """
-        if self._table.has_merged(batch_id):
+        """Merge uploads. Upload time decides, so a late upload never overwrites a newer row."""
+        if batch_id in self._table.applied:
             return False
         cleaned = clean_raw_orders(raw_orders)
         append_batch(cleaned.where(F.isnull("id")), self._side_path, batch_id)
+        return self._table.add(batch_id, cleaned.dropna(subset=["id"]).drop("object_key"))
 
-        orders = cleaned.dropna(subset=["id"]).drop("object_key")
-        dates = self._table.read().select("id", "uploaded_at")
-        known = materialize(dates.join(orders.select("id").distinct(), "id", "left_semi"))
-
-        def with_orders(stored: DataFrame) -> DataFrame:
-            contested = stored.join(known, "id", "left_semi").unionByName(orders)
-            newest = newest_per_key(contested, ["id"], schemas.UPLOAD_ORDER)
-            return stored.join(known, "id", "left_anti").unionByName(newest)
-
-        touching = known.unionByName(orders.select(*known.columns))
-        return self._table.merge(batch_id, with_orders, touching)
+    def compact(self) -> None:
+        """Drop the superseded rows from the files."""
+        self._table.compact()
 
 
 class SyncedUploads:
-    """The order lines of the newest version of each file that the bucket still holds."""
+    """The order lines of the newest version of each file that the bucket still holds.
+
+    A manifest has one row for each such upload, so it is never larger than the bucket's listing.
+    A line counts as long as its upload is in the manifest.
+    """
 
-    # An upload that is delivered a second time loses to its stored self.
-    VERSION = ("uploaded_at", "file_id", "stored")
+    UPLOAD = ("object_key", "uploaded_at", "file_id", "loaded_by")
+    MANIFEST = "object_key string, uploaded_at timestamp_ntz, file_id bigint, loaded_by bigint"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = WeeklyTable(spark, path, schemas.RAW_ORDERS, "uploaded_at")
+        whole = F.lit("current")
+        self._manifest = MergedTable(spark, f"{path}/manifest", self.MANIFEST, "uploads", whole)
+        schema = f"{schemas.RAW_ORDERS}, loaded_by bigint"
+        self._lines = FoldedTable(spark, f"{path}/lines", schema, self._in_manifest)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._lines.read().drop("loaded_by")
 
     def sync(self, batch_id: int, raw_orders: DataFrame, listing: DataFrame) -> bool:
-        """Load whole uploads; drop the rows of replaced files and of keys not in ``listing``.
-
-        Versions are compared file by file, so the lines themselves are only filtered.
-        """
-        if self._table.has_merged(batch_id):
+        """Load whole uploads; drop the rows of replaced files and of keys not in ``listing``."""
+        if batch_id in self._lines.applied:
             return False
-        incoming = null_empty_fields(raw_orders).withColumn("stored", F.lit(False))
-
-        def with_incoming(stored: DataFrame) -> DataFrame:
-            return stored.withColumn("stored", F.lit(True)).unionByName(incoming)
+        loaded_by = F.lit(batch_id).cast("bigint")
+        incoming = null_empty_fields(raw_orders).withColumn("loaded_by", loaded_by)
 
-        upload = ["object_key", *self.VERSION]
-        uploads = materialize(with_incoming(self.read()).select(*upload).distinct())
-        current = materialize(
-            newest_per_key(uploads, ["object_key"], self.VERSION).join(
-                listing, "object_key", "left_semi"
+        def with_incoming(manifest: DataFrame) -> DataFrame:
+            # An upload that is delivered a second time loses to its stored self.
+            uploads = manifest.withColumn("stored", F.lit(True)).unionByName(
+                incoming.select(*self.UPLOAD).distinct().withColumn("stored", F.lit(False))
             )
-        )
-        outdated = uploads.where("stored").join(current, upload, "left_anti")
-        return self._table.merge(
-            batch_id,
-            lambda stored: join_lookup(with_incoming(stored), current, upload, "left_semi"),
-            touching=outdated.unionByName(current.where("not stored")),
-        )
+            newest = newest_per_key(uploads, ["object_key"], ["uploaded_at", "file_id", "stored"])
+            return newest.join(listing, "object_key", "left_semi")
+
+        self._manifest.merge(batch_id, with_incoming, ["current"])
+        return self._lines.add(batch_id, incoming)
+
+    def compact(self) -> None:
+        """Drop the lines of replaced and deleted uploads from the files."""
+        self._lines.compact()
+
+    def _in_manifest(self, lines: DataFrame) -> DataFrame:
+        return join_large_lookup(lines, self._manifest.read(), self.UPLOAD, "left_semi")
 
 
 class CatalogHistory:
@@ -181,13 +170,11 @@ class CatalogHistory:
         return merged
 
     def _merge(self, catalog_editions: DataFrame, time: datetime) -> None:
-        now = timestamp_literal(time)
-        edition = catalog_editions.where(F.col("published_at") == now)
-        ends = F.explode(F.array(F.lit(None), now)).alias("valid_to")
+        edition = catalog_editions.where(F.col("published_at") == timestamp_literal(time))
         self._table.merge(
             time,
             lambda history: editions.advance_history(history, edition, time),
-            touching=edition.sparkSession.range(0, 1, numPartitions=1).select(ends),
+            ["never", time.date().isoformat()],
         )
 
     def _require_next(self, time: datetime) -> None:

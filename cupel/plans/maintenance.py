@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from cupel import storage
 from cupel.errors import ForeignTableError
+from cupel.functions import status_folders
 from cupel.functions.money import Money
 from cupel.functions.times import run_stamp
 from cupel.operators import editions
+from cupel.operators.enrich import UNKNOWN_SUPPLIER
+from cupel.operators.skew import join_large_lookup
 from cupel.operators.summary import summarize, to_gold
 from cupel.sinks import layout
 from cupel.sinks.merge import PartitionedTable
 from cupel.sinks.tables import BATCH, overwrite_parquet, overwrite_table
 from cupel.sizing import estimated_bytes
-from cupel.sources.tables import read_silver
+from cupel.sources.tables import read_filed_silver, read_silver
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +51,8 @@ def rebuild_gold(
 
 def summarize_status(spark: SparkSession, silver_path: str, status: str = "COMPLETED") -> DataFrame:
     """The customer summary of one status, scanning only that status's folder."""
-    return summarize(read_silver(spark, silver_path).where(F.col("status") == status))
+    in_folder = F.col("status") == status_folders.folder_of(F.lit(status))
+    return summarize(read_filed_silver(spark, silver_path).where(in_folder))
 
 
 def convert_silver(
@@ -68,23 +72,26 @@ def compact_silver(
 
     Returns the rows, revenue and file counts per status, as found in the copy.
     """
-    silver = _source(spark, silver_path, target_path)
+    storage.require_apart(spark, [target_path], [silver_path])
+    silver = read_filed_silver(spark, silver_path)
     before = layout.partition_sizes(spark, silver_path, "status")
     arranged = layout.compacted(silver, before, "status", target_bytes)
     stored = overwrite_parquet(arranged, target_path, "status")
     after = layout.partition_sizes(spark, target_path, "status")
 
     price = Money.of("total_price").columns("line")
-    figures = stored.select("status", F.lit(1).alias("rows"), *price)
+    figures = stored.select("status", status_folders.FULL_STATUS, F.lit(1).alias("rows"), *price)
     for name, sizes in (("before", before), ("after", after)):
         files = sizes.select("status", F.col("files").alias(name))
         figures = figures.unionByName(files, allowMissingColumns=True)
-    return figures.groupBy("status").agg(
+    by_folder = figures.groupBy("status").agg(
+        F.max(status_folders.FULL_STATUS).alias(status_folders.FULL_STATUS),
         F.count("rows").alias("row_count"),
         Money.named("line").sum().amount().alias("revenue"),
         F.sum("before").alias("files_before"),
         F.sum("after").alias("files_after"),
     )
+    return status_folders.restored(by_folder)
 
 
 def cluster_silver(
@@ -112,23 +119,30 @@ def z_order_silver(
     return layout.file_ranges(stored, **{column: column for column in columns})
 
 
+def settled_silver(spark: SparkSession, silver_path: str) -> tuple[PartitionedTable, DataFrame]:
+    """Silver for a change in place, and its rows as stored once any earlier change is complete."""
+    if storage.any_match(spark, f"{silver_path}/status=*/{BATCH}=*"):
+        raise ForeignTableError(f"{silver_path} belongs to a stream; change a compacted copy")
+    table = PartitionedTable(spark, silver_path, "status")
+    table.complete_staged()
+    return table, read_filed_silver(spark, silver_path)
+
+
 def reenrich_silver(spark: SparkSession, silver_path: str, catalog_editions: DataFrame) -> int:
     """Give rows of unknown supplier their entry in the newest edition; return how many changed.
 
-    Only status folders that hold such a row are rewritten.
+    Only those rows are joined, and only once. Only status folders with a repair are rewritten.
     """
-    if storage.any_match(spark, f"{silver_path}/status=*/{BATCH}=*"):
-        raise ForeignTableError(f"{silver_path} belongs to a stream; repair a compacted copy")
-    schema = read_silver(spark, silver_path).schema.toDDL()
-    table = PartitionedTable(spark, silver_path, schema, "status")
-    table.complete_staged()
-    repairs = storage.materialize(editions.supplier_repairs(catalog_editions))
-    revised = editions.apply_repairs(table.read(), repairs)
-
-    folder = F.coalesce("status", F.lit(""))
-    repaired, folders = revised.where("repaired").agg(F.count("*"), F.collect_set(folder)).first()
-    if repaired:
-        rows = revised.where(folder.isin(folders)).drop("repaired")
-        table.replace(f"reenrich-{uuid.uuid4().hex}", rows)
+    table, silver = settled_silver(spark, silver_path)
+    is_unknown = F.col("supplier").eqNullSafe(UNKNOWN_SUPPLIER)
+    with storage.Scratch(spark) as scratch:
+        repairs = scratch.store(editions.supplier_repairs(catalog_editions))
+        revised = scratch.store(editions.apply_repairs(silver.where(is_unknown), repairs))
+        folder = F.coalesce("status", F.lit("")).alias("_folder")
+        touched = scratch.store(revised.where("repaired").groupBy(folder).count())
+        if repaired := touched.agg(F.sum("count")).first()[0] or 0:
+            rows = silver.where(~is_unknown).unionByName(revised.drop("repaired"))
+            rows = join_large_lookup(rows.select("*", folder), touched, ["_folder"], "left_semi")
+            table.replace(f"reenrich-{uuid.uuid4().hex}", rows.drop("_folder"))
     log.info("repaired %d silver rows", repaired)
     return repaired

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -11,24 +11,28 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cupel import storage
-from cupel.errors import MissingColumnError
 from cupel.functions.object_keys import is_raw_file
 from cupel.functions.times import run_stamp
-from cupel.operators import events, feeds
-from cupel.operators.clean import clean_feed, clean_raw_orders, union_orders
+from cupel.operators import events
+from cupel.operators.clean import clean_raw_orders
 from cupel.operators.enrich import to_silver
 from cupel.operators.skew import join_lookup
 from cupel.operators.summary import to_exact_gold
+from cupel.plans.intake import Intake
 from cupel.plans.validation import store_object_verdicts
 from cupel.sinks.tables import counted, overwrite_parquet, overwrite_silver
-from cupel.sources import buckets, feed_blocks, raw_files
+from cupel.sources import buckets, feed_blocks, parquet_feeds, raw_files
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run did. A skipped run found no orders and left silver and gold as they were."""
+    """What a run did. A skipped run found no orders and left silver and gold as they were.
+
+    ``refused_feeds`` counts the files that were left out although they are neither hidden nor
+    empty. The stored report on the files tells why.
+    """
 
     skipped: bool
     raw_rows: int = 0
@@ -53,7 +57,8 @@ def write_layers(
     """Replace silver and then gold from cleaned orders, in a single pass over them.
 
     Gold is summed from the three columns it needs of the silver just written, so the two always
-    agree. They are not replaced atomically together; running again repairs both.
+    agree. Orders that cannot be read leave both as they were. They are not replaced atomically
+    together; running again repairs both.
     """
     storage.require_apart(orders.sparkSession, [silver_path, gold_path])
     stamp = run_stamp(run_time)
@@ -80,23 +85,48 @@ def refresh(
     run_time: datetime | None = None,
     multi_line: bool = False,
     even_files: bool = False,
+    every_file: bool = False,
+    report_path: str | None = None,
 ) -> RunReport:
     """Rebuild silver and gold from a file, or from a root's raw folder or own CSV files.
 
-    No input, or input without rows, skips the run. A missing named file or catalog fails it, and
-    so do CSV files whose headers disagree; the mixed refresh is for those. ``multi_line`` admits
-    line breaks within quoted fields, and ``even_files`` spends a shuffle on fewer silver files.
+    No input, or input without rows, skips the run. JSON Lines and Parquet files are read by their
+    own columns. A missing named file or catalog fails the run, and so do a damaged file and CSV
+    files whose headers disagree; the mixed refresh is for those. A failed run changes no table.
+    The files of the raw folder that are left out are stored, with the reason, at ``report_path``
+    or else in the scratch space.
+
+    ``every_file`` also reads compressed and otherwise named files of the raw folder as CSV.
+    ``multi_line`` admits line breaks within quoted fields, and ``even_files`` spends a shuffle on
+    fewer silver files.
     """
+    folder = raw_files.raw_folder(input_path)
+    report_path = report_path or storage.scratch_dir(spark, "files")
     # Outputs may lie under the root, beside its raw folder, but may not hold the root.
-    inputs = [raw_files.raw_folder(input_path), catalog_path]
-    storage.require_apart(spark, [silver_path, gold_path], inputs)
-    found = raw_files.read_input(spark, input_path, multi_line)
-    cleaned = [clean_feed(feed) for feed in found if not feed.isEmpty()]
-    if not cleaned:
-        return _skip(f"no orders at {input_path}")
-    catalog = raw_files.read_catalog(spark, catalog_path, multi_line)
-    orders = union_orders(cleaned)
-    return write_layers(orders, catalog, silver_path, gold_path, run_time, even_files=even_files)
+    storage.require_apart(spark, [report_path, silver_path, gold_path], [folder, catalog_path])
+    found = raw_files.locate_input(spark, input_path, every_file)
+    is_named = raw_files.named_format(input_path) is not None
+
+    with storage.Scratch(spark) as scratch:
+        intake = Intake(scratch)
+        for name, arguments in found.items():
+            if name == "json":
+                intake.add_json(feed_blocks.json_file_blocks(spark, **arguments))
+            elif name == "parquet" and not is_named:
+                intake.add_parquet(parquet_feeds.read_by_layout(spark, **arguments))
+            else:
+                arguments |= {"file_format": name, "multi_line": multi_line}
+                intake.add_table(raw_files.read_files(spark, **arguments), name)
+        if not is_named and storage.exists(spark, folder):
+            intake.note(raw_files.left_out(spark, folder, every_file=every_file))
+
+        orders, refused = intake.finish(report_path)
+        if orders is None:
+            report = _skip(f"no orders at {input_path}")
+        else:
+            catalog = raw_files.read_catalog(spark, catalog_path, multi_line)
+            report = write_layers(orders, catalog, silver_path, gold_path, run_time, (), even_files)
+        return replace(report, refused_feeds=refused)
 
 
 def refresh_raw_orders(
@@ -129,70 +159,41 @@ def refresh_validated(
     return refresh_raw_orders(orders, catalog, silver_path, gold_path, run_time)
 
 
-def check_feeds(
-    blocks: DataFrame, report_path: str, ignore_case: bool = True
-) -> tuple[DataFrame, dict[str, int]]:
-    """Store each file's outcome, and what a refused one lacks.
-
-    Returns the stored report and the number of files that are ready as ``csv``, ready as
-    ``json``, and ``refused``.
-    """
-    outcome = F.col("outcome")
-    files = Observation()
-    layouts = feeds.file_layouts(blocks, ignore_case).observe(
-        files,
-        *(
-            F.count_if((outcome == "ready") & (F.col("format") == name)).alias(name)
-            for name in feed_blocks.TEXT_FORMATS
-        ),
-        F.count_if(~outcome.isin("ready", "empty")).alias("refused"),
-    )
-    report = overwrite_parquet(layouts, report_path, "uneven")
-    if refused := files.get["refused"]:
-        log.warning("%d files were refused; %s tells why", refused, report_path)
-    return report, files.get
-
-
 def refresh_feeds(
     blocks: DataFrame,
-    parquet_feeds: Mapping[str, DataFrame],
+    parquet_tables: Sequence[DataFrame],
     catalog: DataFrame,
     report_path: str,
     silver_path: str,
     gold_path: str,
     run_time: datetime | None = None,
     ignore_case: bool = True,
+    formats: Sequence[str] = feed_blocks.TEXT_FORMATS,
+    left_out: DataFrame | None = None,
 ) -> RunReport:
     """Rebuild silver and gold from feeds that each have their own format and columns.
 
-    ``blocks`` come from :mod:`cupel.sources.feed_blocks`. Feeds without a product or a customer
-    are reported and left out. Silver has text ids and tells the ``format`` each row came in.
+    ``blocks`` come from :mod:`cupel.sources.feed_blocks`, and those of ``formats`` are read. Feeds
+    without a product or a customer are reported, together with the files already ``left_out``.
+    Silver has text ids and tells the ``format`` each row came in.
     """
-    layouts, files = check_feeds(blocks, report_path, ignore_case)
-    cleaned, refused = [], files["refused"]
-    if files["csv"]:
-        cleaned.append(feeds.clean_csv(blocks).drop("file_id"))
-    if files["json"]:
-        cleaned.append(feeds.clean_json(blocks, layouts, ignore_case).drop("file_id"))
-    for name, feed in parquet_feeds.items():
-        if feed.isEmpty():
-            continue
-        try:
-            orders = clean_feed(feed)
-        except MissingColumnError as error:
-            log.warning("%s was refused: %s", name, error)
-            refused += 1
+    with storage.Scratch(blocks.sparkSession) as scratch:
+        intake = Intake(scratch)
+        if "csv" in formats:
+            intake.add_csv(blocks)
+        if "json" in formats:
+            intake.add_json(blocks, ignore_case)
+        intake.add_parquet(parquet_tables)
+        if left_out is not None:
+            intake.note(left_out)
+
+        orders, refused = intake.finish(report_path)
+        if orders is None:
+            report = _skip("no feed has usable orders")
         else:
-            as_text = {"id": F.col("id").cast("string"), "format": F.lit("parquet")}
-            cleaned.append(orders.withColumns(as_text))
-
-    if cleaned:
-        report = write_layers(
-            union_orders(cleaned), catalog, silver_path, gold_path, run_time, ("format",)
-        )
-    else:
-        report = _skip("no feed has usable orders")
-    return replace(report, refused_feeds=refused)
+            orders = orders.withColumn("id", F.col("id").cast("string"))
+            report = write_layers(orders, catalog, silver_path, gold_path, run_time, ("format",))
+        return replace(report, refused_feeds=refused)
 
 
 def refresh_mixed(
@@ -204,21 +205,24 @@ def refresh_mixed(
     catalog_path: str,
     run_time: datetime | None = None,
 ) -> RunReport:
-    """Rebuild silver and gold from a folder whose files differ in format and columns.
+    """Rebuild silver and gold from files, at any depth, that differ in format and columns.
 
-    Each CSV or JSON Lines file is a feed of its own, and the Parquet files together are one.
+    Each file is read by its own columns, and the report tells what became of every one.
     """
     storage.require_apart(spark, [report_path, silver_path, gold_path], [folder, catalog_path])
-    typed = raw_files.read_parquet_below(spark, folder)
-    return refresh_feeds(
-        feed_blocks.folder_blocks(spark, folder),
-        {} if typed is None else {f"the Parquet feed of {folder}": typed},
-        raw_files.read_catalog(spark, catalog_path),
-        report_path,
-        silver_path,
-        gold_path,
-        run_time,
-    )
+    if not storage.exists(spark, folder):
+        return _skip(f"{folder} does not exist")
+    with storage.Scratch(spark) as scratch:
+        return refresh_feeds(
+            feed_blocks.folder_blocks(spark, folder, scratch.store),
+            parquet_feeds.read_by_layout(spark, folder, **raw_files.anywhere_below("parquet")),
+            raw_files.read_catalog(spark, catalog_path),
+            report_path,
+            silver_path,
+            gold_path,
+            run_time,
+            left_out=raw_files.left_out(spark, folder, any_depth=True),
+        )
 
 
 def refresh_bucket(
@@ -241,6 +245,4 @@ def refresh_bucket(
     storage.require_apart(spark, outputs, [folder, catalog_path])
     listing = storage.materialize(buckets.list_objects(spark, root, bucket))
     store_object_verdicts(listing, verdicts_path)
-    if not storage.exists(spark, folder):
-        return _skip(f"{root} has no raw folder")
     return refresh_mixed(spark, folder, report_path, silver_path, gold_path, catalog_path, run_time)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators import feeds, schema_drift
-from cupel.plans.refresh import check_feeds
 from cupel.queries.inputs import feed_blocks
+from cupel.sinks.tables import overwrite_parquet
 from cupel.storage import scratch_dir
 
 
@@ -43,7 +43,7 @@ def feed_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_mixed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV uploads in one cleaned layout. Files that cannot be used are reported."""
     blocks = feed_blocks(spark, data_dir).where("format = 'csv'")
-    check_feeds(blocks, scratch_dir(spark, "files"))
+    overwrite_parquet(feeds.file_layouts(feeds.block_layouts(blocks)), scratch_dir(spark, "files"))
     return feeds.clean_csv(blocks).select(
         "file_id", "id", "customer_name", "product", "amount", "quantity", "total_price", "status"
     )

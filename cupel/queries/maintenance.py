@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.plans import maintenance
+from cupel.plans import erasure, maintenance
 from cupel.queries.workspace import RUN_TIME, Workspace
 from cupel.sources.tables import read_silver, table_path
 from cupel.storage import scratch_dir
@@ -55,3 +55,11 @@ def silver_reenrich(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Workspace(spark, data_dir)
     maintenance.reenrich_silver(spark, run.store_archive(), run.table("catalog_editions"))
     return read_silver(spark, run.silver)
+
+
+def dormant_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored silver after erasing, from it and gold, the names not seen since before July 2023."""
+    run = Workspace(spark, data_dir)
+    raw_orders, silver_path = run.table("raw_orders"), run.store_archive()
+    erasure.erase_dormant_customers(spark, silver_path, run.gold, raw_orders, "2023-07-01", RUN_TIME)
+    return read_silver(spark, silver_path)

@@ -33,3 +33,15 @@ SELECT s.* REPLACE (coalesce(r.category, s.category) AS category,
                     coalesce(r.supplier, s.supplier) AS supplier, nullif(status, '') AS status)
 FROM silver_archive s LEFT JOIN repairs r ON r.product = if(s.supplier = 'Unknown', s.product, NULL)
 """
+
+ARCHIVE_WITHOUT_DORMANT_NAMES = """
+WITH dormant AS (
+    SELECT customer_name AS name FROM silver_archive s
+    WHERE NOT EXISTS (SELECT 1 FROM raw_orders r
+                      WHERE r.customer_name <> '' AND trim(r.customer_name, ' ') = s.customer_name)
+    GROUP BY 1 HAVING max(processed_at) < '2023-07-01')
+SELECT s.* REPLACE (if(trim(id, ' ') = name, NULL, id) AS id,
+                    if(name IS NULL, customer_name, NULL) AS customer_name,
+                    nullif(status, '') AS status)
+FROM silver_archive s LEFT JOIN dormant ON customer_name = name
+"""

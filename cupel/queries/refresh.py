@@ -12,7 +12,7 @@ from cupel.operators.quality import reconcile_layers
 from cupel.plans import refresh as jobs
 from cupel.queries.inputs import feed_blocks
 from cupel.queries.workspace import RUN_TIME, Workspace
-from cupel.sources.tables import read_gold, read_stored, table_path
+from cupel.sources.tables import read_gold, read_silver, read_stored, table_path
 
 
 def _refresh_from_csv(spark: SparkSession, data_dir: str) -> Workspace:
@@ -30,7 +30,17 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the main job has loaded the raw orders from a folder of CSV files."""
-    return read_stored(spark, _refresh_from_csv(spark, data_dir).silver, schemas.silver())
+    return read_silver(spark, _refresh_from_csv(spark, data_dir).silver, schemas.silver())
+
+
+def compressed_folder_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold from every visible file of the raw folder, whatever its format, suffix or compression."""
+    run = Workspace(spark, data_dir)
+    run.export_uploads()
+    catalog_path = run.export_catalog()
+    options = {"multi_line": run.multi_line, "every_file": True, "report_path": run.path("files")}
+    jobs.refresh(spark, run.bucket, run.silver, run.gold, catalog_path, RUN_TIME, **options)
+    return read_gold(spark, run.gold).drop("last_updated")
 
 
 def alias_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,21 +49,22 @@ def alias_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     feed_path = table_path(data_dir, "reseller_orders")
     catalog_path = table_path(data_dir, "product_catalog")
     jobs.refresh(spark, feed_path, run.silver, run.gold, catalog_path, RUN_TIME)
-    return read_stored(spark, run.silver, schemas.silver(id_type="bigint"))
+    return read_silver(spark, run.silver, schemas.silver(id_type="bigint"))
 
 
 def json_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold's measures after loading the JSON Lines uploads, each by the fields that it has."""
     run = Workspace(spark, data_dir)
     jobs.refresh_feeds(
-        feed_blocks(spark, data_dir).where("format = 'json'"),
-        {},
+        feed_blocks(spark, data_dir),
+        [],
         run.table("product_catalog"),
         run.path("files"),
         run.silver,
         run.gold,
         RUN_TIME,
         ignore_case=False,
+        formats=["json"],
     )
     return read_gold(spark, run.gold).drop("last_updated")
 
@@ -63,14 +74,14 @@ def mixed_format_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Workspace(spark, data_dir)
     jobs.refresh_feeds(
         feed_blocks(spark, data_dir),
-        {"reseller_orders": run.table("reseller_orders")},
+        [run.table("reseller_orders")],
         run.table("product_catalog"),
         run.path("files"),
         run.silver,
         run.gold,
         RUN_TIME,
     )
-    silver = read_stored(spark, run.silver, f"{schemas.silver()}, format string")
+    silver = read_silver(spark, run.silver, f"{schemas.silver()}, format string")
     return silver.groupBy("format", "status").agg(
         F.count("*").alias("silver_rows"), revenue().amount().alias("revenue")
     )
@@ -96,6 +107,6 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Workspace(spark, data_dir)
     orders, catalog = run.table("raw_orders"), run.table("product_catalog")
     jobs.refresh_raw_orders(orders, catalog, run.silver, run.gold, RUN_TIME)
-    silver = read_stored(spark, run.silver, schemas.silver())
+    silver = read_silver(spark, run.silver, schemas.silver())
     gold = read_stored(spark, run.gold, schemas.EXACT_GOLD)
     return reconcile_layers(clean_raw_orders(orders), catalog, silver, gold)

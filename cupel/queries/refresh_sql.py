@@ -56,3 +56,15 @@ SELECT (SELECT count(*) FROM cleaned) AS raw_rows,
        silver_total AS gold_total
 FROM silver
 """
+
+GOLD_OF_VISIBLE_RAW_FILES = f"""
+WITH {sql.SILVER}
+SELECT customer_name, {sql.MEASURES}
+FROM silver WHERE regexp_full_match(object_key, 'raw/[^/_.][^/]*') GROUP BY customer_name
+"""
+
+GOLD_OF_CSV_UPLOADS = f"""
+WITH {sql.FEEDS}, {sql.CATALOG}, cleaned AS ({sql.feed_orders("lowered")})
+SELECT customer_name, {sql.MEASURES}
+FROM ({sql.enriched("cleaned")}) WHERE format = 'csv' GROUP BY customer_name
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.plans.incremental import RunningGold
 from cupel.plans.refresh import refresh_raw_orders
 from cupel.queries.inputs import event_stream
 from cupel.queries.workspace import RUN_TIME, Workspace
@@ -11,7 +12,7 @@ from cupel.sources.raw_files import read_catalog, stream_csv_orders
 from cupel.sources.tables import load_stream, read_gold
 from cupel.streaming.admission import AnnouncedOrders, DistinctOrders
 from cupel.streaming.monitors import ArrivalBursts, ObjectInventory, VerdictCounts
-from cupel.streaming.refresh import ingest_orders, refresh_on_events
+from cupel.streaming.refresh import ingest_csv_files, ingest_orders, refresh_on_events
 
 
 def stream_event_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,16 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = stream_csv_orders(spark, orders_path, multi_line=run.multi_line)
     catalog = read_catalog(spark, catalog_path, run.multi_line)
     ingest_orders(feed, catalog, run.silver, run.gold, run.checkpoint, RUN_TIME).awaitTermination()
-    return read_gold(spark, run.gold)
+    return RunningGold(spark, run.gold).read().drop("change")
+
+
+def stream_mixed_layout_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold's measures after CSV uploads of any layout have arrived, each read by its own header."""
+    run = Workspace(spark, data_dir)
+    uploads, catalog = load_stream(spark, data_dir, "feed_files"), run.table("product_catalog")
+    paths = run.path("files"), run.silver, run.gold, run.checkpoint
+    ingest_csv_files(uploads, catalog, *paths, RUN_TIME).awaitTermination()
+    return RunningGold(spark, run.gold).read().drop("last_updated", "change")
 
 
 def stream_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:

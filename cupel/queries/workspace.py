@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel import schemas, storage
+from cupel.functions.object_keys import RAW_PREFIX, is_hidden, key_format
+from cupel.operators.clean import null_empty_fields
 from cupel.sinks.tables import export_csv, overwrite_silver
 from cupel.sources.tables import load
 
@@ -41,15 +43,34 @@ class Workspace:
     def table(self, name: str) -> DataFrame:
         return load(self._spark, self._data_dir, name)
 
-    def export(self, rows: DataFrame, folder: str) -> str:
+    def export(self, rows: DataFrame, folder: str, **options: str) -> str:
         """Rows as CSV files in a folder of the bucket."""
         path = f"{self.bucket}/{folder}"
-        self.multi_line |= export_csv(rows, path)
+        self.multi_line |= export_csv(rows, path, **options)
         return path
 
     def export_orders(self, folder: str = "raw") -> str:
         return self.export(self.table("raw_orders").select(*schemas.ORDER_FIELDS), folder)
 
+    def export_uploads(self) -> None:
+        """The raw folder's orders in the format, and the kind of place, that their keys name."""
+        key = F.col("object_key")
+        suffix = F.coalesce(key_format(key, ("json", "parquet", "gz", "csv")), F.lit("txt"))
+        kind = F.when(is_hidden(key), "hidden").when(key.rlike(r"^[^/]*/[^/]+\z"), suffix)
+        raw = null_empty_fields(self.table("raw_orders")).where(key.startswith(RAW_PREFIX))
+        uploads = raw.withColumn("kind", kind.otherwise("nested"))
+
+        def orders(name: str) -> DataFrame:
+            return uploads.where(F.col("kind") == name).select(*schemas.ORDER_FIELDS)
+
+        self.export(orders("csv"), "raw")
+        self.export(orders("gz"), "raw", compression="gzip")
+        self.export(orders("txt"), "raw", extension="txt")
+        self.export(orders("hidden"), "raw/_hidden")
+        self.export(orders("nested"), "raw/nested")
+        orders("json").write.json(f"{self.bucket}/raw", mode="append", ignoreNullFields=False)
+        orders("parquet").write.parquet(f"{self.bucket}/raw", mode="append")
+
     def export_catalog(self) -> str:
         return self.export(self.table("product_catalog"), "catalog")
 

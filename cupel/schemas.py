@@ -19,6 +19,7 @@ BUCKET_LISTING = (
     "file_id bigint, bucket string, object_key string, size_bytes bigint, "
     "uploaded_at timestamp_ntz"
 )
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 FILE_EVENTS = "event_id bigint, event_time timestamp_ntz, sent_at timestamp_ntz, payload string"
 
 SILVER_COLUMNS = (

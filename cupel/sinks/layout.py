@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from cupel.operators.search import with_bounds_reached
 from cupel.operators.skew import join_lookup
+from cupel.schemas import BINARY_FILES
 from cupel.sources.tables import no_rows
 from cupel.storage import any_match, materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SAMPLES_PER_CELL = 20
 _MAX_BITS_PER_COLUMN = 12
 
@@ -25,7 +25,7 @@ def partition_sizes(spark: SparkSession, path: str, column: str) -> DataFrame:
     """``files`` and ``bytes`` per folder of a partitioned table, from its listing alone."""
     if not any_match(spark, f"{path}/{column}=*"):
         return no_rows(spark, f"{column} string, files bigint, bytes bigint")
-    files = spark.read.load(path, "binaryFile", f"{_LISTING_SCHEMA}, {column} string")
+    files = spark.read.load(path, "binaryFile", f"{BINARY_FILES}, {column} string")
     return files.groupBy(column).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 

@@ -1,9 +1,9 @@
-"""Updates to stored Parquet tables that rewrite only the partitions they touch.
+"""Changes to stored Parquet tables that take effect exactly once, wherever a job stops.
 
-The tables stay plain partitioned Parquet. Since replacing a partition folder is not atomic, the
-new rows are first staged under ``_changes``, which readers ignore. A job that stops midway is
-completed from there by the next change, and a change that went through is not applied again.
-One job at a time may write to a table.
+Replacing files is not atomic, so new rows that stand in for old ones are staged first. A job that
+stops midway is completed from there by the next change, and the staged copy is emptied once it has
+served. Only Spark's own overwrite ever removes a table's files. One job at a time may write to a
+table.
 """
 
 from __future__ import annotations
@@ -19,177 +19,198 @@ from pyspark.sql.types import StructType
 
 from cupel import storage
 from cupel.errors import ForeignTableError
-from cupel.sinks.tables import overwrite_parquet, overwrite_partitions
-from cupel.sizing import shuffle_partitions
+from cupel.sinks.tables import BATCH, overwrite_parquet, overwrite_partitions
 from cupel.sources.tables import no_rows, read_stored
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-class PartitionedTable:
-    """A Parquet table whose partition folders are replaced by named changes, each exactly once."""
+def _require_own(spark: SparkSession, path: str, prefix: str) -> None:
+    found = storage.matches(spark, f"{path}/[!_.]*")
+    if any(not posixpath.basename(entry).startswith(prefix) for entry in found):
+        raise ForeignTableError(f"{path} holds another table; choose an empty folder")
+
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
+class Receipts:
+    """The names of the changes that have gone through."""
+
+    def __init__(self, spark: SparkSession, table_path: str):
         self._spark = spark
-        self._path = path
-        self._schema = schema
-        self._column = column
-        self._staged_rows = f"{path}/_changes/staged"
-        self._staged_note = f"{path}/_changes/staged.json"
-        self._receipts = f"{path}/_changes/applied"
+        self._folder = f"{table_path}/_changes/applied"
 
-    def read(self) -> DataFrame:
-        return read_stored(self._spark, self._path, self._schema)
+    def __bool__(self) -> bool:
+        return storage.exists(self._spark, self._folder)
+
+    def __contains__(self, change_id: object) -> bool:
+        return storage.exists(self._spark, self._file(change_id))
+
+    def add(self, change_id: object) -> None:
+        storage.write_note(self._spark, self._file(change_id))
+
+    def _file(self, change_id: object) -> str:
+        return f"{self._folder}/{quote(str(change_id), safe='')}"
 
-    def has_changes(self) -> bool:
-        return storage.exists(self._spark, self._receipts)
 
-    def has_applied(self, change_id: str) -> bool:
-        return storage.exists(self._spark, self._receipt(change_id))
+class Staging:
+    """Rows on their way into a table, with a note that is written once they are complete."""
 
-    def mark_applied(self, change_id: str) -> None:
-        storage.write_note(self._spark, self._receipt(change_id))
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self.rows_path = f"{path}/staged"
+        self._note_path = f"{path}/staged.json"
+
+    def put(self, rows: DataFrame, *partition_by: str, **note: object) -> None:
+        overwrite_parquet(rows, self.rows_path, *partition_by)
+        text = json.dumps({"schema": rows.schema.toNullable().toDDL(), **note})
+        storage.write_note(self._spark, self._note_path, text)
+
+    def pending(self) -> tuple[DataFrame, dict] | None:
+        """The staged rows and their note, unless there are none."""
+        if not (text := storage.read_note(self._spark, self._note_path)):
+            return None
+        note = json.loads(text)
+        return read_stored(self._spark, self.rows_path, note["schema"]), note
+
+    def clear(self) -> None:
+        storage.write_note(self._spark, self._note_path)
+        overwrite_parquet(no_rows(self._spark, "nothing int"), self.rows_path)
+
+
+class PartitionedTable:
+    """A Parquet table whose partition folders are replaced by named changes, each exactly once."""
+
+    def __init__(self, spark: SparkSession, path: str, column: str):
+        self._spark = spark
+        self._path = path
+        self._column = column
+        self._staging = Staging(spark, f"{path}/_changes")
+        self.applied = Receipts(spark, path)
 
     def replace(self, change_id: str, rows: DataFrame, covered: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of the partitions that they fall into.
 
         Partitions listed in ``covered`` are emptied if no row falls into them.
         """
-        overwrite_parquet(rows, self._staged_rows, self._column)
-        emptied = [
-            folder
-            for folder in (f"{self._column}={value}" for value in covered)
-            if not storage.exists(self._spark, f"{self._staged_rows}/{folder}")
-            and storage.exists(self._spark, f"{self._path}/{folder}")
-        ]
-        note = json.dumps({"change_id": change_id, "emptied": emptied})
-        storage.write_note(self._spark, self._staged_note, note)
+        self._staging.put(rows, self._column, change_id=change_id, covered=covered)
         self.complete_staged()
 
     def complete_staged(self) -> None:
-        """Publish the staged change, unless that has been done."""
-        note = storage.read_note(self._spark, self._staged_note)
-        change = json.loads(note) if note else None
-        if change is None or self.has_applied(change["change_id"]):
+        """Publish the staged change, if there is one."""
+        if not (pending := self._staging.pending()):
             return
-        staged = read_stored(self._spark, self._staged_rows, self._schema)
+        staged, note = pending
         overwrite_partitions(staged, self._path, self._column)
-        for folder in change["emptied"]:
-            overwrite_parquet(staged.drop(self._column).limit(0), f"{self._path}/{folder}")
-        self.mark_applied(change["change_id"])
-
-    def _receipt(self, change_id: str) -> str:
-        return f"{self._receipts}/{quote(change_id, safe='')}"
+        for folder in (f"{self._column}={value}" for value in note["covered"]):
+            if not storage.exists(self._spark, f"{self._staging.rows_path}/{folder}"):
+                overwrite_parquet(staged.drop(self._column).limit(0), f"{self._path}/{folder}")
+        self.applied.add(note["change_id"])
+        self._staging.clear()
 
 
 class MergedTable:
-    """A table that takes named batches, each exactly once.
+    """A table that takes named batches, each exactly once, by rewriting some of its folders.
 
-    ``partition`` assigns each row to a folder ``<column>=<value>``. A batch reads and rewrites
-    only the folders that it touches, so its cost does not depend on the size of the others.
+    ``partition`` assigns each row to a folder ``<column>=<value>``. This suits batches that are
+    about as large as the folders that they touch; for smaller ones there is :class:`FoldedTable`.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, column: str, partition: Column):
         self._spark = spark
-        self.path = path
+        self._path = path
         self._schema = schema
         self._column = column
         self._partition = partition.cast("string").alias(column)
-        self._table = PartitionedTable(spark, path, f"{schema}, {column} string", column)
+        self._table = PartitionedTable(spark, path, column)
 
-    def read(self) -> DataFrame:
-        """The stored rows. What a first batch left behind when it stopped does not count."""
-        if not self._table.has_changes():
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows, after completing a change that was left midway.
+
+        What a first batch left behind when it stopped does not count.
+        """
+        self._table.complete_staged()
+        if not self._table.applied:
             return no_rows(self._spark, self._schema)
-        return self._table.read().drop(self._column)
+        rows = read_stored(self._spark, self._path, f"{self._schema}, {self._column} string")
+        chosen = rows if folders is None else rows.where(F.col(self._column).isin(folders))
+        return chosen.drop(self._column)
 
     def has_merged(self, batch_id: object) -> bool:
         """Whether the batch is in the table, after completing one that was left midway."""
         self._table.complete_staged()
-        return self._table.has_applied(str(batch_id))
+        return batch_id in self._table.applied
 
-    def merge(self, batch_id: object, combine: Transform, touching: DataFrame) -> bool:
-        """Replace stored rows by ``combine(stored)``; return False for a replayed batch.
+    def merge(self, batch_id: object, combine: Transform, folders: list[str]) -> bool:
+        """Replace the rows of some folders by ``combine(rows)``; return False for a replay.
 
-        ``combine`` sees the partitions that the rows of ``touching`` fall into, and must return
-        no rows for others.
+        ``combine`` must return no rows for other folders.
         """
         if self.has_merged(batch_id):
             return False
-        if self._table.has_changes():
-            (covered,) = touching.select(self._partition).agg(F.collect_set(self._column)).first()
-            stored = self._table.read().where(F.col(self._column).isin(covered)).drop(self._column)
-            self._table.replace(str(batch_id), self._filed(combine(stored)), covered)
-        else:
-            self._create(self._filed(combine(no_rows(self._spark, self._schema))))
-            self._table.mark_applied(str(batch_id))
+        columns = StructType.fromDDL(self._schema).names
+        rows = combine(self.read(folders)).select(*columns, self._partition)
+        if self._table.applied:
+            self._table.replace(str(batch_id), rows, folders)
+        else:  # With no old rows to lose, nothing needs to be staged.
+            _require_own(self._spark, self._path, f"{self._column}=")
+            overwrite_parquet(rows, self._path, self._column)
+            self._table.applied.add(batch_id)
         return True
 
-    def fold(
-        self,
-        batch_id: object,
-        rows: DataFrame,
-        reduce: Transform,
-        touching: DataFrame | None = None,
-    ) -> bool:
-        """Merge a batch by reducing it together with the stored rows of its partitions."""
-        return self.merge(
-            batch_id,
-            lambda stored: reduce(stored.unionByName(rows, allowMissingColumns=True)),
-            rows if touching is None else touching,
-        )
-
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*StructType.fromDDL(self._schema).names, self._partition)
-
-    def _create(self, rows: DataFrame) -> None:
-        """Write the first batch. With no old rows to lose, nothing needs to be staged."""
-        found = storage.matches(self._spark, f"{self.path}/[!_.]*")
-        if any(not posixpath.basename(path).startswith(f"{self._column}=") for path in found):
-            raise ForeignTableError(f"{self.path} holds another table; choose an empty folder")
-        overwrite_parquet(rows, self.path, self._column)
-
-
-class WeeklyTable(MergedTable):
-    """One folder per week of a timestamp, for rows that are mostly corrected while they are new."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, timestamp: str):
-        week = F.trunc(F.col(timestamp).cast("date"), "week")
-        super().__init__(spark, path, schema, "week", week)
-
-
-class ShardedTable(MergedTable):
-    """One folder per hash of the keys, for rows that can change at any time.
-
-    The number of shards is fixed by the first batch and defaults to the cores of the cluster.
-    The hash is the one that Spark shuffles by, so rows that were just grouped by the keys need
-    no second shuffle: each task already holds few shards if their number divides the partitions.
+
+class FoldedTable:
+    """A table to which each named batch appends its reduced rows, and that is folded when read.
+
+    Adding a batch reads nothing stored and writes its own rows once, so its cost does not depend
+    on the table's size or age. ``reduce`` must give the same for rows that were reduced in parts
+    before, as sums and newest-row choices do. :meth:`compact` stores the fold.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        shards: int | None = None,
-    ):
-        self._shards_note = f"{path}/_changes/shards"
-        pinned = storage.read_note(spark, self._shards_note)
-        self._shards = int(pinned or shards or _default_shards(spark))
-        super().__init__(spark, path, schema, "shard", F.pmod(F.hash(*keys), F.lit(self._shards)))
-
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        filed = super()._filed(rows)
-        aligned = shuffle_partitions(self._spark) % self._shards == 0
-        return filed if aligned else filed.hint("rebalance", self._column)
-
-    def _create(self, rows: DataFrame) -> None:
-        super()._create(rows)
-        storage.write_note(self._spark, self._shards_note, str(self._shards))
-
-
-def _default_shards(spark: SparkSession) -> int:
-    """The greatest number, up to the cores, that divides the shuffle partitions."""
-    partitions, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
-    return max(count for count in range(1, cores + 1) if partitions % count == 0)
+    def __init__(self, spark: SparkSession, path: str, schema: str, reduce: Transform):
+        self._spark = spark
+        self.path = path
+        self._schema = schema
+        self._columns = StructType.fromDDL(schema).names
+        self._reduce = reduce
+        self._batches = f"{path}/batches"
+        self._started_note = f"{path}/_changes/started"
+        self._staging = Staging(spark, f"{path}/_changes")
+        self.applied = Receipts(spark, path)
+
+    def read(self) -> DataFrame:
+        """The fold of all complete batches, even while a compaction is unfinished."""
+        if pending := self._staging.pending():
+            return pending[0]
+        rows = read_stored(self._spark, self._batches, f"{self._schema}, {BATCH} string")
+        started = storage.read_note(self._spark, self._started_note)
+        if started and started not in self.applied:
+            rows = rows.where(F.col(BATCH) != started)
+        return self._reduce(rows.drop(BATCH)).select(*self._columns)
+
+    def add(self, batch_id: int | str, rows: DataFrame) -> bool:
+        """Reduce a batch and append it; return False for a replay."""
+        if batch_id in self.applied:
+            return False
+        _require_own(self._spark, self.path, "batches")
+        self._complete_compaction()
+        started = storage.read_note(self._spark, self._started_note)
+        if started and started not in self.applied:
+            overwrite_parquet(no_rows(self._spark, self._schema), self._folder(started))
+        storage.write_note(self._spark, self._started_note, str(batch_id))
+        overwrite_parquet(self._reduce(rows).select(*self._columns), self._folder(batch_id))
+        self.applied.add(batch_id)
+        return True
+
+    def compact(self) -> None:
+        """Replace all batches by their fold, in files that adaptive execution sizes by bytes."""
+        _require_own(self._spark, self.path, "batches")
+        self._complete_compaction()
+        self._staging.put(self.read().hint("rebalance"))
+        self._complete_compaction()
+
+    def _complete_compaction(self) -> None:
+        if pending := self._staging.pending():
+            overwrite_parquet(pending[0].withColumn(BATCH, F.lit("compacted")), self._batches, BATCH)
+            self._staging.clear()
+
+    def _folder(self, batch_id: int | str) -> str:
+        return f"{self._batches}/{BATCH}={quote(str(batch_id), safe='')}"

@@ -1,4 +1,4 @@
-"""Whole-table writes. Overwriting Parquet is not atomic: after a failure, run the job again."""
+"""Whole-table writes. Replacing Parquet files is not atomic: after a stop, run the job again."""
 
 from __future__ import annotations
 
@@ -10,10 +10,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cupel import storage
 from cupel.errors import UnavailableFormatError
+from cupel.functions import status_folders
 from cupel.functions.csv_text import STANDARD_QUOTING
 
 BATCH = "batch"
+# A CSV file with line breaks in its fields cannot be split, so no exported one gets larger.
+_RECORDS_PER_CSV_FILE = 1_000_000
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
@@ -35,14 +39,37 @@ def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None
     writer.parquet(path, mode="overwrite", compression="snappy")
 
 
+def replace_when_complete(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Replace a partitioned table, but only once all its new rows are written, and reopen it.
+
+    A plain overwrite clears the folder first, and so loses the table to any failure of the job.
+    Here Spark writes aside and then swaps the folders. Only if folders of the old table are left
+    over are the new rows copied once more, to overwrite the whole table without risk.
+    """
+    spark = rows.sparkSession
+    before = storage.first_entries(spark, path)
+    if not before:
+        return overwrite_parquet(rows, path, column)
+    overwrite_partitions(rows, path, column)
+    after = storage.first_entries(spark, path)
+    fresh = [storage.literal_pattern(folder) for folder, _ in after.items() - before.items()]
+    reader = spark.read.schema(rows.schema).option("basePath", path)
+    written = (reader.parquet(*fresh) if fresh else rows.limit(0)).select(*rows.columns)
+    if len(fresh) == len(after):
+        return written
+    with storage.Scratch(spark) as scratch:
+        return overwrite_parquet(scratch.store(written), path, column)
+
+
 def overwrite_silver(silver: DataFrame, path: str, even_files: bool = False) -> DataFrame:
-    """Replace silver, one folder per status, and reopen it.
+    """Replace silver, one folder per status, and reopen it. If the rows fail, the old ones stay.
 
     Each task writes its own rows, so nothing is shuffled and a dominant status is no bottleneck.
     ``even_files`` spends a shuffle on sparing the rare statuses one small file per task.
     """
-    rows = silver.hint("rebalance", "status") if even_files else silver
-    return overwrite_parquet(rows, path, "status")
+    rows = status_folders.filed(silver)
+    rows = rows.hint("rebalance", "status") if even_files else rows
+    return status_folders.restored(replace_when_complete(rows, path, "status"))
 
 
 def overwrite_table(rows: DataFrame, path: str, table_format: str = "parquet") -> DataFrame:
@@ -63,8 +90,8 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     return overwrite_parquet(rows, f"{path}/{BATCH}={batch_id}")
 
 
-def export_csv(rows: DataFrame, path: str) -> bool:
-    """Write rows to a new folder of headed CSV files, padding intact.
+def export_csv(rows: DataFrame, path: str, **options: str) -> bool:
+    """Add rows to a folder as headed CSV files, padding intact; ``options`` go to the writer.
 
     Returns whether a value holds a line break, in which case readers need ``multi_line``.
     """
@@ -76,7 +103,8 @@ def export_csv(rows: DataFrame, path: str) -> bool:
         .observe(observation, F.count_if("_breaks").alias("breaks"))
         .drop("_breaks")
     )
-    observed.write.options(**STANDARD_QUOTING).csv(
+    options |= {**STANDARD_QUOTING, "maxRecordsPerFile": _RECORDS_PER_CSV_FILE}
+    observed.write.mode("append").options(**options).csv(
         path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     return observation.get["breaks"] > 0

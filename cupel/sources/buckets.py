@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,19 +13,38 @@ from cupel.functions.text import has_content
 from cupel.functions.times import in_utc
 
 
-def list_objects(spark: SparkSession, root: str, bucket: str) -> DataFrame:
+def _hidden_files(spark: SparkSession, root: str) -> set[tuple[str, int, int]]:
+    """The files that Spark skips for their name or that of a folder, level by level."""
+    level, found = storage.literal_pattern(root), set()
+    while storage.any_match(spark, f"{level}/*"):
+        found.update(storage.files_under(spark, f"{level}/{{[_.]*,*._COPYING_}}"))
+        level += "/[!_.]*"
+    return found
+
+
+def list_objects(spark: SparkSession, root: str, bucket: str = "") -> DataFrame:
     """The files under a root in the columns of ``bucket_listing``. None of them is opened.
 
-    Spark does not list empty files, or those whose names start with an underscore or a dot.
+    Spark's scan gives no row for an empty or a hidden file, so those few are looked up singly.
     """
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-    key = F.substr("path", F.lit(len(storage.qualified(spark, root)) + 2))
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
+    root = storage.qualified(spark, root)
+    files = spark.read.load(storage.literal_pattern(root), "binaryFile", recursiveFileLookup=True)
+    unlisted = _hidden_files(spark, root)
+    listed = files.select("path", "length", F.unix_millis("modificationTime").alias("millis"))
+    if listed.count() < len(files._jdf.inputFiles()):
+        indexed = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
+        empty = spark.createDataFrame(indexed, "path string").join(listed, "path", "left_anti")
+        for (path,) in empty.collect():
+            unlisted.update(storage.files_under(spark, storage.literal_pattern(path)))
+    if unlisted:
+        columns = dict(zip(listed.columns, zip(*unlisted)))
+        listed = listed.union(spark.createDataFrame(pa.table(columns))).distinct()
+    return listed.select(
+        F.xxhash64("path", "millis").alias("file_id"),
         F.lit(bucket).alias("bucket"),
-        key.alias("object_key"),
+        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
         F.col("length").alias("size_bytes"),
-        in_utc(F.col("modificationTime")).alias("uploaded_at"),
+        in_utc(F.timestamp_millis("millis")).alias("uploaded_at"),
     )
 
 
@@ -31,8 +53,9 @@ def read_events(
 ) -> DataFrame:
     """Notifications in the columns of ``file_events``, as a table or as a stream of new files.
 
-    JSON files hold one payload per line, as the store sends it. Equal payloads are one event, and
-    its times are those that it states. Files of other formats must have the columns already.
+    JSON files hold one payload per line, as the store sends it. Equal payloads are one event. It
+    happened at the time that it states, and was sent when its file was written. Files of other
+    formats must have the columns already.
     """
     reader = spark.readStream if stream else spark.read
     if file_format != "json":
@@ -44,6 +67,6 @@ def read_events(
     return timed.select(
         F.xxhash64(payload).alias("event_id"),
         "event_time",
-        F.col("event_time").alias("sent_at"),
+        in_utc(F.col("_metadata.file_modification_time")).alias("sent_at"),
         payload.alias("payload"),
     )

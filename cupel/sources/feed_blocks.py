@@ -11,6 +11,8 @@ so the files are read as text into one table of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,24 @@ from cupel.functions.evaluation import computed_once, let
 from cupel.functions.object_keys import key_format
 from cupel.functions.text import content_lines, has_content
 from cupel.operators.skew import join_lookup, spread
+from cupel.sizing import shuffle_partitions
 from cupel.sources.raw_files import anywhere_below
 from cupel.storage import materialize
 
+Store = Callable[[DataFrame], DataFrame]
+
 TEXT_FORMATS = ("csv", "json")
 BLOCK_SIZE = 100_000
 
+# With no quotes and a separator of two noncharacters, Spark's CSV reader gives whole lines. It is
+# used because it skips each file's header by its position, in whichever task reads that.
+_LINES_AFTER_HEADER = {
+    "header": "true",
+    "sep": "\ufdd0\ufdd1",
+    "quote": "",
+    "nullValue": "\ufdd0\ufdd1",
+}
+
 
 def _names(header_line: Column) -> Column:
     return F.transform(split_fields(header_line), field_value)
@@ -45,14 +59,20 @@ def _shorter_files(body: Column, is_csv: Column, size: int) -> Column:
 def upload_blocks(uploads: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The blocks of files that are stored whole, as ``(file_id, object_key, body)``.
 
-    Only the cutting is done where a file is read; the blocks of a long one are parsed apart.
+    A short file is parsed where it is read. A long one is only cut there, and its blocks are dealt
+    out to many tasks.
     """
     is_csv, lines = F.col("format") == "csv", F.col("lines")
     texts = F.when(F.isnotnull("format"), _shorter_files(F.col("body"), is_csv, block_size))
     files = uploads.withColumn("format", key_format(F.col("object_key"), TEXT_FORMATS))
-    blocks = files.select("file_id", "format", F.explode_outer(texts).alias("text"))
+    is_long = F.zeroifnull(F.octet_length("body")) > block_size
+    short, long = (
+        files.where(chosen).select("file_id", "format", F.explode_outer(texts).alias("text"))
+        for chosen in (~is_long, is_long)
+    )
     return (
-        spread(blocks, source=uploads)
+        spread(short, source=uploads)
+        .union(long.repartition(shuffle_partitions(uploads.sparkSession)))
         .withColumn("lines", computed_once(content_lines(F.col("text"))))
         .select(
             "file_id",
@@ -63,33 +83,43 @@ def upload_blocks(uploads: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
     )
 
 
-def folder_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV and JSON Lines files at any depth of a folder, with each path as ``file_id``.
+def json_file_blocks(spark: SparkSession, path: str | list[str], **options: str) -> DataFrame:
+    """The JSON Lines files that a path and reader ``options`` select, a block for each line.
 
-    Files may be of any size: they are split between tasks, each line is a block, and a first pass
-    finds the headers. Files that hold nothing but white space do not appear.
+    Files may be of any size, and each path is a ``file_id``. Blank files do not appear.
     """
-    path, line = F.col("_metadata.file_path"), F.col("value")
-    text = (
-        spark.read.text(folder, **anywhere_below(*TEXT_FORMATS))
-        .where(has_content(line))
-        .select(
-            line,
-            path.alias("file_id"),
-            key_format(path, TEXT_FORMATS).alias("format"),
-            F.col("_metadata.file_block_start").alias("split"),
-        )
+    lines = spark.read.text(path, **options).where(has_content(F.col("value")))
+    return lines.select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.lit("json").alias("format"),
+        F.lit(None).cast("array<string>").alias("header"),
+        F.array("value").alias("lines"),
     )
-    place = F.struct("split", F.monotonically_increasing_id())
-    headers = materialize(
-        text.where("format = 'csv'")
-        .withColumn("place", place)
+
+
+def csv_file_blocks(
+    spark: SparkSession, paths: str | list[str], store: Store = materialize, **options: str
+) -> DataFrame:
+    """The same for CSV files. A first pass finds their headers, which ``store`` keeps."""
+    file_id, line = F.col("_metadata.file_path").alias("file_id"), F.col("value")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    headers = store(
+        spark.read.text(paths, **options)
+        .where(has_content(line))
+        .select(file_id, line, place)
         .groupBy("file_id")
-        .agg(F.min_by(line, "place").alias("first_line"))
-        .withColumn("header", _names(F.col("first_line")))
+        .agg(_names(F.min_by(line, "place")).alias("header"))
     )
-    # Files that were made by concatenation repeat their header; no copy of it is an order.
-    lines = F.when(line == F.col("first_line"), F.array()).otherwise(F.array(line))
-    return join_lookup(text, headers, ["file_id"]).select(
-        "file_id", "format", "header", lines.alias("lines")
+    data = spark.read.load(paths, "csv", "value string", **_LINES_AFTER_HEADER, **options)
+    data = data.where(has_content(line)).select(file_id, F.array(line).alias("lines"))
+    return (
+        join_lookup(data, headers, ["file_id"])
+        .unionByName(headers.withColumn("lines", F.array()))
+        .select("file_id", F.lit("csv").alias("format"), "header", "lines")
     )
+
+
+def folder_blocks(spark: SparkSession, folder: str, store: Store = materialize) -> DataFrame:
+    """The blocks of the CSV and JSON Lines files at any depth of a folder."""
+    csv = csv_file_blocks(spark, folder, store, **anywhere_below("csv"))
+    return csv.unionByName(json_file_blocks(spark, folder, **anywhere_below("json")))

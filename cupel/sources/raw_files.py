@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel import schemas, storage
 from cupel.functions.csv_text import STANDARD_QUOTING
-from cupel.functions.object_keys import DATA_FORMATS, RAW_PREFIX
+from cupel.functions.object_keys import DATA_FORMATS, RAW_PREFIX, is_data_file, is_hidden
+from cupel.sources.buckets import list_objects
 
 # Fields stay text: inferring types costs a pass over the data and turns customer 007 into 7.
 # With enforceSchema off, a file whose header differs fails the read instead of swapping values.
@@ -49,57 +52,81 @@ def read_files(
     return spark.read.load(path, file_format, **{**READ_OPTIONS[file_format], **options})
 
 
-def read_if_any(
-    spark: SparkSession, folder: str, file_format: str, names: str, **options
-) -> DataFrame | None:
-    """The files directly in a folder whose names match a glob, or None if there are none.
+def other_names_pattern(*formats: str) -> str:
+    """A glob for file names that do not end in any of the formats' extensions, in any case."""
+
+    def either_case(letters: Iterable[str]) -> str:
+        return "".join(sorted({form for letter in letters for form in (letter, letter.upper())}))
+
+    # Such a name shares some end with an extension, and then differs from it or has no more.
+    suffixes = [f".{name}" for name in formats]
+    patterns = []
+    for end in sorted({suffix[at:] for suffix in suffixes for at in range(1, len(suffix) + 1)}):
+        before = {suffix[-len(end) - 1] for suffix in suffixes if suffix[1:].endswith(end)}
+        shared = "".join(f"[{either_case(letter)}]" for letter in end)
+        patterns += [f"*[!{either_case(before)}]{shared}", shared]
+    return f"{{{','.join(filter(None, patterns))}}}"
+
+
+def directly_in(spark: SparkSession, folder: str, names: str) -> dict | None:
+    """Reader arguments for the files of a folder whose names match a glob; None without any.
 
     As everywhere in Spark, names that start with an underscore or a dot are not data.
     """
     folder = folder.rstrip("/")
-    pattern = f"{folder}/[!_.]{names}"
-    if not storage.any_match(spark, pattern):
+    if not any(storage.files_in(spark, folder, names)):
         return None
-    # A folder is cheaper to open than a pattern, but its subfolders could pass for partitions.
-    path = pattern if storage.any_match(spark, f"{folder}/*/*") else folder
-    return read_files(spark, path, file_format, pathGlobFilter=names, **options)
+    # A folder is cheaper to open than a list of files, but its subfolders would be read too.
+    if storage.any_match(spark, f"{folder}/*/*"):
+        return {"path": list(map(storage.literal_pattern, storage.files_in(spark, folder, names)))}
+    return {"path": folder, "pathGlobFilter": names}
 
 
 def raw_folder(root: str) -> str:
     return f"{root.rstrip('/')}/{RAW_PREFIX}"
 
 
-def read_raw_folder(spark: SparkSession, root: str, **options) -> list[DataFrame]:
-    """One feed for each format that occurs in the root's raw folder; other files are left out."""
-    folder = raw_folder(root)
-    feeds = (
-        read_if_any(spark, folder, name, suffix_pattern(name), **options) for name in DATA_FORMATS
-    )
-    return [feed for feed in feeds if feed is not None]
-
+def locate_input(spark: SparkSession, path: str, every_file: bool = False) -> dict[str, dict]:
+    """The reader arguments for each format that an input path has files of.
 
-def read_parquet_below(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The Parquet files at any depth of a folder as one feed, or None if there are none."""
-    try:
-        return read_files(spark, folder, "parquet", **anywhere_below("parquet"))
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return None
+    A named file counts by its suffix. Any other path is a root: its input is its raw folder, else
+    its own ``.csv`` files, never both, and possibly nothing. With ``every_file``, all files of the
+    raw folder that are not JSON Lines or Parquet count as CSV, compressed if their suffix says so.
+    """
+    if file_format := named_format(path):
+        return {file_format: {"path": path}}
+    names = {name: suffix_pattern(name) for name in DATA_FORMATS}
+    if every_file:
+        names["csv"] = other_names_pattern("json", "parquet")
+    for folder, patterns in (raw_folder(path), names), (path, {"csv": "*.csv"}):
+        found = {name: directly_in(spark, folder, pattern) for name, pattern in patterns.items()}
+        if any(found.values()):
+            return {name: arguments for name, arguments in found.items() if arguments}
+    return {}
 
 
 def read_input(spark: SparkSession, path: str, multi_line: bool = False) -> list[DataFrame]:
-    """The feeds that an input path stands for.
+    """The files of :func:`locate_input` as one table for each format. A named file must exist."""
+    return [
+        read_files(spark, file_format=name, multi_line=multi_line, **arguments)
+        for name, arguments in locate_input(spark, path).items()
+    ]
 
-    A named file is read by its suffix and must exist. Any other path is a root: its input is its
-    raw folder, else its own ``.csv`` files, never both, and possibly nothing.
-    """
-    if file_format := named_format(path):
-        return [read_files(spark, path, file_format, multi_line)]
-    if feeds := read_raw_folder(spark, path, multi_line=multi_line):
-        return feeds
-    root_files = read_if_any(spark, path, "csv", "*.csv", multi_line=multi_line)
-    return [] if root_files is None else [root_files]
+
+def left_out(
+    spark: SparkSession, folder: str, any_depth: bool = False, every_file: bool = False
+) -> DataFrame:
+    """The ``file_id`` of each file under a folder that its readers skip, and why as ``outcome``."""
+    key = F.col("object_key")
+    outcome = (
+        F.when(is_hidden(key) | key.endswith("._COPYING_"), "hidden")
+        .when(key.contains("/") & F.lit(not any_depth), "in_subfolder")
+        .when(~is_data_file(key) & F.lit(not every_file), "unsupported")
+        .when(F.col("size_bytes") == 0, "empty")
+    )
+    path = F.concat(F.lit(f"{storage.qualified(spark, folder)}/"), key)
+    listed = list_objects(spark, folder)
+    return listed.select(path.alias("file_id"), outcome.alias("outcome")).dropna()
 
 
 def read_catalog(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -119,3 +146,9 @@ def stream_csv_orders(
     if files_per_batch:
         options["maxFilesPerTrigger"] = files_per_batch
     return spark.readStream.load(folder, "csv", schema, **options)
+
+
+def stream_csv_paths(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The ``path`` of each CSV file that appears at any depth of a folder. None is opened."""
+    options = {**anywhere_below("csv"), "maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.load(folder, "binaryFile", schemas.BINARY_FILES, **options)[["path"]]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel import schemas, storage
+from cupel.functions import status_folders
 
 LAKE_TABLES = {
     "raw_orders": schemas.RAW_ORDERS,
@@ -59,13 +60,13 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_parquet(spark, path, schema).select(*StructType.fromDDL(schema).names)
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Stored silver, with ``status`` recovered from the folder names as text.
+def read_filed_silver(spark: SparkSession, path: str) -> DataFrame:
+    """Silver as it is stored, with ``status`` as the text that its folder is named after.
 
     Left to inference, a status such as ``01`` could come back as the number 1. The type of the
     order id and any further columns are taken from the files, if there are any.
     """
-    schema = StructType.fromDDL(schemas.silver())
+    schema = StructType.fromDDL(f"{schemas.silver()}, {status_folders.FULL_STATUS} string")
     try:
         in_files = spark.read.parquet(path, recursiveFileLookup=True).schema
         schema = StructType(list({field.name: field for field in (*schema, *in_files)}.values()))
@@ -75,5 +76,17 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schema).select(*schema.names)
 
 
+def read_silver(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Stored silver, with every status whole.
+
+    With a ``schema``, no file is opened to find one, and there are no rows before the first run.
+    """
+    if schema is None:
+        return status_folders.restored(read_filed_silver(spark, path))
+    stored = read_stored(spark, path, f"{schema}, {status_folders.FULL_STATUS} string")
+    return status_folders.restored(stored)
+
+
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
+    """The gold that a refresh has stored. That of a stream is read through ``RunningGold``."""
     return read_stored(spark, path, schemas.GOLD)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -35,6 +36,41 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
 
 
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches just this path, whatever characters it has."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def first_entries(spark: SparkSession, folder: str) -> dict[str, str | None]:
+    """Each visible entry of a folder, with the path of one thing in it; a file stands for itself."""
+    file_system, location = _locate(spark, f"{literal_pattern(folder)}/[!_.]*")
+    found = {}
+    for entry in file_system.globStatus(location) or ():
+        inside = file_system.listStatus(entry.getPath())
+        found[entry.getPath().toString()] = inside[0].getPath().toString() if inside else None
+    return found
+
+
+def files_in(spark: SparkSession, folder: str, names: str) -> Iterator[str]:
+    """The visible files directly in a folder whose names match a glob."""
+    file_system, location = _locate(spark, f"{folder}/[!_.]*")
+    chosen = spark._jvm.org.apache.hadoop.fs.GlobFilter(names)
+    entries = file_system.globStatus(location, chosen) or ()
+    return (entry.getPath().toString() for entry in entries if entry.isFile())
+
+
+def files_under(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int, int]]:
+    """Path, size and time in milliseconds of the files at or under a glob's few matches."""
+    file_system, location = _locate(spark, pattern)
+    pending = list(file_system.globStatus(location) or ())
+    while pending:
+        entry = pending.pop()
+        if entry.isDirectory():
+            pending += file_system.listStatus(entry.getPath())
+        else:
+            yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small bookkeeping file, or None if there is none."""
     file_system, location = _locate(spark, path)

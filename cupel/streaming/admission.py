@@ -8,24 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel import schemas
+from cupel import schemas, storage
 from cupel.functions.times import duration_micros, epoch_micros, floor_to
 from cupel.operators import events
 from cupel.operators.clean import prepare_text
-from cupel.operators.skew import join_large_lookup, join_lookup
-from cupel.sinks.tables import BATCH, append_batch, overwrite_parquet, overwrite_partitions
-from cupel.sources.tables import read_stored
+from cupel.operators.skew import join_large_lookup
+from cupel.sinks.tables import BATCH, append_batch, overwrite_partitions
+from cupel.sources.tables import no_rows, read_stored
 from cupel.streaming.runtime import start_batches
 
 _UPLOAD = ["object_key", "uploaded_at"]
+_WEEK_MICROS = duration_micros(timedelta(weeks=1))
 
 
 class DistinctOrders:
     """Order lines without their copies, whatever file those come in and however much later.
 
-    With no time limit, stream state would grow into a second copy of all orders. The stored
-    table is the memory instead: a scan of its ids finds the orders that a batch shares with
-    earlier ones, and only their stored lines are fetched and compared.
+    The lines seen so far are the stream's state, kept on disk. A batch looks up its own lines
+    there, and never scans the stored table.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -33,42 +33,19 @@ class DistinctOrders:
         self._path = path
 
     def read(self) -> DataFrame:
-        return self._batches().drop(BATCH)
+        return read_stored(self._spark, self._path, schemas.ORDER_TEXT)
 
     def follow(
         self, raw_orders: DataFrame, checkpoint_path: str, interval: str | None = None
     ) -> StreamingQuery:
         """Lines without an id cannot be told from genuine repeats, and all pass."""
-        lines = prepare_text(raw_orders).select(*schemas.ORDER_FIELDS)
-        return start_batches(lines, self._append, self._path, checkpoint_path, interval)
-
-    def _append(self, lines: DataFrame, batch_id: int) -> None:
-        has_id = F.isnotnull("id")
-        fresh = (
-            lines.unionByName(self._possible_originals(lines, batch_id), allowMissingColumns=True)
-            .where(has_id)
-            .groupBy(*lines.columns)
-            .agg(F.count(BATCH).alias("stored"))
-            .where("stored = 0")
-            .drop("stored")
-        )
-        append_batch(fresh.unionByName(lines.where(~has_id)), self._path, batch_id)
 
-    def _possible_originals(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        earlier = self._batches().where(F.col(BATCH) < batch_id)
-        if earlier.isEmpty():
-            return earlier
-        # Every batch reuses these folders, so that a stream that runs for months leaves no trail.
-        scratch = f"{self._path}/_last_batch"
-        new_ids = overwrite_parquet(lines.select("id").dropna().distinct(), f"{scratch}/ids")
-        seen = join_large_lookup(earlier.select("id", BATCH), new_ids, ["id"], "left_semi")
-        shared = overwrite_parquet(seen.distinct(), f"{scratch}/shared")
-        (batches,) = shared.agg(F.collect_set(BATCH)).first()
-        holding = earlier.where(F.col(BATCH).isin(batches))
-        return join_large_lookup(holding, shared, ["id", BATCH], "left_semi")
+        def append(batch: DataFrame, batch_id: int) -> None:
+            append_batch(batch, self._path, batch_id)
 
-    def _batches(self) -> DataFrame:
-        return read_stored(self._spark, self._path, f"{schemas.ORDER_TEXT}, {BATCH} bigint")
+        lines, has_id = prepare_text(raw_orders).select(*schemas.ORDER_FIELDS), F.isnotnull("id")
+        fresh = first_arrivals(lines.where(has_id)).unionByName(lines.where(~has_id))
+        return start_batches(fresh, append, self._path, checkpoint_path, interval)
 
 
 def least_announced(
@@ -114,6 +91,19 @@ def least_announced(
     )
 
 
+def _week(time: Column, shift: timedelta = timedelta(0)) -> Column:
+    """The number of the week in which the shifted time lies."""
+    start = floor_to(epoch_micros(time) + duration_micros(shift), _WEEK_MICROS)
+    return F.call_function("div", start, F.lit(_WEEK_MICROS))
+
+
+def _sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The uploads and the announcements among the arrivals."""
+    is_upload = F.isnotnull("file_id")
+    uploads = arrivals.where(is_upload).drop("event_time", "sent_at", BATCH)
+    return uploads, arrivals.where(~is_upload)
+
+
 class AnnouncedOrders:
     """Releases uploaded orders once a valid notification for their file has come too.
 
@@ -121,6 +111,9 @@ class AnnouncedOrders:
     under ``path`` rather than in the state of a stream-stream join. ``arrivals`` has one row per
     upload and per announcement. ``orders/state=released`` is the result, and
     ``orders/state=parked`` holds the orders that came before their announcement.
+
+    All three are filed by week. An upload and its announcement are at most ``wait`` apart, so a
+    batch opens only the weeks around its own arrivals, however old the stream is.
     """
 
     ARRIVAL = ("file_id", "object_key", "uploaded_at", "event_time", "sent_at")
@@ -135,11 +128,12 @@ class AnnouncedOrders:
         self._wait = wait
 
     def released(self) -> DataFrame:
-        return self._orders("released").drop(BATCH)
+        return read_stored(self._spark, f"{self._path}/orders/state=released", schemas.RAW_ORDERS)
 
     def progress(self) -> DataFrame:
         """Per file: its released and waiting rows, and when it was first announced."""
-        uploads, announcements = self._arrivals()
+        arrivals = read_stored(self._spark, f"{self._path}/arrivals", self.ARRIVALS_SCHEMA)
+        uploads, announcements = _sides(arrivals)
         announced = least_announced(uploads, announcements, "sent_at", self._wait)
         released = self.released().select("file_id", F.lit(True).alias("released"))
         return (
@@ -169,47 +163,34 @@ class AnnouncedOrders:
 
     def _release(self, arrivals: DataFrame, batch_id: int) -> None:
         """Release each order in the one batch that brings the later of it and its announcement."""
-        append_batch(arrivals.groupBy(*self.ARRIVAL).count(), f"{self._path}/arrivals", batch_id)
-        announced = overwrite_parquet(self._announced(batch_id), f"{self._path}/last_announced")
-
-        batch = F.col(BATCH)
-        orders = arrivals.where(F.isnotnull("file_id")).drop("event_time", "sent_at")
-        due = self._parked(announced.where(batch == batch_id), before=batch_id)
-        state = F.when(batch.isNull(), "parked").otherwise("released")
-        routed = (
-            join_lookup(orders, announced, _UPLOAD)
-            .unionByName(due)
-            .select(*orders.columns, state.alias("state"), F.lit(batch_id).alias(BATCH))
-        )
-        overwrite_partitions(routed, f"{self._path}/orders", "state", BATCH)
-
-    def _parked(self, uploads: DataFrame, before: int) -> DataFrame:
-        """The parked orders of some uploads, read from only the batches that brought them."""
-        arrivals = self._read("arrivals", self.ARRIVALS_SCHEMA).where(F.col(BATCH) < before)
-        brought = join_large_lookup(arrivals, uploads.select(*_UPLOAD), _UPLOAD, "left_semi")
-        (batches,) = brought.agg(F.collect_set(BATCH)).first()
-        parked = self._orders("parked").where(F.col(BATCH).isin(batches)).drop(BATCH)
-        return join_lookup(parked, uploads, _UPLOAD, "inner")
-
-    def _announced(self, batch_id: int) -> DataFrame:
-        """The uploads under the batch's keys, with the ``batch`` that first announced each."""
-        uploads, announcements = self._arrivals(only_keys_of=batch_id)
-        return least_announced(uploads, announcements, BATCH, self._wait)
-
-    def _arrivals(self, only_keys_of: int | None = None) -> tuple[DataFrame, DataFrame]:
-        """The uploads and the announcements so far, or those under the keys of one batch."""
-        arrivals = self._read("arrivals", self.ARRIVALS_SCHEMA)
-        if only_keys_of is not None:
-            keys = arrivals.where(F.col(BATCH) == only_keys_of).select("object_key").distinct()
-            arrivals = join_large_lookup(arrivals, keys, ["object_key"], "left_semi")
-        is_upload = F.isnotnull("file_id")
-        return (
-            arrivals.where(is_upload).drop("event_time", "sent_at", BATCH),
-            arrivals.where(~is_upload),
-        )
-
-    def _orders(self, state: str) -> DataFrame:
-        return self._read(f"orders/state={state}", schemas.RAW_ORDERS)
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return read_stored(self._spark, f"{self._path}/{name}", f"{schema}, {BATCH} bigint")
+        batch, time = F.col(BATCH), F.coalesce("uploaded_at", "event_time")
+        with storage.Scratch(self._spark) as scratch:
+            new = scratch.store(arrivals.groupBy(*self.ARRIVAL).count())
+            filed = new.withColumns({"week": _week(time), BATCH: F.lit(batch_id)})
+            overwrite_partitions(filed, f"{self._path}/arrivals", "week", BATCH)
+
+            nearby = F.explode(F.sequence(_week(time, -self._wait), _week(time, self._wait)))
+            weeks = [week for (week,) in new.select(nearby).distinct().collect()]
+            known = self._in_weeks("arrivals", self.ARRIVALS_SCHEMA, weeks)
+            announced = scratch.store(least_announced(*_sides(known), BATCH, self._wait))
+
+            parked = self._in_weeks("orders/state=parked", schemas.RAW_ORDERS, weeks)
+            parked = parked.where(batch < batch_id).drop(BATCH)
+            due = join_large_lookup(parked, announced.where(batch == batch_id), _UPLOAD, "inner")
+            orders, _ = _sides(arrivals)
+            folders = {
+                "state": F.when(batch.isNull(), "parked").otherwise("released"),
+                "week": _week(F.col("uploaded_at")),
+                BATCH: F.lit(batch_id),
+            }
+            routed = join_large_lookup(orders, announced, _UPLOAD).unionByName(due)
+            overwrite_partitions(routed.withColumns(folders), f"{self._path}/orders", *folders)
+
+    def _in_weeks(self, name: str, schema: str, weeks: list[int]) -> DataFrame:
+        """Some weeks of a table. The folders of the others are not even listed."""
+        table, schema = f"{self._path}/{name}", f"{schema}, {BATCH} bigint"
+        folders = (f"{table}/week={week}" for week in weeks)
+        found = [folder for folder in folders if storage.exists(self._spark, folder)]
+        if not found:
+            return no_rows(self._spark, schema)
+        return self._spark.read.load(found, "parquet", schema, basePath=table).drop("week")

@@ -1,7 +1,7 @@
 """Stored tables that a stream of file events keeps current.
 
-None of them uses a watermark: events can be days late and must still count. Each batch is
-reduced together with the shards of the table that it touches.
+None of them uses a watermark: events can be days late and must still count. Each batch appends
+its own reduced rows, which are folded with the earlier ones when the table is read or compacted.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cupel.functions.times import duration_micros, epoch_micros, floor_to, hour_start
 from cupel.operators import events
 from cupel.operators.repeats import newest_per_key
-from cupel.sinks.merge import ShardedTable
+from cupel.sinks.merge import FoldedTable
 from cupel.streaming.runtime import first_arrivals, start_batches
 
 TEN_MINUTES = timedelta(minutes=10)
@@ -25,17 +25,23 @@ TEN_MINUTES = timedelta(minutes=10)
 class Monitor(ABC):
     """A table of which each event gives some rows, which are then reduced with the stored ones."""
 
-    def __init__(self, table: ShardedTable):
-        self._table = table
+    SCHEMA: str
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = FoldedTable(spark, path, self.SCHEMA, self._reduce)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def compact(self) -> None:
+        """Store the fold in place of the batches. The stream must not be running."""
+        self._table.compact()
+
     def follow(
         self, file_events: DataFrame, checkpoint_path: str, interval: str | None = None
     ) -> StreamingQuery:
         def add(rows: DataFrame, batch_id: int) -> None:
-            self._table.fold(batch_id, rows, self._reduce)
+            self._table.add(batch_id, rows)
 
         rows = self._rows(file_events)
         return start_batches(rows, add, self._table.path, checkpoint_path, interval, cache=True)
@@ -54,8 +60,7 @@ class VerdictCounts(Monitor):
     SCHEMA = "hour_start timestamp_ntz, verdict string, event_count bigint, late_events bigint"
 
     def __init__(self, spark: SparkSession, path: str, late_after: timedelta = TEN_MINUTES):
-        # Three rows an hour need no more than one shard.
-        super().__init__(ShardedTable(spark, path, self.SCHEMA, self.KEYS, shards=1))
+        super().__init__(spark, path)
         self._late_after = late_after
 
     def _rows(self, file_events: DataFrame) -> DataFrame:
@@ -67,7 +72,7 @@ class VerdictCounts(Monitor):
             "verdict",
             (delay > duration_micros(self._late_after)).cast("int").alias("late_events"),
         )
-        return first_arrivals(verdicts).withColumn("event_count", F.lit(1))
+        return first_arrivals(verdicts, least=["late_events"]).withColumn("event_count", F.lit(1))
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("event_count", "late_events"))
@@ -109,7 +114,7 @@ class ArrivalBursts(Monitor):
     SCHEMA = "bucket string, burst_start timestamp_ntz, burst_end timestamp_ntz, event_count bigint"
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = TEN_MINUTES):
-        super().__init__(ShardedTable(spark, path, self.SCHEMA, ["bucket"]))
+        super().__init__(spark, path)
         self._gap = gap
 
     def _rows(self, file_events: DataFrame) -> DataFrame:
@@ -134,9 +139,6 @@ class ObjectInventory(Monitor):
         "deleted boolean, event_id bigint, position int"
     )
 
-    def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
-        super().__init__(ShardedTable(spark, path, self.SCHEMA, self.KEYS, shards))
-
     def read(self) -> DataFrame:
         present = (~F.col("deleted")).alias("present")
         return super().read().select(*self.KEYS, present, "size_bytes", "changed_at")

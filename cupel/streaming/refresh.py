@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel import storage
+from cupel.functions import status_folders
 from cupel.functions.object_keys import is_raw_file
 from cupel.functions.times import run_stamp
 from cupel.operators import events
 from cupel.operators.clean import clean_feed
 from cupel.operators.enrich import to_silver
 from cupel.plans.incremental import RunningGold
+from cupel.plans.intake import Intake
 from cupel.sinks.tables import BATCH, append_batch, overwrite_partitions
+from cupel.sources.feed_blocks import csv_file_blocks, upload_blocks
 from cupel.streaming.runtime import require_own_output, start_batches
 
 
@@ -45,32 +48,80 @@ def refresh_on_events(
     return start_batches(verdicts, handle, verdicts_path, checkpoint_path, interval)
 
 
-def ingest_orders(
-    feed: DataFrame,
+def _appender(
     catalog: DataFrame,
     silver_path: str,
     gold_path: str,
     checkpoint_path: str,
-    run_time: datetime | None = None,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Append a stream of new orders to silver and add them to gold, never rereading old ones.
+    run_time: datetime | None,
+) -> Callable[[DataFrame, int], None]:
+    """A function that adds a numbered batch of cleaned orders to silver and gold, once.
 
-    This suits input that only grows: edits, deletions and catalog changes do not reach the rows
-    already loaded. Within each status folder a batch has its own, which a replay replaces.
+    Within each status folder a batch has its own, which a replay replaces.
     """
-    spark = feed.sparkSession
+    spark = catalog.sparkSession
     storage.require_apart(spark, [silver_path, gold_path, checkpoint_path])
     require_own_output(spark, gold_path, checkpoint_path)
     gold = RunningGold(spark, gold_path)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        silver = to_silver(clean_feed(batch), catalog, run_stamp(run_time))
-        rows = silver.withColumn(BATCH, F.lit(batch_id))
+    def append(orders: DataFrame, batch_id: int) -> None:
+        silver = to_silver(orders, catalog, run_stamp(run_time))
+        rows = status_folders.filed(silver).withColumn(BATCH, F.lit(batch_id))
         overwrite_partitions(rows, silver_path, "status", BATCH)
 
         if written := storage.matches(spark, f"{silver_path}/status=*/{BATCH}={batch_id}"):
             added = spark.read.schema(silver.drop("status").schema).parquet(*written)
             gold.add(batch_id, added, run_time)
 
-    return start_batches(feed, handle, silver_path, checkpoint_path, interval)
+    return append
+
+
+def ingest_orders(
+    feed: DataFrame,
+    catalog: DataFrame,
+    silver_path: str,
+    gold_path: str,
+    checkpoint_path: str,
+    run_time: datetime | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Append a stream of new orders to silver and add them to gold, never rereading old ones.
+
+    This suits input that only grows: edits, deletions and catalog changes do not reach the rows
+    already loaded. Gold is a :class:`RunningGold`.
+    """
+    append = _appender(catalog, silver_path, gold_path, checkpoint_path, run_time)
+    return start_batches(clean_feed(feed), append, silver_path, checkpoint_path, interval)
+
+
+def ingest_csv_files(
+    files: DataFrame,
+    catalog: DataFrame,
+    report_path: str,
+    silver_path: str,
+    gold_path: str,
+    checkpoint_path: str,
+    run_time: datetime | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Like :func:`ingest_orders`, for CSV files that are each read by their own header.
+
+    ``files`` is a stream of whole uploads, ``(file_id, object_key, body)``, or of each file's
+    ``path`` in batches of bounded size. A file without a product or a customer column does not
+    stop the stream: the report has a folder for each batch that tells what each file lacks.
+    """
+    storage.require_apart(files.sparkSession, [report_path, silver_path, gold_path, checkpoint_path])
+    append = _appender(catalog, silver_path, gold_path, checkpoint_path, run_time)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with storage.Scratch(batch.sparkSession) as scratch:
+            intake = Intake(scratch)
+            if "body" in batch.columns:
+                intake.add_csv(upload_blocks(batch).where("format = 'csv'"))
+            elif paths := [storage.literal_pattern(row.path) for row in batch.collect()]:
+                intake.add_csv(csv_file_blocks(batch.sparkSession, paths, scratch.store))
+            orders, _ = intake.finish(f"{report_path}/{BATCH}={batch_id}")
+            if orders is not None:
+                append(orders, batch_id)
+
+    return start_batches(files, handle, silver_path, checkpoint_path, interval)

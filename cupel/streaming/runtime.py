@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,16 +76,20 @@ def start_batches(
         )
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
+def first_arrivals(stream: DataFrame, least: Sequence[str] = ()) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives; there is no time limit.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them
-    before the shuffle, and a row is new as long as only one batch has seen it.
+    before the shuffle, and a row is new as long as only one batch has seen it. Copies may differ
+    in the columns ``least``, of which the least value counts.
     """
     return (
         stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .groupBy(*stream.drop(*least).columns)
+        .agg(
+            *(F.min(name).alias(name) for name in least),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
         .where("is_new")
         .drop("is_new")
     )

@@ -22,3 +22,16 @@ def records(*keys, **fields) -> str:
 
 def detail(key, bucket="b", source="aws.s3", kind="Object Created") -> str:
     return json.dumps({"source": source, "detail-type": kind, "detail": location(key, bucket)})
+
+
+def weekly_upload(spark, number: int):
+    """The 500 raw orders of one upload, which comes a week after that of the number before."""
+    lines = spark.range(500, numPartitions=1).toDF("line_no")
+    return lines.selectExpr(
+        f"concat('{number}-', line_no) AS id",
+        *(f"'1' AS {name}" for name in HEADER.strip().split(",")[1:]),
+        f"{number}L AS file_id",
+        "line_no",
+        f"'raw/{number}.csv' AS object_key",
+        f"TIMESTAMP_NTZ '2023-01-01' + INTERVAL {number} WEEKS AS uploaded_at",
+    )

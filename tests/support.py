@@ -32,7 +32,7 @@ def data_dir(scale: str) -> str:
 
 def local_session() -> SparkSession:
     session = build_session(
-        "local[*]",
+        os.environ.get("TEST_MASTER", "local[*]"),
         {
             "spark.driver.memory": "6g",
             # Thousands of tiny jobs gain nothing from the optimizing compiler.

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from cupel import cli
+from cupel.plans.incremental import RunningGold
 from cupel.queries import events_sql
 from cupel.sources.tables import read_gold, table_path
 from tests.samples import CATALOG, detail, order_of
@@ -46,10 +47,11 @@ def test_refresh_then_rebuild(spark, run, layers, tmp_path):
 
 
 def test_watch_refreshes_on_an_accepted_file(spark, run, layers, tmp_path):
-    write_files(tmp_path, {"events/1.json": detail("raw/a.csv", bucket="shop")})
+    write_files(tmp_path, {"events/1.json": detail("raw/2023/b.csv", bucket="shop")})
+    write_files(tmp_path, {"in/raw/2023/b.csv": order_of("Bo")})
     folders = {f"{name}_path": tmp_path / name for name in ("events", "verdicts", "checkpoint")}
     run("watch", input_path=tmp_path / "in", bucket="shop", **folders, **layers)
-    assert read_gold(spark, layers["gold_path"]).count() == 1
+    assert read_gold(spark, layers["gold_path"]).count() == 2
 
 
 def test_events_are_validated_from_a_table(odd, run, tmp_path):
@@ -60,9 +62,22 @@ def test_events_are_validated_from_a_table(odd, run, tmp_path):
     odd.assert_matches(stored, events_sql.EVENT_VERDICTS)
 
 
-def test_ingest_works_off_a_folder(spark, run, layers, tmp_path):
-    run("ingest", folder=tmp_path / "in/raw", checkpoint_path=tmp_path / "checkpoint", **layers)
-    assert read_gold(spark, layers["gold_path"]).first().total_spent == 3.0
+def test_ingest_works_off_files_of_any_layout(spark, run, layers, tmp_path):
+    others = {"b [1].csv": "amount,product,customer_id\n4,Pen,007\n", "c.csv": "id,article\n1,Pen\n"}
+    folder = write_files(tmp_path / "in/raw", others)
+    run("ingest", folder=folder, checkpoint_path=tmp_path / "checkpoint", **layers)
+    assert "007" in run("compact-gold", gold_path=layers["gold_path"])
+    gold = RunningGold(spark, layers["gold_path"]).read()
+    assert_same_rows(gold.select("customer_name", "total_spent"), [("Ana", 3.0), ("007", 4.0)])
+    (refused,) = spark.read.parquet(f"{tmp_path}/silver_files").where("lacks != ''").collect()
+    assert refused.file_id.endswith("/c.csv") and refused.lacks == "product"
+
+
+def test_ingest_takes_a_declared_layout(spark, run, layers, tmp_path):
+    folder = write_files(tmp_path / "reseller", {"a.csv": "customer_id,product\n007,Pen\n"})
+    schema = "customer_id bigint, product string"
+    run("ingest", folder=folder, schema=schema, checkpoint_path=tmp_path / "checkpoint", **layers)
+    assert RunningGold(spark, layers["gold_path"]).read().first().customer_name == "7"
 
 
 def test_a_query_is_shown_or_written(odd, run, tmp_path):

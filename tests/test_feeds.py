@@ -10,7 +10,8 @@ from tests.support import assert_same_rows, session_with, write_files
 
 
 def cleaned(blocks):
-    return feeds.clean_csv(blocks).unionByName(feeds.clean_json(blocks, feeds.file_layouts(blocks)))
+    parsed = feeds.parse_json(blocks)
+    return feeds.clean_csv(blocks).unionByName(feeds.clean_json(parsed, feeds.file_layouts(parsed)))
 
 
 @pytest.mark.parametrize(
@@ -41,3 +42,12 @@ def test_small_blocks_and_split_files_give_the_same_orders(odd, tmp_path):
     blocks = folder_blocks(session_with(odd.spark, tiny_splits), f"{tmp_path}/raw")
     file_id = F.regexp_extract("file_id", r"(\d+)\.\w+$", 1).cast("bigint")
     assert_same_rows(cleaned(blocks).withColumn("file_id", file_id), expected)
+
+
+def test_a_long_body_is_parsed_by_several_tasks_in_a_table_of_many_splits(spark):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1"})
+    body = F.concat(F.lit("id,product\n"), F.repeat(F.lit("1,Pen\n"), 5000)).alias("body")
+    upload = session.range(1).toDF("file_id").select("*", F.lit("a.csv").alias("object_key"), body)
+    lines = feeds.scan_csv(upload_blocks(upload, block_size=600))
+    shares = [row["count"] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 5000 and max(shares) < 1000

@@ -12,14 +12,19 @@ from cupel.plans.incremental import CatalogHistory, CurrentOrders, RunningGold,
 from cupel.plans.validation import quarantine_orders
 from cupel.queries import incremental_sql
 from cupel.sinks import merge
-from tests.support import Stopped, assert_same_rows, data_files, frame, stop
+from tests.samples import weekly_upload
+from tests.support import Stopped, assert_same_rows, data_files, frame, measured, stop
 
 COUNTS = "key int, total bigint"
 
 
+def summed(rows):
+    return rows.groupBy("key").agg(F.sum("total").alias("total"))
+
+
 def add(table, batch_id, rows):
-    total = F.sum("total").alias("total")
-    return table.fold(batch_id, rows, lambda both: both.groupBy("key").agg(total))
+    folders = [str(row.key) for row in rows.collect()]
+    return table.merge(batch_id, lambda stored: summed(stored.union(rows)), folders)
 
 
 def ones(spark, *keys):
@@ -44,6 +49,7 @@ def test_a_batch_rewrites_only_the_partitions_that_it_touches(spark, table, tmp_
     assert add(table, "b", ones(spark, 2, 3))
     assert not add(table, "b", ones(spark, 2, 3))
     assert data_files(tmp_path / "part=1") == untouched
+    assert spark.read.parquet(f"{tmp_path}/_changes/staged").isEmpty()
     assert_same_rows(spark.read.parquet(str(tmp_path)).drop("part"), [(1, 1), (2, 2), (3, 1)])
 
 
@@ -52,9 +58,10 @@ def test_a_batch_rewrites_only_the_partitions_that_it_touches(spark, table, tmp_
     [
         (merge.storage, "write_note"),
         (merge, "overwrite_partitions"),
-        (merge.PartitionedTable, "mark_applied"),
+        (merge.Receipts, "add"),
+        (merge.Staging, "clear"),
     ],
-    ids=["after staging", "before publishing", "after publishing"],
+    ids=["after staging", "before publishing", "after publishing", "after the receipt"],
 )
 def test_a_batch_that_stopped_midway_counts_once(spark, table, monkeypatch, owner, step):
     add(table, 0, ones(spark, 1, 2))
@@ -67,7 +74,7 @@ def test_a_batch_that_stopped_midway_counts_once(spark, table, monkeypatch, owne
 
 def test_a_first_batch_that_stopped_counts_once(spark, table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(merge.PartitionedTable, "mark_applied", stop)
+        patch.setattr(merge.Receipts, "add", stop)
         add(table, 0, ones(spark, 1))
     assert table.read().isEmpty()
     add(table, 0, ones(spark, 1))
@@ -86,11 +93,59 @@ def test_another_table_is_not_overwritten(spark, table, tmp_path):
         add(table, 0, ones(spark, 1))
 
 
-def test_the_first_batch_fixes_the_number_of_shards(spark, tmp_path):
-    for batch_id, shards in enumerate((3, 5)):
-        table = merge.ShardedTable(spark, str(tmp_path), COUNTS, ["key"], shards)
-        add(table, batch_id, ones(spark, *range(batch_id * 19, 20)))
-    assert_same_rows(table.read(), [*((key, 1) for key in range(19)), (19, 2)])
+@pytest.fixture
+def folded(spark, tmp_path):
+    table = merge.FoldedTable(spark, str(tmp_path), COUNTS, summed)
+    table.add(0, ones(spark, 1, 2))
+    return table
+
+
+def test_an_appended_batch_counts_only_once_it_is_complete(spark, folded, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(merge.Receipts, "add", stop)
+        folded.add(1, ones(spark, 2))
+    assert_same_rows(folded.read(), [(1, 1), (2, 1)])
+    folded.add(2, ones(spark, 3))
+    assert_same_rows(folded.read(), [(1, 1), (2, 1), (3, 1)])
+    assert folded.add(1, ones(spark, 2)) and not folded.add(1, ones(spark, 2))
+    assert_same_rows(folded.read(), [(1, 1), (2, 2), (3, 1)])
+
+
+def test_a_compaction_that_stopped_loses_nothing(spark, folded, tmp_path, monkeypatch):
+    folded.add(1, ones(spark, 2))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(merge.Staging, "clear", stop)
+        folded.compact()
+    assert_same_rows(folded.read(), [(1, 1), (2, 2)])
+    assert folded.add(2, ones(spark, 3)) and not folded.add(1, ones(spark, 2))
+    stored = spark.read.parquet(f"{tmp_path}/batches")
+    assert_same_rows(stored, [(1, 1, "compacted"), (2, 2, "compacted"), (3, 1, "2")])
+    assert spark.read.parquet(f"{tmp_path}/_changes/staged").isEmpty()
+
+
+def test_a_small_batch_costs_the_same_on_a_large_gold(spark, tmp_path):
+    silver = spark.range(20_000).selectExpr("id", "string(id) AS customer_name", "1D AS total_price")
+    gold = RunningGold(spark, str(tmp_path))
+    gold.start(silver)
+    batch = frame(spark, silver.schema.toDDL(), [(key, str(key), 2.0) for key in range(200)])
+    with measured(spark) as work:
+        gold.add(0, batch)
+    assert work.rows_written == 200 and work.rows_read <= 200
+    assert_same_rows(gold.read().groupBy("total_spent").count(), [(1.0, 19_800), (3.0, 200)])
+
+
+def test_later_batches_do_not_read_the_orders_of_earlier_ones(spark, tmp_path):
+    current = CurrentOrders(spark, f"{tmp_path}/current", f"{tmp_path}/side")
+    synced = SyncedUploads(spark, f"{tmp_path}/synced")
+    listing = frame(spark, "object_key string", [(f"raw/{number}.csv",) for number in range(20)])
+    rows_read = []
+    for number in range(20):
+        with measured(spark) as work:
+            current.upsert(number, weekly_upload(spark, number))
+            synced.sync(number, weekly_upload(spark, number), listing)
+        rows_read.append(work.rows_read)
+    assert rows_read[-1] < 1.1 * rows_read[1]
+    assert current.read().count() == synced.read().count() == 20 * 500
 
 
 def test_running_gold_ignores_order_and_replays(odd, batches, tmp_path):
@@ -103,7 +158,7 @@ def test_running_gold_ignores_order_and_replays(odd, batches, tmp_path):
 
 def test_running_gold_restamps_only_the_customers_of_a_batch(spark, tmp_path):
     schema = "id string, customer_name string, total_price double"
-    gold = RunningGold(spark, str(tmp_path), shards=1)
+    gold = RunningGold(spark, str(tmp_path))
     gold.start(frame(spark, schema, [("1", "Ana", 1.0), ("2", "Bo", 1.0)]), datetime(2024, 1, 1))
     gold.add(0, frame(spark, schema, [("3", "Bo", 1.0)]), datetime(2024, 1, 2))
     assert_same_rows(
@@ -129,6 +184,8 @@ def test_synced_uploads_ignore_order_replays_and_redeliveries(odd, batches, tmp_
     for batch_id, uploads in [*batches, (3, batches[0][1])]:
         loaded.sync(batch_id, uploads, listing)
     odd.assert_matches(loaded.read().drop("uploaded_at"), incremental_sql.LINES_OF_CURRENT_FILES)
+    loaded.compact()
+    assert odd.spark.read.parquet(f"{tmp_path}/lines/batches").count() == loaded.read().count() > 0
 
     loaded.sync(4, odd.table("raw_orders").limit(0), listing.limit(0))
     assert loaded.read().isEmpty()

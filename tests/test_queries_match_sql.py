@@ -31,6 +31,9 @@ from cupel.queries import (
 CASES = {
     refresh.full_refresh: refresh_sql.GOLD_OF_RAW_ORDERS,
     refresh.silver_refresh: refresh_sql.SILVER_OF_RAW_ORDERS,
+    refresh.compressed_folder_refresh: refresh_sql.GOLD_OF_VISIBLE_RAW_FILES,
+    streams.stream_mixed_layout_ingest: refresh_sql.GOLD_OF_CSV_UPLOADS,
+    maintenance.dormant_customer_erasure: maintenance_sql.ARCHIVE_WITHOUT_DORMANT_NAMES,
     refresh.json_refresh: refresh_sql.GOLD_OF_JSON_UPLOADS,
     refresh.alias_feed_refresh: refresh_sql.STORED_SILVER_OF_RESELLER,
     refresh.mixed_format_refresh: refresh_sql.SILVER_BY_FORMAT_AND_STATUS,

@@ -1,9 +1,11 @@
 """The main job on real files: what it reads, what it replaces, and when it keeps its hands off."""
 
+import gzip
 import json
 from dataclasses import dataclass
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -12,7 +14,9 @@ from pyspark.sql import SparkSession
 from cupel import schemas
 from cupel.errors import MissingColumnError, OverlappingPathsError
 from cupel.plans import refresh as jobs
+from cupel.plans.maintenance import summarize_status
 from cupel.plans.refresh import RunReport
+from cupel.sources import parquet_feeds
 from cupel.sources.tables import read_gold, read_silver
 from tests.samples import CATALOG, HEADER, order_of
 from tests.support import (
@@ -117,10 +121,62 @@ def test_a_feed_without_products_fails_before_anything_is_replaced(site):
     assert site.outputs() == [{}, {}]
 
 
-def test_reordered_headers_never_swap_values(site):
+def test_reordered_headers_never_swap_values_nor_cost_the_old_tables(site):
+    site.refresh({"in/raw/a.csv": order_of("Ana")})
+    before = site.outputs()
     swapped = "customer_name,id,product,amount,quantity,status\nBo,2,Pen,1,1,NEW\n"
     with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
-        site.refresh({"in/raw/a.csv": order_of("Ana"), "in/raw/b.csv": swapped})
+        site.refresh({"in/raw/b.csv": swapped})
+    assert site.outputs() == before
+    assert_same_rows(site.silver("customer_name"), [("Ana",)])
+
+
+def test_any_status_is_loaded_and_read_back_whole(site):
+    statuses = ["x" * 300, "x" * 301, "%" * 80, "é" * 200, "__HIVE_DEFAULT_PARTITION__", "NEW"]
+    for _ in range(2):
+        site.refresh({f"in/{n}.csv": order_of("Ana", status) for n, status in enumerate(statuses)})
+        assert_same_rows(site.silver("status"), zip(statuses))
+    assert summarize_status(site.spark, site.path("silver"), "x" * 300).first().total_orders == 1
+
+
+def test_every_file_is_loaded_or_reported_and_a_damaged_one_changes_nothing(site):
+    names = ["a.csv", "plain", "b.txt", "json", "c.xjson", "_draft.csv", ".d/e.csv", "2023/f.csv"]
+    write_files(site.root / "in/raw", {"empty": "", **{name: order_of(name) for name in names}})
+    write_files(site.root, {"in/raw/g.JSON": '{"id": "g", "product": "Pen"}'})
+    packed = gzip.compress(order_of("packed").encode())
+    (site.root / "in/raw/h.csv.gz").write_bytes(packed)
+
+    def reported() -> dict[str, str]:
+        rows = site.spark.read.parquet(site.path("files")).where("outcome != 'ready'").collect()
+        return {row.file_id.partition("/raw/")[2]: row.outcome for row in rows}
+
+    assert site.refresh({}, report_path=site.path("files")).refused_feeds == 7
+    assert reported()["h.csv.gz"] == "unsupported"
+
+    assert site.refresh({}, every_file=True, report_path=site.path("files")).refused_feeds == 1
+    assert site.customers() == {*names[:5], "g", "packed"}
+    left_out = dict(zip([*names[5:], "empty"], ["hidden", "hidden", "in_subfolder", "empty"]))
+    assert reported() == left_out
+
+    before = site.outputs()
+    (site.root / "in/raw/cut-off.gz").write_bytes(packed[:-12])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        site.refresh({}, every_file=True)
+    assert site.outputs() == before
+
+
+@pytest.mark.parametrize("fetched_whole", [0, 1 << 20])
+def test_files_of_one_format_each_go_by_their_own_columns(site, monkeypatch, fetched_whole):
+    monkeypatch.setattr(parquet_feeds, "_FETCHED_WHOLE_BYTES", fetched_whole)
+    standard = dict(zip(schemas.ORDER_FIELDS, ("1", "Ana", "Pen", "1.5", "2", "NEW")))
+    reseller = {"customer_id": 77, "product": "Pen", "amount": 5}
+    for name, order in {"a": standard, "b {1}": reseller}.items():
+        write_files(site.root, {f"in/raw/{name}.json": json.dumps(order)})
+        pq.write_table(pa.Table.from_pylist([order]), site.path(f"in/raw/{name}.parquet"))
+    pq.write_table(pa.table({"article": ["Pen"]}), site.path("in/raw/c.parquet"))
+
+    assert site.refresh({}) == RunReport(False, raw_rows=4, customers=2, refused_feeds=1)
+    assert_same_rows(site.silver("customer_name", "total_price"), [("Ana", 3.0), ("77", 5.0)] * 2)
 
 
 def test_statuses_come_back_as_text_and_stale_ones_disappear(site):
@@ -172,6 +228,7 @@ def test_mixed_folder_reads_each_file_by_its_own_columns(site):
             "c.json": '{"id": "x", "product": "Pen"}\n{"id": "y", "amount": 2, "quantity": 3}',
             "d.csv": "id,article\n1,Pen\n",
             "e.txt": order_of("Di"),
+            "twice.csv": "id,product\nid,product\n",
         },
     )
     typed = arrow_table("customer_id bigint, product string, amount double", [(8, "Pen", 0.5)])
@@ -179,10 +236,10 @@ def test_mixed_folder_reads_each_file_by_its_own_columns(site):
     paths = map(site.path, ("report", "silver", "gold", "catalog.csv"))
     report = jobs.refresh_mixed(site.spark, folder, *paths)
 
-    assert report == RunReport(skipped=False, raw_rows=5, customers=5, refused_feeds=1)
+    assert report == RunReport(skipped=False, raw_rows=6, customers=6, refused_feeds=2)
     assert_same_rows(
         site.silver("customer_name", "total_price"),
-        [("Ana", 3.0), ("007", 4.0), ("x", None), ("y", 6.0), ("8", 0.5)],
+        [("Ana", 3.0), ("007", 4.0), ("x", None), ("y", 6.0), ("8", 0.5), ("id", 0.0)],
     )
     (refused,) = site.spark.read.parquet(site.path("report")).where("lacks != ''").collect()
     assert (Path(refused.file_id).name, refused.lacks) == ("d.csv", "product")
@@ -215,12 +272,13 @@ def test_only_accepted_raw_files_reach_silver(site):
 
 def test_a_bucket_is_judged_whole_and_loaded_from_its_raw_folder(site):
     names = {"raw/a b%20+.csv": "Ana", "raw/day=1/b.CSV": "Bo", "raw/c.txt": "Cy", "d.csv": "Di"}
-    root = write_files(site.root / "the bucket", {key: order_of(names[key]) for key in names})
+    files = {key: order_of(names[key]) for key in names} | {"raw/e %.csv": "", "raw/_f.csv": HEADER}
+    root = write_files(site.root / "the bucket", files)
     paths = [f"{root}/verdicts", *map(site.path, ("report", "silver", "gold", "catalog.csv"))]
 
     assert jobs.refresh_bucket(site.spark, root, *paths).raw_rows == 2
     verdicts = site.spark.read.parquet(f"{root}/verdicts").select("object_key", "status_code")
-    assert_same_rows(verdicts, zip(names, [200, 200, 400, 200]))
+    assert_same_rows(verdicts, zip(files, [200, 200, 400, 200, 200, 200]))
     jobs.refresh_bucket(site.spark, root, *paths)
     assert site.customers() == {"Ana", "Bo"}
 

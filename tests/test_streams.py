@@ -1,5 +1,7 @@
 """Each stream is fed shuffled parts, restarted after every part, and made to replay a batch."""
 
+import json
+import os
 import shutil
 from pathlib import Path
 
@@ -9,16 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cupel import schemas
 from cupel.errors import ForeignTableError
+from cupel.plans.incremental import RunningGold
 from cupel.queries import events_sql, refresh_sql, streams_sql
+from cupel.queries.refresh_sql import GOLD_OF_RAW_ORDERS
 from cupel.queries.workspace import RUN_TIME
 from cupel.sinks.tables import export_csv, overwrite_silver
-from cupel.sources.raw_files import stream_csv_orders
-from cupel.sources.tables import LAKE_TABLES, read_gold, read_silver, stream_parquet, table_path
+from cupel.sources.buckets import read_events
+from cupel.sources.raw_files import stream_csv_orders, stream_csv_paths
+from cupel.sources.tables import LAKE_TABLES, read_silver, stream_parquet, table_path
 from cupel.streaming.admission import AnnouncedOrders, DistinctOrders
 from cupel.streaming.monitors import ArrivalBursts, ObjectInventory, VerdictCounts
-from cupel.streaming.refresh import ingest_orders, refresh_on_events
-from tests.samples import detail
-from tests.support import frame, stop
+from cupel.streaming.refresh import ingest_csv_files, ingest_orders, refresh_on_events
+from tests.samples import detail, weekly_upload
+from tests.support import frame, measured, stop, write_files
 
 
 class Inbox:
@@ -112,7 +117,7 @@ def test_arriving_files_add_up_to_a_full_refresh(odd, work_off, tmp_path):
         shutil.copy(file, raw)
         work_off(start, interrupted=number == 1)
     odd.assert_matches(read_silver(spark, silver), refresh_sql.SILVER_OF_RAW_ORDERS)
-    odd.assert_matches(read_gold(spark, gold), refresh_sql.GOLD_OF_RAW_ORDERS)
+    odd.assert_matches(RunningGold(spark, gold).read().drop("change"), GOLD_OF_RAW_ORDERS)
 
 
 @pytest.mark.parametrize("used", ["silver", "gold"])
@@ -156,3 +161,53 @@ def test_only_batches_with_a_raw_file_refresh_and_only_once(inbox):
 
     assert refreshes_after("silver/a.parquet", "gold/b.parquet", "raw/", "raw/c.txt", None) == 0
     assert refreshes_after("raw/a.csv", "raw/b.JSON") == 1
+
+
+def test_files_of_any_layout_are_loaded_or_refused_exactly_once(odd, work_off, tmp_path):
+    spark, catalog = odd.spark, odd.table("product_catalog")
+    uploads = odd.table("feed_files").collect()
+    paths = [f"{tmp_path}/{name}" for name in ("report", "silver", "gold", "checkpoint")]
+
+    def start():
+        return ingest_csv_files(stream_csv_paths(spark, f"{tmp_path}/raw", 100), catalog, *paths)
+
+    for part in range(3):
+        write_files(tmp_path, {row.object_key: row.body for row in uploads[part::3]})
+        work_off(start, interrupted=part == 1)
+    gold = RunningGold(spark, paths[2]).read().drop("last_updated", "change")
+    odd.assert_matches(gold, refresh_sql.GOLD_OF_CSV_UPLOADS)
+    report = spark.read.parquet(paths[0]).collect()
+    sent = [row for row in uploads if row.object_key.lower().endswith("csv") and row.body]
+    assert len(report) == len({row.file_id for row in report}) == len(sent)
+    assert {"product", "customer"} < {row.lacks for row in report}
+
+
+def test_later_batches_of_the_gates_read_no_more_than_early_ones(inbox):
+    distinct = DistinctOrders(inbox.spark, f"{inbox.output}/distinct")
+    gate = AnnouncedOrders(inbox.spark, f"{inbox.output}/announced")
+    orders, file_events = inbox.stream("raw_orders"), inbox.stream("file_events")
+
+    def rows_read(weeks: range) -> int:
+        for week in weeks:
+            weekly_upload(inbox.spark, week).write.parquet(f"{inbox.root}/raw_orders", "append")
+        with measured(inbox.spark) as work:
+            distinct.follow(orders, f"{inbox.checkpoint}/distinct").awaitTermination()
+            gate.follow(orders, file_events, f"{inbox.checkpoint}/announced").awaitTermination()
+        return work.rows_read
+
+    _, early, _, late = map(rows_read, (range(1), range(1, 2), range(2, 19), range(19, 20)))
+    assert 0 < late < 1.1 * early
+
+
+def test_an_event_file_is_late_by_its_own_time_and_a_redelivery_counts_once(inbox):
+    def sent(name: str, seconds: int, *keys: str) -> None:
+        lines = (json.dumps({**json.loads(detail(key)), "time": "1970-01-01"}) for key in keys)
+        write_files(inbox.root, {f"events/{name}": "\n".join(lines)})
+        os.utime(inbox.root / "events" / name, (seconds, seconds))
+
+    sent("1.json", 60, "a.csv")
+    sent("2.json", 3600, "a.csv", "b.csv")
+    counts = VerdictCounts(inbox.spark, inbox.output)
+    file_events = read_events(inbox.spark, f"{inbox.root}/events", stream=True)
+    counts.follow(file_events, inbox.checkpoint).awaitTermination()
+    assert counts.read().select("event_count", "late_events").collect() == [(2, 1)]
