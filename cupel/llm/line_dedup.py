@@ -7,16 +7,19 @@ rare to common, and two lines are compared only if the beginnings of these order
 detection", WWW 2008. A parity bitmap rules out most of the rest (Sandes, Teodoro and Melo, "Bitmap
 filter", 2017). None of the filters loses a match, and matches are verified on the words themselves.
 
-Groups of copies are never expanded into their pairs. Lines with the same words fold into their
-first before the join. A line needs only one earlier match, so it is first tried against the
-earliest line of each of its lists, and searches the whole lists only if that fails.
+Groups of copies are never expanded into their pairs. Equal lines fold into their first before the
+join. A line needs only one earlier match, so it is first tried against the likeliest of the lines
+that head its lists, and searches the whole lists only if that fails.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from operator import add
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,74 +30,99 @@ from cupel.storage import Scratch, materialize
 # Words are counted in this many hash slots, which bounds the table of rarities in the plan.
 RARITY_SLOTS = 1 << 18
 
+_LEVEL_BITS = 5
 _LINE = ["doc_id", "line_no"]
-# A bitmap of 64 bits tells little about lines with more words than this; they get four.
-_WIDE_FROM = 72
-_BITMAPS = ["bits0", "bits1", "bits2", "bits3"]
-
-
-def _words(line: Column) -> Column:
+# Each bitmap takes the tokens that have all bits of a mask, in lines of more than so many words.
+# One tells little about a long line; two split its tokens into halves, and four into quarters.
+_HALVES_FROM, _QUARTERS_FROM = 72, 160
+_BITMAPS = {
+    "whole": (0, 0),
+    "half": (1 << 6, _HALVES_FROM),
+    "other_half": (1 << 7, _QUARTERS_FROM),
+    "quarter": (3 << 6, _QUARTERS_FROM),
+}
+
+
+def _spaced(line: Column) -> Column:
+    """The line in lower case, with only spaces between its words."""
     spaced = F.lower(line)
     for blank in "\t\r":
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    return F.array_remove(F.split(spaced, " "), "")
+    return spaced
+
 
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Each line's ``digest``, and in ``hashes`` a short hash of each of its distinct words.
 
-def _slot(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(RARITY_SLOTS - 1).cast("int")
+    Two words can have one short hash. That lets more pairs through the filters, but never fewer.
+    Blank lines all have different digests.
+    """
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    digest = F.when(F.trim("line") == "", F.xxhash64(*_LINE)).otherwise(F.xxhash64("line"))
+    long_hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    distinct = F.array_except(long_hashes, F.array(F.xxhash64(F.lit(""))))
+    hashes = F.transform(distinct, lambda word: F.hash(word))
+    spaced = lines.withColumn("line", _spaced(F.col("line")))
+    return spaced.select(*_LINE, digest.alias("digest"), hashes.alias("hashes"))
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors' disks, which takes arrays far faster than Parquet does.
+
+    The lineage stays, so the blocks of a lost executor are computed again.
+    """
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
 
 
 def _commonness(lines: DataFrame) -> Column:
-    """A constant array that has for each slot the logarithm of its words' count."""
-    counts = (
-        lines.select(F.explode(_words(F.col("line"))).alias("word"))
-        .groupBy(_slot(F.xxhash64("word")).alias("slot"))
-        .count()
-    )
-    levels = [0] * RARITY_SLOTS
+    """A constant array that has for each slot a level, which rises with its words' count."""
+    words = lines.select(F.explode_outer("hashes").alias("word"))
+    counts = words.groupBy(F.col("word").bitwiseAND(RARITY_SLOTS - 1).alias("slot")).count()
     by_level = counts.groupBy(F.floor(2 * F.log2("count"))).agg(F.collect_list("slot"))
-    for level, slots in by_level.collect():
+    levels, highest = [0] * RARITY_SLOTS, (1 << _LEVEL_BITS - 1) - 1
+    for level, (_, slots) in enumerate(sorted(by_level.collect()), ~highest):
         for slot in slots:
-            levels[slot] = level
-    return array_literal(levels, "long")
+            levels[slot] = min(level, highest)
+    return array_literal(levels, "int")
 
 
-def _bitmap(tokens: Column, part: int) -> Column:
-    """One bit flipped per token. Part 0 takes all tokens, and parts 1 to 3 a quarter each."""
+def _bitmap(hashes: Column, mask: int, from_size: int) -> Column:
+    """64 bits, of which each hash that has the bits of ``mask`` flips one."""
 
-    def flip(bits: Column, token: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
-        if not part:
-            return bits.bitwiseXOR(bit)
-        return F.when(token.bitwiseAND(3 << 6) == part << 6, bits.bitwiseXOR(bit)).otherwise(bits)
+    def flip(bits: Column, word: Column) -> Column:
+        flipped = bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word))
+        if not mask:
+            return flipped
+        return F.call_function("if", word.bitwiseAND(mask) == mask, flipped, bits)
 
-    bits = F.aggregate(tokens, F.lit(0).cast("long"), flip)
-    return F.when(F.size(tokens) > _WIDE_FROM, bits).otherwise(0) if part else bits
+    bits = F.aggregate(hashes, F.lit(0).cast("long"), flip)
+    return F.zeroifnull(F.when(F.size(hashes) > from_size, bits))
 
 
-def _first_of_each_set(lines: DataFrame, percent: int) -> DataFrame:
-    """The first line with each set of words, with the set's ``size``, bitmaps and ``prefix``.
+def _first_lines(lines: DataFrame, percent: int) -> DataFrame:
+    """The first of all equal lines, with its ``size``, its bitmaps and its ``prefix`` of tokens.
 
-    A token is a word's hash below its commonness, so tokens sort from rare to common. Blank lines
-    all count as different.
+    A token is a word's hash below its commonness, so tokens sort from rare to common.
     """
     commonness = _commonness(lines)
 
-    def token(word_hash: Column) -> Column:
-        level = F.get(commonness, _slot(word_hash))
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
-
-    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
-    ordered = lines.select(*_LINE, F.sort_array(F.transform(hashes, token)).alias("tokens"))
+    def token(word: Column) -> Column:
+        level = F.zeroifnull(F.get(commonness, word.bitwiseAND(RARITY_SLOTS - 1)))
+        rest = F.shiftrightunsigned(word, _LEVEL_BITS)
+        return F.shiftleft(level, 32 - _LEVEL_BITS).bitwiseOR(rest)
 
-    tokens, size = F.col("tokens"), F.size("tokens")
-    may_miss = F.floor(size.cast("long") * (100 - percent) / 100).cast("int")
+    hashes, size = F.col("hashes"), F.size("hashes").cast("long")
+    may_miss = F.floor(size * (100 - percent) / 100).cast("int")
     return (
-        ordered.groupBy(
-            F.when(size > 0, F.xxhash64(tokens)).otherwise(F.xxhash64(*_LINE)).alias("digest"),
-            size.cast("long").alias("size"),
-            *(_bitmap(tokens, part).alias(name) for part, name in enumerate(_BITMAPS)),
-            F.slice(tokens, 1, may_miss + 1).alias("prefix"),
+        lines.groupBy(
+            "digest",
+            size.alias("size"),
+            *(_bitmap(hashes, *part).alias(name) for name, part in _BITMAPS.items()),
+            F.slice(F.sort_array(F.transform(hashes, token)), 1, may_miss + 1).alias("prefix"),
         )
         .agg(F.min(F.struct(*_LINE)).alias("first"))
         .select("first.*", "size", *_BITMAPS, "prefix")
@@ -108,17 +136,21 @@ def _may_match(percent: int) -> Column:
     close_in_size = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
     most_in_common = F.least(sizes[0] - F.col("x.position"), sizes[1] - F.col("y.position"))
 
-    def few_enough(differing: Column) -> Column:
-        return (100 + percent) * differing <= (100 - percent) * total
+    def few_differ(*disjoint: Column) -> Column:
+        return (100 + percent) * reduce(add, map(F.bit_count, disjoint)) <= (100 - percent) * total
 
-    whole, *quarters = (F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}")) for name in _BITMAPS)
-    quarters.append(reduce(lambda rest, quarter: rest.bitwiseXOR(quarter), quarters, whole))
+    def xor(*bitmaps: Column) -> Column:
+        return reduce(lambda one, other: one.bitwiseXOR(other), bitmaps)
+
+    whole, half, other_half, quarter = (xor(F.col(f"x.{n}"), F.col(f"y.{n}")) for n in _BITMAPS)
+    quarters = quarter, xor(half, quarter), xor(other_half, quarter)
     return (
         (F.col("x.token") == F.col("y.token"))
-        & few_enough(F.bit_count(whole))
+        & few_differ(whole)
         & close_in_size
         & ((100 + percent) * most_in_common >= percent * total)
-        & ((F.least(*sizes) <= _WIDE_FROM) | few_enough(reduce(add, map(F.bit_count, quarters))))
+        & ((F.least(*sizes) <= _HALVES_FROM) | few_differ(half, xor(whole, half)))
+        & ((F.least(*sizes) <= _QUARTERS_FROM) | few_differ(*quarters, xor(whole, *quarters)))
     )
 
 
@@ -131,64 +163,68 @@ def _comes_before(one: str, other: str) -> Column:
 
 def _suspects(firsts: DataFrame, percent: int) -> DataFrame:
     """The prefix postings that pass the filters with any other; the search stops at the first."""
-    postings = firsts.select(
-        *_LINE, "size", *_BITMAPS, F.posexplode("prefix").alias("position", "token")
-    )
+    postings = firsts.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
     differ = _comes_before("x", "y") | _comes_before("y", "x")
     return postings.alias("x").join(postings.alias("y"), _may_match(percent) & differ, "left_semi")
 
 
-def _word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The distinct ``words`` of the wanted lines."""
-    numbers = wanted.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted lines, each as its :func:`_spaced` text ``line``."""
+    numbers = wanted.select(*_LINE).distinct().groupBy("doc_id")
+    numbers = numbers.agg(F.collect_list("line_no").alias("numbers"))
     split = docs.select("doc_id", "text").join(numbers.hint("shuffle_hash"), "doc_id")
     split = split.select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
 
-    def words_of(number: Column) -> Column:
-        words = F.array_distinct(_words(F.get("lines", number)))
-        return F.struct(number.alias("line_no"), words.alias("words"))
+    def line(number: Column) -> Column:
+        return F.struct(number.alias("line_no"), _spaced(F.get("lines", number)).alias("line"))
 
-    return split.select("doc_id", F.inline(F.transform("numbers", words_of)))
+    return split.select("doc_id", F.inline(F.transform("numbers", line)))
 
 
-def _matched(later: DataFrame, earlier: DataFrame, words: DataFrame, percent: int) -> DataFrame:
-    """The lines among the ``later`` postings that truly match a line among the ``earlier``."""
-    pairs = (
-        later.alias("x")
-        .join(earlier.alias("y"), _may_match(percent) & _comes_before("y", "x"))
-        .select("x.doc_id", "x.line_no", "y.doc_id", "y.line_no")
-        .toDF(*_LINE, "other_id", "other_no")
-        .distinct()
+def _pairs(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
+    """Lines of the ``later`` postings, each with a ``partner`` that passes the filters."""
+    partner = F.struct(
+        F.bit_count(F.col("x.whole").bitwiseXOR(F.col("y.whole"))).alias("unlike"),
+        F.col("y.doc_id").alias("other_id"),
+        F.col("y.line_no").alias("other_no"),
+        (F.col("x.size") + F.col("y.size")).alias("total"),
     )
-    common = F.size(F.array_intersect("words", "other_words")).cast("long")
-    total = F.size("words").cast("long") + F.size("other_words")
+    met = later.alias("x").join(earlier.alias("y"), _may_match(percent) & _comes_before("y", "x"))
+    return met.select("x.doc_id", "x.line_no", partner.alias("partner"))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The lines that truly match their partner."""
+    in_both = F.array_intersect(F.split("line", " "), F.split("other", " "))
+    common = F.size(F.array_remove(in_both, "")).cast("long")
     return (
-        pairs.join(words, _LINE)
-        .join(words.toDF("other_id", "other_no", "other_words"), ["other_id", "other_no"])
-        .where((100 + percent) * common >= percent * total)
+        pairs.select(*_LINE, "partner.*")
+        .join(texts, _LINE)
+        .join(texts.toDF("other_id", "other_no", "other"), ["other_id", "other_no"])
+        .where((100 + percent) * common >= percent * F.col("total"))
         .select(*_LINE)
     )
 
 
 def _kept_lines(docs: DataFrame, percent: int) -> DataFrame:
     """Per ``doc_id``, the ascending numbers of the lines that match no earlier one."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     with Scratch(docs.sparkSession) as scratch:
-        firsts = scratch.store(_first_of_each_set(lines, percent))
+        with _cached(_hashed_lines(docs)) as lines:
+            firsts = scratch.store(_first_lines(lines, percent))
         suspects = scratch.store(_suspects(firsts, percent))
-        words = scratch.store(_word_sets(docs, suspects))
+        texts = scratch.store(_texts_of(docs, suspects))
 
         earliest = F.min(F.struct(*_LINE, "position", *_BITMAPS)).alias("earliest")
         heads = suspects.groupBy("token", "size").agg(earliest)
         heads = scratch.store(heads.select("token", "size", "earliest.*"))
-        settled = scratch.store(_matched(suspects, heads, words, percent))
+        likeliest = _pairs(suspects, heads, percent).groupBy(*_LINE).agg(F.min("partner"))
+        settled = scratch.store(_verified(likeliest.toDF(*_LINE, "partner"), texts, percent))
         undecided = suspects.join(settled, _LINE, "left_anti")
-        matched = settled.union(_matched(undecided, suspects, words, percent))
+        others = _verified(_pairs(undecided, suspects, percent).distinct(), texts, percent)
 
-        marks = firsts.select(*_LINE).unionByName(
-            matched.toDF("doc_id", "matched_no"), allowMissingColumns=True
-        )
-        kept = F.array_except(F.collect_list("line_no"), F.collect_set("matched_no"))
+        matched = settled.union(others).toDF("doc_id", "gone")
+        marks = firsts.select(*_LINE).unionByName(matched, allowMissingColumns=True)
+        kept = F.array_except(F.collect_list("line_no"), F.collect_list("gone"))
         return materialize(marks.groupBy("doc_id").agg(F.sort_array(kept).alias("kept")))
 
 
