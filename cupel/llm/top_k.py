@@ -67,7 +67,9 @@ def survivors(
         scores += asked.T @ stored
         leading = np.argpartition(scores, -k, axis=1)[:, -k:]
         completed = np.einsum("dq,dqk->qk", queries.values, candidates.values[:, leading])
-        needed = np.maximum(needed, completed.min(axis=1) - slack)
+        # Scores beyond either end of the 64-bit range all tie, so none of those may be dropped.
+        reached = np.minimum(completed.min(axis=1), _LONG.max) - slack
+        needed = np.maximum(needed, np.where(reached > _LONG.min, reached, -np.inf))
         alive = scores + np.outer(asked_left, stored_left) >= needed[:, None]
         if np.count_nonzero(alive) < _COMPACT_BELOW * alive.size:
             break
@@ -89,14 +91,14 @@ def _best(queries: VerticalBlock, candidates: VerticalBlock, k: int) -> pa.Recor
     scores = np.zeros(len(query), np.int64 if fits else object)
     for asked, stored in zip(queries.exact, candidates.exact):
         scores += asked[query].astype(scores.dtype) * stored[candidate].astype(scores.dtype)
-    order = np.argsort(-scores, kind="stable")
-    order = order[np.argsort(query[order], kind="stable")]
+    scores = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
+    order = np.lexsort((candidate, ~scores, query))
     best = order[arrays.ranges(0, np.bincount(query)) < k]
     return pa.record_batch(
         {
             "query_id": queries.ids[query[best]],
             "vec_id": candidates.ids[candidate[best]],
-            "score": scores[best].clip(_LONG.min, _LONG.max).astype(np.int64),
+            "score": scores[best],
         }
     )
 
