@@ -25,7 +25,7 @@ from cupel.llm.pii_kinds import KINDS, OTHER_CUES, Kind, any_of
 
 CONTEXT_CHARS = 40
 
-# What a labeler's reliability is taken to be before any evidence, and as how many votes that counts.
+# A labeler's reliability before any evidence, and as how many votes that assumption counts.
 _ASSUMED_RELIABILITY, _ASSUMED_VOTES = 0.9, 10
 _RIDGE = 0.01
 _SHAPE_LEVELS = 8
@@ -111,8 +111,8 @@ def _candidates_of(number: int, kind: Kind, text: Column) -> Column:
             zipped = F.arrays_zip(spans, before, after)
             return zipped.cast("array<struct<span: string, before: string, after: string>>")
 
-        no_gaps = F.array(F.lit(""))
-        return let(F.when(F.size(spans) > 0, F.split(text, kind.pattern)).otherwise(no_gaps), pair_up)
+        gaps = F.when(F.size(spans) > 0, F.split(text, kind.pattern))
+        return let(gaps.otherwise(F.array(F.lit(""))), pair_up)
 
     return let(let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), between_gaps), locate)
 

@@ -47,7 +47,7 @@ class Counts(NamedTuple):
 
 
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each word a row of its hash and stems, 0 where it is too short; and the texts' offsets."""
+    """For each word a row of its hash and stems, 0 if it is too short; and the texts' offsets."""
     lowered = pa.array([text.lower() for text in arrays.strings(texts)], pa.large_string())
     words = arrays.Words.of(lowered, _SEPARATORS)
     stems = [words.read(words.starts, size) * (words.lengths >= size) for size in STEM_BYTES]

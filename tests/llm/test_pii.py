@@ -71,10 +71,11 @@ def test_the_classifier_adds_spans_and_leaves_lookalikes(spark):
         'token = "sk-madeup0for0this0test01"': 'token = "[secret]"',
         "she lives at 12 Example Street.": "she lives at [address].",
         "mail john@example.com or +1 212 555 0142": "mail [email] or [phone]",
-        "+4111111111111111": "[phone]",
+        "+44.20.79.46 and 4111111111111111": "[phone] and [card]",
     }
-    harmless = ["the General Public License", "commit 0a1b2c3d4e5f60718293a4b5", "order 912-00-1234"]
-    cases |= {text: text for text in (*harmless, "Paul Paul Paul", "plain words")}
+    harmless = ["the General Public License", "commit 0a1b2c3d4e5f60718293a4b5", "plain words"]
+    stuttered = [f"{word} {word} {word}" for word in ("Paul", "Buy", "Now", "Free", "Sale")]
+    cases |= {text: text for text in (*harmless, *stuttered, "order 912-00-1234")}
     draw = random.Random(2)
     texts = [*cases, *(f"{prose(draw, 5)} {text}" for text in list(cases) * 10)]
     result = with_personal_data(documents(spark, texts))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -27,13 +28,13 @@ ADD = {
 }
 
 
-def call(name: str, *needed: str, **fields) -> str:
-    usual = {"name": "add", "id": name, "arguments": {"terms": [1]}, "depends_on": needed}
+def call(call_id: str, *needed: str, **fields) -> str:
+    usual = {"name": "add", "id": call_id, "arguments": {"terms": [1]}, "depends_on": needed}
     return f"<tool_call>{json.dumps(usual | fields)}</tool_call>"
 
 
-def result(name: str, content=None) -> str:
-    return f"<tool_result>{json.dumps({'id': name, 'content': content})}</tool_result>"
+def result(call_id: str, content=None) -> str:
+    return f"<tool_result>{json.dumps({'id': call_id, 'content': content})}</tool_result>"
 
 
 def linked(spark, rows):
@@ -45,7 +46,7 @@ def linked(spark, rows):
     [
         ('{"terms": [1, 2.0], "unit": null, "mode": 1}', []),
         ('{"terms": [true, 10, 1.5]}', ["[0] type", "[1] maximum", "[2] type"]),
-        ('{"terms": [], "unit": "M", "mode": true}', ["$.mode enum", " minItems", "$.unit pattern"]),
+        ('{"terms":[],"unit":"M","mode":true}', ["$.mode enum", " minItems", "$.unit pattern"]),
         ('{"other": 1}', [" required", "$.other unexpected"]),
     ],
 )
@@ -55,7 +56,8 @@ def test_validation(arguments, expected):
 
 
 def test_canonical_form():
-    assert canonical(read_object('{ "b": [1e2, 0.50], "a": "\\u00e9" }')) == '{"a":"é","b":[100,0.5]}'
+    value = read_object('{ "b": [1e2, 0.50], "a": "\\u00e9" }')
+    assert canonical(value) == '{"a":"é","b":[100,0.5]}'
     for text in "[]", "{", '{"a": NaN}', '{"a": 1e999}', '{"a": "\\ud800"}', '{"a":' * 100_000:
         assert read_object(text) is None
 
@@ -133,7 +135,7 @@ def test_a_long_conversation_comes_back_in_order_and_in_parts(spark):
     parts = sorted(transcripts(items, part_bytes=20_000).collect())
     assert len(parts) > 10 and not any(part.n_problems for part in parts)
     restored = [(item["id"], item["type"]) for part in parts for item in json.loads(part.json)]
-    assert restored == [(str(n), kind) for n in range(2000) for kind in ("tool_call", "tool_result")]
+    assert restored == list(product(map(str, range(2000)), ("tool_call", "tool_result")))
 
 
 def test_odd_rows(spark):

@@ -43,7 +43,11 @@ def test_equals_brute_force(spark, entries_per_cascade):
     expected = []
     for host, path in itertools.product(hosts, paths):
         parents = [name for name in hosts if f".{host}".endswith(f".{name}")]
-        fitting = [(len(h + p), v, h + p) for v, h, p in rules if h in parents and path.startswith(p)]
+        fitting = [
+            (len(domain + start), verdict, domain + start)
+            for verdict, domain, start in rules
+            if domain in parents and path.startswith(start)
+        ]
         listed = max(set(parents) & set(domains), key=len, default=None)
         _, verdict, rule = max(fitting, default=(0, "block" if listed else "allow", None))
         expected.append((f"https://{host.upper()}{path}?q=/x", host, path, rule, verdict, listed))
@@ -69,7 +73,8 @@ def test_odd_rows(spark):
 
 
 def test_clashing_columns_and_empty_tables(spark):
-    pages = with_columns_named(frame(spark, "url string", [("x://a/b",)]), "host", "fitting", "kind")
+    pages = frame(spark, "url string", [("x://a/b",)])
+    pages = with_columns_named(pages, "host", "fitting", "kind")
     result = judge_urls(pages, frame(spark, RULES, []), frame(spark, "domain string", []))
     assert_same_rows(result, [("x://a/b", "a", "fitting", "kind", "/b", None, "allow", None)])
     assert judged(spark, [], [("block", "test", "/")]).collect() == []
