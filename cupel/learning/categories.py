@@ -104,7 +104,8 @@ def predict(products: DataFrame, model_path: str) -> DataFrame:
     )
     scored = join_large_lookup(evidence, categories, ["label"])
     scored = materialize(scored.withColumn("score", _baseline(size) + F.col("evidence")))
-    scored = join_large_lookup(scored, materialize(_baselines(categories, known, size)), ["n_known"])
+    baselines = materialize(_baselines(categories, known, size))
+    scored = join_large_lookup(scored, baselines, ["n_known"])
 
     own = F.when(F.max("score").isNotNull(), _best())
     winners = scored.groupBy("product").agg(F.least(own, F.min("usual")).alias("best"))

@@ -43,7 +43,8 @@ def without_names(silver: DataFrame, dormant: DataFrame) -> DataFrame:
         "id": F.when(erased & names_customer, None).otherwise(F.col("id")),
         "customer_name": F.when(erased, None).otherwise(name),
     }
-    return join_large_lookup(silver, dormant, ["customer_name"]).withColumns(blanked)[silver.columns]
+    marked = join_large_lookup(silver, dormant, ["customer_name"])
+    return marked.withColumns(blanked).select(*silver.columns)
 
 
 def erase_dormant_customers(
@@ -77,6 +78,7 @@ def erase_dormant_customers(
         if erased := dormant.count():
             staging.put(without_names(silver, dormant), "status")
     publish()
-    overwrite_parquet(to_exact_gold(read_silver(spark, silver_path), run_stamp(run_time)), gold_path)
+    gold = to_exact_gold(read_silver(spark, silver_path), run_stamp(run_time))
+    overwrite_parquet(gold, gold_path)
     log.info("erased %d dormant customers", erased)
     return erased

@@ -64,10 +64,11 @@ class Intake:
         self._files.append(files.select(F.col("file_id").cast("string"), *columns))
 
     def finish(self, report_path: str) -> tuple[DataFrame | None, int]:
-        """Store the report. Returns all orders, None without any, and how many files were refused."""
+        """Store the report. Returns the orders, if any, and the number of refused files."""
         ready, refused = [], 0
         if self._files:
-            files, outcome = reduce(lambda top, rest: top.union(rest), self._files), F.col("outcome")
+            files = reduce(lambda top, rest: top.union(rest), self._files)
+            outcome = F.col("outcome")
             figures = overwrite_parquet(files, report_path).agg(
                 F.collect_set(F.when(outcome == "ready", F.col("format"))),
                 F.count_if(~outcome.isin(*_HARMLESS)),

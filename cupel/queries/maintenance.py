@@ -60,6 +60,6 @@ def silver_reenrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def dormant_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored silver after erasing, from it and gold, the names not seen since before July 2023."""
     run = Workspace(spark, data_dir)
-    raw_orders, silver_path = run.table("raw_orders"), run.store_archive()
-    erasure.erase_dormant_customers(spark, silver_path, run.gold, raw_orders, "2023-07-01", RUN_TIME)
+    orders, silver_path = run.table("raw_orders"), run.store_archive()
+    erasure.erase_dormant_customers(spark, silver_path, run.gold, orders, "2023-07-01", RUN_TIME)
     return read_silver(spark, silver_path)

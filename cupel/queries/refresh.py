@@ -34,7 +34,7 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compressed_folder_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold from every visible file of the raw folder, whatever its format, suffix or compression."""
+    """Gold from every visible file of the raw folder, whatever its suffix or compression."""
     run = Workspace(spark, data_dir)
     run.export_uploads()
     catalog_path = run.export_catalog()

@@ -209,7 +209,8 @@ class FoldedTable:
 
     def _complete_compaction(self) -> None:
         if pending := self._staging.pending():
-            overwrite_parquet(pending[0].withColumn(BATCH, F.lit("compacted")), self._batches, BATCH)
+            folded = pending[0].withColumn(BATCH, F.lit("compacted"))
+            overwrite_parquet(folded, self._batches, BATCH)
             self._staging.clear()
 
     def _folder(self, batch_id: int | str) -> str:

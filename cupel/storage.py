@@ -42,7 +42,7 @@ def literal_pattern(path: str) -> str:
 
 
 def first_entries(spark: SparkSession, folder: str) -> dict[str, str | None]:
-    """Each visible entry of a folder, with the path of one thing in it; a file stands for itself."""
+    """Each visible entry of a folder, with the path of one thing in it; for a file, its own."""
     file_system, location = _locate(spark, f"{literal_pattern(folder)}/[!_.]*")
     found = {}
     for entry in file_system.globStatus(location) or ():

@@ -110,8 +110,9 @@ def ingest_csv_files(
     ``path`` in batches of bounded size. A file without a product or a customer column does not
     stop the stream: the report has a folder for each batch that tells what each file lacks.
     """
-    storage.require_apart(files.sparkSession, [report_path, silver_path, gold_path, checkpoint_path])
-    append = _appender(catalog, silver_path, gold_path, checkpoint_path, run_time)
+    paths = silver_path, gold_path, checkpoint_path
+    storage.require_apart(files.sparkSession, [report_path, *paths])
+    append = _appender(catalog, *paths, run_time)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with storage.Scratch(batch.sparkSession) as scratch:

@@ -63,8 +63,8 @@ def test_events_are_validated_from_a_table(odd, run, tmp_path):
 
 
 def test_ingest_works_off_files_of_any_layout(spark, run, layers, tmp_path):
-    others = {"b [1].csv": "amount,product,customer_id\n4,Pen,007\n", "c.csv": "id,article\n1,Pen\n"}
-    folder = write_files(tmp_path / "in/raw", others)
+    reseller, unusable = "amount,product,customer_id\n4,Pen,007\n", "id,article\n1,Pen\n"
+    folder = write_files(tmp_path / "in/raw", {"b [1].csv": reseller, "c.csv": unusable})
     run("ingest", folder=folder, checkpoint_path=tmp_path / "checkpoint", **layers)
     assert "007" in run("compact-gold", gold_path=layers["gold_path"])
     gold = RunningGold(spark, layers["gold_path"]).read()

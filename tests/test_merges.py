@@ -124,7 +124,7 @@ def test_a_compaction_that_stopped_loses_nothing(spark, folded, tmp_path, monkey
 
 
 def test_a_small_batch_costs_the_same_on_a_large_gold(spark, tmp_path):
-    silver = spark.range(20_000).selectExpr("id", "string(id) AS customer_name", "1D AS total_price")
+    silver = spark.range(20_000).selectExpr("id", "string(id) customer_name", "1D total_price")
     gold = RunningGold(spark, str(tmp_path))
     gold.start(silver)
     batch = frame(spark, silver.schema.toDDL(), [(key, str(key), 2.0) for key in range(200)])

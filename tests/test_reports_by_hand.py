@@ -126,7 +126,8 @@ def test_as_of_enrichment_takes_any_number_of_editions(spark):
     published = spark.range(150_000).selectExpr(published_at, *entry)
     orders = uploaded(spark, {time: in_status("a NEW") for time in (on(1), on(2, 1), on(9))})
     enriched = editions.enrich_as_of(orders, frame(spark, schemas.CATALOG, []), published)
-    assert_same_rows(enriched[["file_id", "supplier"]], [(1, "Unknown"), (2, "3600"), (3, "149999")])
+    suppliers = enriched.select("file_id", "supplier")
+    assert_same_rows(suppliers, [(1, "Unknown"), (2, "3600"), (3, "149999")])
 
 
 def test_product_margin(spark):
