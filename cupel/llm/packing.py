@@ -11,11 +11,8 @@ stream in order of id. So the result depends neither on the input's partitions n
 
 from __future__ import annotations
 
-import os
 from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
-from itertools import chain, filterfalse
-from pathlib import Path
+from itertools import chain
 from struct import pack
 from typing import NamedTuple
 
@@ -23,17 +20,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from cupel.llm.arrays import text_slices
 from cupel.llm.corpus import one_row_per_id, text_bytes
+from cupel.llm.tokens import ID_BYTES, tokenize
 from cupel.operators.skew import spread
 
 SHARD_BYTES = 8 << 20
-ID_BYTES = 4
 
 _ROW_BYTES = 64
-_CACHED_WORDS = 1 << 20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -98,43 +92,6 @@ class SumOfSquaresPacker:
         return self.capacity - sum(piece.length for piece in sequence)
 
 
-def _encode(tokenizer: Tokenizer, texts: Iterable[bytes]) -> list[bytes]:
-    decoded = [text.decode(errors="replace") for text in texts]
-    encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-    return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-
-
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool) -> DataFrame:
-    """``(doc_id, ids)``: each text's token ids and then ``end_id``, as little-endian uint32.
-
-    ``by_word`` is for tokenizers that drop white space and never merge across it. Each task then
-    encodes every distinct word only once, which gives the same ids several times faster.
-    """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
-    end = pack("<I", end_id)
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # A task has one core.
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        known: dict[bytes, bytes] = {}
-        for rows in text_slices(batches):
-            texts = rows["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
-            if by_word:
-                if len(known) > _CACHED_WORDS:
-                    known.clear()
-                split = [text.split() for text in texts]
-                new = set(filterfalse(known.__contains__, chain.from_iterable(split)))
-                known.update(zip(new, _encode(tokenizer, new)))
-                encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-            else:
-                encoded = _encode(tokenizer, texts)
-            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": [ids + end for ids in encoded]})
-
-    return docs.mapInArrow(encode, "doc_id long, ids binary")
-
-
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
