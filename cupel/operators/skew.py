@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from cupel.storage import materialize
 SLICE = "slice"
 
 _HASH_SLOTS = 4096
+_SAMPLE_ROWS = 50_000
 _WORTH_SPREADING_BYTES = 256 * 1024
 
 
@@ -30,19 +30,18 @@ def salt(values: Column | int) -> Column:
 
 
 def _slot(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(_HASH_SLOTS)).cast("int").alias("slot")
+    return F.pmod(F.xxhash64(*keys), F.lit(_HASH_SLOTS)).cast("int")
 
 
 def _join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, slots: DataFrame
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, counts: Mapping[int, int]
 ) -> DataFrame:
-    """Spread the keys of crowded hash slots over as many tasks as their share of ``slots`` asks.
+    """Spread the keys of crowded hash slots over as many tasks as their share of ``counts`` asks.
 
     Only their lookup rows are copied, once for each task; the null key is spread like any other.
     The salt also gives both sides a shuffle of their own, without which adaptive execution could
     not split the partitions that are still too large.
     """
-    counts = dict(slots.groupBy("slot").count().collect())
     pieces = min(4 * sizing.shuffle_partitions(rows.sparkSession), _HASH_SLOTS // 4)
     piece_rows = max(sum(counts.values()) / pieces, 1)
     by_slot = [math.ceil(counts.get(number, 1) / piece_rows) for number in range(_HASH_SLOTS)]
@@ -61,19 +60,14 @@ def join_lookup(
     """Join ``rows``, which may be skewed on ``keys``, to a far smaller table in a single pass.
 
     A lookup of checked size is broadcast and ``rows`` never move. With a larger one, the hot keys
-    are estimated from the first Arrow batch of each split and salted. If ``rows`` are being
-    observed, ``sample_from`` must be the same rows unobserved. ``how`` is left, inner, left_semi
-    or left_anti, and keys must have the same type on both sides.
+    are estimated from the first rows and salted; adaptive execution splits any that this misses.
+    If ``rows`` are being observed, ``sample_from`` must be the same rows unobserved. ``how`` is
+    left, inner, left_semi or left_anti, and keys must have the same type on both sides.
     """
     if sizing.fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-
-    # Defined here, the function is shipped with the task.
-    def first_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from islice(batches, 1)
-
-    slots = (rows if sample_from is None else sample_from).select(_slot(keys))
-    return _join_salted(rows, lookup, keys, how, slots.mapInArrow(first_batch, slots.schema))
+    sample = (rows if sample_from is None else sample_from).select(_slot(keys)).take(_SAMPLE_ROWS)
+    return _join_salted(rows, lookup, keys, how, Counter(slot for (slot,) in sample))
 
 
 def join_large_lookup(
@@ -82,7 +76,7 @@ def join_large_lookup(
     """The same for rows whose keys are cheap to read twice, so that all of them can be counted."""
     if sizing.fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _join_salted(rows, lookup, keys, how, rows.select(_slot(keys)))
+    return _join_salted(rows, lookup, keys, how, dict(rows.groupBy(_slot(keys)).count().collect()))
 
 
 def in_slices(

@@ -83,7 +83,7 @@ def test_a_first_batch_that_stopped_counts_once(spark, table, monkeypatch):
 
 def test_a_partition_can_lose_all_its_rows(spark, table):
     add(table, 0, ones(spark, 1, 2))
-    table.merge(1, lambda stored: stored.limit(0), touching=ones(spark, 1))
+    table.merge(1, lambda stored: stored.limit(0), ["1"])
     assert_same_rows(table.read(), [(2, 1)])
 
 

@@ -71,7 +71,7 @@ def test_only_hot_and_null_products_are_spread_and_orders_are_counted_once(spark
         joined = join_catalog(orders, entries, counter)
     with measured(session) as joining:
         shares = joined.groupBy(F.spark_partition_id()).count().collect()
-    assert sampling.rows_read < 2_000_000 and counter.get["rows"] == 4_000_000
+    assert sampling.rows_read < 200_000 and counter.get["rows"] == 4_000_000
     assert max(row["count"] for row in shares) < 800_000 / 6
     assert joining.rows_shuffled < 4_000_000 + 20_000 * 1.2
 
