@@ -161,11 +161,23 @@ def _comes_before(one: str, other: str) -> Column:
     )
 
 
-def _suspects(firsts: DataFrame, percent: int) -> DataFrame:
-    """The prefix postings that pass the filters with any other; the search stops at the first."""
+def _suspects(firsts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """The prefix postings that pass the filters with any other; each search stops at the first.
+
+    The smaller line of a match needs so much in common that its rarest common token lies in about
+    the first half of its prefix. Only those postings are indexed, which spares the longest lists.
+    """
     postings = firsts.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
-    differ = _comes_before("x", "y") | _comes_before("y", "x")
-    return postings.alias("x").join(postings.alias("y"), _may_match(percent) & differ, "left_semi")
+    size = F.col("size")
+    is_indexed = (100 + percent) * (size - F.col("position")) >= 2 * percent * size
+    index = postings.where(is_indexed)
+
+    def meeting(some: DataFrame, others: DataFrame) -> DataFrame:
+        differ = _comes_before("x", "y") | _comes_before("y", "x")
+        return some.alias("x").join(others.alias("y"), _may_match(percent) & differ, "left_semi")
+
+    probing = scratch.store(meeting(postings, index))
+    return probing.where(~is_indexed).union(scratch.store(meeting(index, probing)))
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -211,7 +223,7 @@ def _kept_lines(docs: DataFrame, percent: int) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         with _cached(_hashed_lines(docs)) as lines:
             firsts = scratch.store(_first_lines(lines, percent))
-        suspects = scratch.store(_suspects(firsts, percent))
+        suspects = _suspects(firsts, percent, scratch)
         texts = scratch.store(_texts_of(docs, suspects))
 
         earliest = F.min(F.struct(*_LINE, "position", *_BITMAPS)).alias("earliest")
