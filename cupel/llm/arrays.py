@@ -79,6 +79,7 @@ def text_slices(
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, end in pairwise(runs(offsets_of(sizes)[:-1] // slice_bytes)):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(

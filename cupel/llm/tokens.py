@@ -79,7 +79,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool) -
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
         encoder = shared.value["encoder"]
-        for rows in arrays.text_slices(batches, 4 * arrays.SLICE_BYTES):
+        for rows in arrays.text_slices(batches, 3 * arrays.SLICE_BYTES):
             ids, offsets = (encoder.by_word if by_word else encoder.whole)(rows["text"])
             ended = np.insert(ids, offsets[1:], end_id)
             parts = np.split(ended, (offsets + np.arange(len(offsets)))[1:-1])

@@ -131,7 +131,7 @@ def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
     """The features whose texts are toxic most clearly more often than texts in general."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in arrays.text_slices(batches, 4 * arrays.SLICE_BYTES):
+        for rows in arrays.text_slices(batches):
             features, offsets = _word_features(rows["text"])
             held, offsets = arrays.distinct_in_runs(features.ravel(), offsets * features.shape[1])
             toxic = np.repeat(rows["label"].to_numpy() > 0, np.diff(offsets))
@@ -241,7 +241,8 @@ def fit_severity(
         flagged = examples.where("label > 0")
         flagged = flagged.withColumn("offending", model.offending_words(F.col("text")))
         grade = 1 + sum((F.col("offending") >= step).cast("int") for step in GRADE_STEPS)
-        graded = flagged.select("text", grade.alias("label"))
+        # Stored, since two Python steps in one task would double the executors' Python workers.
+        graded = scratch.store(flagged.select("text", grade.alias("label")))
         return _fit(examples.where("label = 0").unionByName(graded), vocabulary)
 
 
