@@ -96,10 +96,13 @@ def per_text(
     return apply(text)
 
 
+def _encoded(texts: pa.Array) -> np.ndarray:
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+
+
 def strings(texts: pa.Array) -> list[str]:
     """The texts with null as empty, and invalid UTF-8 replaced rather than refused."""
-    encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    return [text.decode(errors="replace") for text in encoded]
+    return [text.decode(errors="replace") for text in _encoded(texts)]
 
 
 def code_points(text: str) -> np.ndarray:
@@ -117,7 +120,7 @@ class Words(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
         """Split at any of the ``separators``, which include the space. Null has no words."""
-        encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        encoded = _encoded(texts)
         joined = b" ".join([b"", *encoded, b" " * 8])
         in_word = joined.translate(bytes(byte not in separators for byte in range(256)))
         edges = np.flatnonzero(np.diff(np.frombuffer(in_word, bool))) + 1
