@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.skew import join_large_lookup
 from cupel.storage import materialize
 
 # A block is compared directly if that takes at most this many comparisons per text in it.
@@ -87,7 +88,8 @@ def near_matches(
         known = _cut(known, max_distance, max_shift=0)
         blocks = _shared_blocks(wanted, known, max_distance, budget)
         small = wanted.join(blocks.where("not crowded"), "block", "left_semi")
-        candidates.append(small.join(known, "block").select("text", "known_text", "label"))
+        compared = join_large_lookup(small, known, ["block"], "inner")
+        candidates.append(compared.select("text", "known_text", "label"))
 
         crowded = blocks.where("crowded")
         if crowded.isEmpty():

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cupel import schemas, storage
 from cupel.functions.object_keys import RAW_PREFIX, is_hidden, key_format
 from cupel.operators.clean import null_empty_fields
-from cupel.sinks.tables import export_csv, overwrite_silver
+from cupel.sinks.tables import export_csv, overwrite_parquet, overwrite_silver
 from cupel.sources.tables import load
 
 # A fixed run time makes the audit stamps, and so the results, reproducible.
@@ -58,7 +58,9 @@ class Workspace:
         suffix = F.coalesce(key_format(key, ("json", "parquet", "gz", "csv")), F.lit("txt"))
         kind = F.when(is_hidden(key), "hidden").when(key.rlike(r"^[^/]*/[^/]+\z"), suffix)
         raw = null_empty_fields(self.table("raw_orders")).where(key.startswith(RAW_PREFIX))
-        uploads = raw.withColumn("kind", kind.otherwise("nested"))
+        sorted_path = storage.temporary_dir(self._spark, "uploads")
+        uploads = raw.select(*schemas.ORDER_FIELDS, kind.otherwise("nested").alias("kind"))
+        uploads = overwrite_parquet(uploads, sorted_path, "kind")
 
         def orders(name: str) -> DataFrame:
             return uploads.where(F.col("kind") == name).select(*schemas.ORDER_FIELDS)

@@ -32,8 +32,8 @@ def list_objects(spark: SparkSession, root: str, bucket: str = "") -> DataFrame:
     unlisted = _hidden_files(spark, root)
     listed = files.select("path", "length", F.unix_millis("modificationTime").alias("millis"))
     if listed.count() < len(files._jdf.inputFiles()):
-        indexed = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
-        empty = spark.createDataFrame(indexed, "path string").join(listed, "path", "left_anti")
+        indexed = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+        empty = spark.createDataFrame(pa.table({"path": indexed})).join(listed, "path", "left_anti")
         for (path,) in empty.collect():
             unlisted.update(storage.files_under(spark, storage.literal_pattern(path)))
     if unlisted:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import posixpath
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +41,13 @@ def named_format(path: str) -> str | None:
 
 
 def read_files(
-    spark: SparkSession, path: str, file_format: str, multi_line: bool = False, **options: str
+    spark: SparkSession,
+    path: str | list[str],
+    file_format: str,
+    multi_line: bool = False,
+    **options: str,
 ) -> DataFrame:
-    """Read a file, folder or pattern in one format.
+    """Read files, folders or patterns in one format.
 
     ``multi_line`` admits line breaks within quoted CSV fields, at the price that a file can no
     longer be split between tasks. ``options`` go to the reader, such as ``schema`` or
@@ -68,18 +74,24 @@ def other_names_pattern(*formats: str) -> str:
     return f"{{{','.join(filter(None, patterns))}}}"
 
 
-def directly_in(spark: SparkSession, folder: str, names: str) -> dict | None:
-    """Reader arguments for the files of a folder whose names match a glob; None without any.
+def _directly_in(
+    spark: SparkSession, folder: str, format_of: Callable[[str], str | None], globs: dict[str, str]
+) -> dict[str, dict]:
+    """Reader arguments for each format that a folder has files of; ``globs`` match their names.
 
     As everywhere in Spark, names that start with an underscore or a dot are not data.
     """
     folder = folder.rstrip("/")
-    if not any(storage.files_in(spark, folder, names)):
-        return None
+    subfolders = set(map(posixpath.dirname, storage.matches(spark, f"{folder}/*/*")))
+    files = defaultdict(list)
+    for path in storage.matches(spark, f"{folder}/[!_.]*"):
+        if path not in subfolders and (file_format := format_of(path)):
+            files[file_format].append(storage.literal_pattern(path))
     # A folder is cheaper to open than a list of files, but its subfolders would be read too.
-    if storage.any_match(spark, f"{folder}/*/*"):
-        return {"path": list(map(storage.literal_pattern, storage.files_in(spark, folder, names)))}
-    return {"path": folder, "pathGlobFilter": names}
+    return {
+        name: {"path": paths} if subfolders else {"path": folder, "pathGlobFilter": globs[name]}
+        for name, paths in sorted(files.items())
+    }
 
 
 def raw_folder(root: str) -> str:
@@ -95,14 +107,18 @@ def locate_input(spark: SparkSession, path: str, every_file: bool = False) -> di
     """
     if file_format := named_format(path):
         return {file_format: {"path": path}}
-    names = {name: suffix_pattern(name) for name in DATA_FORMATS}
+    globs, otherwise = {name: suffix_pattern(name) for name in DATA_FORMATS}, None
     if every_file:
-        names["csv"] = other_names_pattern("json", "parquet")
-    for folder, patterns in (raw_folder(path), names), (path, {"csv": "*.csv"}):
-        found = {name: directly_in(spark, folder, pattern) for name, pattern in patterns.items()}
-        if any(found.values()):
-            return {name: arguments for name, arguments in found.items() if arguments}
-    return {}
+        globs["csv"], otherwise = other_names_pattern("json", "parquet"), "csv"
+
+    def in_raw_folder(file: str) -> str | None:
+        return named_format(file) or otherwise
+
+    def in_root(file: str) -> str | None:
+        return "csv" if file.endswith(".csv") else None
+
+    found = _directly_in(spark, raw_folder(path), in_raw_folder, globs)
+    return found or _directly_in(spark, path, in_root, {"csv": "*.csv"})
 
 
 def read_input(spark: SparkSession, path: str, multi_line: bool = False) -> list[DataFrame]:

@@ -31,9 +31,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that a glob pattern matches, where these are few."""
+    """The paths that a glob pattern matches, fetched from the JVM in one piece."""
     file_system, location = _locate(spark, pattern)
-    return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
+    if not (entries := file_system.globStatus(location)):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def literal_pattern(path: str) -> str:
@@ -51,14 +54,6 @@ def first_entries(spark: SparkSession, folder: str) -> dict[str, str | None]:
     return found
 
 
-def files_in(spark: SparkSession, folder: str, names: str) -> Iterator[str]:
-    """The visible files directly in a folder whose names match a glob."""
-    file_system, location = _locate(spark, f"{folder}/[!_.]*")
-    chosen = spark._jvm.org.apache.hadoop.fs.GlobFilter(names)
-    entries = file_system.globStatus(location, chosen) or ()
-    return (entry.getPath().toString() for entry in entries if entry.isFile())
-
-
 def files_under(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int, int]]:
     """Path, size and time in milliseconds of the files at or under a glob's few matches."""
     file_system, location = _locate(spark, pattern)
