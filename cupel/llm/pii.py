@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.evaluation import let
 from cupel.llm.pii_kinds import KINDS, OTHER_CUES, Kind, any_of
+from cupel.storage import materialize
 
 CONTEXT_CHARS = 40
 
@@ -240,6 +241,13 @@ def with_personal_data(docs: DataFrame, name: str = "spans") -> DataFrame:
     return docs.withColumn(name, SpanClassifier.fit(docs, found).spans(found))
 
 
+def find_personal_data(docs: DataFrame) -> DataFrame:
+    """Only ``(doc_id, spans)`` of :func:`with_personal_data`, which takes one pass, not two."""
+    found = materialize(docs.select("doc_id", candidates(F.col("text")).alias("found")))
+    spans = SpanClassifier.fit(found, F.col("found")).spans(F.col("found"))
+    return found.select("doc_id", spans.alias("spans"))
+
+
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans become one."""
 

@@ -50,7 +50,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    return pii.with_personal_data(docs).select(
+    return pii.find_personal_data(docs).select(
         "doc_id",
         *(count(kind.name).alias(f"n_{kind.name}") for kind in KINDS if kind.base),
         F.sha2(listed(base), 256).alias("base_sha256"),
