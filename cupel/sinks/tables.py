@@ -55,7 +55,8 @@ def replace_when_complete(rows: DataFrame, path: str, column: str) -> DataFrame:
     fresh = [storage.literal_pattern(folder) for folder, _ in after.items() - before.items()]
     reader = spark.read.schema(rows.schema).option("basePath", path)
     written = (reader.parquet(*fresh) if fresh else rows.limit(0)).select(*rows.columns)
-    if len(fresh) == len(after):
+    # A change that was staged for the old table must not outlive it either.
+    if len(fresh) == len(after) and not storage.any_match(spark, f"{path}/_*/*"):
         return written
     with storage.Scratch(spark) as scratch:
         return overwrite_parquet(scratch.store(written), path, column)

@@ -1,16 +1,18 @@
 """Compaction, clustering and conversion: the files change and the rows do not."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cupel.errors import ForeignTableError, OverlappingPathsError, UnavailableFormatError
 from cupel.operators.listing import merge_groups
 from cupel.plans import maintenance
 from cupel.queries import maintenance as queries
 from cupel.queries.maintenance_sql import ARCHIVE_BY_STATUS, REPAIRED_ARCHIVE, STORED_ARCHIVE
+from cupel.sinks import merge
 from cupel.sinks.layout import file_ranges
-from cupel.sinks.tables import overwrite_parquet
+from cupel.sinks.tables import overwrite_parquet, overwrite_silver
 from cupel.sources.tables import read_silver
-from tests.support import assert_same_rows, data_files, frame
+from tests.support import Stopped, assert_same_rows, data_files, frame, stop
 
 
 @pytest.fixture
@@ -125,6 +127,7 @@ def test_repairing_twice_equals_repairing_once(odd, silver_path):
     changed = f"SELECT count(*) FROM (({STORED_ARCHIVE}) EXCEPT ALL ({REPAIRED_ARCHIVE}))"
     editions = odd.table("catalog_editions")
     assert [(maintenance.reenrich_silver(odd.spark, silver_path, editions),)] == odd.rows(changed)
+    assert odd.spark.read.parquet(f"{silver_path}/_changes/staged").isEmpty()
     files = data_files(silver_path)
     assert maintenance.reenrich_silver(odd.spark, silver_path, editions) == 0
     assert data_files(silver_path) == files
@@ -147,3 +150,13 @@ def test_the_silver_of_a_stream_is_not_repaired_in_place(odd, target):
     overwrite_parquet(first_batch, target, "status", "batch")
     with pytest.raises(ForeignTableError):
         maintenance.reenrich_silver(odd.spark, target, odd.table("catalog_editions"))
+
+
+def test_a_stopped_repair_is_not_completed_on_a_newer_silver(odd, silver_path, monkeypatch):
+    editions = odd.table("catalog_editions")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(merge, "overwrite_partitions", stop)
+        maintenance.reenrich_silver(odd.spark, silver_path, editions)
+    overwrite_silver(odd.table("silver_archive").withColumn("supplier", F.lit("New")), silver_path)
+    assert maintenance.reenrich_silver(odd.spark, silver_path, editions) == 0
+    assert_same_rows(read_silver(odd.spark, silver_path).select("supplier").distinct(), [("New",)])
