@@ -31,9 +31,10 @@ from cupel.storage import Scratch, materialize
 
 # An enumerated subset is a shuffled row, which costs as much as scanning this many list entries.
 SUBSET_COST = 500
-# A tile has two blocks. Each holds about this many sets, and fewer of those with more tokens.
-BLOCK_SETS = 256
-_TOKENS_OF_A_USUAL_SET = 2048
+# A tile has two blocks, each of about this many sets and at most about this many tokens.
+BLOCK_SETS, BLOCK_TOKENS = 256, 1 << 19
+# A set is copied once for each block of its group. Beyond so many, blocks take more sets instead.
+_FEW_BLOCKS, _MAX_BLOCK_GROWTH = 16, 8
 
 
 def _least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -113,8 +114,9 @@ def _list_groups(sets: DataFrame, percent: int, boundary: int, scratch: Scratch)
 
 def _tiles(groups: DataFrame, sets: DataFrame, block_sets: int, scratch: Scratch) -> DataFrame:
     """Cut each group into blocks and give every pair of blocks, ``(low, high)``, its sets."""
-    load = F.sum(F.greatest(F.col("size") / _TOKENS_OF_A_USUAL_SET, F.lit(1)))
-    n_blocks = F.least(F.ceil(load / block_sets), F.ceil(F.count("*") / 2))
+    by_sets = F.count("*") / block_sets
+    by_sets = F.greatest(F.least(by_sets, F.lit(_FEW_BLOCKS)), by_sets / _MAX_BLOCK_GROWTH)
+    n_blocks = F.ceil(F.least(F.greatest(by_sets, F.sum("size") / BLOCK_TOKENS), F.count("*") / 2))
     crowded = scratch.store(
         groups.join(sets, "set_id")
         .groupBy("head")
