@@ -134,11 +134,11 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
+def _stored(rows: DataFrame, path: str, **options: str) -> DataFrame:
     spark = rows.sparkSession
     # Once the rows are stored nothing reads their shuffle files again, so these go at once.
     with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.parquet(path, mode="append")
+        rows.write.options(**options).parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -155,11 +155,13 @@ class Scratch:
     """Temporary tables that are needed only inside a ``with`` block.
 
     They lie in a new folder that the block makes on entry and removes on exit. What the block
-    hands on must not read them any more, so it goes through :func:`materialize`.
+    hands on must not read them any more, so it goes through :func:`materialize`. The ``options``
+    go to the Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, **options: str) -> None:
         self._spark = spark
+        self._options = options
 
     def __enter__(self) -> Scratch:
         self._folder = temporary_dir(self._spark, "steps")
@@ -172,4 +174,4 @@ class Scratch:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Like :func:`materialize`, until the block ends."""
-        return _stored(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return _stored(rows, f"{self._folder}/{uuid.uuid4().hex}", **self._options)
