@@ -25,10 +25,16 @@ from pyspark.sql import functions as F
 
 from cupel.llm.corpus import one_row_per_id, unused_name
 from cupel.operators.search import array_literal
-from cupel.storage import Scratch, materialize
+from cupel.storage import Scratch, materialize, setting
 
 # Words are counted in this many hash slots, which bounds the table of rarities in the plan.
-RARITY_SLOTS = 1 << 18
+_SLOT_BITS = 18
+RARITY_SLOTS = 1 << _SLOT_BITS
+
+# Spark counts in a faster map as long as the keys fit, so that is given room for all slots.
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+# The intermediate tables hold mostly hashes, for which a dictionary is built in vain.
+_PLAIN_PARQUET = {"parquet.enable.dictionary": "false"}
 
 _LEVEL_BITS = 5
 _LINE = ["doc_id", "line_no"]
@@ -83,8 +89,10 @@ def _commonness(lines: DataFrame) -> Column:
     words = lines.select(F.explode_outer("hashes").alias("word"))
     counts = words.groupBy(F.col("word").bitwiseAND(RARITY_SLOTS - 1).alias("slot")).count()
     by_level = counts.groupBy(F.floor(2 * F.log2("count"))).agg(F.collect_list("slot"))
+    with setting(lines.sparkSession, _FAST_MAP_BITS, str(_SLOT_BITS)):
+        rare_first = sorted(by_level.collect())
     levels, highest = [0] * RARITY_SLOTS, (1 << _LEVEL_BITS - 1) - 1
-    for level, (_, slots) in enumerate(sorted(by_level.collect()), ~highest):
+    for level, (_, slots) in enumerate(rare_first, ~highest):
         for slot in slots:
             levels[slot] = min(level, highest)
     return array_literal(levels, "int")
@@ -117,20 +125,24 @@ def _first_lines(lines: DataFrame, percent: int) -> DataFrame:
 
     hashes, size = F.col("hashes"), F.size("hashes").cast("long")
     may_miss = F.floor(size * (100 - percent) / 100).cast("int")
-    return (
-        lines.groupBy(
-            "digest",
-            size.alias("size"),
-            *(_bitmap(hashes, *part).alias(name) for name, part in _BITMAPS.items()),
-            F.slice(F.sort_array(F.transform(hashes, token)), 1, may_miss + 1).alias("prefix"),
-        )
-        .agg(F.min(F.struct(*_LINE)).alias("first"))
-        .select("first.*", "size", *_BITMAPS, "prefix")
+    described = lines.select(
+        *_LINE,
+        "digest",
+        size.alias("size"),
+        *(_bitmap(hashes, *part).alias(name) for name, part in _BITMAPS.items()),
+        F.slice(F.sort_array(F.transform(hashes, token)), 1, may_miss + 1).alias("prefix"),
     )
+    # Spark sorts by these keys, which is far cheaper for two numbers than with the prefix.
+    keys = "digest", "whole"
+    first = F.min(F.struct(*described.drop(*keys).columns)).alias("first")
+    return described.groupBy(*keys).agg(first).select("first.*", "whole")
 
 
-def _may_match(percent: int) -> Column:
-    """The filters on two postings ``x`` and ``y``. A match passes at its rarest common token."""
+def _may_match(percent: int, known: Column | None = None) -> Column:
+    """The filters on two postings ``x`` and ``y``. A match passes at its rarest common token.
+
+    With ``known``, only those bits of the bitmaps are compared.
+    """
     sizes = F.col("x.size"), F.col("y.size")
     total = sizes[0] + sizes[1]
     close_in_size = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
@@ -142,7 +154,11 @@ def _may_match(percent: int) -> Column:
     def xor(*bitmaps: Column) -> Column:
         return reduce(lambda one, other: one.bitwiseXOR(other), bitmaps)
 
-    whole, half, other_half, quarter = (xor(F.col(f"x.{n}"), F.col(f"y.{n}")) for n in _BITMAPS)
+    def differing(name: str) -> Column:
+        bits = xor(F.col(f"x.{name}"), F.col(f"y.{name}"))
+        return bits if known is None else bits.bitwiseAND(known)
+
+    whole, half, other_half, quarter = map(differing, _BITMAPS)
     quarters = quarter, xor(half, quarter), xor(other_half, quarter)
     return (
         (F.col("x.token") == F.col("y.token"))
@@ -161,23 +177,46 @@ def _comes_before(one: str, other: str) -> Column:
     )
 
 
+def _postings(firsts: DataFrame) -> DataFrame:
+    """A row for each ``token`` of each prefix, with its ``position`` and what the filters need."""
+    postings = firsts.select("*", F.posexplode("prefix").alias("position", "token"))
+    # Stored columns count as nullable, which would cost a test for each of them in each comparison.
+    numbers = "line_no", "size", *_BITMAPS, "position", "token"
+    return postings.select("doc_id", *(F.zeroifnull(name).alias(name) for name in numbers))
+
+
+def _possible_partners(index: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
+    """The part of the index that holds every partner of some postings.
+
+    They are summed up by token and size, keeping the bits on which their bitmaps agree. A crowd of
+    near copies is then a few rows, and the index can pass by these without being sorted.
+    """
+    disputed = (F.bit_and(name).bitwiseXOR(F.bit_or(name)) for name in _BITMAPS)
+    summaries = postings.groupBy("token", "size").agg(
+        F.min("position").alias("position"),
+        F.bitwise_not(reduce(lambda one, other: one.bitwiseOR(other), disputed)).alias("agreed"),
+        *(F.bit_and(name).alias(name) for name in _BITMAPS),
+    )
+    summaries = summaries.hint("shuffle_hash").alias("y")
+    return index.alias("x").join(summaries, _may_match(percent, F.col("y.agreed")), "left_semi")
+
+
 def _suspects(firsts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """The prefix postings that pass the filters with any other; each search stops at the first.
+    """Once each, the postings that may pass the filters with another; a search stops at the first.
 
     The smaller line of a match needs so much in common that its rarest common token lies in about
     the first half of its prefix. Only those postings are indexed, which spares the longest lists.
+    Two indexed postings find each other, so only the other suspects' partners have to be added.
     """
-    postings = firsts.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
-    size = F.col("size")
+    postings, size = _postings(firsts), F.col("size")
     is_indexed = (100 + percent) * (size - F.col("position")) >= 2 * percent * size
     index = postings.where(is_indexed)
-
-    def meeting(some: DataFrame, others: DataFrame) -> DataFrame:
-        differ = _comes_before("x", "y") | _comes_before("y", "x")
-        return some.alias("x").join(others.alias("y"), _may_match(percent) & differ, "left_semi")
-
-    probing = scratch.store(meeting(postings, index))
-    return probing.where(~is_indexed).union(scratch.store(meeting(index, probing)))
+    differ = _comes_before("x", "y") | _comes_before("y", "x")
+    found = postings.alias("x").join(index.alias("y"), _may_match(percent) & differ, "left_semi")
+    found = scratch.store(found)
+    partners = _possible_partners(index, found.where(~is_indexed), percent)
+    added = partners.join(found.hint("shuffle_hash"), [*_LINE, "position"], "left_anti")
+    return found.unionByName(scratch.store(added))
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -220,7 +259,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 def _kept_lines(docs: DataFrame, percent: int) -> DataFrame:
     """Per ``doc_id``, the ascending numbers of the lines that match no earlier one."""
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession, **_PLAIN_PARQUET) as scratch:
         with _cached(_hashed_lines(docs)) as lines:
             firsts = scratch.store(_first_lines(lines, percent))
         suspects = _suspects(firsts, percent, scratch)
@@ -236,6 +275,8 @@ def _kept_lines(docs: DataFrame, percent: int) -> DataFrame:
 
         matched = settled.union(others).toDF("doc_id", "gone")
         marks = firsts.select(*_LINE).unionByName(matched, allowMissingColumns=True)
+        # The lines of a document are scattered by now, so lists are begun only after the shuffle.
+        marks = marks.repartition("doc_id")
         kept = F.array_except(F.collect_list("line_no"), F.collect_list("gone"))
         return materialize(marks.groupBy("doc_id").agg(F.sort_array(kept).alias("kept")))
 

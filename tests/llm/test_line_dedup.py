@@ -7,7 +7,9 @@ import re
 
 import pytest
 
+from cupel.llm import line_dedup
 from cupel.llm.line_dedup import remove_repeated_lines
+from cupel.storage import Scratch
 from tests.llm.support import (
     DOCS,
     assert_no_python,
@@ -70,6 +72,21 @@ def test_a_crowd_of_near_copies_and_very_long_lines(spark):
     assert_same_rows(result, [(0, texts[0], 0), (3000, long, 0)])
 
 
+def test_near_copies_of_many_sizes_are_suspected_once(spark):
+    draw = random.Random(5)
+    common = [f"w{number}" for number in range(40)]
+    texts = [
+        " ".join(common + [f"own{number}x{extra}" for extra in range(draw.randint(0, 11))])
+        for number in range(200)
+    ]
+    docs = documents(without_broadcasts(spark), texts)
+    assert_same_rows(remove_repeated_lines(docs), brute_force(texts, 80))
+    with Scratch(docs.sparkSession) as scratch:
+        firsts = scratch.store(line_dedup._first_lines(line_dedup._hashed_lines(docs), 80))
+        suspects = line_dedup._suspects(firsts, 80, scratch).collect()
+    assert len(suspects) == len(set(suspects)) > 0
+
+
 def test_odd_ids_and_clashing_columns(spark):
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, "a b\nc"), (2, None)]
     names = "_kept", "_lines", "line_no", "place", "a.b"
