@@ -22,7 +22,7 @@ from cupel.session import build_session
 from cupel.sources import raw_files
 from cupel.sources.buckets import read_events
 from cupel.sources.tables import read_parquet
-from cupel.streaming.refresh import ingest_csv_files, ingest_orders, refresh_on_events
+from cupel.streaming.refresh import ingest_csv_files, refresh_on_events
 
 
 def validate_events(
@@ -81,18 +81,18 @@ def ingest(
     """Add the new CSV files of a folder to silver and gold, without rereading the old ones.
 
     Each file is read by its own header, and unusable ones are reported, by default in the folder
-    ``<silver>_files``. With a ``schema`` or ``multi_line``, all files must instead have that one
-    layout, by default the six order fields.
+    ``<silver>_files``. With a ``schema`` or ``multi_line``, only files of that one layout are
+    loaded, by default the six order fields, and the others are reported.
     """
     catalog = raw_files.read_catalog(spark, catalog_path, multi_line)
     paths = silver_path, gold_path, checkpoint_path
-    if schema or multi_line:
-        layout = schema or schemas.ORDER_TEXT
-        feed = raw_files.stream_csv_orders(spark, folder, layout, files_per_batch, multi_line)
-        return ingest_orders(feed, catalog, *paths, interval=interval)
+    if multi_line:
+        schema = schema or schemas.ORDER_TEXT
     files = raw_files.stream_csv_paths(spark, folder, files_per_batch)
     report_path = report_path or f"{silver_path.rstrip('/')}_files"
-    return ingest_csv_files(files, catalog, report_path, *paths, interval=interval)
+    return ingest_csv_files(
+        files, catalog, report_path, *paths, interval=interval, schema=schema, multi_line=multi_line
+    )
 
 
 def compact_gold(spark: SparkSession, gold_path: str) -> DataFrame:

@@ -97,19 +97,25 @@ def json_file_blocks(spark: SparkSession, path: str | list[str], **options: str)
     )
 
 
-def csv_file_blocks(
-    spark: SparkSession, paths: str | list[str], store: Store = materialize, **options: str
-) -> DataFrame:
-    """The same for CSV files. A first pass finds their headers, which ``store`` keeps."""
+def csv_headers(spark: SparkSession, paths: str | list[str], **options: str) -> DataFrame:
+    """The ``header`` of each CSV file that is not blank, with its URI as ``file_id``."""
     file_id, line = F.col("_metadata.file_path").alias("file_id"), F.col("value")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-    headers = store(
+    return (
         spark.read.text(paths, **options)
         .where(has_content(line))
         .select(file_id, line, place)
         .groupBy("file_id")
         .agg(_names(F.min_by(line, "place")).alias("header"))
     )
+
+
+def csv_file_blocks(
+    spark: SparkSession, paths: str | list[str], store: Store = materialize, **options: str
+) -> DataFrame:
+    """A block for each line of CSV files. A first pass finds the headers, which ``store`` keeps."""
+    file_id, line = F.col("_metadata.file_path").alias("file_id"), F.col("value")
+    headers = store(csv_headers(spark, paths, **options))
     data = spark.read.load(paths, "csv", "value string", **_LINES_AFTER_HEADER, **options)
     data = data.where(has_content(line)).select(file_id, F.array(line).alias("lines"))
     return (

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cupel import storage
 from cupel.functions import status_folders
@@ -19,7 +21,8 @@ from cupel.operators.enrich import to_silver
 from cupel.plans.incremental import RunningGold
 from cupel.plans.intake import Intake
 from cupel.sinks.tables import BATCH, append_batch, overwrite_partitions
-from cupel.sources.feed_blocks import csv_file_blocks, upload_blocks
+from cupel.sources.feed_blocks import csv_file_blocks, csv_headers, upload_blocks
+from cupel.sources.raw_files import read_files
 from cupel.streaming.runtime import require_own_output, start_batches
 
 
@@ -94,6 +97,19 @@ def ingest_orders(
     return start_batches(clean_feed(feed), append, silver_path, checkpoint_path, interval)
 
 
+def _add_declared(
+    spark: SparkSession, intake: Intake, headers: DataFrame, schema: str, multi_line: bool
+) -> None:
+    """Take in the files whose header names the schema's fields in order, and report the others."""
+    declared = F.lit([name.lower() for name in StructType.fromDDL(schema).names])
+    fits = F.transform("header", lambda name: F.lower(name)) == declared
+    outcome = F.when(fits, "ready").otherwise("other_layout")
+    intake.note(headers.withColumns({"format": F.lit("csv"), "outcome": outcome}))
+    fitting = headers.where(fits).select("file_id").collect()
+    if paths := [storage.literal_pattern(unquote(uri)) for (uri,) in fitting]:
+        intake.add_table(read_files(spark, paths, "csv", multi_line, schema=schema), "csv")
+
+
 def ingest_csv_files(
     files: DataFrame,
     catalog: DataFrame,
@@ -103,24 +119,34 @@ def ingest_csv_files(
     checkpoint_path: str,
     run_time: datetime | None = None,
     interval: str | None = None,
+    schema: str | None = None,
+    multi_line: bool = False,
 ) -> StreamingQuery:
     """Like :func:`ingest_orders`, for CSV files that are each read by their own header.
 
     ``files`` is a stream of whole uploads, ``(file_id, object_key, body)``, or of each file's
     ``path`` in batches of bounded size. A file without a product or a customer column does not
     stop the stream: the report has a folder for each batch that tells what each file lacks.
+
+    Files that come by path can instead be held to a ``schema``, and may then have ``multi_line``
+    fields. One with another header is set aside and reported as ``other_layout``.
     """
     paths = silver_path, gold_path, checkpoint_path
     storage.require_apart(files.sparkSession, [report_path, *paths])
     append = _appender(catalog, *paths, run_time)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with storage.Scratch(batch.sparkSession) as scratch:
+        spark = batch.sparkSession
+        with storage.Scratch(spark) as scratch:
             intake = Intake(scratch)
             if "body" in batch.columns:
                 intake.add_csv(upload_blocks(batch).where("format = 'csv'"))
             elif paths := [storage.literal_pattern(row.path) for row in batch.collect()]:
-                intake.add_csv(csv_file_blocks(batch.sparkSession, paths, scratch.store))
+                if schema:
+                    headers = scratch.store(csv_headers(spark, paths))
+                    _add_declared(spark, intake, headers, schema, multi_line)
+                else:
+                    intake.add_csv(csv_file_blocks(spark, paths, scratch.store))
             orders, _ = intake.finish(f"{report_path}/{BATCH}={batch_id}")
             if orders is not None:
                 append(orders, batch_id)

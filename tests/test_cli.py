@@ -80,6 +80,24 @@ def test_ingest_takes_a_declared_layout(spark, run, layers, tmp_path):
     assert RunningGold(spark, layers["gold_path"]).read().first().customer_name == "7"
 
 
+def test_ingest_sets_files_of_another_layout_aside(spark, layers, tmp_path):
+    def ingest(files):
+        folder = str(write_files(tmp_path / "shop", files))
+        options = {"checkpoint_path": f"{tmp_path}/checkpoint", "multi_line": True, **layers}
+        cli.ingest(spark, folder, **options).awaitTermination()
+
+    write_files(tmp_path, {"catalog.csv": CATALOG})
+    ingest({"swapped.csv": "id,product,customer_name,amount,quantity,status\n1,Pen,Bo,9,1,NEW\n"})
+    order = 'ID,customer_name,product,amount,quantity,status\n2,"Ana\nLee",Pen,2,3,NEW\n'
+    ingest({"b [1] 5%+.csv": order, "short.csv": "id,product\n3,Pen\n"})
+
+    gold = RunningGold(spark, layers["gold_path"]).read()
+    assert_same_rows(gold.select("customer_name", "total_spent"), [("Ana\nLee", 6.0)])
+    refused = spark.read.parquet(f"{tmp_path}/silver_files").where("outcome = 'other_layout'")
+    names = sorted(row.file_id.rsplit("/", 1)[1] for row in refused.collect())
+    assert names == ["short.csv", "swapped.csv"]
+
+
 def test_a_query_is_shown_or_written(odd, run, tmp_path):
     assert "raw_folder" in run("query", name="select_input_files", data_dir=odd.path)
     run("query", name="select_input_files", data_dir=odd.path, output_path=tmp_path / "result")
