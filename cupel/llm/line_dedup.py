@@ -51,10 +51,10 @@ _BITMAPS = {
 
 def _spaced(line: Column) -> Column:
     """The line in lower case, with only spaces between its words."""
-    spaced = F.lower(line)
+    spaced = line
     for blank in "\t\r":
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    return spaced
+    return F.lower(F.when(line.contains("\t") | line.contains("\r"), spaced).otherwise(line))
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
@@ -76,12 +76,17 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors' disks, which takes arrays far faster than Parquet does.
 
-    The lineage stays, so the blocks of a lost executor are computed again.
+    The lineage stays, so the blocks of a lost executor are computed again. Hashes do not compress,
+    and small batches spare Spark the copying of ever larger buffers.
     """
-    try:
-        yield rows.persist(StorageLevel.DISK_ONLY)
-    finally:
-        rows.unpersist()
+    with (
+        setting(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", "false"),
+        setting(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.batchSize", "1000"),
+    ):
+        try:
+            yield rows.persist(StorageLevel.DISK_ONLY)
+        finally:
+            rows.unpersist()
 
 
 def _commonness(lines: DataFrame) -> Column:
@@ -267,10 +272,10 @@ def _kept_lines(docs: DataFrame, percent: int) -> DataFrame:
 
         earliest = F.min(F.struct(*_LINE, "position", *_BITMAPS)).alias("earliest")
         heads = suspects.groupBy("token", "size").agg(earliest)
-        heads = scratch.store(heads.select("token", "size", "earliest.*"))
+        heads = heads.select("token", "size", "earliest.*")
         likeliest = _pairs(suspects, heads, percent).groupBy(*_LINE).agg(F.min("partner"))
         settled = scratch.store(_verified(likeliest.toDF(*_LINE, "partner"), texts, percent))
-        undecided = suspects.join(settled, _LINE, "left_anti")
+        undecided = suspects.join(settled.hint("shuffle_hash"), _LINE, "left_anti")
         others = _verified(_pairs(undecided, suspects, percent).distinct(), texts, percent)
 
         matched = settled.union(others).toDF("doc_id", "gone")
