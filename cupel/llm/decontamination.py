@@ -7,6 +7,9 @@ must first extend to its segment, a few neighbouring pieces that fit one machine
 Baeza-Yates, "Very fast and simple approximate string matching", 1999). That loses no match either:
 some segment has fewer edits than pieces.
 
+A document may quote only some of an item, or have lost some of its lines to deduplication. An
+item's lines and its runs of consecutive words can therefore be searched for in the same scan.
+
 The benchmark goes to the documents, which are never shuffled.
 """
 
@@ -26,8 +29,10 @@ from cupel.llm import arrays
 from cupel.llm.corpus import unused_name
 from cupel.storage import materialize
 
-# About as many characters of the benchmark are broadcast at once; a larger one takes more passes.
+# About as many characters of items and their parts are indexed at once; more take more passes.
 SHARD_CHARS = 4_000_000
+# So many consecutive words of an item are unlikely to occur by chance.
+PART_WORDS = 13
 
 _WORD_BITS = 64
 _SYMBOLS = 128
@@ -39,6 +44,14 @@ def normalized(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def parts_of(item: str, min_chars: int) -> list[str]:
+    """Every run of ``PART_WORDS`` words and every line of ``min_chars`` or more, normalized."""
+    words = normalized(item).split()
+    runs = (" ".join(words[at : at + PART_WORDS]) for at in range(len(words) - PART_WORDS + 1))
+    lines = (line for line in map(normalized, item.splitlines()) if len(line) >= min_chars)
+    return sorted({*runs, *lines} - {normalized(item)})
+
+
 def _advance(equal, plus, minus, last_bit):
     """One text character of Myers' recurrence, on integers or on arrays of them.
 
@@ -69,8 +82,16 @@ def least_distance(pattern: str, text: str) -> int:
 class PieceIndex:
     """The pieces of some benchmark items, and the search for the items in a batch of texts."""
 
-    def __init__(self, items: Sequence[tuple[int, str]], percent: int) -> None:
-        self._items = [(item_id, text, len(text) * percent // 100) for item_id, text in items]
+    def __init__(
+        self,
+        items: Sequence[tuple[int, str]],
+        percent: int,
+        parts: Sequence[tuple[int, str]] = (),
+    ) -> None:
+        self._n_whole = len(items)
+        self._items = [
+            (item_id, text, len(text) * percent // 100) for item_id, text in chain(items, parts)
+        ]
         uses, segments, masks = defaultdict(list), [], []
         for item, (_, text, budget) in enumerate(self._items):
             cuts = np.arange(budget + 2) * len(text) // (budget + 1)
@@ -133,37 +154,43 @@ class PieceIndex:
             items, places, _, _ = self._segments[segments[extends]].T
             for item, start in zip(items.tolist(), (starts[extends] - places).tolist()):
                 starts_of[item].add(start)
-        for item, starts in starts_of.items():
+        for item, starts in sorted(starts_of.items()):
             _, pattern, budget = self._items[item]
             starts, width = np.array(sorted(starts)) - budget, len(pattern) + 2 * budget
             for close in np.split(starts, np.flatnonzero(np.diff(starts) > width) + 1):
                 yield item, max(close[0], 0), close[-1] + width
 
     def search(self, texts: pa.Array) -> pa.Array:
-        """For each text, the items in it with their least distances."""
+        """For each text, the items in it with their least distances, or null for a mere part."""
         docs = [normalized(text) for text in arrays.strings(texts)]
         doc_starts = arrays.offsets_of([len(doc) + 1 for doc in docs])[:-1]
-        found: list[dict[int, int]] = [{} for _ in docs]
+        found: list[dict[int, int | None]] = [{} for _ in docs]
+        # Whole items come first, so that parts are verified only where nothing was found yet.
         for item, start, end in self._windows("\n".join(docs)):
             item_id, pattern, budget = self._items[item]
             first, last = np.searchsorted(doc_starts, [start, end], side="right")
             for doc in range(first - 1, last):
                 window = docs[doc][max(start - doc_starts[doc], 0) : end - doc_starts[doc]]
-                if (distance := least_distance(pattern, window)) <= budget:
+                if item >= self._n_whole:
+                    if item_id not in found[doc] and least_distance(pattern, window) <= budget:
+                        found[doc][item_id] = None
+                elif (distance := least_distance(pattern, window)) <= budget:
                     found[doc][item_id] = min(distance, found[doc].get(item_id, distance))
         return pa.array([list(matches.items()) for matches in found], _MATCHES)
 
 
-def _matches(shard: DataFrame, percent: int, min_chars: int) -> Column:
+def _matches(shard: DataFrame, percent: int, min_chars: int, partial: bool) -> Column:
     result_type = "array<struct<item_id: long, distance: long>>"
-    items = [(item_id, normalized(text)) for item_id, text in shard.collect()]
+    rows = shard.collect()
+    items = [(item_id, normalized(text)) for item_id, text in rows]
     items = [item for item in items if len(item[1]) >= min_chars]
     if not items:
         return F.array().cast(result_type)
-    shared = shard.sparkSession.sparkContext.broadcast(items)
-    return arrays.per_text(
-        F.col("text"), lambda: PieceIndex(shared.value, percent).search, result_type
-    )
+    parts = []
+    if partial:
+        parts = [(item_id, part) for item_id, text in rows for part in parts_of(text, min_chars)]
+    shared = shard.sparkSession.sparkContext.broadcast((items, percent, parts))
+    return arrays.per_text(F.col("text"), lambda: PieceIndex(*shared.value).search, result_type)
 
 
 def with_benchmark_matches(
@@ -173,6 +200,7 @@ def with_benchmark_matches(
     min_chars: int = 20,
     name: str = "matches",
     shard_chars: int = SHARD_CHARS,
+    partial: bool = False,
 ) -> DataFrame:
     """Add ``name``, the sorted ``(item_id, distance)`` of the benchmark's items in each ``text``.
 
@@ -180,6 +208,10 @@ def with_benchmark_matches(
     part of the text is within ``percent`` edits per hundred of its characters, rounded down. Items
     that are null or shorter than ``min_chars`` would occur by chance and are not searched for.
 
+    With ``partial``, an item also matches if one of its parts does, at the same rate of edits: any
+    ``PART_WORDS`` consecutive words, or any line of at least ``min_chars``. The distance is always
+    that of the whole item, and null where only a part matches.
+
     Each row is searched on its own and whole, whatever its id and however often it repeats; a null
     or empty text matches nothing. A repeated benchmark row counts once, and an empty benchmark
     matches nothing. Other columns pass through, except that one called ``name`` is replaced.
@@ -188,10 +220,11 @@ def with_benchmark_matches(
         raise ValueError("percent must lie between 0 and 49, and min_chars must be positive")
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     items = items.where(F.length("text") >= min_chars).distinct()
-    shards = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // shard_chars + 1
+    copies = PART_WORDS + 2 if partial else 1  # A word is in its runs, its line and its item.
+    shards = copies * (items.agg(F.sum(F.length("text"))).first()[0] or 0) // shard_chars + 1
     for number in range(shards):
         shard = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == number)
-        found = _matches(shard, percent, min_chars)
+        found = _matches(shard, percent, min_chars, partial)
         if number:  # Storing each pass keeps one index at a time in a task.
             docs, found = materialize(docs), F.concat(name, found)
         docs = docs.withColumn(name, F.sort_array(found))
@@ -199,7 +232,10 @@ def with_benchmark_matches(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 10) -> DataFrame:
-    """The rows in which :func:`with_benchmark_matches` finds no item, with all their columns."""
+    """The rows in which :func:`with_benchmark_matches` finds no item, whole or in part.
+
+    They keep all their columns.
+    """
     name = unused_name(docs, "matches")
-    searched = with_benchmark_matches(docs, benchmark, percent, name=name)
+    searched = with_benchmark_matches(docs, benchmark, percent, name=name, partial=True)
     return searched.where(F.size(name) == 0).drop(name)

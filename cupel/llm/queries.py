@@ -71,9 +71,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the benchmark items that it holds with at most one edit in ten characters."""
+    """Per document, the benchmark items in it, whole or in part, with up to 10% of edits."""
     docs = spread(load(spark, data_dir, "documents").select("doc_id", "text"))
-    searched = decontamination.with_benchmark_matches(docs, load(spark, data_dir, "benchmark"))
+    benchmark = load(spark, data_dir, "benchmark")
+    searched = decontamination.with_benchmark_matches(docs, benchmark, partial=True)
     return searched.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 

@@ -78,6 +78,41 @@ def test_equals_brute_force(spark, percent, shard_chars):
     assert [row.matches for row in sorted(found.collect())] == expected
 
 
+@pytest.mark.parametrize("shard_chars", [1_000_000, 3000])
+def test_parts_equal_brute_force(spark, shard_chars):
+    draw = random.Random(3)
+    shapes = [(8,), (30,), (2, 20, 7), (2,) * 14]
+    items = ["\n".join(prose(draw, n) for n in sizes) for sizes in shapes]
+    texts = []
+    for item in items * 15:  # Made-up excerpts, corrupted on purpose for the test.
+        excerpt = item[draw.choice([0, len(item) // 3]) :][: draw.choice([50, 90, 500])]
+        texts.append(f"{prose(draw, 5)} {misspelt(draw, excerpt, draw.randint(0, 9))}")
+
+    def matches(text: str) -> list[tuple[int, int | None]]:
+        found = dict(brute_force(text, [normalized(item) for item in items], 10))
+        for number, item in enumerate(items):
+            words = item.split()
+            parts = [" ".join(words[end - 13 : end]) for end in range(13, len(words) + 1)]
+            parts += [line for line in item.split("\n") if len(line) >= 20]
+            if brute_force(text, parts, 10):
+                found.setdefault(number, None)
+        return sorted(found.items())
+
+    docs, benchmark = documents(spark, texts), frame(spark, ITEMS, enumerate(items))
+    found = with_benchmark_matches(docs, benchmark, shard_chars=shard_chars, partial=True)
+    expected = [matches(text) for text in texts]
+    in_part = [distance is None for own in expected for _, distance in own]
+    assert [] in expected and 10 < sum(in_part) < len(in_part)
+    assert [row.matches for row in sorted(found.collect())] == expected
+
+
+def test_every_run_of_thirteen_words_is_caught(spark):
+    words = prose(random.Random(4), 50).split()
+    texts = [" ".join(words[at : at + size]) for size in (6, 13) for at in range(38)]
+    kept = drop_contaminated(documents(spark, texts), frame(spark, ITEMS, [(0, " ".join(words))]))
+    assert_same_rows(kept, list(enumerate(texts[:38])))
+
+
 def test_odd_rows(spark):
     clean = [(None, None), (1, ""), (2, QUESTION[:25]), (3, QUESTION[25:]), (4, "yes"), (4, "yes")]
     leaked = [(None, QUESTION.upper().replace(" ", " \n")), (5, "river " * 400_000 + QUESTION)]

@@ -58,6 +58,24 @@ def test_each_stage_catches_its_case_and_nothing_else(spark, tmp_path):
     assert sorted(corpus_pipeline.run(spark, corpus).collect()) == sorted(docs.collect())
 
 
+def test_an_item_is_caught_after_its_inner_line_is_cut(spark, tmp_path):
+    draw = random.Random(2)
+    items = ["\n".join(prose(draw, n) for n in sizes) for sizes in [(20, 15, 2), (2, 30, 9)]]
+    texts = [prose(draw, 80) + INSULTS * (number < 20) for number in range(100)]
+    texts += [f"{prose(draw, 40)} {item} {prose(draw, 40)}" for item in items * 2]
+    labels = [(number, int(number < 20)) for number in range(104)]
+    corpus = write_corpus(spark, tmp_path, list(enumerate(texts)), labels, items)
+
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = materialize(stage(spark, docs, corpus))
+    n_lines = {row.doc_id: len(row.text.splitlines()) for row in docs.collect()}
+    assert [n_lines[number] for number in range(100, 104)] == [3, 3, 2, 2]
+    for _, stage in corpus_pipeline.STAGES[3:]:
+        docs = materialize(stage(spark, docs, corpus))
+    assert {row.doc_id for row in docs.collect()} == set(range(20, 100))
+
+
 @pytest.mark.parametrize("texts", [[], [(1, None)]])
 def test_a_corpus_without_text(spark, tmp_path, texts):
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, [], []))
