@@ -9,12 +9,15 @@ some segment has fewer edits than pieces.
 
 A document may quote only some of an item, or have lost some of its lines to deduplication. An
 item's lines and its runs of consecutive words can therefore be searched for in the same scan.
+Short items would occur by chance if edits were allowed, so they must occur exactly, as whole words.
 
 The benchmark goes to the documents, which are never shuffled.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import chain, islice
@@ -38,6 +41,7 @@ _WORD_BITS = 64
 _SYMBOLS = 128
 _HITS_AT_ONCE = 1 << 14
 _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int64()}))
+_UNSPACED_SCRIPTS = re.compile(r"\b(CJK|HIRAGANA|KATAKANA|THAI|LAO|KHMER|MYANMAR)\b")
 
 
 def normalized(text: str) -> str:
@@ -79,6 +83,38 @@ def least_distance(pattern: str, text: str) -> int:
     return best
 
 
+def _in_word(character: str) -> bool:
+    """Letters, marks and digits join into words, except in scripts that show no word boundaries."""
+    unspaced = _UNSPACED_SCRIPTS.search(unicodedata.name(character, ""))
+    return unicodedata.category(character)[0] in "LMN" and not unspaced
+
+
+def _is_boundary(text: str, at: int) -> bool:
+    return not (0 < at < len(text) and _in_word(text[at - 1]) and _in_word(text[at]))
+
+
+class ExactIndex:
+    """The search for non-empty items that must occur unchanged and between word boundaries."""
+
+    def __init__(self, items: Sequence[tuple[int, str]]) -> None:
+        self._ids = defaultdict(list)
+        self._automaton = ahocorasick.Automaton()
+        for item_id, text in items:
+            self._ids[text].append(item_id)
+            self._automaton.add_word(text, text)
+        self._automaton.make_automaton()
+
+    def ids_in(self, text: str) -> list[int]:
+        if not self._ids:
+            return []
+        found = {
+            item
+            for last, item in self._automaton.iter(text)
+            if _is_boundary(text, last + 1) and _is_boundary(text, last + 1 - len(item))
+        }
+        return [item_id for item in found for item_id in self._ids[item]]
+
+
 class PieceIndex:
     """The pieces of some benchmark items, and the search for the items in a batch of texts."""
 
@@ -87,7 +123,9 @@ class PieceIndex:
         items: Sequence[tuple[int, str]],
         percent: int,
         parts: Sequence[tuple[int, str]] = (),
+        short_items: Sequence[tuple[int, str]] = (),
     ) -> None:
+        self._exact = ExactIndex(short_items)
         self._n_whole = len(items)
         self._items = [
             (item_id, text, len(text) * percent // 100) for item_id, text in chain(items, parts)
@@ -106,7 +144,7 @@ class PieceIndex:
                 np.add.at(masks[-1], symbols, 1 << np.arange(len(symbols), dtype=np.uint64))
                 segments.append((item, start, len(symbols), len(pieces) - 1))
 
-        self._segments, self._masks = np.array(segments), np.concatenate(masks)
+        self._segments, self._masks = np.array(segments), np.array(masks, np.uint64).ravel()
         self._uses = np.array(list(chain.from_iterable(uses.values())))
         self._n_uses = np.array([len(own) for own in uses.values()])
         self._first_use = arrays.offsets_of(self._n_uses)
@@ -148,6 +186,8 @@ class PieceIndex:
 
     def _windows(self, text: str) -> Iterator[tuple[int, int, int]]:
         """Items with the stretches of the text in which they may occur; overlapping ones merge."""
+        if not self._items:
+            return
         symbols, starts_of = self._symbols(text), defaultdict(set)
         for segments, starts in self._hits(text):
             extends = self._extends(symbols, segments, starts)
@@ -164,7 +204,7 @@ class PieceIndex:
         """For each text, the items in it with their least distances, or null for a mere part."""
         docs = [normalized(text) for text in arrays.strings(texts)]
         doc_starts = arrays.offsets_of([len(doc) + 1 for doc in docs])[:-1]
-        found: list[dict[int, int | None]] = [{} for _ in docs]
+        found = [dict.fromkeys(self._exact.ids_in(doc), 0) for doc in docs]
         # Whole items come first, so that parts are verified only where nothing was found yet.
         for item, start, end in self._windows("\n".join(docs)):
             item_id, pattern, budget = self._items[item]
@@ -183,13 +223,14 @@ def _matches(shard: DataFrame, percent: int, min_chars: int, partial: bool) -> C
     result_type = "array<struct<item_id: long, distance: long>>"
     rows = shard.collect()
     items = [(item_id, normalized(text)) for item_id, text in rows]
+    short_items = [item for item in items if 0 < len(item[1]) < min_chars]
     items = [item for item in items if len(item[1]) >= min_chars]
-    if not items:
+    if not items and not short_items:
         return F.array().cast(result_type)
     parts = []
     if partial:
         parts = [(item_id, part) for item_id, text in rows for part in parts_of(text, min_chars)]
-    shared = shard.sparkSession.sparkContext.broadcast((items, percent, parts))
+    shared = shard.sparkSession.sparkContext.broadcast((items, percent, parts, short_items))
     return arrays.per_text(F.col("text"), lambda: PieceIndex(*shared.value).search, result_type)
 
 
@@ -206,7 +247,8 @@ def with_benchmark_matches(
 
     Both sides are lower-cased and their white space is collapsed. An item then matches if some
     part of the text is within ``percent`` edits per hundred of its characters, rounded down. Items
-    that are null or shorter than ``min_chars`` would occur by chance and are not searched for.
+    shorter than ``min_chars`` match only without edits, and may not begin or end inside a word of
+    the text. Null and blank items match nothing.
 
     With ``partial``, an item also matches if one of its parts does, at the same rate of edits: any
     ``PART_WORDS`` consecutive words, or any line of at least ``min_chars``. The distance is always
@@ -219,7 +261,7 @@ def with_benchmark_matches(
     if not 0 <= percent < 50 or min_chars < 1:
         raise ValueError("percent must lie between 0 and 49, and min_chars must be positive")
     items = benchmark.select(F.col("item_id").cast("long"), "text")
-    items = items.where(F.length("text") >= min_chars).distinct()
+    items = items.where(F.length("text") > 0).distinct()
     copies = PART_WORDS + 2 if partial else 1  # A word is in its runs, its line and its item.
     shards = copies * (items.agg(F.sum(F.length("text"))).first()[0] or 0) // shard_chars + 1
     for number in range(shards):
@@ -231,11 +273,13 @@ def with_benchmark_matches(
     return docs
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 10) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, percent: int = 10, min_chars: int = 20
+) -> DataFrame:
     """The rows in which :func:`with_benchmark_matches` finds no item, whole or in part.
 
     They keep all their columns.
     """
     name = unused_name(docs, "matches")
-    searched = with_benchmark_matches(docs, benchmark, percent, name=name, partial=True)
+    searched = with_benchmark_matches(docs, benchmark, percent, min_chars, name=name, partial=True)
     return searched.where(F.size(name) == 0).drop(name)

@@ -113,9 +113,39 @@ def test_every_run_of_thirteen_words_is_caught(spark):
     assert_same_rows(kept, list(enumerate(texts[:38])))
 
 
+@pytest.mark.parametrize("shard_chars", [1_000_000, 20])
+def test_short_items_match_exactly_between_word_boundaries(spark, shard_chars):
+    # Made-up items and near misses.
+    items = ["Who  is Zork?", "zork", "7*6=42", "最长的河", QUESTION, " "]
+    expected = {
+        "So WHO is\nzork? Zork!": [0, 1],
+        "who was zork?": [1],
+        "zorks, mezork, zorké and zork\u0301": [],
+        "(7*6=42)": [2],
+        "17*6=42 and 7*6=421": [],
+        "请问最长的河是哪条": [3],
+        f"{QUESTION} Zork": [1, 4],
+        "": [],
+        None: [],
+    }
+    benchmark = frame(spark, ITEMS, enumerate(items))
+    found = with_benchmark_matches(documents(spark, expected), benchmark, shard_chars=shard_chars)
+    assert [row.matches for row in sorted(found.collect())] == [
+        [(item_id, 0) for item_id in ids] for ids in expected.values()
+    ]
+
+
+def test_min_chars_says_from_which_length_edits_are_allowed(spark):
+    texts = ["so who is zork?", "so who is zerk?", "nobody"]  # Made up, one misspelt on purpose.
+    docs, benchmark = documents(spark, texts), frame(spark, ITEMS, [(0, "Who is Zork?")])
+    assert_same_rows(drop_contaminated(docs, benchmark), [(1, texts[1]), (2, texts[2])])
+    assert_same_rows(drop_contaminated(docs, benchmark, min_chars=10), [(2, texts[2])])
+
+
 def test_odd_rows(spark):
-    clean = [(None, None), (1, ""), (2, QUESTION[:25]), (3, QUESTION[25:]), (4, "yes"), (4, "yes")]
+    clean = [(None, None), (1, ""), (2, QUESTION[:25]), (3, QUESTION[25:]), *[(4, "eyes")] * 2]
     leaked = [(None, QUESTION.upper().replace(" ", " \n")), (5, "river " * 400_000 + QUESTION)]
+    leaked += [(4, "yes"), (4, "yes")]
     items = [(None, QUESTION), (None, QUESTION), (1, None), (2, ""), (3, "yes"), (4, " " * 30)]
     docs = with_columns_named(frame(spark, DOCS, clean + leaked), "matches", "item_id")
     kept = drop_contaminated(docs, with_columns_named(frame(spark, ITEMS, items), "doc_id"))
