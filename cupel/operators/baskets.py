@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.skew import join_lookup
-from cupel.storage import materialize
+from cupel.storage import materialize, setting
 
 WALK_IN_NAME = "Counter Guest"
 
 # Baskets are paired up in pieces of about this many products.
 PIECE_SIZE = 256
 
+# One task forms or counts about this many pairs.
+TASK_PAIRS = 2_000_000
+
 _PAIR = ["item_a", "item_b"]
 
 
@@ -22,38 +27,64 @@ def distinct_purchases(silver: DataFrame, walk_in_name: str = WALK_IN_NAME) -> D
     return materialize(silver.where(named).select("customer_name", "product").distinct())
 
 
-def _count_pairs(purchases: DataFrame, piece_size: int) -> DataFrame:
-    """The number of ``customers`` per pair of items.
+def _basket_sizes(purchases: DataFrame) -> DataFrame:
+    return purchases.groupBy("customer_name").agg(F.count("*").alias("basket_size"))
+
+
+def _pairing_work() -> Column:
+    """The rows that it takes to pair up a basket: its pairs, and its purchases themselves."""
+    size = F.col("basket_size").cast("double")
+    return size * (size + 1) / 2
+
+
+def _tasks_for(spark: SparkSession, work: float | None, task_pairs: int) -> int:
+    """Enough tasks to keep each one's share of the ``work`` bounded and all cores busy."""
+    return max(math.ceil((work or 0) / task_pairs), spark.sparkContext.defaultParallelism)
+
+
+def _count_pairs(
+    purchases: DataFrame, min_customers: int, piece_size: int, tasks: int
+) -> DataFrame:
+    """The pairs of items with at least ``min_customers`` ``customers``, as a temporary table.
 
     A large basket is hashed into pieces of bounded size and every two pieces meet in a group of
     their own, so its work is shared out. An ordinary one has no ``basket_size`` and is one piece.
+
+    Pairs are formed, and then counted, in so many ``tasks``. Left to itself, Spark would size the
+    tasks by the bytes of the baskets, which are tiny beside the pairs that a task has to hold.
     """
+    spark = purchases.sparkSession
     pieces = F.coalesce(F.ceil(F.col("basket_size") / piece_size), F.lit(1))
     own, other, item = F.col("own"), F.col("other"), F.col("item")
     meetings = (
         purchases.withColumn("own", F.pmod(F.xxhash64(item), pieces))
         .withColumn("other", F.explode(F.sequence(F.lit(0), pieces - 1)))
         .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
-        .repartition("customer_name", "low", "high")
+        .repartition(tasks, "customer_name", "low", "high")
         .groupBy("customer_name", "low", "high")
         .agg(
             F.collect_list(F.when(own == F.col("low"), item)).alias("lows"),
             F.collect_list(F.when(own == F.col("high"), item)).alias("highs"),
         )
     )
-    return (
+    counts = (
         meetings.withColumn("one", F.explode("lows"))
         .withColumn("two", F.explode("highs"))
         .where("low < high or one < two")
         .groupBy(F.least("one", "two").alias("item_a"), F.greatest("one", "two").alias("item_b"))
         .agg(F.count("*").alias("customers"))
     )
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", str(tasks)),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        return materialize(counts.where(F.col("customers") >= min_customers))
 
 
 def _count_pairs_around_large_baskets(
-    purchases: DataFrame, min_customers: int, piece_size: int
+    purchases: DataFrame, min_customers: int, piece_size: int, task_pairs: int
 ) -> DataFrame:
-    """Exact counts of all pairs that can reach ``min_customers``, sparing the largest baskets.
+    """The same pairs and exact counts, sparing the largest baskets.
 
     Each item's ``min_customers - 1`` largest baskets are held back. A pair with enough common
     buyers still meets in the smallest of their baskets (prefix filtering: Chaudhuri, Ganti and
@@ -68,9 +99,12 @@ def _count_pairs_around_large_baskets(
         .select("customer_name", "item", F.lit(True).alias("held"))
     )
     marked = purchases.join(held_back, ["customer_name", "item"], "left")
-    found = materialize(_count_pairs(marked.where(F.isnull("held")), piece_size))
+    paired = marked.where(F.isnull("held"))
+    (work,) = _basket_sizes(paired).agg(F.sum(_pairing_work())).first()
+    tasks = _tasks_for(purchases.sparkSession, work, task_pairs)
+    found = _count_pairs(paired, 1, piece_size, tasks)
 
-    sides = found.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("item"))
+    sides = found.withColumn("item", F.explode(F.array(*_PAIR)))
     is_first = F.col("item") == F.col("item_a")
     partners = join_lookup(sides, held_back.drop("held"), ["item"], "inner").withColumn(
         "item", F.when(is_first, F.col("item_b")).otherwise(F.col("item_a"))
@@ -80,9 +114,17 @@ def _count_pairs_around_large_baskets(
     confirmed = (
         join_lookup(partners, in_large_baskets, ["customer_name", "item"], "inner")
         .where(F.isnull("held") | is_first)
-        .select(*_PAIR, F.lit(1).alias("customers"))
+        .select(*_PAIR, "customers", F.lit(1).alias("more"))
+    )
+    is_frequent = F.col("customers") >= min_customers
+    # A pair has only a few rows here, so adding them up before the shuffle would just fill memory.
+    return materialize(
+        confirmed.unionByName(found.where(is_frequent).withColumn("more", F.lit(0)))
+        .repartition(tasks, *_PAIR)
+        .groupBy(*_PAIR)
+        .agg((F.max("customers") + F.sum("more")).alias("customers"))
+        .where(is_frequent)
     )
-    return found.unionByName(confirmed).groupBy(*_PAIR).agg(F.sum("customers").alias("customers"))
 
 
 def bought_together(
@@ -90,12 +132,14 @@ def bought_together(
     min_customers: int = 3,
     walk_in_name: str = WALK_IN_NAME,
     piece_size: int = PIECE_SIZE,
+    task_pairs: int = TASK_PAIRS,
 ) -> DataFrame:
     """Pairs of products with at least ``min_customers`` common buyers, and their lift.
 
     Products with too few buyers are ruled out before any pair is formed, and the others are
     numbered, so that pairs are counted as two integers rather than two names. Large baskets are
-    spared where they would make up most of the pairs.
+    spared where they would make up most of the pairs. A task holds about ``task_pairs`` pairs,
+    however many there are in all.
     """
     purchases = distinct_purchases(silver, walk_in_name)
     items = materialize(
@@ -104,20 +148,23 @@ def bought_together(
         .where(F.col("buyers") >= min_customers)
         .withColumn("item", F.monotonically_increasing_id())
     )
-    baskets = purchases.groupBy("customer_name").agg(F.count("*").alias("basket_size"))
-    is_large, work = F.col("basket_size") > piece_size, F.pow("basket_size", 2)
-    shoppers, large_ones_dominate = baskets.agg(
-        F.count("*"), F.sum(F.when(is_large, work).otherwise(-work)) > 0
+    baskets = _basket_sizes(purchases)
+    is_large, work = F.col("basket_size") > piece_size, _pairing_work()
+    shoppers, all_work, large_ones_dominate = baskets.agg(
+        F.count("*"), F.sum(work), F.sum(F.when(is_large, work).otherwise(-work)) > 0
     ).first()
 
     eligible = join_lookup(purchases, items, ["product"], "inner").select("customer_name", "item")
     sized = join_lookup(eligible, materialize(baskets.where(is_large)), ["customer_name"])
     if large_ones_dominate:
-        counts = _count_pairs_around_large_baskets(materialize(sized), min_customers, piece_size)
+        frequent = _count_pairs_around_large_baskets(
+            materialize(sized), min_customers, piece_size, task_pairs
+        )
     else:
-        counts = _count_pairs(sized, piece_size)
+        tasks = _tasks_for(silver.sparkSession, all_work, task_pairs)
+        frequent = _count_pairs(sized, min_customers, piece_size, tasks)
 
-    pairs = frequent = materialize(counts.where(F.col("customers") >= min_customers))
+    pairs = frequent
     for item, side in zip(_PAIR, ("one", "two")):
         named = items.select(F.col("item").alias(item), F.struct("product", "buyers").alias(side))
         pairs = join_lookup(pairs, named, [item], "inner", sample_from=frequent)

@@ -157,6 +157,7 @@ class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
     rows_written: int = 0
+    most_rows_of_a_task: int = 0
 
 
 @contextmanager
@@ -164,6 +165,8 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     """What the stages that run within a block read, shuffle and write, by Spark's task metrics."""
     context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
     no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+    maximum = spark.sparkContext._gateway.new_array(jvm.double, 1)
+    maximum[0] = 1.0
 
     def newest_stages() -> Iterator:
         context.listenerBus().waitUntilEmpty()
@@ -177,6 +180,11 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.rows_written += stage.outputRecords()
+        tasks = context.statusStore().taskSummary(stage.stageId(), stage.attemptId(), maximum)
+        if tasks.isDefined():
+            sent = tasks.get().shuffleWriteMetrics().writeRecords().head()
+            received = tasks.get().shuffleReadMetrics().readRecords().head()
+            work.most_rows_of_a_task = int(max(work.most_rows_of_a_task, sent, received))
 
 
 class Stopped(Exception):

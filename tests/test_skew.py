@@ -1,6 +1,7 @@
 """The paths that only large or lopsided data takes, forced on small data by small thresholds."""
 
 import itertools
+import math
 import random
 import unicodedata
 from collections import Counter, defaultdict
@@ -104,6 +105,39 @@ def test_one_large_basket_among_many_small_ones_is_paired_in_pieces(spark):
     )
 
 
+def test_no_task_holds_more_than_its_share_of_the_pairs(spark):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "2"})
+    draw = random.Random(5)
+    bought = [draw.sample(range(4000), 200) for _ in range(400)]
+    rows = [(f"Buyer {number}", str(item)) for number, items in enumerate(bought) for item in items]
+    silver = frame(session, "customer_name string, product string", rows)
+    with measured(session) as work:
+        baskets.bought_together(silver)
+    assert 0 < work.most_rows_of_a_task < 2_000_000
+    assert session.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+
+
+@pytest.mark.parametrize(("piece_size", "min_customers"), [(256, 3), (16, 1), (16, 4)])
+def test_more_pairs_take_more_tasks_and_give_the_same_counts(spark, piece_size, min_customers):
+    draw = random.Random(6)
+    bought = [sorted(map(str, draw.sample(range(500), draw.randrange(40)))) for _ in range(300)]
+    rows = [(f"Buyer {number}", item) for number, basket in enumerate(bought) for item in basket]
+    together = Counter(pair for basket in bought for pair in itertools.combinations(basket, 2))
+    silver = frame(spark, "customer_name string, product string", rows)
+    with measured(spark) as work:
+        found = baskets.bought_together(
+            silver, min_customers, piece_size=piece_size, task_pairs=2000
+        )
+    # The purchases are a single split, whose task sends each one to all pieces of its basket.
+    dealt_out = sum(len(basket) * math.ceil(len(basket) / piece_size) for basket in bought)
+    assert work.most_rows_of_a_task <= dealt_out < len(together) / 4
+    assert_same_rows(
+        found.select("product_a", "product_b", "customers"),
+        [(*pair, customers) for pair, customers in together.items() if customers >= min_customers],
+    )
+
+
 def linked_groups(links):
     """Brute force: merge the groups of each link's two ends."""
     groups = {}
