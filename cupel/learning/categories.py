@@ -21,8 +21,9 @@ log = logging.getLogger(__name__)
 # Products whose MD5 digest starts with one of these digits are kept out of training.
 HOLDOUT_DIGITS = ("0", "1", "2")
 
-# Logarithms are added as decimals, so that a sum does not depend on the order of the shuffle.
+# Logarithms and odds are added as decimals, so that no sum depends on the order of the shuffle.
 _LOGARITHM = "decimal(16,14)"
+_ODDS = "decimal(28,26)"
 _WORDS_SCHEMA = "word string, label string, count bigint"
 _CATEGORIES_SCHEMA = "label string, products bigint, words bigint"
 
@@ -64,6 +65,10 @@ def _best() -> Column:
     return F.min(F.struct((-F.col("score")).alias("loss"), "label"))
 
 
+def _sum_odds(odds: Column) -> Column:
+    return F.sum(odds.cast(_ODDS)).cast("double")
+
+
 def _baselines(categories: DataFrame, lengths: DataFrame, vocabulary: int) -> DataFrame:
     """For each number of known words, the ``usual`` category and all odds relative to its own."""
     occurring = lengths.agg(F.collect_set("n_known")).scalar()
@@ -73,7 +78,7 @@ def _baselines(categories: DataFrame, lengths: DataFrame, vocabulary: int) -> Da
         .select("n_known", "label", _baseline(vocabulary).alias("score"))
     )
     usual = scores.groupBy("n_known").agg(_best().alias("usual"))
-    odds = F.sum(F.exp(F.col("score") + F.col("usual.loss"))).alias("usual_odds")
+    odds = _sum_odds(F.exp(F.col("score") + F.col("usual.loss"))).alias("usual_odds")
     return join_large_lookup(scores, usual, ["n_known"]).groupBy("n_known", "usual").agg(odds)
 
 
@@ -110,7 +115,7 @@ def predict(products: DataFrame, model_path: str) -> DataFrame:
     own = F.when(F.max("score").isNotNull(), _best())
     winners = scored.groupBy("product").agg(F.least(own, F.min("usual")).alias("best"))
     relative = F.col("score") + F.col("best.loss")
-    gained = F.zeroifnull(F.sum(F.exp(relative) - F.exp(relative - F.col("evidence"))))
+    gained = F.zeroifnull(_sum_odds(F.exp(relative) - F.exp(relative - F.col("evidence"))))
     odds = gained + F.max(F.col("usual_odds") * F.exp(F.col("best.loss") - F.col("usual.loss")))
     predictions = (
         scored.join(winners, "product")
